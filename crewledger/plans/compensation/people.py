@@ -24,6 +24,11 @@ def not_ended(assignments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return assignments.where(f"assignment_status_type_id <> {rules.ended_status_id}")
 
 
+def active_on(assignments: DataFrame, day: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The versions of the jobs held on a day."""
+    return not_ended(versions_on(assignments, day), rules)
+
+
 def exclude_logins(rows: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop rows with no login or an excluded one.
 
@@ -40,7 +45,7 @@ def exclude_logins(rows: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_R
 
 def covered_assignments(assignments: DataFrame, lookups: DataFrame, day: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The versions that put a person in the report: held on ``day``, under a login that is not excluded."""
-    return exclude_logins(not_ended(versions_on(assignments, day), rules), lookups, rules)
+    return exclude_logins(active_on(assignments, day, rules), lookups, rules)
 
 
 def contract_labels(contract_versions: DataFrame) -> DataFrame:

@@ -37,6 +37,10 @@ class Compensation:
         """A run with all ten windows and the default rules over a folder of source tables."""
         return cls(Warehouse.from_folder(spark, data_dir), ReportClock.at(run_date))
 
+    def only(self, basis: str, *year_nrs: int) -> Compensation:
+        """The same run narrowed to some windows, which reads only the facts that fall in them."""
+        return Compensation(self.tables, self.clock.only(basis, *year_nrs), self.rules)
+
     @cached_property
     def covered(self) -> DataFrame:
         """The assignment rows that the report lists."""
@@ -115,6 +119,11 @@ class Compensation:
         held = skew_join(self.grants, self.population, ["login"], "left_semi")
         return equity.vesting_tranches(held, self.clock, self.rules)
 
+    @cached_property
+    def targeted_tranches(self) -> DataFrame:
+        """The tranches with their holder's :attr:`targets`, which are joined before the grants are unpacked."""
+        return equity.vesting_tranches(self.grants.join(self.targets, "login"), self.clock, self.rules)
+
     @cached_property
     def income_loans(self) -> DataFrame:
         """The loans that are income, whoever took them."""
@@ -152,9 +161,8 @@ class Compensation:
 
     @cached_property
     def vesting_sums(self) -> DataFrame:
-        """Window sums of vesting per login, with those per issuer nested. Grants meet people before they are unpacked."""
-        tranches = equity.vesting_tranches(self.grants.join(self.targets, "login"), self.clock, self.rules)
-        valued = equity.value_tranches(tranches, self.prices, self.clock.bins)
+        """Window sums of vesting per login, with those per issuer nested."""
+        valued = equity.value_tranches(self.targeted_tranches, self.prices, self.clock.bins)
         return equity.person_vesting_sums(equity.vesting_sums(valued, self.rates, self.clock, self.rules), self.clock)
 
     @cached_property
@@ -209,10 +217,10 @@ class Compensation:
 class SingleCountCompensation(Compensation):
     """The same run with every amount counted once, to measure what the dirt in the sources adds."""
 
-    def __init__(self, tables: Warehouse, clock: ReportClock, rules: Rules = DEFAULT_RULES):
-        unrepeated = {name: tables[name].distinct() for name in ("salary_details", "payments")}
-        super().__init__(tables.replacing(**unrepeated), clock, rules)
-        self.as_reported = Compensation(tables, clock, rules)
+    def __init__(self, as_reported: Compensation):
+        unrepeated = {name: as_reported.tables[name].distinct() for name in ("salary_details", "payments")}
+        super().__init__(as_reported.tables.replacing(**unrepeated), as_reported.clock, as_reported.rules)
+        self.as_reported = as_reported
 
     @cached_property
     def profiles(self) -> DataFrame:

@@ -31,3 +31,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared storage, for reuse or to cut a growing lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared storage and read them back.
+
+    Loops use this instead of :func:`checkpoint`, which hands on the optimizer's size estimate. Each
+    self-join squares that number, until merely multiplying it takes longer than the job.
+    """
+    path = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
