@@ -9,6 +9,12 @@ INTEGER_FORM = "[0-9]{1,9}"
 PRICE_FORM = "[0-9]{1,7}([.,][0-9]{1,8})?"
 
 
+def text_sql(text: str) -> str:
+    """SQL for a text literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def squeeze_spaces(text: str) -> Column:
     """Trim plain spaces and collapse runs of them. Text without a run skips the regular expression."""
     return F.expr(f"trim(IF(contains({text}, '  '), regexp_replace({text}, ' +', ' '), {text}))")

@@ -1 +1,2 @@
-SELECT * FROM salary_details WHERE DATE '2025-06-30' BETWEEN from_day_dt AND to_day_dt
+-- uses: clock
+SELECT * FROM salary_details WHERE (SELECT report_date FROM clock) BETWEEN from_day_dt AND to_day_dt

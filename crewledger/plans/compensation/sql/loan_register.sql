@@ -1,4 +1,4 @@
--- uses: active_population, latest_balances
+-- uses: clock, active_population, latest_balances
 WITH kinds AS (
     SELECT l.*, loan_contr_day_dt AS made_on,
            CASE WHEN meaning = 'Retention' THEN 'retention'
@@ -17,8 +17,8 @@ JOIN latest_balances USING (loan_id)
 JOIN assignments USING (person_id, assignment_id)
 JOIN lookups d ON d.lookup_type = 'DEPARTMENT' AND d.lookup_id = department_id
 LEFT JOIN lookups g ON g.lookup_type = 'GRADE' AND g.lookup_id = grade_id
-WHERE kind IS NOT NULL AND made_on >= DATE '2021-07-01'
-  AND DATE '2025-07-15' BETWEEN effective_start_date AND effective_end_date
+WHERE kind IS NOT NULL AND made_on >= (SELECT horizon_start FROM clock)
+  AND (SELECT run_date FROM clock) BETWEEN effective_start_date AND effective_end_date
   AND login IN (SELECT login FROM active_population)
   AND irc_flag = 0 AND people_group_id BETWEEN 10 AND 12 AND assignment_status_name <> 'Назнач. прекращ.'
   AND legal_entity_id IN (SELECT lookup_id FROM lookups WHERE lookup_type = 'LEGAL_ENTITY')

@@ -1,4 +1,4 @@
--- uses: active_population
+-- uses: clock, active_population
 WITH schedules AS (
     SELECT lower(holder_login) AS login, grant_id, class_code, grant_price, grant_currency, entity_id,
            unnest(schedules) AS schedule
@@ -14,4 +14,4 @@ SELECT login, grant_id, class_code, grant_price, grant_currency, meaning AS vest
        tranche.schedule_date AS schedule_date, tranche.schedule_amount AS units
 FROM tranches
 LEFT JOIN lookups ON lookup_type = 'VEST_ENTITY' AND language = 'US' AND lookup_code = entity_id
-WHERE tranche.schedule_date BETWEEN DATE '2021-07-01' AND DATE '2026-06-30'
+WHERE tranche.schedule_date BETWEEN (SELECT horizon_start FROM clock) AND (SELECT horizon_end FROM clock)

@@ -1,3 +1,4 @@
+-- uses: run_dates
 WITH runs AS (
     SELECT run_date, date_trunc('month', run_date)::DATE AS m, m - 1 AS report_date FROM run_dates
 ), past AS (

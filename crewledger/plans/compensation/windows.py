@@ -23,6 +23,9 @@ BASES = ("eff", "cal")
 PAST_YEARS = 4
 ZERO = "CAST(0 AS DECIMAL(18,2))"
 
+# The column prefix, basis and bound of each group of window dates that closes the report.
+WINDOW_DATE_LAYOUT = (("scal", "cal", "start"), ("seff_beg", "eff", "start"), ("seff_end", "eff", "end"))
+
 _DAY = timedelta(days=1)
 
 
@@ -146,10 +149,9 @@ def spread(measures: Sequence[str], clock: ReportClock, basis: str | None = None
 
 def window_dates(clock: ReportClock) -> dict[str, date | None]:
     """The report's closing columns: where each calendar window starts, and each rolling one starts and ends."""
-    layout = (("scal", "cal", "start"), ("seff_beg", "eff", "start"), ("seff_end", "eff", "end"))
     return {
         f"{prefix}_{window.number}": getattr(window, bound)
-        for prefix, basis, bound in layout
+        for prefix, basis, bound in WINDOW_DATE_LAYOUT
         for window in clock.windows
         if window.basis == basis
     }

@@ -25,7 +25,7 @@ from crewledger.plans.ledger.snapshots import (
     candidate_rows,
     with_row_key,
 )
-from crewledger.sources.schemas import QUANTITY, TEXT, record
+from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, QUANTITY, TEXT, record
 from crewledger.sources.warehouse import Warehouse
 from crewledger.sources.workspace import checkpoint
 
@@ -163,6 +163,9 @@ def ledger_schema(snapshot_schema: T.StructType) -> T.StructType:
     return T.StructType(snapshot_schema.fields[:cut] + DERIVED_FIELDS.fields + snapshot_schema.fields[cut:])
 
 
+LEDGER_SCHEMA = ledger_schema(HEADCOUNT_SNAPSHOTS)
+
+
 def movement_ledger(
     snapshots: DataFrame,
     months: DataFrame,

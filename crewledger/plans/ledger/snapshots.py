@@ -4,7 +4,7 @@ Identical rows count once. A row is rejected if its period is no accounting mont
 reversal, or if it shares its row key with a different row of its period.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ from crewledger.plans.ledger.periods import recorded_loads
 ROW_KEY = ("assignment_key", "segment_key")
 PERIOD_ROW_KEY = (*ROW_KEY, "period_name")
 IS_REVERSAL = f"data_type <=> '{REVERSAL_TYPE}'"
+REJECT_REASONS = ("unknown_period", "reversal_input", "repeated_key")
+
+
+def in_periods(rows: DataFrame, periods: Collection[str]) -> DataFrame:
+    """The rows of the named periods. On a store partitioned by period, no other is read."""
+    return rows.where(F.col("period_name").isin(sorted(periods)))
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:

@@ -1,39 +1,37 @@
 """Plain SQL statements of what the named queries return, in DuckDB's dialect.
 
 They are written for clarity rather than speed and share no code with the Spark plans, so the tests
-can hold one against the other. ``sql/<name>.sql`` lies beside the query's code. A line
-``-- uses: a, b`` names other statements that it selects from, and ``{a}`` stands for the whole text
-of one, which lets it run over tables redefined on the spot.
+can hold one against the other. ``sql/<name>.sql`` lies beside the query's code, and may build on others:
+
+- A line ``-- uses: a, b`` puts those statements before it as common table expressions.
+- ``{a}`` stands for the whole of ``a``, which so runs over any source table redefined on the spot.
+- ``{a given b}`` does the same, but leaves it to the surrounding text to define ``b``.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def statement(name: str) -> str:
-    """The named statement, ready to run over the source tables."""
-    return compose(_text(name))
 
+class Statements:
+    """The statements of this package and of any further folders, as in ``statements["total_income"]``."""
 
-def compose(sql: str) -> str:
-    """Put the statements that ``sql`` uses, directly or not, before it as common table expressions."""
-    used: dict[str, str] = {}
-    _gather(sql, used)
-    if used:
-        tables = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
-        sql = f"WITH {tables}\nSELECT * FROM (\n{sql})"
-    return re.sub(r"\{([a-z_]+)\}", lambda match: statement(match[1]), sql)
+    def __init__(self, *folders: Path):
+        paths = (path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql"))
+        self._texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
 
-def _gather(sql: str, used: dict[str, str]) -> None:
-    for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
-        for name in line.split(", "):
-            if name not in used:
-                _gather(_text(name), used)
-                used[name] = _text(name)
+    def __getitem__(self, name: str) -> str:
+        return self._compose(name, given=None)
 
+    def _compose(self, name: str, given: str | None) -> str:
+        used = [other for other in dict.fromkeys(self._uses(name)) if other != given]
+        tables = ",\n".join(f"{other} AS (\n{self._texts[other]})" for other in used)
+        sql = f"WITH {tables}\nSELECT * FROM (\n{self._texts[name]})" if used else self._texts[name]
+        return re.sub(r"\{([a-z_]+)(?: given ([a-z_]+))?\}", lambda match: self._compose(*match.groups()), sql)
 
-def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    def _uses(self, name: str) -> list[str]:
+        """All statements that one needs, each after those it needs itself."""
+        lines = re.findall(r"^-- uses: (.+)$", self._texts[name], re.MULTILINE)
+        return [needed for line in lines for used in line.split(", ") for needed in (*self._uses(used), used)]
