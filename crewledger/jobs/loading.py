@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.plans.ledger.periods import period_names
-from crewledger.plans.ledger.snapshots import REJECT_REASONS, accepted_rows, in_periods, rejected_rows
+from crewledger.plans.ledger.snapshots import REJECT_REASONS, Screening, in_periods
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, LONG, TEXT, extended
 from crewledger.sources.stores import PartitionedStore
 
@@ -23,9 +23,9 @@ class SnapshotStore:
     def load(self, snapshots: DataFrame, months: DataFrame, periods: Collection[str] | None = None) -> None:
         """Replace the named periods, by default all that occur, wholly. One without rows ends up empty."""
         periods = period_names(snapshots) if periods is None else periods
-        rows = in_periods(snapshots, periods)
-        self.quarantine.replace(rejected_rows(rows, months), periods)
-        self.accepted.replace(accepted_rows(rows, months), periods)
+        screening = Screening.of(in_periods(snapshots, periods), months)
+        self.quarantine.replace(screening.rejected(), periods)
+        self.accepted.replace(screening.accepted(), periods)
 
     def contents(self) -> DataFrame:
         """Per stored period, its ``stored_rows``, ``headcount`` and ``latest_insert``."""

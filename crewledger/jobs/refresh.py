@@ -17,10 +17,11 @@ from crewledger.functions.dates import local_time
 from crewledger.jobs.loading import QUARANTINE_SCHEMA
 from crewledger.plans.ledger.movements import LEDGER_SCHEMA, movement_ledger, reset_movements
 from crewledger.plans.ledger.periods import accounting_months, period_names, refresh_plan
-from crewledger.plans.ledger.snapshots import IS_REVERSAL, in_periods, rejected_rows
+from crewledger.plans.ledger.snapshots import IS_REVERSAL, Screening, in_periods
 from crewledger.sources.schemas import INT, TEXT, TIME, record
 from crewledger.sources.stores import PartitionedStore
 from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ class LedgerRefresh:
     def __init__(self, spark: SparkSession, tables: Warehouse, root: str, rules: Rules = DEFAULT_RULES):
         self.tables = tables
         self.rules = rules
-        self.months = accounting_months(tables["gl_periods"], rules)
+        self.months = checkpoint(accounting_months(tables["gl_periods"], rules))
         self.ledger = PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"])
         self.quarantine = PartitionedStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, ["period_name"])
         self.log = RefreshLog(spark, f"{root}/refresh_log")
@@ -71,8 +72,8 @@ class LedgerRefresh:
             return
         self._require_accounting_months(periods)
         logger.info("Refreshing %s", ", ".join(sorted(periods)))
-        fresh = in_periods(self.tables["headcount_snapshots"], periods)
-        self.quarantine.replace(rejected_rows(fresh, self.months), periods)
+        fresh = Screening.of(in_periods(self.tables["headcount_snapshots"], periods), self.months)
+        self.quarantine.replace(fresh.rejected(), periods)
         self._rebuild(periods, fresh)
         self.log.upsert(in_periods(self.months, periods).select("period_name", local_time(run_time).alias("loaded_at")))
 
@@ -80,7 +81,7 @@ class LedgerRefresh:
         """Derive the movements of the named periods anew from their stored rows, without reloading or logging."""
         self._require_accounting_months(periods)
         logger.info("Recomputing %s", ", ".join(sorted(periods)))
-        self._rebuild(periods, self._stored_snapshots(periods))
+        self._rebuild(periods, Screening.of(self._stored_snapshots(periods), self.months))
 
     def rows(self) -> DataFrame:
         """The stored ledger with each period's ``loaded_at``."""
@@ -100,13 +101,13 @@ class LedgerRefresh:
             )
         )
 
-    def _rebuild(self, periods: Collection[str], snapshots: DataFrame) -> None:
+    def _rebuild(self, periods: Collection[str], screening: Screening) -> None:
         """A predecessor that is not rebuilt too is read from the ledger, since its source may have changed unseen."""
         predecessors = period_names(in_periods(self.months, periods), "prev_period_name")
         stored = (predecessors & period_names(self.log.read())) - set(periods)
-        rows = snapshots.unionByName(self._stored_snapshots(stored))
+        rows = screening.plus(self._stored_snapshots(stored))
         statuses = self.tables["position_statuses"]
-        self.ledger.replace(movement_ledger(rows, self.months, statuses, periods, stored.union(periods), self.rules), periods)
+        self.ledger.replace(movement_ledger(rows, statuses, periods, stored.union(periods), self.rules), periods)
 
     def _stored_snapshots(self, periods: Collection[str]) -> DataFrame:
         return reset_movements(in_periods(self.ledger.read(), periods))

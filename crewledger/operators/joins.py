@@ -1,4 +1,4 @@
-"""Joins for keys that may be hot, and the only place where a broadcast is ever requested."""
+"""Joins for keys that may be hot, and the size check that comes before every requested broadcast."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from crewledger.sources.workspace import checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.crewledger.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def skew_join(
@@ -39,14 +40,19 @@ def counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return pairs.selectExpr("*", "_left * _right AS copies").drop("_left", "_right")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure an already computed table of flat columns against the broadcast limit."""
+    text_sizes = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_size = " + ".join([str(16 * len(rows.columns)), *text_sizes])
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialise a table of flat columns and measure it: broadcast if it is small, else sort-merge.
+    """Compute a join side and measure it: broadcast if it is small, else sort-merge.
 
     For a side that is usually tiny but grows with the data. Adaptive execution would find that out
     too, but only after shuffling the large side.
     """
     kept = checkpoint(rows)
-    text_sizes = [f"coalesce(octet_length({name}), 0)" for name, kind in kept.dtypes if kind == "string"]
-    row_size = " + ".join([str(16 * len(kept.columns)), *text_sizes])
-    size = kept.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-    return kept.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
+    return kept.hint("broadcast" if fits_broadcast(kept) else "merge")

@@ -16,15 +16,8 @@ from pyspark.sql import types as T
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
 from crewledger.operators.joins import skew_join
 from crewledger.plans.ledger.causes import PERSON_PERIOD, classify_moves, compare_profiles, replacement_flags
-from crewledger.plans.ledger.periods import MONTH_COLUMNS, accounting_months, period_names
-from crewledger.plans.ledger.snapshots import (
-    IS_REVERSAL,
-    PERIOD_ROW_KEY,
-    ROW_KEY,
-    accepted_rows,
-    candidate_rows,
-    with_row_key,
-)
+from crewledger.plans.ledger.periods import MONTH_COLUMNS, period_names
+from crewledger.plans.ledger.snapshots import IS_REVERSAL, ROW_KEY, Screening, in_periods, with_row_key
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, QUANTITY, TEXT, record
 from crewledger.sources.warehouse import Warehouse
 from crewledger.sources.workspace import checkpoint
@@ -43,6 +36,7 @@ DECIDING_COLUMNS = (
     "is_outstaff",
     "bp_list",
 )
+SOURCE_ROW = [*ROW_KEY, "source_period"]
 DERIVED_FIELDS = record(cause=TEXT, gl_actual_headcount_delta=QUANTITY)
 
 
@@ -52,8 +46,8 @@ class Movements:
     Creating it runs the comparison and checkpoints the result, from which all its tables derive.
 
     Args:
-        rows: Accepted rows with :data:`DECIDING_COLUMNS` and any columns to carry along.
-        months: The accounting calendar.
+        screening: The snapshot rows.
+        carry: Snapshot columns to keep besides :data:`DECIDING_COLUMNS`.
         periods: The periods to give movements for; by default those that have rows.
         loaded: The periods that count as predecessors, even when empty; by default ``periods``.
             A period whose predecessor is not among them gets no deltas.
@@ -61,21 +55,20 @@ class Movements:
 
     def __init__(
         self,
-        rows: DataFrame,
-        months: DataFrame,
+        screening: Screening,
+        carry: Sequence[str] = (),
         periods: Collection[str] | None = None,
         loaded: Collection[str] | None = None,
     ):
-        self.months = months
-        self._linked = checkpoint(_link_to_neighbours(rows, months))
+        self.months = screening.months
+        self._linked = checkpoint(_link_to_neighbours(screening.accepted([*DECIDING_COLUMNS, *carry]), self.months))
         self.periods = sorted(period_names(self._linked) if periods is None else periods)
         self.loaded = self.periods if loaded is None else sorted(loaded)
 
     @classmethod
     def of(cls, tables: Warehouse, carry: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> Movements:
-        """The movements of all snapshots, keeping the extra snapshot columns in ``carry``."""
-        months = accounting_months(tables["gl_periods"], rules)
-        return cls(accepted_rows(tables["headcount_snapshots"], months, [*DECIDING_COLUMNS, *carry]), months)
+        """The movements of all snapshots of a warehouse."""
+        return cls(Screening.of_warehouse(tables, rules), carry)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -109,7 +102,7 @@ class Movements:
                     ).cast(QUANTITY),
                 }
             )
-            .where(F.col("period_name").isin(self.periods))
+            .transform(in_periods, self.periods)
             .drop("next_period_name", "headcount_before", "vanishes", "compared", "compared_next", "reversed")
         )
 
@@ -167,8 +160,7 @@ LEDGER_SCHEMA = ledger_schema(HEADCOUNT_SNAPSHOTS)
 
 
 def movement_ledger(
-    snapshots: DataFrame,
-    months: DataFrame,
+    screening: Screening,
     position_statuses: DataFrame,
     periods: Collection[str] | None = None,
     loaded: Collection[str] | None = None,
@@ -179,23 +171,15 @@ def movement_ledger(
     A reversal is the vanished row with no headcount, stamped with the period in which it is missed.
     ``periods`` and ``loaded`` are as for :class:`Movements`.
     """
-    movements = Movements(accepted_rows(snapshots, months, DECIDING_COLUMNS), months, periods, loaded)
-    entries = with_row_key(movements.entries(position_statuses, rules))
-    # Entries exist only for keys whose rows are all alike, so any row of the key will do.
-    full_rows = (
-        candidate_rows(snapshots, months, snapshots.columns)
-        .groupBy(*PERIOD_ROW_KEY)
-        .agg(F.expr("first(row) AS row"))
-        .withColumnRenamed("period_name", "source_period")
-    )
+    entries = with_row_key(Movements(screening, (), periods, loaded).entries(position_statuses, rules))
     computed = {name: name for name in ("period_name", "data_type", "actual_headcount", "cause")}
     computed |= {name: f"IF(is_reversal, {name}, row.{name})" for name in MONTH_COLUMNS}
     computed["gl_actual_headcount_delta"] = "delta"
-    columns = [f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in ledger_schema(snapshots.schema).names]
+    names = ledger_schema(screening.plain.schema).names
     return (
-        entries.join(months.select("period_name", *MONTH_COLUMNS), "period_name")
-        .join(full_rows.hint("merge"), [*ROW_KEY, "source_period"])
-        .selectExpr(*columns)
+        entries.join(screening.months.select("period_name", *MONTH_COLUMNS), "period_name")
+        .join(screening.accepted_by_key().withColumnRenamed("period_name", "source_period").hint("merge"), SOURCE_ROW)
+        .selectExpr(*(f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in names))
     )
 
 

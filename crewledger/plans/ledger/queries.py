@@ -5,16 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.config import DEFAULT_RUN_TIME
-from crewledger.plans.ledger import causes, movements, periods, snapshots, summaries
+from crewledger.plans.ledger import causes, movements, periods, summaries
 from crewledger.plans.ledger.movements import Movements
+from crewledger.plans.ledger.snapshots import Screening
 from crewledger.sources.warehouse import Warehouse
 
 
 def movement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 92-column ledger of all periods: snapshot rows and reversals with their deltas and causes."""
     tables = Warehouse.from_folder(spark, data_dir)
-    months = periods.accounting_months(tables["gl_periods"])
-    return movements.movement_ledger(tables["headcount_snapshots"], months, tables["position_statuses"])
+    return movements.movement_ledger(Screening.of_warehouse(tables), tables["position_statuses"])
 
 
 def period_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,8 @@ def headcount_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_month_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's status flags, headcount and budget positions in each period."""
-    tables = Warehouse.from_folder(spark, data_dir)
-    months = periods.accounting_months(tables["gl_periods"])
-    rows = snapshots.accepted_rows(tables["headcount_snapshots"], months, movements.DECIDING_COLUMNS)
-    return causes.person_profiles(rows)
+    screening = Screening.of_warehouse(Warehouse.from_folder(spark, data_dir))
+    return causes.person_profiles(screening.accepted(movements.DECIDING_COLUMNS))
 
 
 def movement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +80,4 @@ def cause_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the published ledger would change if every loaded period were rebuilt with its late rows."""
     tables = Warehouse.from_folder(spark, data_dir)
-    months = periods.accounting_months(tables["gl_periods"])
-    return summaries.restatements(tables["headcount_snapshots"], months, tables["position_statuses"])
+    return summaries.restatements(Screening.of_warehouse(tables), tables["position_statuses"])

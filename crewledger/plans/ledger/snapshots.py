@@ -1,17 +1,18 @@
-"""Screening of snapshot rows, so that every accepted row can be matched with at most one a month earlier.
+"""Screening of snapshot rows, so that every accepted row can be matched with at most one a month earlier."""
 
-Identical rows count once. A row is rejected if its period is no accounting month, if it is itself a
-reversal, or if it shares its row key with a different row of its period.
-"""
+from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.config import REVERSAL_TYPE
-from crewledger.operators.joins import broadcast_if_small, skew_join
-from crewledger.plans.ledger.periods import recorded_loads
+from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
+from crewledger.operators.joins import fits_broadcast, skew_join
+from crewledger.plans.ledger.periods import accounting_months, recorded_loads
+from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.workspace import checkpoint
 
 ROW_KEY = ("assignment_key", "segment_key")
 PERIOD_ROW_KEY = (*ROW_KEY, "period_name")
@@ -31,69 +32,106 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(snapshots: DataFrame, months: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that pass the tests of period and type, as their key, a ``fingerprint`` and ``columns`` in ``row``.
-
-    The fingerprint stands in for all other columns, so telling copies from conflicts never
-    shuffles more of a wide row than the caller needs.
-    """
-    return (
-        with_row_key(snapshots.where(f"NOT {IS_REVERSAL}"))
-        .select(*PERIOD_ROW_KEY, _fingerprint(snapshots.columns), _packed(columns))
-        .join(months, "period_name", "left_semi")
-    )
-
+def rows_known_at_load(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows that had reached the source when their period was last loaded."""
+    loads = recorded_loads(months).withColumnRenamed("period_name", "loaded_period")
+    return rows.join(loads, F.expr("period_name = loaded_period AND insert_date <= loaded_at"), "left_semi")
 
-def settled_rows(candidates: DataFrame) -> DataFrame:
-    """One row for each key whose candidates are all alike. A hot key collapses before the shuffle."""
-    return (
-        candidates.groupBy(*PERIOD_ROW_KEY)
-        .agg(F.expr("first(row) AS row"), F.expr("min(fingerprint) = max(fingerprint) AS alike"))
-        .where("alike")
-        .select("row.*")
-    )
 
+@dataclass(frozen=True)
+class Screening:
+    """Snapshot rows sorted into accepted and rejected ones.
 
-def accepted_rows(snapshots: DataFrame, months: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The given columns, by default all, of the rows that pass screening."""
-    return settled_rows(candidate_rows(snapshots, months, columns or snapshots.columns))
+    Identical rows count once. A row is rejected if its period is no accounting month, if it is
+    itself a reversal, or if it shares its row key with a different row of its period. A fingerprint
+    stands in for all columns in that comparison, so no more of a wide row is shuffled than is asked for.
 
+    Attributes:
+        plain: Rows known to pass.
+        doubtful: All others, with the reason of rejection that shows in the row alone as ``own_fault``.
+    """
 
-def rejected_rows(snapshots: DataFrame, months: DataFrame) -> DataFrame:
-    """Each distinct row that fails screening, with its ``reject_reason`` and its number of ``copies``."""
-    conflicts = (
-        candidate_rows(snapshots, months, ["period_name"])
-        .groupBy(*PERIOD_ROW_KEY)
-        .agg(F.expr("min(fingerprint) <> max(fingerprint) AS conflicting"))
-        .where("conflicting")
-    )
-    rows = with_row_key(snapshots).join(months.selectExpr("period_name", "true AS known"), "period_name", "left")
-    return (
-        skew_join(rows, broadcast_if_small(conflicts), PERIOD_ROW_KEY, "left")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN known IS NULL THEN 'unknown_period'
-                     WHEN {IS_REVERSAL} THEN 'reversal_input'
-                     WHEN conflicting THEN 'repeated_key' END AS reject_reason""",
+    months: DataFrame
+    plain: DataFrame
+    doubtful: DataFrame
+
+    @classmethod
+    def of(cls, snapshots: DataFrame, months: DataFrame) -> Screening:
+        """Screen snapshot rows against the accounting calendar.
+
+        Repeated keys are found first, from the key columns alone. If they are few enough to
+        broadcast, the other rows pass without any shuffle; otherwise every row counts as doubtful.
+        """
+        own_fault = f"CASE WHEN known IS NULL THEN 'unknown_period' WHEN {IS_REVERSAL} THEN 'reversal_input' END"
+        keyed = with_row_key(snapshots).selectExpr("*", f"xxhash64({', '.join(PERIOD_ROW_KEY)}) AS key_hash")
+        repeated = checkpoint(keyed.groupBy("key_hash").agg(F.expr("count(*) > 1 AS repeated")).where("repeated"))
+        rows = (
+            keyed.join(months.selectExpr("period_name", "true AS known"), "period_name", "left")
+            .withColumn("own_fault", F.expr(own_fault))
+            .drop("known")
+        )
+        if not fits_broadcast(repeated):
+            return cls(months, snapshots.limit(0), rows)
+        marked = rows.join(F.broadcast(repeated), "key_hash", "left")
+        passes = "own_fault IS NULL AND repeated IS NULL"
+        plain = marked.where(passes).selectExpr(*_quoted(snapshots.columns))
+        return cls(months, plain, checkpoint(marked.where(f"NOT ({passes})")))
+
+    @classmethod
+    def of_warehouse(cls, tables: Warehouse, rules: Rules = DEFAULT_RULES) -> Screening:
+        """Screen all snapshots of a warehouse."""
+        return cls.of(tables["headcount_snapshots"], accounting_months(tables["gl_periods"], rules))
+
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Screening:
+        """The screening as it would be if the source held only the rows that the filter ``keep`` lets through."""
+        return Screening(self.months, keep(self.plain), keep(self.doubtful))
+
+    def plus(self, accepted: DataFrame) -> Screening:
+        """The screening with more rows, of other periods, that were accepted earlier."""
+        return Screening(self.months, self.plain.unionByName(accepted), self.doubtful)
+
+    def accepted(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The given columns, by default all, of the rows that pass."""
+        columns = columns or self.plain.columns
+        return self.plain.selectExpr(*_quoted(columns)).unionByName(self._settled(columns).select("row.*"))
+
+    def accepted_by_key(self) -> DataFrame:
+        """Each accepted row as its :data:`PERIOD_ROW_KEY` and one struct ``row``, which is cheaper to move."""
+        columns = self.plain.columns
+        return with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, _packed(columns)).unionByName(self._settled(columns))
+
+    def rejected(self) -> DataFrame:
+        """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``."""
+        conflicts = self._by_key().where("NOT alike")
+        return (
+            skew_join(self.doubtful, conflicts, PERIOD_ROW_KEY, "left")
+            .where("own_fault IS NOT NULL OR NOT alike")
+            .selectExpr(_packed(self.plain.columns), "coalesce(own_fault, 'repeated_key') AS reject_reason")
+            .groupBy("row", "reject_reason")
+            .agg(F.expr("count(*) AS copies"))
+            .select("row.*", "reject_reason", "copies")
         )
-        .where("reject_reason IS NOT NULL")
-        .select(_packed(snapshots.columns), "reject_reason")
-        .groupBy("row", "reject_reason")
-        .agg(F.expr("count(*) AS copies"))
-        .select("row.*", "reject_reason", "copies")
-    )
 
+    def _settled(self, columns: Sequence[str]) -> DataFrame:
+        return self._by_key(columns).where("alike").drop("alike")
 
-def rows_known_at_load(rows: DataFrame, months: DataFrame, inserted: str = "insert_date") -> DataFrame:
-    """The rows that had reached the source when their period was last loaded."""
-    loads = recorded_loads(months).withColumnRenamed("period_name", "loaded_period")
-    return rows.join(loads, F.expr(f"period_name = loaded_period AND {inserted} <= loaded_at"), "left_semi")
+    def _by_key(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Per doubtful key, one of its rows and whether all are ``alike``. A hot key collapses before the shuffle.
+
+        The 64-bit fingerprint is only ever compared within one key. The hash skips nulls, so they are marked.
+        """
+        fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in _quoted(self.plain.columns))})"
+        return (
+            self.doubtful.where("own_fault IS NULL")
+            .selectExpr(*PERIOD_ROW_KEY, f"{fingerprint} AS fingerprint", _packed(columns))
+            .groupBy(*PERIOD_ROW_KEY)
+            .agg(F.expr("first(row) AS row"), F.expr("min(fingerprint) = max(fingerprint) AS alike"))
+        )
 
 
-def _packed(columns: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'`{name}`' for name in columns)}) AS row")
+def _quoted(columns: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in columns]
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit digest of a row, only ever compared within one key. The hash skips nulls, so they are marked."""
-    return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)}) AS fingerprint")
+def _packed(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(_quoted(columns))}) AS row"

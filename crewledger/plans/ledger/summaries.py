@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.plans.ledger.causes import PERSON_PERIOD, cause_label
-from crewledger.plans.ledger.movements import DECIDING_COLUMNS, Movements
+from crewledger.plans.ledger.movements import Movements
 from crewledger.plans.ledger.periods import MONTH_COLUMNS
-from crewledger.plans.ledger.snapshots import (
-    PERIOD_ROW_KEY,
-    candidate_rows,
-    rows_known_at_load,
-    settled_rows,
-    with_row_key,
-)
-from crewledger.sources.workspace import checkpoint
+from crewledger.plans.ledger.snapshots import PERIOD_ROW_KEY, Screening, in_periods, rows_known_at_load, with_row_key
 
 
 def period_overview(snapshots: DataFrame, months: DataFrame) -> DataFrame:
@@ -44,14 +37,13 @@ def totals_by_cause(entries: DataFrame) -> DataFrame:
     )
 
 
-def restatements(snapshots: DataFrame, months: DataFrame, position_statuses: DataFrame) -> DataFrame:
+def restatements(screening: Screening, position_statuses: DataFrame) -> DataFrame:
     """The published ledger rows that would be added, removed or changed by loading the late snapshot rows."""
-    candidates = checkpoint(candidate_rows(snapshots, months, [*DECIDING_COLUMNS, "insert_date"]))
-    old = Movements(settled_rows(rows_known_at_load(candidates, months, "row.insert_date")), months)
-    new = Movements(settled_rows(candidates), months)
+    old = Movements(screening.narrowed(lambda rows: rows_known_at_load(rows, screening.months)))
+    new = Movements(screening)
 
     def figures(movements: Movements, side: str) -> DataFrame:
-        entries = movements.entries(position_statuses).where(F.col("period_name").isin(old.periods))
+        entries = in_periods(movements.entries(position_statuses), old.periods)
         return with_row_key(entries).selectExpr(
             *PERIOD_ROW_KEY, f"struct(actual_headcount AS headcount, delta, cause) AS {side}"
         )

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.config import DEFAULT_RUN_DATE
 from crewledger.plans.compensation.people import active_on
 from crewledger.plans.compensation.report import Compensation
-from crewledger.plans.ledger.periods import accounting_months
-from crewledger.plans.ledger.snapshots import accepted_rows
+from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.models import attrition, benchmark, projections, segments
 from crewledger.plans.pay.salaries import salary_points
 from crewledger.sources.warehouse import Warehouse
@@ -43,7 +42,6 @@ def workforce_flow_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headcount_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each budget unit's headcount trend, extended over the next six months."""
-    tables = Warehouse.from_folder(spark, data_dir)
+    screening = Screening.of_warehouse(Warehouse.from_folder(spark, data_dir))
     columns = ("bo_id", "mth_end_dt", "actual_headcount")
-    accepted = accepted_rows(tables["headcount_snapshots"], accounting_months(tables["gl_periods"]), columns)
-    return projections.trend_forecast(accepted)
+    return projections.trend_forecast(screening.accepted(columns))

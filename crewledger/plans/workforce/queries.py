@@ -9,7 +9,7 @@ from crewledger.plans.compensation.people import active_on
 from crewledger.plans.compensation.windows import ReportClock
 from crewledger.plans.ledger.movements import Movements
 from crewledger.plans.ledger.periods import accounting_months
-from crewledger.plans.ledger.snapshots import accepted_rows
+from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.workforce import flows, identity, structure, succession, tenure
 from crewledger.sources.warehouse import Warehouse
 
@@ -51,10 +51,9 @@ def department_tree_rollup(spark: SparkSession, data_dir: str, run_date: date =
 
 def budget_position_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each budget position, the periods, people and headcount it has funded."""
-    tables = Warehouse.from_folder(spark, data_dir)
+    screening = Screening.of_warehouse(Warehouse.from_folder(spark, data_dir))
     columns = ("period_name", "party_id", "actual_headcount", "bp_list")
-    accepted = accepted_rows(tables["headcount_snapshots"], accounting_months(tables["gl_periods"]), columns)
-    return structure.position_occupancy(accepted)
+    return structure.position_occupancy(screening.accepted(columns))
 
 
 def month_end_population(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.plans.ledger.movements import LEDGER_SCHEMA, movement_ledger
 from crewledger.plans.ledger.periods import accounting_months, period_names
-from crewledger.plans.ledger.snapshots import in_periods
+from crewledger.plans.ledger.snapshots import Screening, in_periods
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, LONG, extended
 from crewledger.sources.stores import PartitionedStore
 from crewledger.sources.warehouse import Warehouse
@@ -41,5 +41,5 @@ class LiveLedger:
             return
         restated = touched | period_names(in_periods(months, touched), "next_period_name")
         needed = restated | period_names(in_periods(months, restated), "prev_period_name")
-        rows = in_periods(self.landed.read(), needed)
-        self.ledger.replace(movement_ledger(rows, months, self._tables["position_statuses"], rules=self._rules), restated)
+        rows = Screening.of(in_periods(self.landed.read(), needed).drop("batch_id"), months)
+        self.ledger.replace(movement_ledger(rows, self._tables["position_statuses"], rules=self._rules), restated)
