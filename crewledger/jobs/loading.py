@@ -49,6 +49,10 @@ class SnapshotStore:
             .join(self.contents().withColumnRenamed("stored_rows", "accepted_rows"), "period_name", "left")
             .fillna(0)
             .selectExpr(
-                "period_name", "source_rows", f"source_rows - {' - '.join(outcomes)} AS repeated_rows", *outcomes, "headcount"
+                "period_name",
+                "source_rows",
+                f"source_rows - {' - '.join(outcomes)} AS repeated_rows",
+                *outcomes,
+                "headcount",
             )
         )

@@ -37,7 +37,9 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reconcile(tables["headcount_snapshots"])
 
 
-def income_backfill(spark: SparkSession, data_dir: str, run_dates: Iterable[date] = DEFAULT_BACKFILL_DATES) -> DataFrame:
+def income_backfill(
+    spark: SparkSession, data_dir: str, run_dates: Iterable[date] = DEFAULT_BACKFILL_DATES
+) -> DataFrame:
     """Total income as of several run dates, stored by run date."""
     store = income_store(spark, new_folder(spark, "income"))
     backfill_income(Warehouse.from_folder(spark, data_dir), store, run_dates)

@@ -79,6 +79,8 @@ class LedgerRefresh:
 
     def recompute(self, periods: Collection[str]) -> None:
         """Derive the movements of the named periods anew from their stored rows, without reloading or logging."""
+        if not periods:
+            return
         self._require_accounting_months(periods)
         logger.info("Recomputing %s", ", ".join(sorted(periods)))
         self._rebuild(periods, Screening.of(self._stored_snapshots(periods), self.months))

@@ -33,7 +33,8 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     walks = scratch_table(first_steps.selectExpr("src", "dst", "passing IS NULL AS arrived", "1 AS hops"))
     covered = 1
     while not walks.where(f"arrived AND hops = {covered}").isEmpty():
-        walks = scratch_table(_shortest(walks.where("arrived").unionByName(_continued(walks.where("NOT arrived"), walks))))
+        further = _continued(walks.where("NOT arrived"), walks)
+        walks = scratch_table(_shortest(walks.where("arrived").unionByName(further)))
         covered *= 2
     return walks.where("arrived").drop("arrived")
 
@@ -58,7 +59,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = edges.selectExpr("src AS node", "dst AS component")
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = skew_join(merge, later, ["component"], "left").selectExpr("node", "coalesce(final, component) AS component")
+        relabelled = skew_join(merge, later, ["component"], "left")
+        labels = relabelled.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 

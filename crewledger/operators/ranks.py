@@ -40,7 +40,7 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Map
 
 
 def _with_band(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    band = f"CAST(signum({value}) * floor(log1p(abs({value})) * {BAND_DENSITY}) AS INT)"
+    band = f"int(signum(double({value})) * log1p(abs(double({value}))) * {BAND_DENSITY})"
     return rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value, f"{band} AS band")
 
 

@@ -29,7 +29,7 @@ class DateBins:
     def of(self, day: str) -> str:
         """SQL text for the bin number of a date."""
         offset = f"datediff({day}, {date_sql(self.first)})"
-        return f"(least(greatest({offset}, 0), {(self.last - self.first).days}) div {self.days})"
+        return f"(least(greatest({offset}, 0), {max((self.last - self.first).days, 0)}) div {self.days})"
 
 
 def valid_at(rows: DataFrame, day: date, start: str = "valid_from", end: str = "valid_to") -> DataFrame:

@@ -40,7 +40,9 @@ def snapshot_disagreements(assignments: DataFrame, snapshots: DataFrame, rules:
         .withColumn("month_ends", month_ends)
         .selectExpr("assignment_id", "party_id", f"explode({valid_days}) AS mth_end_dt", "false AS in_snapshot")
     )
-    staffed = snapshots.where("assignment_id <> 0").selectExpr("assignment_id", "party_id", "mth_end_dt", "true AS in_snapshot")
+    staffed = snapshots.where("assignment_id <> 0").selectExpr(
+        "assignment_id", "party_id", "mth_end_dt", "true AS in_snapshot"
+    )
     problem = """CASE WHEN NOT bool_or(in_snapshot) THEN 'missing_in_snapshot'
                       WHEN NOT bool_or(in_history) THEN 'missing_in_history'
                       WHEN NOT bool_or(in_snapshot AND in_history AND party_id IS NOT NULL) THEN 'party_mismatch'

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.conditions import first_failure
 from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.operators.ranks import values_at_ranks
 from crewledger.operators.temporal import valid_at
@@ -18,12 +19,11 @@ def payment_outcomes(run: Compensation) -> DataFrame:
     Payments that fail a test of their own are totalled at once; only the rest keep their assignment.
     """
     tests = {**eligibility_tests(run.clock, run.rules), "unmapped_element": F.col("mapped")}
-    failure = F.coalesce(*(F.when(test, None).otherwise(name) for name, test in tests.items()))
     mapped = run.categories.selectExpr("element_name", "true AS mapped").distinct()
     totals = (
         with_element_name(run.tables["payments"])
         .join(mapped, "element_name", "left")
-        .withColumn("failure", failure)
+        .withColumn("failure", first_failure(tests))
         .groupBy("failure", "currency_id", F.expr("IF(failure IS NULL, assignment_id, NULL) AS assignment_id"))
         .agg(F.expr("count(*) AS payments"), F.expr("sum(amount) AS amount"))
     )
@@ -39,7 +39,10 @@ def payment_outcomes(run: Compensation) -> DataFrame:
     return (
         totals.join(convertible, "assignment_id", "left")
         .groupBy(F.expr(outcome), "currency_id")
-        .agg(F.expr("sum(payments) AS payment_count"), F.expr("CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount"))
+        .agg(
+            F.expr("sum(payments) AS payment_count"),
+            F.expr("CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount"),
+        )
     )
 
 

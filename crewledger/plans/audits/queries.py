@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.config import DEFAULT_RUN_DATE
-from crewledger.plans.audits import history, payments, report, sources
+from crewledger.plans.audits import history, ledger, payments, report, sources
 from crewledger.plans.compensation.report import Compensation
+from crewledger.plans.ledger.movements import Movements
+from crewledger.plans.ledger.snapshots import Screening
 from crewledger.sources.warehouse import Warehouse
 
 
@@ -40,6 +42,31 @@ def fx_coverage_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return report.rate_problems(Compensation.from_folder(spark, data_dir, run_date))
 
 
+def price_coverage_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Share prices that vesting needs but that are missing, unreadable or ambiguous."""
+    return report.price_problems(Compensation.from_folder(spark, data_dir, run_date))
+
+
+def dropped_grant_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Every equity grant accounted for: it has tranches that vest, or the first rule that drops it is named."""
+    return report.grant_outcomes(Compensation.from_folder(spark, data_dir, run_date))
+
+
+def dropped_loan_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Every loan accounted for: it is in the register, or the first rule that drops it is named."""
+    return report.loan_outcomes(Compensation.from_folder(spark, data_dir, run_date))
+
+
+def snapshot_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which snapshot rows with one key disagree, to show the source's owners what to fix."""
+    return ledger.conflicting_columns(Screening.of_warehouse(Warehouse.from_folder(spark, data_dir)))
+
+
+def silent_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of intern, leave or outstaff status that the ledger misses because no headcount moved."""
+    return ledger.silent_status_changes(Movements.of(Warehouse.from_folder(spark, data_dir)))
+
+
 def assignment_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and inverted ranges in assignment histories."""
     return history.timeline_problems(Warehouse.from_folder(spark, data_dir)["assignments"])

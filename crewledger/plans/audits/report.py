@@ -1,10 +1,14 @@
-"""People and exchange rates that make the compensation report multiply or lose amounts."""
+"""People, grants, loans, rates and prices that make the compensation report multiply or lose amounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.conditions import first_failure
+from crewledger.operators.joins import skew_join
 from crewledger.operators.temporal import join_valid_on
 from crewledger.plans.compensation.currency import RATE_KEY
+from crewledger.plans.compensation.equity import grant_tests, vesting_tranches
+from crewledger.plans.compensation.loans import BORROWER_KEY
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.salary import current_salaries
 
@@ -60,3 +64,48 @@ def rate_problems(run: Compensation) -> DataFrame:
             "login_count",
         )
     )
+
+
+def price_problems(run: Compensation) -> DataFrame:
+    """The days and share classes on which tranches vest but find no price, an unreadable one or several."""
+    need = ("class_code", "schedule_date")
+    needs = run.tranches.groupBy(*need).agg(F.expr("count(*) AS tranche_count"))
+    problem = "CASE price_rows WHEN 0 THEN 'missing' WHEN 1 THEN 'unreadable' ELSE 'ambiguous' END AS problem"
+    return (
+        join_valid_on(needs, run.prices, ["class_code"], "schedule_date", run.clock.bins)
+        .groupBy(*need, "tranche_count")
+        .agg(F.expr("count(price_source) AS price_rows"), F.expr("count(price) AS prices"))
+        .where("price_rows <> 1 OR prices = 0")
+        .selectExpr(*need, problem, "price_rows", "tranche_count")
+    )
+
+
+def grant_outcomes(run: Compensation) -> DataFrame:
+    """All grants by share class and outcome: ``vesting`` within the horizon, or the first rule that drops them."""
+    covered = run.population.selectExpr("login", "true AS covered")
+    vesting = vesting_tranches(run.grants, run.clock, run.rules).selectExpr("grant_id", "true AS vests").distinct()
+    tests = {**grant_tests(run.rules), "holder_not_covered": F.col("covered"), "nothing_vests": F.col("vests")}
+    grants = run.tables["equity_grants"].selectExpr("*", "lower(holder_login) AS login")
+    return (
+        skew_join(grants, covered, ["login"], "left")
+        .join(vesting, "grant_id", "left")
+        .groupBy(F.coalesce(first_failure(tests), F.lit("vesting")).alias("outcome"), "class_code")
+        .agg(F.expr("count(*) AS grant_count"))
+    )
+
+
+def loan_outcomes(run: Compensation) -> DataFrame:
+    """All loans by currency and outcome: ``registered`` as income, or the first rule that drops them."""
+    income = run.income_loans.selectExpr("loan_id", "array_size(balances) > 0 AS has_balance", "true AS is_income")
+    staff = run.borrowers.selectExpr(*BORROWER_KEY, "true AS has_borrower").distinct()
+    tests = {
+        "before_horizon": F.col("loan_contr_day_dt") >= run.clock.horizon_start,
+        "other_type": F.col("is_income"),
+        "no_balance": F.col("has_balance"),
+        "no_borrower": F.col("has_borrower"),
+    }
+    return (
+        skew_join(run.tables["loans"].join(income, "loan_id", "left"), staff, BORROWER_KEY, "left")
+        .groupBy(F.coalesce(first_failure(tests), F.lit("registered")).alias("outcome"), "currency_id")
+        .agg(F.expr("count(*) AS loan_count"), F.expr("coalesce(sum(loan_amount), 0) AS amount"))
+    )

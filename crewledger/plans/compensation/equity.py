@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, OPEN_END, Rules
+from crewledger.functions.conditions import all_pass
 from crewledger.functions.dates import date_sql
-from crewledger.functions.money import fine_times_rate, times_count
+from crewledger.functions.money import cents, fine_times_rate, times_count
 from crewledger.functions.text import read_price
 from crewledger.operators.temporal import DateBins, join_valid_on, points_to_intervals
 from crewledger.plans.compensation.currency import with_rate_on_own_date
@@ -53,21 +54,25 @@ def price_book(lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return manual_prices(lookups).unionByName(market_prices(lookups, rules))
 
 
-def counting_grants(equity_grants: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Declared grants that are not void, with their holder's ``login`` and their issuer's name.
+def grant_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The tests a grant must pass, each under the name of its failure.
 
     A grant whose every deal exchanged it for another is left out, because its successor counts.
     """
+    return {
+        "undeclared": F.expr("declared = 'Y'"),
+        "void": _not_void("grant_status", rules),
+        "exchanged": F.expr("coalesce(array_size(deals), 0) = 0 OR exists(deals.grant_id_to, id -> id IS NULL)"),
+    }
+
+
+def counting_grants(equity_grants: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The grants that pass :func:`grant_tests`, with their holder's ``login`` and their issuer's name."""
     issuers = lookup_slice(lookups, "VEST_ENTITY", "US").selectExpr(
         "lookup_code AS entity_id", "meaning AS vest_legal_entity_name"
     )
-    return (
-        equity_grants.where("declared = 'Y'")
-        .where(_not_void("grant_status", rules))
-        .where("coalesce(array_size(deals), 0) = 0 OR exists(deals.grant_id_to, target -> target IS NULL)")
-        .selectExpr("*", "lower(holder_login) AS login")
-        .join(issuers, "entity_id", "left")
-    )
+    passed = equity_grants.where(all_pass(grant_tests(rules).values()))
+    return passed.selectExpr("*", "lower(holder_login) AS login").join(issuers, "entity_id", "left")
 
 
 def vesting_tranches(grants: DataFrame, clock: ReportClock, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -101,9 +106,9 @@ def vesting_sums(valued: DataFrame, rates: DataFrame, clock: ReportClock, rules:
     entries = (
         with_rate_on_own_date(amounts, rates, "pay_date", clock.bins, keep_unconverted=rules.keep_unconverted)
         .withColumn("amount", F.expr(times_count("CAST(amount AS DECIMAL(28,12))", "profile_rows")))
-        .withColumn("amount", F.expr(fine_times_rate("amount", "rate")))
+        .withColumns({"amount": F.expr(fine_times_rate("amount", "rate")), "measure": F.lit("vest_le")})
     )
-    return window_sums(entries, ["login", "vest_legal_entity_name"], {"vest_le": "true"}, clock)
+    return window_sums(entries, ["vest_le"], clock, per=["vest_legal_entity_name"])
 
 
 def person_vesting_sums(issuer_sums: DataFrame, clock: ReportClock) -> DataFrame:
@@ -111,14 +116,12 @@ def person_vesting_sums(issuer_sums: DataFrame, clock: ReportClock) -> DataFrame
 
     The list has one item per entry of the short list of issuers at most.
     """
-    totals = ", ".join(f"CAST(sum(vest_le[{place}]) AS DECIMAL(18,2))" for place in range(len(clock.windows)))
+    totals = ", ".join(f"{place}, {cents(f'sum(vest_le[{place}])')}" for place in range(len(clock.windows)))
     return issuer_sums.groupBy("login").agg(
-        F.expr(f"array({totals}) AS vest"), F.expr("collect_list(struct(vest_legal_entity_name, vest_le)) AS issuers")
+        F.expr(f"map({totals}) AS vest"), F.expr("collect_list(struct(vest_legal_entity_name, vest_le)) AS issuers")
     )
 
 
 def _not_void(status: str, rules: Rules) -> Column:
-    condition = F.col(status).isNotNull()
-    for pattern in rules.void_status_patterns:
-        condition &= ~F.col(status).like(pattern)
-    return condition
+    text = F.col(status)
+    return all_pass([text.isNotNull(), *(~text.like(pattern) for pattern in rules.void_status_patterns)])

@@ -102,10 +102,12 @@ def loan_sums(
 
     Retention loans are never forecast.
     """
-    amounts = counted.join(targets, "login", "left").withColumnRenamed("income_date", "pay_date")
-    entries = with_rate_on_own_date(amounts, rates, "pay_date", clock.bins, keep_unconverted=True).withColumn(
-        "amount", F.expr(times_rate(times_count("loan_amount", "copies * profile_rows"), "rate"))
+    amounts = counted.join(targets, "login", "left")
+    net_amount = times_rate(times_count("loan_amount", "copies * profile_rows"), "rate")
+    entries = with_rate_on_own_date(amounts, rates, "income_date", clock.bins, keep_unconverted=True).selectExpr(
+        "login",
+        "kind AS measure",
+        "income_date AS pay_date",
+        f"IF(kind = 'retention' AND income_date > {date_sql(clock.report_date)}, NULL, {net_amount}) AS amount",
     )
-    measures = {kind: f"kind = '{kind}'" for kind in LOAN_KINDS}
-    measures["retention"] += f" AND pay_date <= {date_sql(clock.report_date)}"
-    return window_sums(entries, ["login"], measures, clock, lambda net: cents(gross_up(net, rules.net_factor)))
+    return window_sums(entries, LOAN_KINDS, clock, finish=lambda net: cents(gross_up(net, rules.net_factor)))

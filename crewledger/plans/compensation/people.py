@@ -43,7 +43,9 @@ def exclude_logins(rows: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_R
     return named.join(excluded, "login", "left_anti")
 
 
-def covered_assignments(assignments: DataFrame, lookups: DataFrame, day: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def covered_assignments(
+    assignments: DataFrame, lookups: DataFrame, day: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The versions that put a person in the report: held on ``day``, under a login that is not excluded."""
     return exclude_logins(active_on(assignments, day, rules), lookups, rules)
 
@@ -62,7 +64,10 @@ def contract_labels(contract_versions: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "date_format(coalesce(sign_date, effective_start_date), 'dd.MM.yyyy') AS dated")
         .selectExpr(
-            "contract_id", "concat_ws('', '№ ', reference, ' от ', dated) AS contract_number", "sign_date", "planned_end"
+            "contract_id",
+            "concat_ws('', '№ ', reference, ' от ', dated) AS contract_number",
+            "sign_date",
+            "planned_end",
         )
     )
 
@@ -95,12 +100,14 @@ def assignment_roster(
 ) -> DataFrame:
     """Assignments under the names of their contract, legal entity and job, with a placeholder where one is missing."""
     contracts = contract_labels(contract_versions).selectExpr("contract_id", "contract_number AS asg_contract_number")
+    legal_entities = names_by_id(lookups, "LEGAL_ENTITY", "legal_entity_id", "asg_legal_entity_name")
+    identifiers = ["login", "assignment_id", "assignment_number", "person_id", "party_id"]
     names = ["asg_contract_number", "asg_legal_entity_name", "asg_job_name"]
     return (
         skew_join(elected, contracts, ["contract_id"], "left")
-        .join(names_by_id(lookups, "LEGAL_ENTITY", "legal_entity_id", "asg_legal_entity_name"), "legal_entity_id", "left")
+        .join(legal_entities, "legal_entity_id", "left")
         .join(names_by_id(lookups, "JOB", "job_id", "asg_job_name"), "job_id", "left")
-        .select("login", "assignment_id", "assignment_number", "person_id", "party_id", *names, "priority", "main_asg_flag")
+        .select(*identifiers, *names, "priority", "main_asg_flag")
         .fillna(rules.missing_name, names)
     )
 
@@ -115,7 +122,9 @@ def currency_terms(salary_details: DataFrame, day: date, rules: Rules = DEFAULT_
     return (
         valid_at(salary_details, day, "from_day_dt", "to_day_dt")
         .selectExpr(
-            "assignment_id AS main_assignment_id", "rep_currency_id AS main_currency", "user_conversion_type AS rate_type"
+            "assignment_id AS main_assignment_id",
+            "rep_currency_id AS main_currency",
+            "user_conversion_type AS rate_type",
         )
         .fillna({"rate_type": rules.default_rate_type})
     )

@@ -60,7 +60,8 @@ class Compensation:
     @cached_property
     def roster(self) -> DataFrame:
         """:attr:`elected` with contract, legal entity and job."""
-        return people.assignment_roster(self.elected, self.tables["contract_versions"], self.tables["lookups"], self.rules)
+        contract_versions, lookups = self.tables["contract_versions"], self.tables["lookups"]
+        return people.assignment_roster(self.elected, contract_versions, lookups, self.rules)
 
     @cached_property
     def profiles(self) -> DataFrame:

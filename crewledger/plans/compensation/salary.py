@@ -88,22 +88,25 @@ def salary_sums(salary_details: DataFrame, reviews: DataFrame, clock: ReportCloc
     """The ``salary`` window sums of each login, equal to adding up :func:`apply_reviews`.
 
     No active review reaches back before the report date's month, so earlier rows, which are most,
-    are added up by window segment and never meet the reviews. Reviews are merged per effective
-    month, so a month meets four rows at most.
+    are added up by window segment rather than by month. Reviews are merged per effective month, so
+    a month meets four rows at most.
     """
-    first_open_month = f"{clock.report_date:%Y%m}"
-    settled = (
-        salary_details.where(f"login IS NOT NULL AND mth_id < {first_open_month}")
+    reviewable = F.col("month") >= clock.report_date.replace(day=1)
+    planned = (
+        salary_details.where("login IS NOT NULL")
         .withColumn("month", month_start("mth_id"))
-        .groupBy("login", clock.segment_start("month").alias("pay_date"))
-        .agg(F.expr("sum(salary_amount) AS amount"))
+        .groupBy("login", F.when(reviewable, F.col("month")).otherwise(clock.segment_start("month")).alias("pay_date"))
+        .agg(F.expr("sum(salary_amount) AS base_salary"))
+        .withColumn("mth_id", month_id("pay_date"))
+        .repartition("login")
     )
     raises = reviews.groupBy("login", "look_mth_id").agg(
         F.expr("sum(new_salary) AS new_salary"), F.expr("count_if(new_salary IS NULL) AS unchanged")
     )
-    reviewed = apply_reviews(monthly_salaries(salary_details.where(f"mth_id >= {first_open_month}")), raises).select(
+    entries = apply_reviews(planned, raises).selectExpr(
         "login",
-        month_start("mth_id").alias("pay_date"),
-        F.expr("coalesce(new_salary, 0) + coalesce(base_salary, 0) * coalesce(unchanged, 1) AS amount"),
+        "'salary' AS measure",
+        "pay_date",
+        "coalesce(new_salary, 0) + coalesce(base_salary, 0) * coalesce(unchanged, 1) AS amount",
     )
-    return window_sums(settled.unionByName(reviewed), ["login"], {"salary": "true"}, clock)
+    return window_sums(entries, ["salary"], clock)

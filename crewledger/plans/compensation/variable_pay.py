@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
+from crewledger.functions.conditions import all_pass
 from crewledger.functions.money import times_count, times_rate
 from crewledger.functions.text import squeeze_spaces
 from crewledger.plans.compensation.currency import with_rate_on_day
@@ -43,9 +44,7 @@ def classify_payments(
     payments: DataFrame, categories: DataFrame, clock: ReportClock, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The eligible payments, once for each ``category`` that lists their element."""
-    eligible = payments.where("assignment_id IS NOT NULL")
-    for test in eligibility_tests(clock, rules).values():
-        eligible = eligible.where(test)
+    eligible = payments.where("assignment_id IS NOT NULL").where(all_pass(eligibility_tests(clock, rules).values()))
     return with_element_name(eligible).join(categories, "element_name")
 
 
@@ -83,4 +82,4 @@ def with_review_bonuses(converted: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def variable_pay_sums(entries: DataFrame, clock: ReportClock) -> DataFrame:
     """The window sums of each login, one measure per category."""
-    return window_sums(entries, ["login"], {name: f"category = '{name}'" for name in CATEGORIES}, clock)
+    return window_sums(entries.withColumnRenamed("category", "measure"), CATEGORIES, clock)

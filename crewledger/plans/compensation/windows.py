@@ -7,7 +7,7 @@ the plans as literals, so they filter the scans and no fact is ever joined to a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -27,6 +27,7 @@ ZERO = "CAST(0 AS DECIMAL(18,2))"
 WINDOW_DATE_LAYOUT = (("scal", "cal", "start"), ("seff_beg", "eff", "start"), ("seff_end", "eff", "end"))
 
 _DAY = timedelta(days=1)
+_NO_WINDOW = -1
 
 
 @dataclass(frozen=True)
@@ -114,31 +115,45 @@ class ReportClock:
 
 def window_sums(
     entries: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, str],
+    measures: Sequence[str],
     clock: ReportClock,
+    *,
+    per: Sequence[str] = (),
     finish: Callable[[str], str] = cents,
 ) -> DataFrame:
-    """Add up the ``amount`` of entries dated ``pay_date`` per key, measure and window.
+    """Add up entries of ``login``, ``measure``, ``pay_date`` and ``amount`` per login, ``per`` column and window.
 
-    ``measures`` maps each name to the condition that selects its entries. A measure's sums come as
-    one array in the order of ``clock.windows``, which keeps later joins narrow; :func:`spread`
-    names them. Each exact sum passes through ``finish`` once, and an empty one is 0.
+    Each measure becomes one map from a window's place in ``clock.windows`` to its sum, which keeps
+    later joins narrow; :func:`spread` turns it into columns. Each exact sum passes through
+    ``finish`` once. Entries are first reduced to a few rows per login, one for each segment, so
+    that all further steps and joins can share one partitioning by login without skew.
     """
+    keys = ("login", *per)
 
-    def total(condition: str, window: ReportWindow) -> str:
-        inside = f"pay_date >= {date_sql(window.start)} AND pay_date <= {date_sql(window.end)}"
-        return f"coalesce({finish(f'sum(amount) FILTER (WHERE {condition} AND {inside})')}, {ZERO})"
+    def place_on(basis: str) -> str:
+        branches = (
+            f"IF(pay_date >= {date_sql(window.start)} AND pay_date <= {date_sql(window.end)}, {place}, NULL)"
+            for place, window in enumerate(clock.windows)
+            if window.basis == basis
+        )
+        return f"coalesce({', '.join(branches)}, {_NO_WINDOW})"
 
-    arrays = (
-        F.expr(f"array({', '.join(total(condition, window) for window in clock.windows)}) AS {measure}")
-        for measure, condition in measures.items()
+    places = ", ".join(map(place_on, dict.fromkeys(window.basis for window in clock.windows)))
+    sums = "map_from_entries(collect_list(struct(place, total)) FILTER (WHERE measure = '{0}')) AS {0}"
+    return (
+        entries.groupBy(*keys, "measure", clock.segment_start("pay_date").alias("pay_date"))
+        .agg(F.expr("sum(amount) AS amount"))
+        .repartition("login")
+        .selectExpr("*", f"explode(array({places})) AS place")
+        .groupBy(*keys, "measure", "place")
+        .agg(F.expr(f"{finish('sum(amount)')} AS total"))
+        .groupBy(*keys)
+        .agg(*(F.expr(sums.format(measure)) for measure in measures))
     )
-    return entries.groupBy(*keys).agg(*arrays)
 
 
 def spread(measures: Sequence[str], clock: ReportClock, basis: str | None = None) -> list[str]:
-    """Select expressions that turn the arrays of :func:`window_sums` into one column per window."""
+    """Select expressions that turn the maps of :func:`window_sums` into one column per window, 0 where empty."""
     return [
         f"coalesce({measure}[{place}], {ZERO}) AS {window.column(measure)}"
         for measure in measures
@@ -171,7 +186,8 @@ def windows_of_run_dates(run_dates: DataFrame) -> DataFrame:
             """stack(2,
                 'eff', add_months(run_month, -12 * back), add_months(run_month, 12 - 12 * back) - 1,
                 'cal', IF(back = 0, run_month, make_date(past_year, 1, 1)),
-                       IF(back = 0, make_date(year(run_month), 12, 31), least(make_date(past_year, 12, 31), report_date))
+                       IF(back = 0, make_date(year(run_month), 12, 31),
+                                    least(make_date(past_year, 12, 31), report_date))
                ) AS (basis, window_start, window_end)""",
         )
         .selectExpr(

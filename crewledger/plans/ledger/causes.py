@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import list_tokens
 
 PERSON_PERIOD = ("party_id", "period_name")
-PROFILE_MEASURES = ("is_intern", "is_maternity", "is_outstaff", "headcount")
+STATUS_FLAGS = ("is_intern", "is_maternity", "is_outstaff")
+PROFILE_MEASURES = (*STATUS_FLAGS, "headcount")
 
 # The labels that report readers know. Existing reports filter on these exact characters, including
 # the Latin "c" in the first transfer label and the final Latin "a" in the second.

@@ -72,6 +72,7 @@ def refresh_plan(months: DataFrame, log: DataFrame, now: datetime, rules: Rules
     a period depends on its predecessor's snapshot only, not on its movements.
     """
     oldest_first = "OVER (PARTITION BY period_set_name ORDER BY start_date, period_name)"
+    run_order = F.expr(f"row_number() {oldest_first} AS run_order")
     return (
         latest_statuses(eligible_statuses(months, now, rules))
         .join(log, "period_name", "left")
@@ -82,6 +83,6 @@ def refresh_plan(months: DataFrame, log: DataFrame, now: datetime, rules: Rules
         )
         .selectExpr("*", f"coalesce(stale, nvl2(lag(stale) {oldest_first}, 'successor', NULL)) AS reason")
         .where("reason IS NOT NULL")
-        .selectExpr("period_name", "start_date", "closing_status", "reason", f"row_number() {oldest_first} AS run_order")
+        .select("period_name", "start_date", "closing_status", "reason", run_order)
         .orderBy("run_order")
     )

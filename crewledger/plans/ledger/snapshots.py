@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
+from crewledger.functions.rows import fingerprint, packed, quoted
 from crewledger.operators.joins import fits_broadcast, skew_join
 from crewledger.plans.ledger.periods import accounting_months, recorded_loads
 from crewledger.sources.warehouse import Warehouse
@@ -74,7 +75,7 @@ class Screening:
             return cls(months, snapshots.limit(0), rows)
         marked = rows.join(F.broadcast(repeated), "key_hash", "left")
         passes = "own_fault IS NULL AND repeated IS NULL"
-        plain = marked.where(passes).selectExpr(*_quoted(snapshots.columns))
+        plain = marked.where(passes).selectExpr(*quoted(snapshots.columns))
         return cls(months, plain, checkpoint(marked.where(f"NOT ({passes})")))
 
     @classmethod
@@ -93,12 +94,13 @@ class Screening:
     def accepted(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The given columns, by default all, of the rows that pass."""
         columns = columns or self.plain.columns
-        return self.plain.selectExpr(*_quoted(columns)).unionByName(self._settled(columns).select("row.*"))
+        return self.plain.selectExpr(*quoted(columns)).unionByName(self._settled(columns).select("row.*"))
 
     def accepted_by_key(self) -> DataFrame:
         """Each accepted row as its :data:`PERIOD_ROW_KEY` and one struct ``row``, which is cheaper to move."""
         columns = self.plain.columns
-        return with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, _packed(columns)).unionByName(self._settled(columns))
+        plain = with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, f"{packed(columns)} AS row")
+        return plain.unionByName(self._settled(columns))
 
     def rejected(self) -> DataFrame:
         """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``."""
@@ -106,7 +108,7 @@ class Screening:
         return (
             skew_join(self.doubtful, conflicts, PERIOD_ROW_KEY, "left")
             .where("own_fault IS NOT NULL OR NOT alike")
-            .selectExpr(_packed(self.plain.columns), "coalesce(own_fault, 'repeated_key') AS reject_reason")
+            .selectExpr(f"{packed(self.plain.columns)} AS row", "coalesce(own_fault, 'repeated_key') AS reject_reason")
             .groupBy("row", "reject_reason")
             .agg(F.expr("count(*) AS copies"))
             .select("row.*", "reject_reason", "copies")
@@ -118,20 +120,11 @@ class Screening:
     def _by_key(self, columns: Sequence[str] = ()) -> DataFrame:
         """Per doubtful key, one of its rows and whether all are ``alike``. A hot key collapses before the shuffle.
 
-        The 64-bit fingerprint is only ever compared within one key. The hash skips nulls, so they are marked.
+        Fingerprints are only ever compared within one key.
         """
-        fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in _quoted(self.plain.columns))})"
         return (
             self.doubtful.where("own_fault IS NULL")
-            .selectExpr(*PERIOD_ROW_KEY, f"{fingerprint} AS fingerprint", _packed(columns))
+            .selectExpr(*PERIOD_ROW_KEY, f"{fingerprint(self.plain.columns)} AS digest", f"{packed(columns)} AS row")
             .groupBy(*PERIOD_ROW_KEY)
-            .agg(F.expr("first(row) AS row"), F.expr("min(fingerprint) = max(fingerprint) AS alike"))
+            .agg(F.expr("first(row) AS row"), F.expr("min(digest) = max(digest) AS alike"))
         )
-
-
-def _quoted(columns: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in columns]
-
-
-def _packed(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(_quoted(columns))}) AS row"

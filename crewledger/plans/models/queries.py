@@ -25,7 +25,8 @@ def salary_benchmark_model(spark: SparkSession, data_dir: str, run_date: date =
     """Each assignment's full-time salary next to the learned usual one for its job, grade and place."""
     run = Compensation.from_folder(spark, data_dir, run_date)
     active = active_on(run.tables["assignments"], run.clock.report_date)
-    return benchmark.salary_benchmark(salary_points(active, run.tables["salary_details"], run.clock.report_date), active)
+    points = salary_points(active, run.tables["salary_details"], run.clock.report_date)
+    return benchmark.salary_benchmark(points, active)
 
 
 def pay_mix_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -29,7 +29,7 @@ def fit_and_predict(
         if lowest == highest:
             return subjects.withColumn("prediction", F.lit(default if lowest is None else lowest))
         encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS)
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=shrinkage, aggregationDepth=3)
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=shrinkage)
         model = Pipeline(stages=[encoder, regression]).fit(cells)
     finally:
         cells.unpersist()

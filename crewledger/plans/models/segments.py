@@ -30,7 +30,7 @@ def segment_pay_mix(mix: DataFrame, segments: int = 5, starts: int = 2) -> DataF
     """
     people = checkpoint(mix.withColumn("features", array_to_vector(F.array(*SHARES))))
     points = checkpoint(people.groupBy("features").agg(F.expr("double(count(*)) AS weight")))
-    if points.isEmpty():
+    if points.limit(2).count() < 2:
         return people.drop("features").withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", tol=1e-3)
     models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]

@@ -45,4 +45,5 @@ def grant_lineage(equity_grants: DataFrame) -> DataFrame:
         equity_grants.selectExpr("grant_id AS dst"), "dst", "left_semi"
     )
     exchanged = links.select("src").distinct()
-    return exchanged.join(reachable_ends(links), "src", "left").selectExpr("src AS grant_id", "dst AS final_grant_id", "hops")
+    traced = exchanged.join(reachable_ends(links), "src", "left")
+    return traced.selectExpr("src AS grant_id", "dst AS final_grant_id", "hops")

@@ -36,7 +36,7 @@ def cost_by_department(
     Overlaps among versions and rates are resolved on those smaller tables, so each payment counts
     exactly once without being regrouped. Payments of any date count; the clock only places the bins.
     """
-    years = DateBins(clock.first_day, clock.run_date, days=366)
+    years = DateBins(rules.first_period_start, clock.run_date, days=366)
     daily = (
         payments.where("payment_day_dt IS NOT NULL AND amount IS NOT NULL")
         .groupBy("assignment_id", "payment_day_dt", "currency_id")
@@ -85,9 +85,12 @@ def revaluation_gap(daily: DataFrame, owners: DataFrame, rates: DataFrame, clock
     known_rates = rates.where("rate IS NOT NULL")
     report_rates = valid_at(known_rates, clock.report_date).groupBy(*RATE_KEY).agg(F.expr("max(rate) AS report_rate"))
     day_rates = highest_per_day(known_rates, RATE_KEY, "rate", clock.bins)
+    weights = owners.groupBy("assignment_id", "main_currency", "rate_type").agg(
+        F.expr("sum(main_assignments) AS main_assignments")
+    )
     foreign = (
         daily.where("amount IS NOT NULL")
-        .join(owners, "assignment_id")
+        .join(weights, "assignment_id")
         .join(report_rates, list(RATE_KEY))
         .groupBy(*RATE_KEY, "report_rate", "payment_day_dt")
         .agg(F.expr(f"sum({times_count('amount', 'main_assignments')}) AS amount"))
@@ -125,6 +128,7 @@ def heavy_assignments(payments: DataFrame, share: float = 0.002) -> DataFrame:
     The counts are exact: counting on the map side is as cheap as a sketch here, and has no final
     merge in one task.
     """
-    counts = payments.where("assignment_id IS NOT NULL").groupBy("assignment_id").agg(F.expr("count(*) AS estimated_rows"))
-    threshold = payments.selectExpr(f"count(assignment_id) * {share}").scalar()
+    assigned = payments.where("assignment_id IS NOT NULL")
+    threshold = assigned.selectExpr(f"count(*) * {share}").scalar()
+    counts = assigned.groupBy("assignment_id").agg(F.expr("count(*) AS estimated_rows"))
     return counts.where(F.col("estimated_rows") > threshold)

@@ -56,7 +56,8 @@ def trailing_variable_pay(spark: SparkSession, data_dir: str, run_date: date = D
 def fx_revaluation_gap(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How far converting past variable pay at the report date's rate is from converting it when it was paid."""
     run = Compensation.from_folder(spark, data_dir, run_date)
-    return payroll.revaluation_gap(total_payments(run.payments, F.col("payment_day_dt")), run.owners, run.rates, run.clock)
+    daily = total_payments(run.payments, F.col("payment_day_dt"))
+    return payroll.revaluation_gap(daily, run.owners, run.rates, run.clock)
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,9 @@ def salary_impact(movements: Movements, salary_details: DataFrame) -> DataFrame:
     )
 
 
-def leaver_exposure(movements: Movements, assignments: DataFrame, equity_grants: DataFrame, loans: DataFrame) -> DataFrame:
+def leaver_exposure(
+    movements: Movements, assignments: DataFrame, equity_grants: DataFrame, loans: DataFrame
+) -> DataFrame:
     """For each termination, the equity units not vested and the loans not repaid by the end of its month.
 
     Both are added up per month first, so a leaver meets a calendar's worth of rows at most.
@@ -118,7 +120,8 @@ def leaver_exposure(movements: Movements, assignments: DataFrame, equity_grants:
         .select(*PERSON_PERIOD, "cut_off")
     )
     logins, persons = (
-        leavers.join(assignments.select("party_id", key).dropna().distinct(), "party_id") for key in ("login", "person_id")
+        leavers.join(assignments.select("party_id", key).dropna().distinct(), "party_id")
+        for key in ("login", "person_id")
     )
     vesting = (
         equity_grants.where("declared = 'Y'")

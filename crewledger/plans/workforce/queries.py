@@ -38,8 +38,8 @@ def leaver_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, its change and distinct people on all ten levels of both budget hierarchies."""
-    movements = Movements.of(Warehouse.from_folder(spark, data_dir), carry=structure.LEVEL_COLUMNS)
-    return structure.budget_rollup(movements.deltas)
+    tables = Warehouse.from_folder(spark, data_dir)
+    return structure.budget_rollup(tables["headcount_snapshots"], accounting_months(tables["gl_periods"]))
 
 
 def department_tree_rollup(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

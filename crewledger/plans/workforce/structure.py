@@ -7,42 +7,47 @@ from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import date_sql
+from crewledger.functions.rows import fingerprint
 from crewledger.functions.text import list_tokens
 from crewledger.operators.graph import reachable_pairs
 from crewledger.operators.rollups import roll_up
 from crewledger.operators.temporal import DateBins, highest_per_day
 from crewledger.plans.compensation.people import not_ended
+from crewledger.plans.ledger.movements import Movements
+from crewledger.plans.ledger.snapshots import Screening
 from crewledger.sources.lookups import lookup_slice
 from crewledger.sources.schemas import level_columns
 
 HIERARCHIES = {"main": level_columns(), "altern": level_columns("_altern")}
-LEVEL_COLUMNS = tuple(name for levels in HIERARCHIES.values() for name in levels)
 
 # HyperLogLog sketches of this size have a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def budget_rollup(deltas: DataFrame) -> DataFrame:
+def budget_rollup(snapshots: DataFrame, months: DataFrame) -> DataFrame:
     """Headcount, its change and distinct people at every node of both budget hierarchies, per period.
 
-    ``deltas`` carries :data:`LEVEL_COLUMNS`. A path ends at its first missing level.
+    A path ends at its first missing level. Rows travel with a digest of each path instead of its ten
+    names, which are looked up again once the rows have been reduced to a few per unit.
     """
-
-    def to_nodes(leaves: DataFrame) -> DataFrame:
-        paths = ", ".join(f"'{name}', array({', '.join(levels)}, NULL)" for name, levels in HIERARCHIES.items())
-        known_levels = "int(array_position(transform(levels, name -> name IS NULL), true)) - 1"
-        return (
-            leaves.selectExpr("*", f"stack({len(HIERARCHIES)}, {paths}) AS (hierarchy, levels)")
-            .selectExpr("*", f"explode(sequence(0, {known_levels})) AS depth")
-            .selectExpr("*", "IF(depth = 0, NULL, array_join(slice(levels, 1, depth), ' / ')) AS unit_path")
-        )
-
+    paths = {name: f"array({', '.join(levels)}, NULL)" for name, levels in HIERARCHIES.items()}
+    digests = {name: f"xxhash64('{name}', {fingerprint(levels)})" for name, levels in HIERARCHIES.items()}
+    stacked = ", ".join(f"'{name}', {digests[name]}, {paths[name]}" for name in HIERARCHIES)
+    known_levels = "int(array_position(transform(levels, name -> name IS NULL), true)) - 1"
+    nodes = (
+        snapshots.selectExpr(f"stack({len(HIERARCHIES)}, {stacked}) AS (hierarchy, unit, levels)")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {known_levels})) AS depth")
+        .selectExpr("*", "IF(depth = 0, NULL, array_join(slice(levels, 1, depth), ' / ')) AS unit_path")
+    )
+    digested = snapshots.selectExpr("*", f"array({', '.join(digests.values())}) AS units")
+    deltas = Movements(Screening.of(digested, months), carry=["units"]).deltas
     node = ("hierarchy", "depth", "unit_path")
     totals = roll_up(
         deltas.selectExpr("*", "IF(is_reversal, NULL, party_id) AS person"),
         member="person",
-        leaf=LEVEL_COLUMNS,
-        to_nodes=to_nodes,
+        leaf=["units"],
+        to_nodes=lambda leaves: leaves.selectExpr("*", "explode(units) AS unit").join(nodes, "unit"),
         node=node,
         within=["period_name"],
         sums=["actual_headcount", "delta"],
@@ -99,7 +104,9 @@ def position_occupancy(accepted: DataFrame) -> DataFrame:
     return (
         funded.selectExpr("*", f"party_id IS NOT NULL AND {first_seen} AS first_seen")
         .groupBy("budget_position", "period_name")
-        .agg(F.expr("count(party_id) AS present"), F.expr("count_if(first_seen) AS seen"), F.expr("sum(share) AS share"))
+        .agg(
+            F.expr("count(party_id) AS present"), F.expr("count_if(first_seen) AS seen"), F.expr("sum(share) AS share")
+        )
         .groupBy("budget_position")
         .agg(
             F.expr("count(*) AS periods_funded"),
@@ -110,7 +117,9 @@ def position_occupancy(accepted: DataFrame) -> DataFrame:
     )
 
 
-def month_end_population(assignments: DataFrame, months: DataFrame, until: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def month_end_population(
+    assignments: DataFrame, months: DataFrame, until: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Distinct assignments and logins, and full-time equivalents, per legal entity at each month end up to ``until``.
 
     Versions are merged into disjoint intervals per assignment and per login, and those are counted

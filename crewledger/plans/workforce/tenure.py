@@ -66,7 +66,10 @@ def cohort_retention(snapshots: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS spells"))
         .selectExpr("*", "explode(sequence(0, observed.last - first_month)) AS months_since")
         .groupBy(month_id_of_number("first_month").alias("cohort_mth_id"), "months_since")
-        .agg(F.expr("sum(spells) AS cohort_size"), F.expr("sum(IF(months_present > months_since, spells, 0)) AS retained"))
+        .agg(
+            F.expr("sum(spells) AS cohort_size"),
+            F.expr("sum(IF(months_present > months_since, spells, 0)) AS retained"),
+        )
         .selectExpr("*", "retained / cohort_size AS retained_share")
     )
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Spark files an empty text under this folder name and reads it back as null.
+_BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
@@ -17,7 +20,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class PartitionedStore:
-    """A folder of Parquet files with a fixed ``schema``, partitioned by some of its columns."""
+    """A folder of Parquet files with a fixed ``schema``, partitioned by columns that are never null."""
 
     spark: SparkSession
     path: str
@@ -28,7 +31,8 @@ class PartitionedStore:
         """The stored rows in the schema's column order; none if nothing was ever written."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.fillna("", list(self.partition_by)).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the store."""
@@ -41,7 +45,8 @@ class PartitionedStore:
         file and spreads a large one over many tasks.
         """
         balanced = rows.selectExpr(*self.schema.names).hint("rebalance", *self.partition_by)
-        balanced.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(self.partition_by))
+        writer = balanced.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", list(self.partition_by))
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make the named partitions hold exactly their share of ``rows``, even none, and leave all others alone."""
@@ -59,7 +64,7 @@ class PartitionedStore:
         nothing = self.spark.createDataFrame([], self.schema).drop(column).limit(0)
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({column} = :value) SELECT * FROM {{nothing}}",
-            args={"value": value},
+            args={"value": None if value == "" else value},
             target=target,
             nothing=nothing,
         )
@@ -67,4 +72,5 @@ class PartitionedStore:
 
 def _partition_value(file_url: str) -> str:
     """The value in a file's ``column=value`` folder, escaped once as a folder name and once as a URL."""
-    return unquote(unquote(file_url.split("/")[-2])).partition("=")[2]
+    value = unquote(unquote(file_url.split("/")[-2])).partition("=")[2]
+    return "" if value == _BLANK_FOLDER else value

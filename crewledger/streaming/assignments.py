@@ -33,4 +33,5 @@ class CurrentAssignments:
 
 
 def _latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return first_per_key(stored.unionByName(arrived), ["assignment_id"], [F.desc_nulls_last(name) for name in VERSION_ORDER])
+    newest_first = [F.desc_nulls_last(name) for name in VERSION_ORDER]
+    return first_per_key(stored.unionByName(arrived), ["assignment_id"], newest_first)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DecimalType
 
 from crewledger.functions.dates import local_time, month_id
 from crewledger.functions.money import cents
 from crewledger.plans.compensation.report import Compensation
-from crewledger.plans.compensation.variable_pay import classify_payments, convert_payments
-from crewledger.sources.schemas import DATE, INT, LONG, MONEY, PAYMENTS, TEXT, extended, record
+from crewledger.plans.compensation.variable_pay import classify_payments, convert_payments, total_payments
+from crewledger.sources.schemas import DATE, INT, LONG, PAYMENTS, TEXT, extended, record
 from crewledger.sources.stores import PartitionedStore
-from crewledger.sources.workspace import scratch_table
 from crewledger.streaming.upserts import UpsertTable, replace_by_key
 
 REQUIRED_COLUMNS = ("assignment_id", "payment_day_dt", "amount", "currency_id")
@@ -42,7 +42,8 @@ class PaymentLanding:
         complete = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
         self.quarantine.overwrite(rows.where(f"NOT ({complete})"))
         self.stored.overwrite(self._unseen(rows.where(complete), batch_id))
-        self.receipts.overwrite(rows.groupBy("mth_id", "currency_id", "batch_id").agg(F.expr("count(*) AS received_rows")))
+        received = rows.groupBy("mth_id", "currency_id", "batch_id").agg(F.expr("count(*) AS received_rows"))
+        self.receipts.overwrite(received)
 
     def reconcile(self) -> DataFrame:
         """Per payment month and currency, the rows stored, dropped as copies and quarantined, and the stored amount."""
@@ -74,23 +75,29 @@ class PaymentLanding:
 
 
 class VariablePayTotals:
-    """Each employee's variable pay per month and category, in their main currency, in ``table``.
+    """Each employee's variable pay per month and category, in their main currency.
 
-    The streaming state holds the exact sums; only the published totals are rounded.
+    There is a total for every employee and month, too many for streaming state. Each batch is added
+    to exact sums in the stored table instead, and they are rounded only when read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = record(login=TEXT, mth_id=INT, category=TEXT, amount=MONEY)
-        self.table = UpsertTable(spark, root, schema, "mth_id", replace_by_key(["login", "mth_id", "category"]))
+        schema = record(login=TEXT, mth_id=INT, category=TEXT, amount=DecimalType(38, 10))
+        self._table = UpsertTable(spark, root, schema, "mth_id", lambda old, new: _add_up(old.unionByName(new)))
+
+    def read(self) -> DataFrame:
+        """The current totals, in cents."""
+        return self._table.read().withColumn("amount", F.expr(cents("coalesce(amount, 0)")))
 
     def writer(self, payments: DataFrame, run: Compensation) -> DataStreamWriter:
         """Total a stream of payments by the owners, categories and rates of a report run."""
-        classified = classify_payments(payments, run.categories, run.clock, run.rules)
-        converted = convert_payments(classified, scratch_table(run.owners), run.rates, run.clock, run.rules)
-        totals = converted.groupBy("login", month_id("pay_date").alias("mth_id"), "category").agg(
-            F.expr(cents("coalesce(sum(amount), 0)")).alias("amount")
-        )
-        return self.table.writer(totals)
+
+        def totals_of(classified: DataFrame) -> DataFrame:
+            monthly = total_payments(classified, F.trunc("payment_day_dt", "MM"))
+            converted = convert_payments(monthly, run.owners, run.rates, run.clock, run.rules)
+            return _add_up(converted.withColumn("mth_id", month_id("pay_date")))
+
+        return self._table.writer(classify_payments(payments, run.categories, run.clock, run.rules), totals_of)
 
 
 class LatePaymentMonitor:
@@ -100,7 +107,9 @@ class LatePaymentMonitor:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = record(week_start=DATE, element_group_name_ru=TEXT, payment_count=LONG, late_count=LONG, max_delay_days=INT)
+        schema = record(
+            week_start=DATE, element_group_name_ru=TEXT, payment_count=LONG, late_count=LONG, max_delay_days=INT
+        )
         merge = replace_by_key(["week_start", "element_group_name_ru"])
         self.table = UpsertTable(spark, root, schema, "year(week_start)", merge)
 
@@ -117,3 +126,7 @@ class LatePaymentMonitor:
             )
         )
         return self.table.writer(weeks)
+
+
+def _add_up(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("login", "mth_id", "category").agg(F.expr("sum(amount) AS amount"))

@@ -9,9 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crewledger.sources.schemas import INT, extended
 from crewledger.sources.stores import PartitionedStore, path_exists
+from crewledger.sources.workspace import checkpoint
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Whatever the cluster's defaults, a pending merge replaces the last one and is marked when it is complete.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def replace_by_key(keys: Sequence[str]) -> Merge:
     """The merge in which a changed row replaces the stored one with its key; null keys match each other."""
@@ -26,9 +30,9 @@ def replace_by_key(keys: Sequence[str]) -> Merge:
 class UpsertTable:
     """A table under ``root`` of which each batch rewrites only the partitions it touches.
 
-    Merged partitions are first written aside and only then copied into place. A crash in the middle
-    of that copy cannot lose unchanged rows, because the replayed batch finds the finished merge and
-    copies it again.
+    Merged partitions are first written aside and only then copied into place. A replayed batch finds
+    its finished merge and only copies it again, so a crash neither loses unchanged rows nor applies
+    a batch twice.
 
     Args:
         partitioning: SQL for a non-null integer that depends on a row's key alone.
@@ -46,24 +50,26 @@ class UpsertTable:
         """The current rows."""
         return self._store.read().drop("part")
 
-    def writer(self, changes: DataFrame) -> DataStreamWriter:
-        """A stream writer that upserts every batch of ``changes``."""
-        stream = changes.writeStream.outputMode("update").option("checkpointLocation", f"{self._root}/checkpoint")
-        return stream.foreachBatch(self.upsert)
+    def writer(self, stream: DataFrame, changes_of: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
+        """A stream writer that upserts every batch, or the changes derived from it."""
+
+        def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+            self.upsert(changes_of(batch) if changes_of else batch, batch_id)
+
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self._root}/checkpoint")
+        return writer.foreachBatch(upsert_batch)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table."""
         pending = f"{self._root}/pending"
         merged = f"{pending}/batch_id={batch_id}"
-        changes = batch.selectExpr("*", f"{self._partitioning} AS part").persist()
-        try:
-            touched = [row.part for row in changes.select("part").distinct().collect()]
-            if not touched:
-                return
-            if not (path_exists(self._spark, f"{pending}/_SUCCESS") and path_exists(self._spark, merged)):
-                rows = self._merge(self._store.read().where(F.col("part").isin(touched)), changes)
-                writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
-                writer.parquet(pending, "overwrite", "batch_id")
-        finally:
-            changes.unpersist()
+        part = f"{self._partitioning} AS part"
+        changes = checkpoint(batch)
+        touched = [row.part for row in changes.selectExpr(part).distinct().collect()]
+        if not touched:
+            return
+        if not (path_exists(self._spark, f"{pending}/_SUCCESS") and path_exists(self._spark, merged)):
+            rows = self._merge(self._store.read().where(F.col("part").isin(touched)).drop("part"), changes)
+            writer = rows.selectExpr("*", part, f"{batch_id} AS batch_id").write.options(**_WHOLE_AND_MARKED)
+            writer.parquet(pending, "overwrite", "batch_id")
         self._store.overwrite(self._spark.read.schema(self._store.schema).parquet(merged))

@@ -144,7 +144,8 @@ def rate(currency: str, first_day: str, last_day: str | date, value: float | Non
 
 def lookup(lookup_id: int, lookup_type: str, **columns) -> dict:
     """An entry of a list, coded like its id."""
-    return {"lookup_id": lookup_id, "lookup_type": lookup_type, "language": "RU", "lookup_code": str(lookup_id)} | columns
+    entry = {"lookup_id": lookup_id, "lookup_type": lookup_type, "language": "RU", "lookup_code": str(lookup_id)}
+    return entry | columns
 
 
 def months_from(first: str, count: int) -> list[str]:

@@ -121,7 +121,10 @@ COLLEAGUES = {
         },
         {"bonus_eff_sum_1": 0, "vest_eff_sum_1": 0, "vest_legal_entity_name": None},
     ),
-    "two reviews": (lambda n, who: {"reviews": [review(who)] * 2}, {"salary_eff_sum_01": 26000, "bonus_eff_sum_01": 1000}),
+    "two reviews": (
+        lambda n, who: {"reviews": [review(who)] * 2},
+        {"salary_eff_sum_01": 26000, "bonus_eff_sum_01": 1000},
+    ),
     "stock bonus": (
         lambda n, who: {"reviews": [review(who, bonus_rsu=1, salary_after_review_val=None)]},
         {"salary_eff_sum_01": 12000, "bonus_eff_sum_01": 0},
@@ -132,14 +135,26 @@ COLLEAGUES = {
     "no grant price": (lambda n, who: {"equity_grants": [grant(who, grant_price=None)]}, {"vest_eff_sum_1": 0}),
     "void grant": (lambda n, who: {"equity_grants": [grant(who, grant_status="NOT AGREED")]}, {"vest_eff_sum_1": 0}),
     "exchanged": (lambda n, who: {"equity_grants": [grant(who, deals=[EXCHANGE])]}, {"vest_eff_sum_1": 0}),
-    "partly sold": (lambda n, who: {"equity_grants": [grant(who, deals=[EXCHANGE, SALE, SALE])]}, {"vest_eff_sum_1": 60}),
-    "half cents": (lambda n, who: tiny_grants(who), {"vest_le_eff_sum_1": Decimal("0.01"), "vest_eff_sum_1": Decimal("0.02")}),
+    "partly sold": (
+        lambda n, who: {"equity_grants": [grant(who, deals=[EXCHANGE, SALE, SALE])]},
+        {"vest_eff_sum_1": 60},
+    ),
+    "half cents": (
+        lambda n, who: tiny_grants(who),
+        {"vest_le_eff_sum_1": Decimal("0.01"), "vest_eff_sum_1": Decimal("0.02")},
+    ),
     "two jobs and issuers": (lambda n, who: second_job(n, who, main_asg_flag="N") | tiny_grants(who), {}),
     "old loan": (lambda n, who: deferred_loan(n, "2021-06-30"), {"signup2_eff_sum_4": 0}),
     "leap loan": (lambda n, who: deferred_loan(n, "2023-02-28"), {"signup2_cal_sum_2": 100}),
-    "no agreement": (lambda n, who: {"loans": [loan(n, TWO_YEAR_SIGNUP, "2024-08-01", 435)]}, {"signup_eff_sum_1": 500}),
+    "no agreement": (
+        lambda n, who: {"loans": [loan(n, TWO_YEAR_SIGNUP, "2024-08-01", 435)]},
+        {"signup_eff_sum_1": 500},
+    ),
     "past retention": (lambda n, who: {"loans": [loan(n, RETENTION, "2025-06-30", 87)]}, {"retention_cal_sum_1": 100}),
-    "unknown balance": (lambda n, who: {"loans": [loan(n, SIGNUP, "2025-02-01", 870, (5, None))]}, {"signup_eff_sum_1": 0}),
+    "unknown balance": (
+        lambda n, who: {"loans": [loan(n, SIGNUP, "2025-02-01", 870, (5, None))]},
+        {"signup_eff_sum_1": 0},
+    ),
     "never repaid": (lambda n, who: {"loans": [loan(n, SIGNUP, "2025-02-01", 870, ())]}, {"signup_eff_sum_1": 0}),
 }
 
@@ -178,7 +193,7 @@ def report(spark, company):
 
 def test_plain_employee_has_the_hand_worked_sums_and_no_others(report):
     (row,) = report["plain"]
-    expected = {f"{measure}_{w}": total for measure, sums in PLAIN_SUMS.items() for w, total in zip(WINDOWS, sums) if total}
+    expected = {f"{name}_{w}": total for name, sums in PLAIN_SUMS.items() for w, total in zip(WINDOWS, sums) if total}
     assert {name: total for name, total in row.items() if "_sum_" in name and total != 0} == expected
     assert len(row) == 131
 

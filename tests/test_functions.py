@@ -1,4 +1,4 @@
-"""Column expressions against exact Python arithmetic and hand-picked text."""
+"""Column expressions against exact Python arithmetic and hand-picked text. The malformed values are made up."""
 
 import random
 from datetime import date
@@ -17,28 +17,32 @@ def evaluate(spark, expression, column, inputs):
 
 def test_products_lose_no_decimal(spark):
     rng = random.Random(1)
-    pairs = [(Decimal(rng.randint(-(10**24), 10**24)).scaleb(-12), Decimal(rng.randint(1, 10**11)).scaleb(-8)) for _ in range(200)]
-    rows = frame(spark, "amount decimal(28,12), rate decimal(15,8)", pairs).selectExpr("*", "round(amount, 2) AS coarse")
-    for row in rows.selectExpr("*", money.fine_times_rate("amount", "rate"), money.times_rate("coarse", "rate")).collect():
+    pairs = [(f"{rng.randint(-(10**24), 10**24)}e-12", f"{rng.randint(1, 10**11)}e-8") for _ in range(200)]
+    rows = frame(spark, "amount decimal(28,12), rate decimal(15,8)", pairs).withColumn("coarse", F.round("amount", 2))
+    products = rows.selectExpr("*", money.fine_times_rate("amount", "rate"), money.times_rate("coarse", "rate"))
+    for row in products.collect():
         amount, rate, coarse, fine_product, coarse_product = map(Fraction, row)
         assert (fine_product, coarse_product) == (amount * rate, coarse * rate)
 
 
 def test_gross_up_rounds_as_the_exact_quotient_does(spark):
-    expected = {"870000000000.00435": "1000000000000.01", "870000000000.0043499999": "1000000000000", "-0.00435": "-0.01"}
+    cases = {"870000000000.00435": "1000000000000.01", "870000000000.0043499999": "1000000000000", "-0.00435": "-0.01"}
+    expected = {Decimal(net): Decimal(gross) for net, gross in cases.items()}
     expression = F.expr(money.cents(money.gross_up("net", Decimal("0.87"))))
-    assert evaluate(spark, expression, "net decimal(38,10)", expected) == {Decimal(k): Decimal(v) for k, v in expected.items()}
+    assert evaluate(spark, expression, "net decimal(38,10)", expected) == expected
 
 
 def test_prices_are_read_strictly(spark):
     expected = {" 12,5 ": Decimal("12.5"), "0.00000001": Decimal("1e-8"), "9999999": 9999999}
-    expected |= dict.fromkeys(["12345678", "1.123456789", "-1", "1e3", "1.", ".5", "1 000", "5\n", "\t5", "n/a", "", None])
+    malformed = ["12345678", "1.123456789", "-1", "1e3", "1.", ".5", "1 000", "5\n", "\t5", "n/a", "", None]
+    expected |= dict.fromkeys(malformed)
     assert evaluate(spark, text.read_price("price"), "price string", expected) == expected
 
 
 def test_dates_are_read_strictly(spark):
     expected = {" 2024-02-29 ": date(2024, 2, 29)}
-    expected |= dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-09 10:00", "2024-02-09\n", "0000-01-01", "soon", None])
+    malformed = ["2023-02-29", "2024-2-9", "2024-02-09 10:00", "2024-02-09\n", "0000-01-01", "soon", None]
+    expected |= dict.fromkeys(malformed)
     assert evaluate(spark, text.read_date("day"), "day string", expected) == expected
 
 

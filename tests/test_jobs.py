@@ -8,13 +8,24 @@ from crewledger.jobs.backfill import income_store
 from crewledger.jobs.queries import compensation_report_publish
 from crewledger.plans.compensation.descriptions import TABLE_DESCRIPTION
 from crewledger.statements import Statements
-from tests.building import assignment, months_from, payment, period, salary, snapshot, status, write_sources, write_table
+from tests.building import (
+    assignment,
+    months_from,
+    payment,
+    period,
+    salary,
+    snapshot,
+    status,
+    write_sources,
+    write_table,
+)
 from tests.comparing import assert_matches_sql, rows_of
 from tests.sessions import sample
 
 
 def test_published_table_holds_the_report_once_and_its_catalog_adds_up(spark):
-    catalog = compensation_report_publish(spark, sample("sf0.001"), table="published").orderBy("column_position").collect()
+    published = compensation_report_publish(spark, sample("sf0.001"), table="published")
+    catalog = published.orderBy("column_position").collect()
     table = spark.table("published")
     assert_matches_sql(table, Statements()["compensation_report"], sample("sf0.001"))
     assert spark.catalog.getTable("published").description == TABLE_DESCRIPTION
@@ -30,8 +41,9 @@ def test_published_table_holds_the_report_once_and_its_catalog_adds_up(spark):
 
 def test_backfill_replaces_only_its_own_run_dates(spark, tmp_path):
     def backfill(name, amount, *run_dates, **terms):
-        rows = {"assignments": [assignment(1, "anna", **terms)], "salary_details": [salary(1, "anna", "2024-06", amount)]}
-        main(["backfill", "--source", write_sources(tmp_path / name, **rows), "--store", store.path, "--run-dates", *run_dates])
+        jobs, salaries = [assignment(1, "anna", **terms)], [salary(1, "anna", "2024-06", amount)]
+        source = write_sources(tmp_path / name, assignments=jobs, salary_details=salaries)
+        main(["backfill", "--source", source, "--store", store.path, "--run-dates", *run_dates])
         return dict(rows_of(store.read().where("basis = 'cal' AND income > 0").select("run_date", "income")))
 
     store = income_store(spark, str(tmp_path / "income"))
@@ -48,12 +60,14 @@ def test_commands_load_refresh_and_query(spark, tmp_path):
     main(["load", *source, "--store", f"{tmp_path}/loaded", "--periods", months[1]])
     assert rows_of(spark.read.parquet(f"{tmp_path}/loaded/snapshots").select("party_id")) == [(2,)]
     main(["refresh", *source, "--store", f"{tmp_path}/store"])
-    assert set(rows_of(spark.read.parquet(f"{tmp_path}/store/ledger").select("cause"))) == {(None,), ("hire",), ("termination",)}
+    ledger = spark.read.parquet(f"{tmp_path}/store/ledger")
+    assert {row.cause for row in ledger.select("cause").collect()} == {None, "hire", "termination"}
     main(["query", "refresh_plan", *source, "--at", "2024-02-10", "--output", f"{tmp_path}/plan"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/plan").select("period_name")) == [(months[0],)]
 
 
 def test_stream_command_catches_up_and_stops(spark, tmp_path):
     write_table(tmp_path / "feed" / "1.parquet", "payments", [payment(1, "2025-01-10", 5)] * 2)
-    main(["stream", "payment-landing", "--source", str(tmp_path), "--feed", f"{tmp_path}/feed", "--store", f"{tmp_path}/store"])
+    folders = ["--source", str(tmp_path), "--feed", f"{tmp_path}/feed", "--store", f"{tmp_path}/store"]
+    main(["stream", "payment-landing", *folders])
     assert spark.read.parquet(f"{tmp_path}/store/payments").count() == 1

@@ -36,12 +36,27 @@ CASES = {
     "goes part time": ([{}], [{"headcount": 0.5}], [-0.5], "headcount_change"),
     "takes a second job": ([{}], [{}, {"headcount": 0.25, "assignment_id": -1}], [0, 0.25], "headcount_change"),
     "moves with budget": ([{}], [{"concat_key": "Z"}], [-1, 1], "transfer_with_budget"),
-    "is split": ([{}], [{"headcount": 0.5}, {"headcount": 0.5, "concat_key": "Z"}], [-0.5, 0.5], "transfer_with_budget"),
-    "list is reordered": ([{"bp_list": "1;2"}], [{"concat_key": "Z", "bp_list": "2;;1;2"}], [-1, 1], "transfer_with_budget"),
-    "list loses a prefix": ([{"bp_list": "1;12"}], [{"concat_key": "Z", "bp_list": "12"}], [-1, 1], "transfer_without_budget"),
+    "is split": (
+        [{}],
+        [{"headcount": 0.5}, {"headcount": 0.5, "concat_key": "Z"}],
+        [-0.5, 0.5],
+        "transfer_with_budget",
+    ),
+    "list is reordered": (
+        [{"bp_list": "1;2"}],
+        [{"concat_key": "Z", "bp_list": "2;;1;2"}],
+        [-1, 1],
+        "transfer_with_budget",
+    ),
+    "list loses a prefix": (
+        [{"bp_list": "1;12"}],
+        [{"concat_key": "Z", "bp_list": "12"}],
+        [-1, 1],
+        "transfer_without_budget",
+    ),
     "has no list": ([{"bp_list": None}], [{"concat_key": "Z", "bp_list": None}], [-1, 1], "transfer_without_budget"),
     "flag changes without a delta": ([{}], [{"is_intern": 1}], [0], None),
-    "unknown flag skips its rule": ([{"is_intern": None}], [{"headcount": 0, "is_intern": 1}], [-1], "headcount_change"),
+    "null flag skips its rule": ([{"is_intern": None}], [{"headcount": 0, "is_intern": 1}], [-1], "headcount_change"),
     "headcount was unknown": ([{"headcount": None}], [{}], [1], "transfer_with_budget"),
     "headcount is unknown": ([{}], [{"headcount": None}], [None], None),
     "untyped row is not live": ([], [{"data_type": None}], [1], "termination"),
@@ -120,7 +135,8 @@ def test_manual_entry_matches_across_spellings_of_a_missing_key(ledger):
 
 def test_manual_entries_get_a_cause_on_request(spark, worked_cases):
     tables = Warehouse.from_folder(spark, worked_cases)
-    rows = movement_ledger(Screening.of_warehouse(tables), tables["position_statuses"], rules=Rules(label_manual_loads=True))
+    rules = Rules(label_manual_loads=True)
+    rows = movement_ledger(Screening.of_warehouse(tables), tables["position_statuses"], rules=rules)
     assert [row.cause for row in february_of(rows.collect(), None)] == ["manual_load"]
 
 

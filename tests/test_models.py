@@ -79,7 +79,7 @@ def incomes(spark, people):
 
 def test_segments_recover_five_planted_pay_mixes(spark):
     rng = random.Random(8)
-    mixes = [{"salary": 9}, {"salary": 5, "bonus": 4}, {"salary": 5, "vest": 5}, {"salary": 4, "signup": 5}, {"piecerate": 9}]
+    mixes = [{"salary": 9}, *({"salary": 5, extra: 4} for extra in ("bonus", "vest", "signup")), {"piecerate": 9}]
     people = {
         f"{kind}-{number}": {part: (share * 100 + rng.randrange(40)) * number for part, share in mix.items()}
         for kind, mix in enumerate(mixes)
@@ -100,7 +100,8 @@ def test_segments_of_fewer_people_than_segments(spark):
 def test_people_estimates_are_close_at_every_level(spark, tmp_path):
     rng = random.Random(9)
     units, parties = [1] * 20 + [2, 3, None], [None, *range(30_000)]
-    rows = [snapshot(rng.choice(["2023-05", "2024-05"]), rng.choice(parties), bo_id=rng.choice(units)) for _ in range(30_000)]
+    months = ["2023-05", "2024-05"]
+    rows = [snapshot(rng.choice(months), rng.choice(parties), bo_id=rng.choice(units)) for _ in range(30_000)]
     exact = defaultdict(set)
     for row in rows:
         if row["party_id"] is not None and row["bo_id"] is not None:
@@ -113,8 +114,9 @@ def test_people_estimates_are_close_at_every_level(spark, tmp_path):
 
 def test_quantile_estimates_are_amounts_of_nearly_the_right_rank(spark, tmp_path):
     rng = random.Random(10)
-    groups = {None: [Decimal(round(rng.paretovariate(1) * 1e4) - 15_000) / 100 for _ in range(20_000)], "single": [Decimal(7)]}
-    rows = [payment(1, "2024-03-01", amount, element_group_name_ru=name) for name, amounts in groups.items() for amount in amounts]
+    long_tailed = [Decimal(round(rng.paretovariate(1) * 1e4) - 15_000) / 100 for _ in range(20_000)]
+    groups = {None: long_tailed, "single": [Decimal(7)]}
+    rows = [payment(1, "2024-03-01", amount, element_group_name_ru=name) for name in groups for amount in groups[name]]
     rows += [payment(1, None, 1), payment(1, "2024-03-01", None), payment(1, "2024-03-01", 1, currency_id=None)]
     estimates = approx_payment_quantiles(spark, write_sources(tmp_path, payments=rows)).collect()
     assert {row.element_group_name_ru: row.payment_count for row in estimates} == {None: 20_000, "single": 1}

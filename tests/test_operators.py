@@ -33,7 +33,8 @@ def rng():
 @pytest.fixture
 def intervals(rng):
     ends = [*DAYS, OPEN_END, None]
-    return [(rng.choice(KEYS), rng.choice([*DAYS, None]), rng.choice(ends), rng.choice([None, *range(9)])) for _ in range(50)]
+    choices = (KEYS, [*DAYS, None], ends, [None, *range(9)])
+    return [tuple(map(rng.choice, choices)) for _ in range(50)]
 
 
 def interval_table(spark, intervals):
@@ -47,8 +48,10 @@ def values_on(intervals, key, day):
 @pytest.mark.parametrize("bins", BINNINGS)
 def test_interval_join_finds_each_match_once(spark, intervals, bins):
     facts = [(key, day) for key in dict.fromkeys(KEYS) for day in (*DAYS, OPEN_END, None)]
-    joined = join_valid_on(frame(spark, "key string, day date", facts), interval_table(spark, intervals), ["key"], "day", bins)
-    expected = [(key, day, value) for key, day in facts for value in (key and day and values_on(intervals, key, day)) or [None]]
+    fact_table = frame(spark, "key string, day date", facts)
+    joined = join_valid_on(fact_table, interval_table(spark, intervals), ["key"], "day", bins)
+    matches = {(key, day): values_on(intervals, key, day) if key and day else [] for key, day in facts}
+    expected = [(*fact, value) for fact, values in matches.items() for value in values or [None]]
     assert Counter(rows_of(joined)) == Counter(expected)
 
 
@@ -64,7 +67,8 @@ def test_flattened_intervals_hold_each_days_highest_value(spark, intervals, bins
 @pytest.fixture
 def measurements(rng):
     sizes = [0, 1, 1.001, 1.002, 250, 1e9]
-    return [(rng.choice(KEYS), rng.choice(sizes) * rng.randint(-3, 9)) for _ in range(400)] + [("a", None), ("one", 5.0)]
+    rows = [(rng.choice(KEYS), rng.choice(sizes) * rng.randint(-3, 9)) for _ in range(400)]
+    return [*rows, ("a", None), ("one", 5.0)]
 
 
 def sorted_groups(measurements):
@@ -105,11 +109,12 @@ def test_previous_row_is_found_across_slices(spark, rng):
 def test_member_of_several_leaves_counts_once_per_node(spark, rng):
     leaves = ["a", "ab", "abc", "abd", "x"]
     rows = [(rng.choice([None, 0, 0, 0, *range(40)]), rng.choice(leaves), rng.randint(0, 5)) for _ in range(90)]
+    prefixes = "transform(sequence(1, len(leaf)), n -> left(leaf, n))"
     rolled = roll_up(
         frame(spark, "person int, leaf string, hours int", rows),
         member="person",
         leaf=["leaf"],
-        to_nodes=lambda table: table.selectExpr("*", "explode(transform(sequence(1, len(leaf)), n -> left(leaf, n))) AS node"),
+        to_nodes=lambda table: table.selectExpr("*", f"explode({prefixes}) AS node"),
         node=["node"],
         sums=["hours"],
     )
@@ -121,13 +126,16 @@ def test_member_of_several_leaves_counts_once_per_node(spark, rng):
 
 
 def test_counted_join_weighs_rows_as_the_plain_join_repeats_them(spark, rng):
-    left, right = (frame(spark, f"key string, {name} int", [(rng.choice(KEYS), rng.randint(0, 2)) for _ in range(30)]) for name in "ab")
+    left, right = (
+        frame(spark, f"key string, {name} int", [(rng.choice(KEYS), rng.randint(0, 2)) for _ in range(30)])
+        for name in "ab"
+    )
     weights = {row[:-1]: row[-1] for row in rows_of(counted_join(left, right, ["key"]))}
     assert weights == Counter(rows_of(left.join(right, "key")))
 
 
 def test_hot_key_is_split_where_a_plain_join_to_an_aggregate_is_not(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     counts = rows.groupBy("key").count()
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -21,7 +21,8 @@ LATE_ROWS = [snapshot(FEB, 2), snapshot(JAN, 3), snapshot(FEB, 4), snapshot(FEB,
 
 
 def sources(spark, folder, rows, reopened=()):
-    periods = [period(month, statuses=[status("C", "2024-05-15" if month in reopened else "2024-05-05")]) for month in MONTHS]
+    closed_on = {month: "2024-05-15" if month in reopened else "2024-05-05" for month in MONTHS}
+    periods = [period(month, statuses=[status("C", day)]) for month, day in closed_on.items()]
     return Warehouse.from_folder(spark, write_sources(folder, gl_periods=periods, headcount_snapshots=rows))
 
 

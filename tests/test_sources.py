@@ -20,7 +20,8 @@ def loans(spark, tmp_path):
 
 
 def test_mismatch_names_table_and_every_bad_column(spark, tmp_path, loans):
-    loans.drop("loan_month").withColumn("loan_id", loans.loan_id.cast("string")).write.parquet(f"{tmp_path}/loans.parquet")
+    altered = loans.drop("loan_month").withColumn("loan_id", loans.loan_id.cast("string"))
+    altered.write.parquet(f"{tmp_path}/loans.parquet")
     with pytest.raises(SchemaMismatch, match="loans.loan_id is string, expected bigint; loans.loan_month is missing"):
         Warehouse.from_folder(spark, str(tmp_path), checked=True)["loans"]
 
@@ -35,12 +36,13 @@ def test_store_replaces_and_empties_only_the_named_partitions(spark, tmp_path):
     store = PartitionedStore(spark, str(tmp_path / "a store"), record(name=TEXT, value=INT), ["name"])
     assert store.read().isEmpty()
     awkward = "ИЮН/25 = 100%"
-    store.overwrite(frame(spark, "name string, value int", [("007", 1), ("replaced", 2), (awkward, 3)]))
+    store.overwrite(frame(spark, "name string, value int", [("007", 1), ("replaced", 2), (awkward, 3), ("", 4)]))
+    assert ("", 4) in rows_of(store.read())
     kept_files = [file for file in store.read().inputFiles() if "name=007" in file]
 
     for _ in range(2):
         new_rows = frame(spark, "name string, value int", [("replaced", 20), ("007", 10)])
-        store.replace(new_rows, ["replaced", awkward, "never written"])
+        store.replace(new_rows, ["replaced", awkward, "", "never written"])
         assert sorted(rows_of(store.read())) == [("007", 1), ("replaced", 20)]
     assert set(kept_files) < set(store.read().inputFiles())
 
@@ -48,8 +50,9 @@ def test_store_replaces_and_empties_only_the_named_partitions(spark, tmp_path):
 def test_failed_write_leaves_the_store_as_it_was(spark, tmp_path):
     store = PartitionedStore(spark, str(tmp_path), record(name=TEXT, value=INT), ["name"])
     store.overwrite(frame(spark, "name string, value int", [("a", 1), ("b", 2)]))
+    failing = store.read().selectExpr("name", "IF(value = 2, raise_error('task failed'), 5) AS value")
     with pytest.raises(Exception, match="task failed"):
-        store.replace(store.read().selectExpr("name", "IF(value = 2, raise_error('task failed'), 5) AS value"), ["a", "b"])
+        store.replace(failing, ["a", "b"])
     assert sorted(rows_of(store.read())) == [("a", 1), ("b", 2)]
 
 

@@ -17,8 +17,18 @@ from crewledger.streaming.assignments import CurrentAssignments
 from crewledger.streaming.feeds import catch_up, read_feed
 from crewledger.streaming.ledger import LiveLedger
 from crewledger.streaming.payments import LatePaymentMonitor, PaymentLanding, VariablePayTotals
-from tests.building import assignment, lookup, months_from, payment, period, rate, salary, snapshot
-from tests.building import write_sources, write_table
+from tests.building import (
+    assignment,
+    lookup,
+    months_from,
+    payment,
+    period,
+    rate,
+    salary,
+    snapshot,
+    write_sources,
+    write_table,
+)
 from tests.comparing import rows_of
 
 
@@ -89,9 +99,9 @@ def test_totals_are_rounded_once_over_all_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "payments", lambda payments: job.writer(payments, run))
     a_little = payment(1, "2022-01-10", 0.01, currency_id="KZT")
     feed.deliver(a_little, payment(1, "2025-06-10", 50), payment(2, "2025-06-10", 9))
-    assert set(rows_of(job.table.read())) == {("anna", 202201, "bonus", 0), ("anna", 202506, "bonus", 50)}
+    assert set(rows_of(job.read())) == {("anna", 202201, "bonus", 0), ("anna", 202506, "bonus", 50)}
     feed.deliver(a_little)
-    assert set(rows_of(job.table.read())) == {("anna", 202201, "bonus", Decimal("0.01")), ("anna", 202506, "bonus", 50)}
+    assert set(rows_of(job.read())) == {("anna", 202201, "bonus", Decimal("0.01")), ("anna", 202506, "bonus", 50)}
 
 
 def test_monitor_updates_a_week_in_place(spark, tmp_path):
@@ -103,13 +113,16 @@ def test_monitor_updates_a_week_in_place(spark, tmp_path):
 
     feed.deliver(arrival("2025-01-06 00:00:00", "2024-12-30"))
     feed.deliver(arrival("2025-01-12 23:59:59", "2025-01-04"), arrival("2025-01-13 00:00:00", None))
-    assert sorted(rows_of(job.table.read())) == [(date(2025, 1, 6), None, 2, 1, 8), (date(2025, 1, 13), None, 1, 0, None)]
+    weeks = [(date(2025, 1, 6), None, 2, 1, 8), (date(2025, 1, 13), None, 1, 0, None)]
+    assert sorted(rows_of(job.table.read())) == weeks
 
 
 def test_current_assignments_survive_a_crash_that_destroys_the_partition_being_replaced(spark, tmp_path, monkeypatch):
     job = CurrentAssignments(spark, str(tmp_path / "store"), buckets=1)
     feed = Feed(spark, tmp_path / "feed", "assignments", lambda versions: job.writer(versions, DEFAULT_RUN_DATE))
-    feed.deliver(assignment(1, "newer", effective_start_date="2024-01-01"), assignment(2, "untouched"), assignment(3, None))
+    newer = assignment(1, "newer", effective_start_date="2024-01-01")
+    future = assignment(1, "future", effective_start_date="2026-01-01")
+    feed.deliver(newer, assignment(2, "untouched"), assignment(3, None))
 
     def lose_old_files(store, rows):
         shutil.rmtree(f"{store.path}/part=0")
@@ -117,6 +130,7 @@ def test_current_assignments_survive_a_crash_that_destroys_the_partition_being_r
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(PartitionedStore, "overwrite", lose_old_files)
-        feed.deliver(assignment(1, "older"), assignment(1, "future", effective_start_date="2026-01-01"), assignment(3, "tie"))
+        feed.deliver(assignment(1, "older"), future, assignment(3, "tie"))
     feed.restart()
-    assert sorted(rows_of(job.table.read().select("assignment_id", "login"))) == [(1, "newer"), (2, "untouched"), (3, "tie")]
+    logins = job.table.read().select("assignment_id", "login")
+    assert sorted(rows_of(logins)) == [(1, "newer"), (2, "untouched"), (3, "tie")]
