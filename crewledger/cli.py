@@ -19,7 +19,6 @@ from crewledger.plans.compensation.windows import ReportClock
 from crewledger.plans.ledger.periods import accounting_months
 from crewledger.session import build_session
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint
 from crewledger.streaming.assignments import CurrentAssignments
 from crewledger.streaming.feeds import catch_up, read_feed
 from crewledger.streaming.ledger import LiveLedger
@@ -79,8 +78,7 @@ def _recompute(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the compensation report as a described catalog table."""
-    report = checkpoint(_report_run(spark, args).report())
-    publish_table(report, args.table, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS, args.location)
+    publish_table(_report_run(spark, args).report(), args.table, args.store, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,10 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh).add_argument("--periods", nargs="+", help="periods to reload (default the stale)")
     command("recompute", _recompute).add_argument("--periods", nargs="+", required=True)
     command("backfill", _backfill).add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
-
-    publish = command("publish", _publish, store=False)
-    publish.add_argument("--table", required=True, help="name of the table in the catalog")
-    publish.add_argument("--location", help="folder of the table (default chosen by the catalog)")
+    command("publish", _publish).add_argument("--table", required=True, help="name of the table in the catalog")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_TABLES)

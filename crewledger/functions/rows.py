@@ -8,9 +8,9 @@ def quoted(columns: Sequence[str]) -> list[str]:
     return [f"`{name}`" for name in columns]
 
 
-def packed(columns: Sequence[str]) -> str:
-    """The columns as one struct, which shuffles and joins copy as a block of bytes."""
-    return f"struct({', '.join(quoted(columns))})"
+def packed(expressions: Sequence[str]) -> str:
+    """Columns or named expressions as one struct, which shuffles and joins copy as a block of bytes."""
+    return f"struct({', '.join(expressions)})"
 
 
 def fingerprint(columns: Sequence[str]) -> str:

@@ -1,5 +1,6 @@
 """Publishing the compensation report as a catalog table that explains itself."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,21 @@ from crewledger.functions.text import text_sql
 
 
 def publish_table(
-    rows: DataFrame, name: str, description: str, column_descriptions: Mapping[str, str], location: str | None = None
+    rows: DataFrame, name: str, folder: str, description: str, column_descriptions: Mapping[str, str]
 ) -> None:
-    """Write ``rows`` as the Parquet table ``name``, in place of any earlier one, with every column described.
+    """Publish ``rows`` as the table ``name``, in place of any earlier one, with every column described.
 
-    Replacing drops the old table first, so pass rows that are already computed if readers must not
-    wait. Without a ``location`` the catalog chooses one.
+    Each publication gets its own subfolder of ``folder``, and the name moves to it only once it is
+    complete. A failed run leaves the earlier one in place, and running readers keep their files.
     """
+    spark = rows.sparkSession
     described = T.StructType(
         [T.StructField(f.name, f.dataType, metadata={"comment": column_descriptions[f.name]}) for f in rows.schema]
     )
-    options = {"path": location} if location else {}
-    rows.to(described).write.saveAsTable(name, format="parquet", mode="overwrite", **options)
-    rows.sparkSession.sql(f"COMMENT ON TABLE IDENTIFIER({text_sql(name)}) IS {text_sql(description)}")
+    edition = f"{folder}/{uuid.uuid4().hex}"
+    rows.to(described).write.parquet(edition)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    spark.catalog.createTable(name, edition, "parquet", described, description)
 
 
 def table_catalog(spark: SparkSession, name: str) -> DataFrame:

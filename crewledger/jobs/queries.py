@@ -24,8 +24,9 @@ def compensation_report_publish(
 ) -> DataFrame:
     """Publish the report, publish it again over itself, and give the table's columns with their control totals."""
     report = checkpoint(Compensation.from_folder(spark, data_dir, run_date).report())
-    for location in (new_folder(spark, "report"), new_folder(spark, "report")):
-        publish_table(report, table, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS, location)
+    folder = new_folder(spark, "report")
+    for _ in range(2):
+        publish_table(report, table, folder, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
     return table_catalog(spark, table)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.sources.workspace import checkpoint
@@ -29,6 +29,16 @@ def skew_join(
     return left.join(right, F.expr(condition), how).drop("_hash", *mirrored.values())
 
 
+def fan_out_join(rows: DataFrame, many: DataFrame, on: Column, deciding: Sequence[str]) -> DataFrame:
+    """A left join whose right side may hold a hot key; ``deciding`` names its columns that ``on`` reads.
+
+    Adaptive execution cannot split the right side of an outer join, but it can split an inner one.
+    The rows without a match are found apart, against the distinct deciding values.
+    """
+    unmatched = rows.join(many.select(*deciding).distinct(), on, "left_anti")
+    return rows.join(many, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of an inner join, with the number of ``copies`` the plain join would give.
 

@@ -78,8 +78,7 @@ def active_reviews(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_
 def monthly_salary_forecast(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each employee's salary per month, past and future, with announced raises applied."""
     run = Compensation.from_folder(spark, data_dir, run_date)
-    monthly = salary.monthly_salaries(run.tables["salary_details"])
-    return salary.apply_reviews(monthly, run.reviews).select("login", "mth_id", "look_mth_id", "base_salary", "salary")
+    return salary.apply_reviews(salary.monthly_salaries(run.tables["salary_details"]), run.reviews)
 
 
 def salary_window_sums(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import date_sql
-from crewledger.operators.joins import counted_join, skew_join
+from crewledger.operators.joins import counted_join, fan_out_join, skew_join
 from crewledger.operators.temporal import first_per_key, highest_per_day
 from crewledger.plans.compensation import currency, equity, loans, people, salary, variable_pay
 from crewledger.plans.compensation.windows import BASES, ZERO, ReportClock, spread, window_dates
@@ -206,7 +206,8 @@ class Compensation:
         salary_details, day = self.tables["salary_details"], self.clock.report_date
         own_salaries = salary.assignment_salaries(salary_details, self.tables["assignments"], day)
         current = salary.current_salaries(salary_details, day).withColumnRenamed("salary", "current_salary")
-        rows = skew_join(self.roster, own_salaries, ["assignment_id"], "left")
+        paid = own_salaries.withColumnRenamed("assignment_id", "paid_id")
+        rows = fan_out_join(checkpoint(self.roster), paid, F.expr("assignment_id = paid_id"), ["paid_id"])
         per_person = self.person_sums.join(current, "login", "left")
         return (
             skew_join(rows, per_person, ["login"], "left")

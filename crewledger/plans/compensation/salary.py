@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import date_sql, month_id, month_start
 from crewledger.functions.money import cents
+from crewledger.operators.joins import fan_out_join
 from crewledger.operators.temporal import valid_at
 from crewledger.plans.compensation.people import versions_on
 from crewledger.plans.compensation.windows import ReportClock, window_sums
 
+REVIEW_IN_EFFECT = "login = reviewed_login AND mth_id >= look_mth_id"
+
 
 def salaries_on(salary_details: DataFrame, day: date) -> DataFrame:
     """The salary rows valid on a day."""
@@ -76,11 +79,10 @@ def monthly_salaries(salary_details: DataFrame) -> DataFrame:
 
 def apply_reviews(monthly: DataFrame, reviews: DataFrame) -> DataFrame:
     """Repeat each month for every review in effect by then; the review's new salary, if any, is its ``salary``."""
-    in_effect = F.expr("login = reviewed_login AND mth_id >= look_mth_id")
-    return (
-        monthly.join(reviews.withColumnRenamed("login", "reviewed_login"), in_effect, "left")
-        .selectExpr("*", "coalesce(new_salary, base_salary) AS salary")
-        .drop("reviewed_login")
+    offers = reviews.withColumnRenamed("login", "reviewed_login")
+    reviewed = fan_out_join(monthly, offers, F.expr(REVIEW_IN_EFFECT), ["reviewed_login", "look_mth_id"])
+    return reviewed.selectExpr(
+        "login", "mth_id", "look_mth_id", "base_salary", "coalesce(new_salary, base_salary) AS salary"
     )
 
 
@@ -100,10 +102,10 @@ def salary_sums(salary_details: DataFrame, reviews: DataFrame, clock: ReportCloc
         .withColumn("mth_id", month_id("pay_date"))
         .repartition("login")
     )
-    raises = reviews.groupBy("login", "look_mth_id").agg(
+    raises = reviews.groupBy(F.expr("login AS reviewed_login"), "look_mth_id").agg(
         F.expr("sum(new_salary) AS new_salary"), F.expr("count_if(new_salary IS NULL) AS unchanged")
     )
-    entries = apply_reviews(planned, raises).selectExpr(
+    entries = planned.join(raises, F.expr(REVIEW_IN_EFFECT), "left").selectExpr(
         "login",
         "'salary' AS measure",
         "pay_date",

@@ -47,7 +47,7 @@ class Movements:
 
     Args:
         screening: The snapshot rows.
-        carry: Snapshot columns to keep besides :data:`DECIDING_COLUMNS`.
+        carry: Snapshot columns, or named SQL expressions of them, to keep besides :data:`DECIDING_COLUMNS`.
         periods: The periods to give movements for; by default those that have rows.
         loaded: The periods that count as predecessors, even when empty; by default ``periods``.
             A period whose predecessor is not among them gets no deltas.

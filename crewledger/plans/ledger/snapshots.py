@@ -92,23 +92,24 @@ class Screening:
         return Screening(self.months, self.plain.unionByName(accepted), self.doubtful)
 
     def accepted(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The given columns, by default all, of the rows that pass."""
-        columns = columns or self.plain.columns
-        return self.plain.selectExpr(*quoted(columns)).unionByName(self._settled(columns).select("row.*"))
+        """The given columns or named SQL expressions, by default all columns, of the rows that pass."""
+        columns = columns or quoted(self.plain.columns)
+        return self.plain.selectExpr(*columns).unionByName(self._settled(columns).select("row.*"))
 
     def accepted_by_key(self) -> DataFrame:
         """Each accepted row as its :data:`PERIOD_ROW_KEY` and one struct ``row``, which is cheaper to move."""
-        columns = self.plain.columns
+        columns = quoted(self.plain.columns)
         plain = with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, f"{packed(columns)} AS row")
         return plain.unionByName(self._settled(columns))
 
     def rejected(self) -> DataFrame:
         """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``."""
         conflicts = self._by_key().where("NOT alike")
+        whole_row = packed(quoted(self.plain.columns))
         return (
             skew_join(self.doubtful, conflicts, PERIOD_ROW_KEY, "left")
             .where("own_fault IS NOT NULL OR NOT alike")
-            .selectExpr(f"{packed(self.plain.columns)} AS row", "coalesce(own_fault, 'repeated_key') AS reject_reason")
+            .selectExpr(f"{whole_row} AS row", "coalesce(own_fault, 'repeated_key') AS reject_reason")
             .groupBy("row", "reject_reason")
             .agg(F.expr("count(*) AS copies"))
             .select("row.*", "reject_reason", "copies")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.dates import month_number, month_start
 from crewledger.plans.models.regression import fit_and_predict
 from crewledger.sources.workspace import checkpoint
 
@@ -21,11 +22,12 @@ def attrition_risk(snapshots: DataFrame, scored_month: date, months_ahead: int =
     A logistic regression learns from the earlier person-months whose outcome was known by then.
     Later rows decide ``has_left`` and nothing else. A person's traits are those of their largest job.
     """
-    now = scored_month.year * 12 + scored_month.month
+    now = scored_month.year * 12 + scored_month.month - 1
     later = f"PARTITION BY party_id ORDER BY month RANGE BETWEEN {months_ahead} FOLLOWING AND {months_ahead} FOLLOWING"
     history = checkpoint(
-        snapshots.where("party_id IS NOT NULL AND mth_id % 100 BETWEEN 1 AND 12")
-        .groupBy("party_id", F.expr("mth_id div 100 * 12 + mth_id % 100 AS month"))
+        snapshots.where("party_id IS NOT NULL")
+        .withColumn("first_day", month_start("mth_id"))
+        .groupBy("party_id", month_number("first_day").alias("month"))
         .agg(
             F.expr(f"max(struct({', '.join(JOB_TRAITS)})) AS job"),
             *(F.expr(f"(max({name}) > 0) IS TRUE AS {name}") for name in STATUS_TRAITS),

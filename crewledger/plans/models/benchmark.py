@@ -1,9 +1,12 @@
 """The usual salary for a job, grade and place."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.plans.models.regression import fit_and_predict
+from crewledger.plans.pay.salaries import job_terms, salary_points, salary_terms
 from crewledger.sources.workspace import checkpoint
 
 JOB_TRAITS = ("job_id", "grade_id", "legal_entity_id", "people_group_id", "hire_year")
@@ -11,27 +14,21 @@ HOLD_OUT_EVERY = 5
 SHRINKAGE = 1e-5
 
 
-def salary_benchmark(points: DataFrame, active: DataFrame) -> DataFrame:
+def salary_benchmark(active: DataFrame, salary_details: DataFrame, day: date) -> DataFrame:
     """Give every assignment with one unambiguous salary point its ``expected_salary``.
 
     The model is linear in the logarithm of the salary, so currency, job, grade and place each act as
     a factor. A fifth of the assignments is ``held_out`` of training, to show how well it generalises.
     """
-    salaries = (
-        points.groupBy("assignment_id")
-        .agg(F.expr("count(*) AS points"), F.expr("max(struct(currency_id, full_time_salary)) AS pay"))
-        .where("points = 1")
-    )
+    points = salary_points(_unambiguous(job_terms(active)), _unambiguous(salary_terms(salary_details, day)))
     jobs = (
         active.selectExpr("*", "year(hire_date) AS hire_year")
         .groupBy("assignment_id")
         .agg(F.expr(f"max(struct({', '.join(JOB_TRAITS)})) AS job"))
     )
-    staff = checkpoint(
-        salaries.join(jobs, "assignment_id").selectExpr(
-            "assignment_id", "pay.*", "job.*", f"assignment_id % {HOLD_OUT_EVERY} = 0 AS held_out"
-        )
-    )
+    held_out = f"assignment_id % {HOLD_OUT_EVERY} = 0 AS held_out"
+    described = points.join(jobs, "assignment_id")
+    staff = checkpoint(described.selectExpr("assignment_id", "currency_id", "full_time_salary", "job.*", held_out))
     examples = staff.where("NOT held_out").selectExpr("*", "ln(full_time_salary) AS label")
     scored = fit_and_predict(
         examples, staff, ("currency_id", *JOB_TRAITS), family="gaussian", shrinkage=SHRINKAGE, default=0.0
@@ -43,3 +40,9 @@ def salary_benchmark(points: DataFrame, active: DataFrame) -> DataFrame:
         "held_out",
         "greatest(round(exp(prediction), 2), 0.01D) AS expected_salary",
     )
+
+
+def _unambiguous(terms: DataFrame) -> DataFrame:
+    """The terms of the assignments whose rows all agree. Dropping the others first avoids pairing them."""
+    extremes = terms.groupBy("assignment_id").agg(F.expr("min(struct(*)) AS least"), F.expr("max(struct(*)) AS most"))
+    return extremes.where("least = most").select("least.*")

@@ -9,7 +9,6 @@ from crewledger.plans.compensation.people import active_on
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.models import attrition, benchmark, projections, segments
-from crewledger.plans.pay.salaries import salary_points
 from crewledger.sources.warehouse import Warehouse
 
 # Six months before the default report date, so that the scores can be held against what happened.
@@ -25,8 +24,7 @@ def salary_benchmark_model(spark: SparkSession, data_dir: str, run_date: date =
     """Each assignment's full-time salary next to the learned usual one for its job, grade and place."""
     run = Compensation.from_folder(spark, data_dir, run_date)
     active = active_on(run.tables["assignments"], run.clock.report_date)
-    points = salary_points(active, run.tables["salary_details"], run.clock.report_date)
-    return benchmark.salary_benchmark(points, active)
+    return benchmark.salary_benchmark(active, run.tables["salary_details"], run.clock.report_date)
 
 
 def pay_mix_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

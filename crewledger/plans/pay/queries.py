@@ -32,8 +32,9 @@ def income_distribution(spark: SparkSession, data_dir: str, run_date: date = DEF
 def pay_bands(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Quartiles of full-time monthly salary per job, grade and currency on the report date."""
     run = Compensation.from_folder(spark, data_dir, run_date)
-    active = active_on(run.tables["assignments"], run.clock.report_date)
-    return salaries.pay_bands(salaries.salary_points(active, run.tables["salary_details"], run.clock.report_date))
+    jobs = salaries.job_terms(active_on(run.tables["assignments"], run.clock.report_date))
+    terms = salaries.salary_terms(run.tables["salary_details"], run.clock.report_date)
+    return salaries.pay_bands(salaries.salary_points(jobs, terms))
 
 
 def review_budget_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.ranks import values_at_ranks
-from crewledger.plans.compensation.salary import salaries_between, salaries_on
+from crewledger.plans.compensation.salary import REVIEW_IN_EFFECT, salaries_between, salaries_on
 from crewledger.plans.compensation.windows import ReportClock
 from crewledger.sources.workspace import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def salary_points(active: DataFrame, salary_details: DataFrame, day: date) -> DataFrame:
-    """The distinct terms of each active assignment on a day, with the ``full_time_salary`` they amount to."""
-    jobs = active.where("rep_salary_rate > 0").select("assignment_id", "job_id", "grade_id", "rep_salary_rate")
-    salaries = (
+def job_terms(active: DataFrame) -> DataFrame:
+    """The job, grade and positive working rate of each active assignment row."""
+    return active.where("rep_salary_rate > 0").select("assignment_id", "job_id", "grade_id", "rep_salary_rate")
+
+
+def salary_terms(salary_details: DataFrame, day: date) -> DataFrame:
+    """The currency and positive monthly salary of each salary row valid on a day."""
+    return (
         salaries_on(salary_details, day)
         .where("universal_salary_amount > 0 AND rep_currency_id IS NOT NULL")
         .selectExpr("assignment_id", "rep_currency_id AS currency_id", "universal_salary_amount")
     )
+
+
+def salary_points(jobs: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Each assignment's distinct job and salary terms, with the ``full_time_salary`` they amount to."""
     points = jobs.distinct().join(salaries.distinct(), "assignment_id")
     return points.selectExpr("*", "double(universal_salary_amount) / double(rep_salary_rate) AS full_time_salary")
 
@@ -53,7 +61,7 @@ def review_budget_impact(salary_details: DataFrame, reviews: DataFrame, clock: R
         .agg(F.expr("max(new_salary) AS new_salary"))
         .selectExpr("*", "lead(look_mth_id) OVER (PARTITION BY reviewed_login ORDER BY look_mth_id) AS superseded_in")
     )
-    in_effect = F.expr("login = reviewed_login AND mth_id >= look_mth_id AND (mth_id < superseded_in) IS NOT FALSE")
+    in_effect = F.expr(f"{REVIEW_IN_EFFECT} AND (mth_id < superseded_in) IS NOT FALSE")
     return (
         planned.join(raises, in_effect, "left")
         .groupBy("mth_id", "currency_id")
