@@ -107,11 +107,17 @@ def replacement_flags(rows: DataFrame, months: DataFrame, position_statuses: Dat
         .join(months.select("period_name", "mth_end_dt"), "period_name")
         .join(verdicts, ["assignment_id", "position_id"])
         .where("mth_end_dt >= first_month_end AND mth_end_dt <= date_to")
-        .groupBy("period_name", "party_id")
+        .groupBy(*PERSON_PERIOD)
         .agg(F.expr("IF(bool_or(replaces) IS FALSE, 'new', 'replacement') AS flag"))
+        .select("period_name", "party_id", "flag")
     )
 
 
+def label_manual_loads(entries: DataFrame) -> DataFrame:
+    """Give the cause ``manual_load`` to each changed row that belongs to no person."""
+    return entries.withColumn("cause", F.expr("IF(party_id IS NULL AND delta <> 0, 'manual_load', cause)"))
+
+
 def cause_label(cause: str) -> Column:
     """The Russian label of a cause code, with its suffix if it has one."""
     code, suffix = (F.expr(f"split_part({cause}, ' ', {part})") for part in (1, 2))

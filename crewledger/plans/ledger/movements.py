@@ -1,7 +1,8 @@
 """Deltas, reversals and causes for any number of periods at once.
 
 A period needs its predecessor's snapshot but never its movements, so there is no loop over months.
-All comparing is done on a few narrow columns. The full rows are shuffled once, at the very end.
+Rows are compared on a few narrow columns. Most do not change, so causes are worked out for the rest
+alone, and the full rows are shuffled once, at the very end.
 """
 
 from __future__ import annotations
@@ -14,43 +15,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
-from crewledger.operators.joins import skew_join
-from crewledger.plans.ledger.causes import PERSON_PERIOD, classify_moves, compare_profiles, replacement_flags
-from crewledger.plans.ledger.periods import MONTH_COLUMNS, period_names
-from crewledger.plans.ledger.snapshots import IS_REVERSAL, ROW_KEY, Screening, in_periods, with_row_key
+from crewledger.operators.joins import broadcast_if_small, skew_join
+from crewledger.plans.ledger.causes import (
+    PERSON_PERIOD,
+    STATUS_FLAGS,
+    classify_moves,
+    compare_profiles,
+    label_manual_loads,
+    replacement_flags,
+)
+from crewledger.plans.ledger.periods import MONTH_COLUMNS, comparable_periods, period_names
+from crewledger.plans.ledger.snapshots import IS_REVERSAL, PERIOD_ROW_KEY, ROW_KEY, Screening, with_row_key
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, QUANTITY, TEXT, record
 from crewledger.sources.warehouse import Warehouse
 from crewledger.sources.workspace import checkpoint
 
 # The snapshot columns that decide movements. Any others are only carried along.
-DECIDING_COLUMNS = (
-    "period_name",
-    "assignment_id",
-    "concat_key",
-    "party_id",
-    "position_id",
-    "data_type",
-    "actual_headcount",
-    "is_intern",
-    "is_maternity",
-    "is_outstaff",
-    "bp_list",
-)
-SOURCE_ROW = [*ROW_KEY, "source_period"]
+IDENTIFIERS = ("period_name", "assignment_id", "concat_key", "party_id", "position_id")
+PROFILE_COLUMNS = ("actual_headcount", "data_type", "bp_list", *STATUS_FLAGS)
+
 DERIVED_FIELDS = record(cause=TEXT, gl_actual_headcount_delta=QUANTITY)
 
+# What a reversal holds in place of the vanished row's values, as SQL.
+_REVERSAL_VALUES = {"data_type": f"'{REVERSAL_TYPE}'", "actual_headcount": "0.0"}
+
 
 class Movements:
     """Accepted snapshot rows compared with those of the period before.
 
-    Creating it runs the comparison and checkpoints the result, from which all its tables derive.
-
     Args:
         screening: The snapshot rows.
-        carry: Snapshot columns, or named SQL expressions of them, to keep besides :data:`DECIDING_COLUMNS`.
+        carry: Further snapshot columns, or named SQL expressions of them, to keep.
         periods: The periods to give movements for; by default those that have rows.
         loaded: The periods that count as predecessors, even when empty; by default ``periods``.
             A period whose predecessor is not among them gets no deltas.
+
+    Attributes:
+        rows: The accepted rows, with the columns of :func:`comparable_periods`.
     """
 
     def __init__(
@@ -60,94 +61,123 @@ class Movements:
         periods: Collection[str] | None = None,
         loaded: Collection[str] | None = None,
     ):
+        self._screening = screening
+        self._accepted = screening.accepted_for_reuse([*IDENTIFIERS, *PROFILE_COLUMNS, *carry])
         self.months = screening.months
-        self._linked = checkpoint(_link_to_neighbours(screening.accepted([*DECIDING_COLUMNS, *carry]), self.months))
-        self.periods = sorted(period_names(self._linked) if periods is None else periods)
-        self.loaded = self.periods if loaded is None else sorted(loaded)
+        self.periods = period_names(self._accepted) if periods is None else set(periods)
+        self._calendar = comparable_periods(self.months, self.periods, self.periods if loaded is None else loaded)
+        self.rows = self._accepted.join(self._calendar, "period_name", "left")
 
     @classmethod
     def of(cls, tables: Warehouse, carry: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> Movements:
         """The movements of all snapshots of a warehouse."""
         return cls(Screening.of_warehouse(tables, rules), carry)
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The input rows, marked as ``compared`` with the period before and ``compared_next`` with the one after."""
-        wanted, loaded = self.periods, self.loaded
-        return self._linked.withColumns(
-            {
-                "compared": F.col("period_name").isin(wanted) & F.col("prev_period_name").isin(loaded),
-                "compared_next": F.col("next_period_name").isin(wanted) & F.col("period_name").isin(loaded),
-            }
-        ).selectExpr("*", "compared_next AND vanishes AND actual_headcount <> 0 AS reversed")
-
     @cached_property
     def deltas(self) -> DataFrame:
         """Every row with its ``delta``, and a reversal in the next period for each that vanishes with headcount.
 
-        ``source_period`` is the period whose snapshot holds the row.
+        An accepted key has one row per period at most, so the window is bounded by the calendar.
         """
+        history = f"OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY period_nr)"
+        before = f"IF(lag(period_nr) {history} = period_nr - 1, lag(actual_headcount) {history}, NULL)"
+        vanishes = f"lead(period_nr) {history} IS DISTINCT FROM period_nr + 1"
         return (
-            self.rows.selectExpr("*", "explode(IF(reversed, array(false, true), array(false))) AS is_reversal")
+            with_row_key(self.rows)
+            .selectExpr(
+                "*",
+                f"IF(compared, actual_headcount - coalesce({before}, 0), NULL) AS delta",
+                f"compared_next AND actual_headcount <> 0 AND {vanishes} AS reversed",
+            )
+            .selectExpr("*", "explode(IF(reversed, array(false, true), array(false))) AS is_reversal")
+            .where("is_reversal OR wanted")
             .withColumns(
                 {
                     "source_period": F.col("period_name"),
                     "prev_period_name": F.expr("IF(is_reversal, period_name, prev_period_name)"),
                     "period_name": F.expr("IF(is_reversal, next_period_name, period_name)"),
-                    "data_type": F.expr(f"IF(is_reversal, '{REVERSAL_TYPE}', data_type)"),
-                    "actual_headcount": F.expr("IF(is_reversal, 0, actual_headcount)").cast(QUANTITY),
-                    "delta": F.expr(
-                        """CASE WHEN is_reversal THEN -actual_headcount
-                                WHEN compared THEN actual_headcount - coalesce(headcount_before, 0) END"""
-                    ).cast(QUANTITY),
+                    "delta": F.expr("IF(is_reversal, -actual_headcount, delta)").cast(QUANTITY),
+                    **{name: F.expr(f"IF(is_reversal, {sql}, {name})") for name, sql in _REVERSAL_VALUES.items()},
                 }
             )
-            .transform(in_periods, self.periods)
-            .drop("next_period_name", "headcount_before", "vanishes", "compared", "compared_next", "reversed")
+            .drop("period_nr", "next_period_name", "wanted", "compared", "compared_next", "reversed")
         )
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """The :attr:`deltas` that are not zero, without their :data:`PROFILE_COLUMNS`; checkpointed."""
+        return checkpoint(self.deltas.where("delta <> 0").drop(*PROFILE_COLUMNS, "concat_key"))
+
     @cached_property
     def moves(self) -> DataFrame:
-        """Each person and period with any non-zero delta, even if ``net_delta`` is zero."""
+        """Each person and period with any change, even if ``net_delta`` is zero."""
         return (
-            self.deltas.where("party_id IS NOT NULL AND delta <> 0")
+            self.changes.where("party_id IS NOT NULL")
             .groupBy(*PERSON_PERIOD, "prev_period_name")
             .agg(F.expr("sum(delta) AS net_delta"))
         )
 
     @cached_property
     def mover_rows(self) -> DataFrame:
-        """The person's rows on both sides of each move, told apart by ``is_now`` and filed under the move's period.
-
-        Few people move in a month, so everything about causes works on this small, checkpointed table.
-        """
-        sides = self.moves.selectExpr(
+        """The person's rows on both sides of each move, told apart by ``is_now``, under its period; checkpointed."""
+        sides = broadcast_if_small(self.moves).selectExpr(
             "party_id",
             "net_delta",
             "period_name AS move_period",
             "stack(2, true, period_name, false, prev_period_name) AS (is_now, period_name)",
         )
-        matched = self.rows.join(sides, list(PERSON_PERIOD)).drop("period_name", "headcount_before")
-        return checkpoint(matched.withColumnRenamed("move_period", "period_name"))
+        matched = self._accepted.join(sides, list(PERSON_PERIOD))
+        return checkpoint(matched.drop("period_name").withColumnRenamed("move_period", "period_name"))
 
     @cached_property
     def causes(self) -> DataFrame:
         """One row per move: ``period_name``, ``party_id``, ``cause`` and ``net_delta``."""
         return classify_moves(compare_profiles(self.mover_rows))
 
-    def entries(self, position_statuses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """:attr:`deltas` with the person's ``cause``, followed by ``new`` or ``replacement`` where that is known."""
-        flags = replacement_flags(self.mover_rows.where("is_now OR reversed"), self.months, position_statuses)
-        causes = self.causes.join(flags, list(PERSON_PERIOD), "left").selectExpr(
-            *PERSON_PERIOD, "concat_ws(' ', cause, flag) AS cause"
-        )
-        entries = skew_join(self.deltas, causes, PERSON_PERIOD, "left")
-        return label_manual_loads(entries) if rules.label_manual_loads else entries
+    def suffixed_causes(self, position_statuses: DataFrame) -> DataFrame:
+        """Each move's ``cause``, followed by ``new`` or ``replacement`` where a position status tells which."""
+        held = ["period_name", "party_id", "assignment_id", "position_id"]
+        rows = self.mover_rows.where("is_now").select(held).union(self.changes.where("is_reversal").select(held))
+        flags = replacement_flags(rows, self.months, position_statuses)
+        flagged = self.causes.join(flags, list(PERSON_PERIOD), "left")
+        return flagged.selectExpr(*PERSON_PERIOD, "concat_ws(' ', cause, flag) AS cause")
 
+    def entries(self, position_statuses: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The given columns of the ledger: every accepted row and reversal, with its delta and its person's cause.
 
-def label_manual_loads(entries: DataFrame) -> DataFrame:
-    """Give the cause ``manual_load`` to each changed row that belongs to no person."""
-    return entries.withColumn("cause", F.expr("IF(party_id IS NULL AND delta <> 0, 'manual_load', cause)"))
+        A reversal is the vanished row with no headcount, stamped with the period in which it is missed.
+        """
+        compared = F.col("source_period").isin(sorted(period_names(self._calendar.where("compared"))))
+        on_reversal = {name: name for name in ("period_name", *MONTH_COLUMNS)} | _REVERSAL_VALUES
+        computed = {
+            "cause": "cause",
+            "gl_actual_headcount_delta": "nvl(delta, IF(compared AND row.actual_headcount IS NOT NULL, 0.0, NULL))",
+            **{name: f"IF(is_reversal, {sql}, row.{name})" for name, sql in on_reversal.items()},
+        }
+        carried = [name for name in dict.fromkeys([*columns, "actual_headcount"]) if name not in DERIVED_FIELDS.names]
+        return (
+            self._screening.accepted_by_key(carried)
+            .withColumnRenamed("period_name", "source_period")
+            .join(self._notes(position_statuses, rules).hint("merge"), [*ROW_KEY, "source_period"], "left")
+            .where(F.coalesce("period_name", "source_period").isin(sorted(self.periods)))
+            .withColumn("compared", compared)
+            .selectExpr(*(f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in columns))
+        )
+
+    def _notes(self, position_statuses: DataFrame, rules: Rules) -> DataFrame:
+        """The few entries that say anything: changes, the other rows of movers, and the rows that get reversed."""
+        reversed_rows = self.changes.where("is_reversal").withColumn("period_name", F.col("source_period"))
+        movers = with_row_key(self.mover_rows.where("is_now"))
+        others = movers.select(*PERIOD_ROW_KEY, "party_id").union(reversed_rows.select(*PERIOD_ROW_KEY, "party_id"))
+        noted = (
+            others.selectExpr("*", "period_name AS source_period", "false AS is_reversal")
+            .unionByName(self.changes, allowMissingColumns=True)
+            .groupBy(*PERIOD_ROW_KEY, "party_id", "source_period", "is_reversal")
+            .agg(F.expr("max(delta) AS delta"))
+        )
+        caused = skew_join(noted, self.suffixed_causes(position_statuses), PERSON_PERIOD, "left")
+        stamped = caused.join(self.months.select("period_name", *MONTH_COLUMNS), "period_name", "left")
+        return label_manual_loads(stamped) if rules.label_manual_loads else stamped
 
 
 def ledger_schema(snapshot_schema: T.StructType) -> T.StructType:
@@ -166,41 +196,11 @@ def movement_ledger(
     loaded: Collection[str] | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The full ledger: every accepted row and reversal with all snapshot columns, its delta and its cause.
-
-    A reversal is the vanished row with no headcount, stamped with the period in which it is missed.
-    ``periods`` and ``loaded`` are as for :class:`Movements`.
-    """
-    entries = with_row_key(Movements(screening, (), periods, loaded).entries(position_statuses, rules))
-    computed = {name: name for name in ("period_name", "data_type", "actual_headcount", "cause")}
-    computed |= {name: f"IF(is_reversal, {name}, row.{name})" for name in MONTH_COLUMNS}
-    computed["gl_actual_headcount_delta"] = "delta"
-    names = ledger_schema(screening.plain.schema).names
-    return (
-        entries.join(screening.months.select("period_name", *MONTH_COLUMNS), "period_name")
-        .join(screening.accepted_by_key().withColumnRenamed("period_name", "source_period").hint("merge"), SOURCE_ROW)
-        .selectExpr(*(f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in names))
-    )
+    """The ledger with all snapshot columns. ``periods`` and ``loaded`` are as for :class:`Movements`."""
+    columns = ledger_schema(screening.plain.schema).names
+    return Movements(screening, (), periods, loaded).entries(position_statuses, columns, rules)
 
 
 def reset_movements(ledger: DataFrame) -> DataFrame:
     """Turn ledger rows back into the snapshot they came from: no reversals, causes or deltas."""
     return ledger.where(f"NOT {IS_REVERSAL}").drop(*DERIVED_FIELDS.names)
-
-
-def _link_to_neighbours(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Tell each row its key's ``headcount_before`` and whether the key ``vanishes`` in the next period.
-
-    An accepted key has one row per period at most, so the window is bounded by the calendar.
-    """
-    history = f"OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY period_nr)"
-    return (
-        with_row_key(rows)
-        .join(months.select("period_name", "period_nr", "prev_period_name", "next_period_name"), "period_name", "left")
-        .selectExpr(
-            "*",
-            f"IF(lag(period_nr) {history} = period_nr - 1, lag(actual_headcount) {history}, NULL) AS headcount_before",
-            f"lead(period_nr) {history} IS DISTINCT FROM period_nr + 1 AS vanishes",
-        )
-        .drop(*ROW_KEY, "period_nr")
-    )

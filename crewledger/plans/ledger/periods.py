@@ -3,6 +3,7 @@
 Everything here holds one row per month, so the unpartitioned orderings are bounded by the calendar.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -44,6 +45,21 @@ def period_names(rows: DataFrame, column: str = "period_name") -> set[str]:
     return {name for (name,) in rows.select(column).dropna().distinct().collect()}
 
 
+def comparable_periods(months: DataFrame, periods: Collection[str], loaded: Collection[str]) -> DataFrame:
+    """Each month with its neighbours, marked as ``wanted`` if it is one of ``periods``.
+
+    A wanted month is ``compared`` if its predecessor is ``loaded``; that predecessor is then ``compared_next``.
+    """
+    wanted, known = sorted(periods), sorted(loaded)
+    return months.select("period_name", "period_nr", "prev_period_name", "next_period_name").withColumns(
+        {
+            "wanted": F.col("period_name").isin(wanted),
+            "compared": F.col("period_name").isin(wanted) & F.col("prev_period_name").isin(known),
+            "compared_next": F.col("next_period_name").isin(wanted) & F.col("period_name").isin(known),
+        }
+    )
+
+
 def recorded_loads(months: DataFrame) -> DataFrame:
     """The refresh log as the calendar table records it: ``period_name`` and ``loaded_at``."""
     return months.where("loaded_at IS NOT NULL").select("period_name", "loaded_at")

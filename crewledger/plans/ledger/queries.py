@@ -46,7 +46,7 @@ def headcount_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_month_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's status flags, headcount and budget positions in each period."""
     screening = Screening.of_warehouse(Warehouse.from_folder(spark, data_dir))
-    return causes.person_profiles(screening.accepted(movements.DECIDING_COLUMNS))
+    return causes.person_profiles(screening.accepted([*causes.PERSON_PERIOD, *movements.PROFILE_COLUMNS]))
 
 
 def movement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def manual_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movers and headcount gained and lost per period and cause, under the Russian labels."""
     tables = Warehouse.from_folder(spark, data_dir)
-    return summaries.totals_by_cause(Movements.of(tables).entries(tables["position_statuses"]))
+    return summaries.totals_by_cause(Movements.of(tables), tables["position_statuses"])
 
 
 def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,22 +85,25 @@ class Screening:
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Screening:
         """The screening as it would be if the source held only the rows that the filter ``keep`` lets through."""
-        return Screening(self.months, keep(self.plain), keep(self.doubtful))
+        return replace(self, plain=keep(self.plain), doubtful=keep(self.doubtful))
 
     def plus(self, accepted: DataFrame) -> Screening:
         """The screening with more rows, of other periods, that were accepted earlier."""
-        return Screening(self.months, self.plain.unionByName(accepted), self.doubtful)
+        return replace(self, plain=self.plain.unionByName(accepted))
 
     def accepted(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The given columns or named SQL expressions, by default all columns, of the rows that pass."""
         columns = columns or quoted(self.plain.columns)
         return self.plain.selectExpr(*columns).unionByName(self._settled(columns).select("row.*"))
 
-    def accepted_by_key(self) -> DataFrame:
-        """Each accepted row as its :data:`PERIOD_ROW_KEY` and one struct ``row``, which is cheaper to move."""
-        columns = quoted(self.plain.columns)
-        plain = with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, f"{packed(columns)} AS row")
-        return plain.unionByName(self._settled(columns))
+    def accepted_for_reuse(self, columns: Sequence[str]) -> DataFrame:
+        """As :meth:`accepted`, with the doubtful rows settled once and checkpointed."""
+        return self.plain.selectExpr(*columns).unionByName(checkpoint(self._settled(columns).select("row.*")))
+
+    def accepted_by_key(self, columns: Sequence[str]) -> DataFrame:
+        """Each accepted row as its :data:`PERIOD_ROW_KEY` and its ``columns`` in one struct ``row``."""
+        plain = with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, f"{packed(quoted(columns))} AS row")
+        return plain.unionByName(self._settled(quoted(columns)))
 
     def rejected(self) -> DataFrame:
         """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.plans.ledger.causes import PERSON_PERIOD, cause_label
-from crewledger.plans.ledger.movements import Movements
+from crewledger.plans.ledger.movements import DERIVED_FIELDS, IDENTIFIERS, Movements
 from crewledger.plans.ledger.periods import MONTH_COLUMNS
 from crewledger.plans.ledger.snapshots import PERIOD_ROW_KEY, Screening, in_periods, rows_known_at_load, with_row_key
 
@@ -21,12 +21,12 @@ def period_overview(snapshots: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_cause(entries: DataFrame) -> DataFrame:
+def totals_by_cause(movements: Movements, position_statuses: DataFrame) -> DataFrame:
     """People moved and headcount gained and lost per period and cause, with the cause's label."""
     return (
-        entries.where("cause IS NOT NULL AND delta <> 0")
-        .groupBy(*PERSON_PERIOD, "cause")
+        movements.changes.groupBy(*PERSON_PERIOD)
         .agg(F.expr("sum(greatest(delta, 0)) AS gained"), F.expr("sum(least(delta, 0)) AS lost"))
+        .join(movements.suffixed_causes(position_statuses), list(PERSON_PERIOD))
         .groupBy("period_name", "cause")
         .agg(
             cause_label("cause").alias("label"),
@@ -43,10 +43,9 @@ def restatements(screening: Screening, position_statuses: DataFrame) -> DataFram
     new = Movements(screening)
 
     def figures(movements: Movements, side: str) -> DataFrame:
-        entries = in_periods(movements.entries(position_statuses), old.periods)
-        return with_row_key(entries).selectExpr(
-            *PERIOD_ROW_KEY, f"struct(actual_headcount AS headcount, delta, cause) AS {side}"
-        )
+        entries = movements.entries(position_statuses, [*IDENTIFIERS, "actual_headcount", *DERIVED_FIELDS.names])
+        values = "struct(actual_headcount AS headcount, gl_actual_headcount_delta AS delta, cause)"
+        return with_row_key(in_periods(entries, old.periods)).selectExpr(*PERIOD_ROW_KEY, f"{values} AS {side}")
 
     return (
         figures(old, "old")

@@ -26,7 +26,7 @@ def headcount_bridge(movements: Movements) -> DataFrame:
                     WHEN cause = 'headcount_change' THEN 'resized'
                     WHEN {IS_TRANSFER} THEN 'transferred'
                     ELSE 'status_changed' END"""
-    changes = skew_join(movements.deltas.where("delta <> 0"), movements.causes, PERSON_PERIOD, "left").selectExpr(
+    changes = skew_join(movements.changes, movements.causes, PERSON_PERIOD, "left").selectExpr(
         "period_name", "bo_id", f"{step} AS step", "delta AS headcount"
     )
     balances = (
