@@ -20,7 +20,7 @@ DEFAULT_BACKFILL_DATES = (date(2025, 1, 15), date(2025, 3, 1), DEFAULT_RUN_DATE)
 
 
 def compensation_report_publish(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, table: str = "compensation_report"
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, table: str = "compensation_report_trial"
 ) -> DataFrame:
     """Publish the report, publish it again over itself, and give the table's columns with their control totals."""
     report = checkpoint(Compensation.from_folder(spark, data_dir, run_date).report())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.sources.workspace import checkpoint
@@ -10,6 +10,9 @@ from crewledger.sources.workspace import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.crewledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# What a value takes in a broadcast, apart from its text, with its share of the hash table.
+BYTES_PER_VALUE = 16
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
@@ -50,19 +53,19 @@ def counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return pairs.selectExpr("*", "_left * _right AS copies").drop("_left", "_right")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure an already computed table of flat columns against the broadcast limit."""
-    text_sizes = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([str(16 * len(rows.columns)), *text_sizes])
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library may ask Spark to broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side and measure it: broadcast if it is small, else sort-merge.
+    """Compute a join side of flat columns and measure it: broadcast if it is small, else sort-merge.
 
     For a side that is usually tiny but grows with the data. Adaptive execution would find that out
     too, but only after shuffling the large side.
     """
     kept = checkpoint(rows)
-    return kept.hint("broadcast" if fits_broadcast(kept) else "merge")
+    text_sizes = [f"coalesce(octet_length({name}), 0)" for name, kind in kept.dtypes if kind == "string"]
+    row_size = " + ".join([str(BYTES_PER_VALUE * len(kept.columns)), *text_sizes])
+    size = kept.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return kept.hint("broadcast" if size <= broadcast_limit(rows.sparkSession) else "merge")

@@ -11,7 +11,7 @@ from crewledger.operators.joins import skew_join
 from crewledger.operators.temporal import first_per_key, valid_at
 from crewledger.sources.lookups import lookup_slice, names_by_id
 
-PROFILE_COLUMNS = ("login", "main_assignment_id", "main_currency", "rate_type")
+MAIN_PROFILE = ("login", "main_assignment_id", "main_currency", "rate_type")
 
 
 def versions_on(assignments: DataFrame, day: date) -> DataFrame:

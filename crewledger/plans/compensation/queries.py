@@ -49,13 +49,13 @@ def main_assignment_profiles(spark: SparkSession, data_dir: str, run_date: date
     """Each employee's reporting currency and rate type, as often as ties and repeated rows make it count."""
     run = Compensation.from_folder(spark, data_dir, run_date)
     terms = people.currency_terms(run.tables["salary_details"], run.clock.report_date)
-    return people.main_assignments(run.elected).join(terms, "main_assignment_id").select(*people.PROFILE_COLUMNS)
+    return people.main_assignments(run.elected).join(terms, "main_assignment_id").select(*people.MAIN_PROFILE)
 
 
 def held_assignments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every assignment an active employee ever held, with the main assignment its pay is reported under."""
     run = Compensation.from_folder(spark, data_dir, run_date)
-    return people.held_assignments(run.tables["assignments"], run.profiles.select(*people.PROFILE_COLUMNS))
+    return people.held_assignments(run.tables["assignments"], run.profiles.select(*people.MAIN_PROFILE))
 
 
 def assignment_salaries(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

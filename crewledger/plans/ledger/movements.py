@@ -120,13 +120,13 @@ class Movements:
     @cached_property
     def mover_rows(self) -> DataFrame:
         """The person's rows on both sides of each move, told apart by ``is_now``, under its period; checkpointed."""
-        sides = broadcast_if_small(self.moves).selectExpr(
+        sides = self.moves.selectExpr(
             "party_id",
             "net_delta",
             "period_name AS move_period",
             "stack(2, true, period_name, false, prev_period_name) AS (is_now, period_name)",
         )
-        matched = self._accepted.join(sides, list(PERSON_PERIOD))
+        matched = self._accepted.join(broadcast_if_small(sides), list(PERSON_PERIOD))
         return checkpoint(matched.drop("period_name").withColumnRenamed("move_period", "period_name"))
 
     @cached_property

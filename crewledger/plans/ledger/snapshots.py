@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
 from crewledger.functions.rows import fingerprint, packed, quoted
-from crewledger.operators.joins import fits_broadcast, skew_join
+from crewledger.operators.joins import BYTES_PER_VALUE, broadcast_limit, skew_join
 from crewledger.plans.ledger.periods import accounting_months, recorded_loads
 from crewledger.sources.warehouse import Warehouse
 from crewledger.sources.workspace import checkpoint
@@ -60,23 +60,24 @@ class Screening:
     def of(cls, snapshots: DataFrame, months: DataFrame) -> Screening:
         """Screen snapshot rows against the accounting calendar.
 
-        Repeated keys are found first, from the key columns alone. If they are few enough to
-        broadcast, the other rows pass without any shuffle; otherwise every row counts as doubtful.
+        Suspect keys are found first, from four columns alone. If their rows are few, they are set
+        aside and the others pass without any shuffle; otherwise every row counts as doubtful.
         """
         own_fault = f"CASE WHEN known IS NULL THEN 'unknown_period' WHEN {IS_REVERSAL} THEN 'reversal_input' END"
         keyed = with_row_key(snapshots).selectExpr("*", f"xxhash64({', '.join(PERIOD_ROW_KEY)}) AS key_hash")
-        repeated = checkpoint(keyed.groupBy("key_hash").agg(F.expr("count(*) > 1 AS repeated")).where("repeated"))
-        rows = (
-            keyed.join(months.selectExpr("period_name", "true AS known"), "period_name", "left")
-            .withColumn("own_fault", F.expr(own_fault))
-            .drop("known")
+        known = months.selectExpr("period_name", "true AS known")
+        judged = keyed.join(known, "period_name", "left").selectExpr("*", f"{own_fault} AS own_fault")
+        suspects = checkpoint(
+            judged.groupBy("key_hash")
+            .agg(F.expr("count(*) AS row_count"), F.expr("count(own_fault) AS faults"))
+            .where("row_count > 1 OR faults > 0")
         )
-        if not fits_broadcast(repeated):
-            return cls(months, snapshots.limit(0), rows)
-        marked = rows.join(F.broadcast(repeated), "key_hash", "left")
-        passes = "own_fault IS NULL AND repeated IS NULL"
-        plain = marked.where(passes).selectExpr(*quoted(snapshots.columns))
-        return cls(months, plain, checkpoint(marked.where(f"NOT ({passes})")))
+        suspect_rows = suspects.selectExpr("coalesce(sum(row_count), 0)").first()[0]
+        if suspect_rows * BYTES_PER_VALUE > broadcast_limit(snapshots.sparkSession):
+            return cls(months, plain=snapshots.limit(0), doubtful=judged)
+        suspect_keys = F.broadcast(suspects.select("key_hash"))
+        plain = keyed.join(suspect_keys, "key_hash", "left_anti").selectExpr(*quoted(snapshots.columns))
+        return cls(months, plain, doubtful=checkpoint(judged.join(suspect_keys, "key_hash", "left_semi")))
 
     @classmethod
     def of_warehouse(cls, tables: Warehouse, rules: Rules = DEFAULT_RULES) -> Screening:

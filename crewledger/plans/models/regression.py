@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -28,9 +27,9 @@ def fit_and_predict(
         lowest, highest = cells.selectExpr("min(label)", "max(label)").first()
         if lowest == highest:
             return subjects.withColumn("prediction", F.lit(default if lowest is None else lowest))
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS)
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS).fit(cells)
         regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=shrinkage)
-        model = Pipeline(stages=[encoder, regression]).fit(cells)
+        model = regression.fit(encoder.transform(cells))
     finally:
         cells.unpersist()
-    return model.transform(subjects.select("*", tokens)).drop("tokens", "features")
+    return model.transform(encoder.transform(subjects.select("*", tokens))).drop("tokens", "features")

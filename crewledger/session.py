@@ -16,7 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # The JVM interprets methods above this size, which fused code for 90-column rows would exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The plans have many stages that recur from query to query and from batch to batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Checkpoints are kept small, and dropped once nothing refers to them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.

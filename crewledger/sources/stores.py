@@ -38,15 +38,15 @@ class PartitionedStore:
         """Add rows to the store."""
         rows.selectExpr(*self.schema.names).write.parquet(self.path, "append", list(self.partition_by))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` has, which may be derived from the store itself.
 
         Nothing is replaced until every task has succeeded. Rebalancing gives a small partition one
-        file and spreads a large one over many tasks.
+        file and spreads a large one over many tasks; rows that already come grouped can skip its shuffle.
         """
-        balanced = rows.selectExpr(*self.schema.names).hint("rebalance", *self.partition_by)
-        writer = balanced.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", list(self.partition_by))
+        rows = rows.selectExpr(*self.schema.names)
+        writer = (rows.hint("rebalance", *self.partition_by) if rebalance else rows).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(self.partition_by))
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make the named partitions hold exactly their share of ``rows``, even none, and leave all others alone."""

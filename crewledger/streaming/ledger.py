@@ -34,12 +34,13 @@ class LiveLedger:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch and restate what it affects."""
-        self.landed.overwrite(batch.withColumn("batch_id", F.lit(batch_id)))
+        self.landed.overwrite(batch.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
         months = accounting_months(self._tables["gl_periods"], self._rules)
-        touched = period_names(batch) & period_names(months)
+        landed = self.landed.read()
+        touched = period_names(landed.where(f"batch_id = {batch_id}")) & period_names(months)
         if not touched:
             return
         restated = touched | period_names(in_periods(months, touched), "next_period_name")
         needed = restated | period_names(in_periods(months, restated), "prev_period_name")
-        rows = Screening.of(in_periods(self.landed.read(), needed).drop("batch_id"), months)
+        rows = Screening.of(in_periods(landed, needed).drop("batch_id"), months)
         self.ledger.replace(movement_ledger(rows, self._tables["position_statuses"], rules=self._rules), restated)
