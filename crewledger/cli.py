@@ -18,7 +18,7 @@ from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.windows import ReportClock
 from crewledger.plans.ledger.periods import accounting_months
 from crewledger.session import build_session
-from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.warehouse import Warehouse, check_folder
 from crewledger.streaming.assignments import CurrentAssignments
 from crewledger.streaming.feeds import catch_up, read_feed
 from crewledger.streaming.ledger import LiveLedger
@@ -46,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write them all."""
+    check_folder(spark, args.source)
     query = NAMED_QUERIES[args.name]
     clock = {"run_time": args.at, "run_date": args.at.date()}
     result = query(spark, args.source, **{k: v for k, v in clock.items() if k in inspect.signature(query).parameters})
@@ -63,9 +64,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reload the stale periods of the stored ledger, or the named ones."""
+    """Reload the stale periods of the stored ledger, the named ones or all."""
     job = LedgerRefresh(spark, _tables(spark, args), args.store)
-    if args.periods:
+    if args.all:
+        job.refresh_all(args.at)
+    elif args.periods:
         job.refresh(args.periods, args.at)
     else:
         job.refresh_stale(args.at)
@@ -131,8 +134,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=NAMED_QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder to write the result to as Parquet")
 
+    scope = command("refresh", _refresh).add_mutually_exclusive_group()
+    scope.add_argument("--periods", nargs="+", help="reload these periods, stale or not")
+    scope.add_argument("--all", action="store_true", help="reload every period that has rows")
+
     command("load", _load).add_argument("--periods", nargs="+", help="periods to replace (default all)")
-    command("refresh", _refresh).add_argument("--periods", nargs="+", help="periods to reload (default the stale)")
     command("recompute", _recompute).add_argument("--periods", nargs="+", required=True)
     command("backfill", _backfill).add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
     command("publish", _publish).add_argument("--table", required=True, help="name of the table in the catalog")

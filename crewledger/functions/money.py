@@ -14,8 +14,8 @@ def cents(amount: str, precision: int = 18) -> str:
 
 
 def times_count(amount: str, count: str) -> str:
-    """An amount of up to 28 digits, counted several times."""
-    return f"({amount} * CAST({count} AS DECIMAL(9,0)))"
+    """An amount in cents, counted several times."""
+    return f"({amount} * CAST({count} AS DECIMAL(19,0)))"
 
 
 def times_rate(amount: str, rate: str) -> str:
@@ -23,17 +23,24 @@ def times_rate(amount: str, rate: str) -> str:
     return f"(CAST({amount} AS DECIMAL(22,2)) * CAST({rate} AS DECIMAL(15,8)))"
 
 
-def fine_times_rate(amount: str, rate: str) -> str:
-    """An amount with twelve decimals times an exchange rate, keeping all twenty.
+def fine_times_count(amount: str, count: str) -> str:
+    """An amount with twelve decimals, counted several times."""
+    return f"CAST(IF({count} = 1, {amount}, {_split_product(amount, count, 12)}) AS DECIMAL(30,12))"
 
-    One multiplication would need 44 digits, so the whole and fractional parts are multiplied apart.
-    """
-    whole = f"CAST(CAST({amount} AS BIGINT) AS DECIMAL(18,0))"
-    fraction = f"CAST({amount} - {whole} AS DECIMAL(12,12))"
-    parts = (f"CAST({part} * CAST({rate} AS DECIMAL(15,8)) AS DECIMAL(37,20))" for part in (whole, fraction))
-    return f"({' + '.join(parts)})"
+
+def fine_times_rate(amount: str, rate: str) -> str:
+    """An amount with twelve decimals times an exchange rate, keeping all twenty."""
+    return _split_product(amount, f"CAST({rate} AS DECIMAL(15,8))", 20)
 
 
 def gross_up(net_amount: str, net_factor: Decimal) -> str:
     """The amount before tax, with enough decimals for :func:`cents` to round as the exact quotient would."""
     return f"(CAST({net_amount} AS DECIMAL(28,10)) / CAST({net_factor} AS DECIMAL(5,4)))"
+
+
+def _split_product(amount: str, factor: str, scale: int) -> str:
+    """One multiplication would need over 38 digits, so the whole and fractional parts are multiplied apart."""
+    whole = f"CAST(CAST({amount} AS BIGINT) AS DECIMAL(18,0))"
+    fraction = f"CAST({amount} - {whole} AS DECIMAL(12,12))"
+    parts = (f"CAST({part} * {factor} AS DECIMAL(37,{scale}))" for part in (whole, fraction))
+    return f"({' + '.join(parts)})"

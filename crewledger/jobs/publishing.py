@@ -18,6 +18,8 @@ def publish_table(
     complete. A failed run leaves the earlier one in place, and running readers keep their files.
     """
     spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an earlier publication; dropping it would destroy it")
     described = T.StructType(
         [T.StructField(f.name, f.dataType, metadata={"comment": column_descriptions[f.name]}) for f in rows.schema]
     )

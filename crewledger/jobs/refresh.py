@@ -66,6 +66,10 @@ class LedgerRefresh:
         self.refresh(due, run_time)
         return due
 
+    def refresh_all(self, run_time: datetime) -> None:
+        """Refresh every accounting month that has snapshot rows, as when filling a new store."""
+        self.refresh(period_names(self.tables["headcount_snapshots"]) & period_names(self.months), run_time)
+
     def refresh(self, periods: Collection[str], run_time: datetime) -> None:
         """Reload the named periods from the source, whatever their status, and log them as loaded at ``run_time``."""
         if not periods:

@@ -1,5 +1,6 @@
 """The completeness of the source tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,17 +9,25 @@ from pyspark.sql import types as T
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.sources.warehouse import Warehouse
 
+# Spark fuses an aggregate with its scan only while it has fewer than a hundred counters.
+COLUMNS_PER_SCAN = 25
+
 
 def column_counts(tables: Warehouse) -> DataFrame:
-    """Rows, nulls and blanks per column of every source table, in one scan of each."""
-    return reduce(DataFrame.unionByName, (_count_columns(name, tables[name]) for name in SCHEMAS))
+    """Rows, nulls and blanks per column of every source table. Each column is read once."""
+    counts = (
+        _count_columns(table, tables[table], schema.fields[start : start + COLUMNS_PER_SCAN])
+        for table, schema in SCHEMAS.items()
+        for start in range(0, len(schema), COLUMNS_PER_SCAN)
+    )
+    return reduce(DataFrame.unionByName, counts)
 
 
-def _count_columns(table: str, rows: DataFrame) -> DataFrame:
+def _count_columns(table: str, rows: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     counts = ", ".join(
         f"struct('{field.name}' AS column_name, count(*) AS row_count,"
         f" count_if({field.name} IS NULL) AS null_count, {_blank_count(field)} AS blank_count)"
-        for field in rows.schema
+        for field in fields
     )
     return rows.selectExpr(f"array({counts}) AS counts").selectExpr(f"'{table}' AS table_name", "inline(counts)")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.config import DEFAULT_RULES, OPEN_END, Rules
 from crewledger.functions.conditions import all_pass
 from crewledger.functions.dates import date_sql
-from crewledger.functions.money import cents, fine_times_rate, times_count
+from crewledger.functions.money import cents, fine_times_count, fine_times_rate
 from crewledger.functions.text import read_price
 from crewledger.operators.temporal import DateBins, join_valid_on, points_to_intervals
 from crewledger.plans.compensation.currency import with_rate_on_own_date
@@ -105,7 +105,7 @@ def vesting_sums(valued: DataFrame, rates: DataFrame, clock: ReportClock, rules:
     amounts = valued.withColumnsRenamed({"grant_currency": "currency_id", "schedule_date": "pay_date"})
     entries = (
         with_rate_on_own_date(amounts, rates, "pay_date", clock.bins, keep_unconverted=rules.keep_unconverted)
-        .withColumn("amount", F.expr(times_count("CAST(amount AS DECIMAL(28,12))", "profile_rows")))
+        .withColumn("amount", F.expr(fine_times_count("amount", "profile_rows")))
         .withColumns({"amount": F.expr(fine_times_rate("amount", "rate")), "measure": F.lit("vest_le")})
     )
     return window_sums(entries, ["vest_le"], clock, per=["vest_legal_entity_name"])

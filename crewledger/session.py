@@ -4,31 +4,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Adaptive execution splits hot join keys, even where that costs a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoints are kept small, and dropped once nothing refers to them.
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The plans have many stages that recur from query to query and from batch to batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These yield to anything that the cluster or the command line sets.
+SQL_DEFAULTS = {
+    # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The sources compress about fifty-fold, so a size estimated from their files is trusted only
+    # The sources compress up to fifty-fold, so a size estimated from their files is trusted only
     # when it is tiny. Anything larger is broadcast only after its real size has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # The JVM interprets methods above this size, which fused code for 90-column rows would exceed.
+    # The JVM interprets methods above this size, which fused code for 90-column rows can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The plans have many stages that recur from query to query and from batch to batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages share their compiled code, and each re-plan is described briefly.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
-    # Checkpoints are kept small, and dropped once nothing refers to them.
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "crewledger", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` win over the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Start a session; ``settings`` win over all of the above."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

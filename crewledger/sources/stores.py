@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 # Spark files an empty text under this folder name and reads it back as null.
 _BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many partitions, letting every task write a file to each is cheaper than another shuffle.
+_FILES_PER_TASK = 3
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
@@ -52,7 +55,7 @@ class PartitionedStore:
         """Make the named partitions hold exactly their share of ``rows``, even none, and leave all others alone."""
         (column,) = self.partition_by
         old_files = set(self.read().inputFiles())
-        self.overwrite(rows.where(F.col(column).isin(list(partitions))))
+        self.overwrite(rows.where(F.col(column).isin(list(partitions))), rebalance=len(partitions) > _FILES_PER_TASK)
         untouched = {_partition_value(file) for file in old_files.intersection(self.read().inputFiles())}
         for value in partitions:
             if str(value) in untouched:

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.schemas import SCHEMAS, check_schema
+from crewledger.sources.stores import path_exists
 
 
 class Warehouse:
@@ -28,7 +29,7 @@ class Warehouse:
         """
 
         def open_table(table: str) -> DataFrame:
-            path = f"{folder}/{table}.parquet"
+            path = _table_path(folder, table)
             if checked:
                 return _conform(table, spark.read.parquet(path))
             return spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -45,6 +46,17 @@ class Warehouse:
         return Warehouse(lambda table: tables[table] if table in tables else self[table])
 
 
+def check_folder(spark: SparkSession, folder: str) -> None:
+    """Raise ``SchemaMismatch`` if any source table present in a folder is not as declared."""
+    for table in SCHEMAS:
+        if path_exists(spark, path := _table_path(folder, table)):
+            check_schema(table, spark.read.parquet(path).schema)
+
+
+def _table_path(folder: str, table: str) -> str:
+    return f"{folder}/{table}.parquet"
+
+
 def _conform(table: str, rows: DataFrame) -> DataFrame:
     check_schema(table, rows.schema)
     return rows.selectExpr(*SCHEMAS[table].names)

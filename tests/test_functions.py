@@ -25,6 +25,13 @@ def test_products_lose_no_decimal(spark):
         assert (fine_product, coarse_product) == (amount * rate, coarse * rate)
 
 
+def test_huge_weight_loses_no_decimal(spark):
+    weighted = F.expr(money.fine_times_count("amount", "50000000001L"))
+    assert evaluate(spark, weighted, "amount decimal(29,12)", ["-2.000000000001"]) == {
+        Decimal("-2.000000000001"): Decimal("-100000000002.050000000001")
+    }
+
+
 def test_gross_up_rounds_as_the_exact_quotient_does(spark):
     cases = {"870000000000.00435": "1000000000000.01", "870000000000.0043499999": "1000000000000", "-0.00435": "-0.01"}
     expected = {Decimal(net): Decimal(gross) for net, gross in cases.items()}

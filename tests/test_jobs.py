@@ -3,8 +3,11 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from crewledger.cli import main
 from crewledger.jobs.backfill import income_store
+from crewledger.jobs.publishing import publish_table
 from crewledger.jobs.queries import compensation_report_publish
 from crewledger.plans.compensation.descriptions import TABLE_DESCRIPTION
 from crewledger.statements import Statements
@@ -39,6 +42,13 @@ def test_published_table_holds_the_report_once_and_its_catalog_adds_up(spark):
         assert entry.control_total == (sum(values) if values and isinstance(values[0], Decimal) else None)
 
 
+def test_publishing_refuses_to_replace_a_table_that_owns_its_files(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="precious"):
+        publish_table(spark.range(1), "precious", str(tmp_path), "A table", {"id": "An id"})
+    assert spark.table("precious").count() == 3
+
+
 def test_backfill_replaces_only_its_own_run_dates(spark, tmp_path):
     def backfill(name, amount, *run_dates, **terms):
         jobs, salaries = [assignment(1, "anna", **terms)], [salary(1, "anna", "2024-06", amount)]
@@ -59,7 +69,7 @@ def test_commands_load_refresh_and_query(spark, tmp_path):
 
     main(["load", *source, "--store", f"{tmp_path}/loaded", "--periods", months[1]])
     assert rows_of(spark.read.parquet(f"{tmp_path}/loaded/snapshots").select("party_id")) == [(2,)]
-    main(["refresh", *source, "--store", f"{tmp_path}/store"])
+    main(["refresh", "--all", *source, "--store", f"{tmp_path}/store"])
     ledger = spark.read.parquet(f"{tmp_path}/store/ledger")
     assert {row.cause for row in ledger.select("cause").collect()} == {None, "hire", "termination"}
     main(["query", "refresh_plan", *source, "--at", "2024-02-10", "--output", f"{tmp_path}/plan"])

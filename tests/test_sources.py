@@ -7,6 +7,7 @@ import pytest
 from crewledger import Warehouse
 from crewledger.sources.schemas import INT, LOANS, TEXT, SchemaMismatch, record
 from crewledger.sources.stores import PartitionedStore
+from crewledger.sources.warehouse import check_folder
 from crewledger.sources.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.building import frame, write_sources
 from tests.comparing import rows_of
@@ -24,6 +25,8 @@ def test_mismatch_names_table_and_every_bad_column(spark, tmp_path, loans):
     altered.write.parquet(f"{tmp_path}/loans.parquet")
     with pytest.raises(SchemaMismatch, match="loans.loan_id is string, expected bigint; loans.loan_month is missing"):
         Warehouse.from_folder(spark, str(tmp_path), checked=True)["loans"]
+    with pytest.raises(SchemaMismatch):
+        check_folder(spark, str(tmp_path))
 
 
 def test_catalog_tables_are_bound_by_name(spark, loans):
