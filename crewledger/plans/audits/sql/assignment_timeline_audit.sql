@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT assignment_id, effective_start_date AS from_day, effective_end_date AS to_day FROM (SELECT DISTINCT * FROM assignments)
+    SELECT assignment_id, effective_start_date AS from_day, effective_end_date AS to_day
+    FROM (SELECT DISTINCT * FROM assignments)
 ), borders AS (
     SELECT DISTINCT assignment_id, unnest([from_day, to_day + 1]) AS day FROM versions WHERE from_day <= to_day
 ), states AS (

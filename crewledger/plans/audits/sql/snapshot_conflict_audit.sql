@@ -5,6 +5,7 @@ WITH cells AS (
     FROM screened_rows r WHERE reject_reason = 'repeated_key'
 )
 SELECT period_name, column_name, count(*) AS conflicting_keys
-FROM (SELECT period_name, assignment_key, segment_key, column_name, count(DISTINCT cell) AS versions FROM cells GROUP BY ALL)
+FROM (SELECT period_name, assignment_key, segment_key, column_name, count(DISTINCT cell) AS versions FROM cells
+      GROUP BY ALL)
 WHERE versions > 1
 GROUP BY ALL

@@ -13,6 +13,7 @@ WITH unmapped AS (
     FROM unmapped u LEFT JOIN pay_categories c ON true
 )
 SELECT * EXCLUDE (alphabet, ascii),
-       levenshtein(translate(element_name, alphabet, ascii), translate(closest_name, alphabet, ascii))::INT AS edit_distance
+       levenshtein(translate(element_name, alphabet, ascii),
+                   translate(closest_name, alphabet, ascii))::INT AS edit_distance
 FROM pairs
 QUALIFY row_number() OVER (PARTITION BY element_name ORDER BY edit_distance, closest_name) = 1

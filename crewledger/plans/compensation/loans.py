@@ -84,14 +84,18 @@ def loan_register(loans: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def counted_loans(loans: DataFrame, staff: DataFrame) -> DataFrame:
-    """One row per loan and login in the register, with the number of ``copies`` it has there."""
+    """The register's amounts per login, each with the number of ``copies`` it has there.
+
+    Like loans of one day are added up and repeated staff rows counted before the two are paired.
+    """
+    terms = ("kind", "income_date", "currency_id")
     staff_rows = staff.groupBy(*BORROWER_KEY, "login").agg(F.expr("count(*) AS staff_rows"))
     return (
         loans.where("array_size(balances) > 0")
+        .groupBy(*BORROWER_KEY, *terms, F.expr("array_size(balances) AS balance_rows"))
+        .agg(F.expr("sum(loan_amount) AS loan_amount"))
         .join(staff_rows, list(BORROWER_KEY))
-        .selectExpr(
-            "login", "kind", "income_date", "loan_amount", "currency_id", "staff_rows * array_size(balances) AS copies"
-        )
+        .selectExpr("login", *terms, "loan_amount", "staff_rows * balance_rows AS copies")
     )
 
 

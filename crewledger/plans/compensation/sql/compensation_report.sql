@@ -1,7 +1,8 @@
 -- uses: assignment_roster, assignment_salaries, current_salaries, salary_window_sums, variable_pay_window_sums
 -- uses: loan_window_sums, vesting_window_sums, income_window_sums
 SELECT login, assignment_id, assignment_number, asg_salary, asg_currency, DATE '2025-06-30' AS report_date, asg_rate,
-       asg_legal_entity_name, asg_job_name, asg_contract_number, main_asg_flag, person_id, party_id, salary, main_asg_currency,
+       asg_legal_entity_name, asg_job_name, asg_contract_number, main_asg_flag, person_id, party_id, salary,
+       main_asg_currency,
        coalesce(COLUMNS('^(salary|bonus|piecerate|other|signup2?|retention)_.*'), 0)::DECIMAL(18,2) AS '\0',
        vest_legal_entity_name,
        coalesce(COLUMNS('^(vest|income)_.*_sum_.*'), 0)::DECIMAL(18,2) AS '\0',

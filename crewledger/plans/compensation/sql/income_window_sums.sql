@@ -1,6 +1,7 @@
 -- uses: total_income
 WITH cells AS (
-    SELECT login, 'income' AS measure, basis || '_sum_' || if(year_nr = 0, '01', year_nr::VARCHAR) AS suffix, income AS total
+    SELECT login, 'income' AS measure, basis || '_sum_' || if(year_nr = 0, '01', year_nr::VARCHAR) AS suffix,
+           income AS total
     FROM total_income
 )
 SELECT login, coalesce(COLUMNS('.*_sum_.*'), 0)::DECIMAL(18,2) AS '\0'

@@ -10,5 +10,6 @@ WITH net AS (
     LEFT JOIN window_months ON mth_id = strftime(income_date, '%Y%m')::INT AND NOT (kind = 'retention' AND year_nr = 0)
     GROUP BY ALL
 )
-SELECT login, measure, suffix, ((sign(units) * ((abs(units) + 43500000) // 87000000))::DECIMAL(20,0) * 0.01)::DECIMAL(18,2) AS total
+SELECT login, measure, suffix,
+       ((sign(units) * ((abs(units) + 43500000) // 87000000))::DECIMAL(20,0) * 0.01)::DECIMAL(18,2) AS total
 FROM net

@@ -4,7 +4,8 @@ WITH cells AS (
     UNION ALL SELECT login, 'vest', suffix, total FROM vesting_cells
 ), slots AS (
     SELECT login, basis, year_nr, basis || '_sum_' || if(year_nr = 0, '01', year_nr::VARCHAR) AS suffix
-    FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS year_nr FROM (SELECT login, unnest(['eff', 'cal']) AS basis FROM active_population))
+    FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS year_nr
+          FROM (SELECT login, unnest(['eff', 'cal']) AS basis FROM active_population))
 )
 SELECT login, basis, year_nr, main_currency,
        coalesce(sum(total) FILTER (measure = 'salary'), 0)::DECIMAL(18,2) AS salary,

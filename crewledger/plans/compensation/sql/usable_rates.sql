@@ -1,5 +1,6 @@
 -- uses: main_assignment_profiles
-SELECT DISTINCT from_currency_id AS currency_id, to_currency_id AS main_currency, legal_entity_convert_type AS rate_type,
+SELECT DISTINCT from_currency_id AS currency_id, to_currency_id AS main_currency,
+       legal_entity_convert_type AS rate_type,
                 conversion_day AS valid_from, conversion_day_to AS valid_to, rate
 FROM fx_rates WHERE from_currency_id <> to_currency_id
 UNION ALL

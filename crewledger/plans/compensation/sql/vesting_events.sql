@@ -8,7 +8,8 @@ WITH schedules AS (
 ), tranches AS (
     SELECT *, unnest(schedule.tranches) AS tranche
     FROM schedules SEMI JOIN active_population USING (login)
-    WHERE schedule.date_to = DATE '4000-01-01' AND NOT regexp_matches(schedule.schedule_status, 'DELETED|NOT.AGREED', 's')
+    WHERE schedule.date_to = DATE '4000-01-01'
+         AND NOT regexp_matches(schedule.schedule_status, 'DELETED|NOT.AGREED', 's')
 )
 SELECT login, grant_id, class_code, grant_price, grant_currency, meaning AS vest_legal_entity_name,
        tranche.schedule_date AS schedule_date, tranche.schedule_amount AS units

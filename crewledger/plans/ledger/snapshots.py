@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
 from crewledger.functions.rows import fingerprint, packed, quoted
-from crewledger.operators.joins import BYTES_PER_VALUE, broadcast_limit, skew_join
+from crewledger.operators.joins import BYTES_PER_VALUE, broadcast_if_small, broadcast_limit, skew_join
 from crewledger.plans.ledger.periods import accounting_months, recorded_loads
 from crewledger.sources.warehouse import Warehouse
 from crewledger.sources.workspace import checkpoint
@@ -108,7 +108,7 @@ class Screening:
 
     def rejected(self) -> DataFrame:
         """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``."""
-        conflicts = self._by_key().where("NOT alike")
+        conflicts = broadcast_if_small(self._by_key().where("NOT alike").drop("row"))
         whole_row = packed(quoted(self.plain.columns))
         return (
             skew_join(self.doubtful, conflicts, PERIOD_ROW_KEY, "left")

@@ -6,6 +6,7 @@ WITH tested AS (
     FROM (SELECT DISTINCT * FROM headcount_snapshots)
 )
 SELECT * EXCLUDE (own_fault),
-       coalesce(own_fault, CASE WHEN count(*) OVER (PARTITION BY period_name, assignment_key, segment_key, own_fault) > 1
+       coalesce(own_fault, CASE WHEN count(*) OVER (PARTITION BY period_name, assignment_key, segment_key,
+            own_fault) > 1
                                 THEN 'repeated_key' END) AS reject_reason
 FROM tested

@@ -7,7 +7,8 @@ WITH RECURSIVE placed AS (
     FROM placed p LEFT JOIN placed later ON later.party_id = p.party_id AND later.month = p.month + INTERVAL 1 MONTH
     WHERE p.month < (SELECT max(month) FROM placed)
 ), rates AS (
-    SELECT bo_id, to_bo_id, count(*) / sum(count(*)) OVER (PARTITION BY bo_id) AS rate FROM past GROUP BY bo_id, to_bo_id
+    SELECT bo_id, to_bo_id, count(*) / sum(count(*)) OVER (PARTITION BY bo_id) AS rate FROM past
+    GROUP BY bo_id, to_bo_id
     UNION ALL
     SELECT DISTINCT bo_id, bo_id, 1 FROM placed ANTI JOIN past USING (bo_id)
 ), stock AS (

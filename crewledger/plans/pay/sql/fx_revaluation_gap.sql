@@ -4,7 +4,8 @@ WITH rates AS (
            conversion_day AS day, rate
     FROM highest_daily_rates WHERE rate IS NOT NULL
 )
-SELECT year(payment_day_dt)::INT AS year_id, currency_id, main_currency, rate_type, sum(p.amount)::DECIMAL(28,2) AS amount,
+SELECT year(payment_day_dt)::INT AS year_id, currency_id, main_currency, rate_type,
+       sum(p.amount)::DECIMAL(28,2) AS amount,
        round(sum(p.amount::DECIMAL(22,2) * report.rate), 2)::DECIMAL(28,2) AS at_report_rate,
        round(sum(p.amount::DECIMAL(22,2) * paid.rate), 2)::DECIMAL(28,2) AS at_payment_rate,
        (at_report_rate - at_payment_rate)::DECIMAL(28,2) AS gap

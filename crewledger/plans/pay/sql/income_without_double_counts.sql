@@ -1,14 +1,16 @@
 -- uses: total_income, main_assignment_profiles, named_payments, pay_categories, active_reviews
 -- uses: highest_daily_rates, highest_daily_prices, vesting_events, loan_register
 WITH profiles AS (
-    SELECT DISTINCT ON (login) * FROM main_assignment_profiles ORDER BY login, main_assignment_id, main_currency, rate_type
+    SELECT DISTINCT ON (login) * FROM main_assignment_profiles
+    ORDER BY login, main_assignment_id, main_currency, rate_type
 ), events AS (
     SELECT login, category AS measure, NULL AS issuer, payment_day_dt AS day, DATE '2025-06-30' AS rate_day,
            currency_id, amount::DECIMAL(28,12) AS amount
     FROM (SELECT DISTINCT * FROM named_payments)
     JOIN (SELECT element_name, arg_min(category, list_position(['bonus', 'other', 'piecerate'], category)) AS category
           FROM pay_categories GROUP BY element_name) USING (element_name)
-    JOIN (SELECT DISTINCT login, assignment_id FROM assignments WHERE assignment_status_type_id <> 3) USING (assignment_id)
+    JOIN (SELECT DISTINCT login, assignment_id FROM assignments
+          WHERE assignment_status_type_id <> 3) USING (assignment_id)
     WHERE element_group_name_ru = 'Budgetary Control Bonus' AND tax <> 'A'
     UNION ALL
     SELECT login, 'vest', vest_legal_entity_name, schedule_date, schedule_date, grant_currency,
@@ -37,7 +39,8 @@ WITH profiles AS (
                        ELSE round(total, 2) END AS total
     FROM exact
     UNION ALL
-    (WITH salary_details AS (FROM unrepeated_salaries) SELECT login, total FROM ({salary_cells}) WHERE suffix = 'eff_sum_1')
+    (WITH salary_details AS (FROM unrepeated_salaries) SELECT login, total FROM ({salary_cells})
+          WHERE suffix = 'eff_sum_1')
 )
 SELECT login, income AS reported_income, coalesce(sum(total), 0)::DECIMAL(18,2) AS single_income,
        (income - single_income)::DECIMAL(18,2) AS difference

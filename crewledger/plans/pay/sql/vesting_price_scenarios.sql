@@ -5,7 +5,8 @@ WITH scenarios AS (
     WHERE schedule_date >= DATE '2025-07-01' AND grant_price IS NOT NULL AND units IS NOT NULL
 )
 SELECT price_percent, strftime(schedule_date, '%Y%m')::INT AS mth_id, vest_legal_entity_name, grant_currency,
-       count(*) AS tranche_count, count(*) FILTER (base_price * price_percent * 0.01 <= grant_price) AS underwater_count,
+       count(*) AS tranche_count,
+       count(*) FILTER (base_price * price_percent * 0.01 <= grant_price) AS underwater_count,
        round(sum(units * greatest(base_price * price_percent * 0.01 - grant_price, 0)), 2)::DECIMAL(28,2) AS vest_value
 FROM scenarios
 GROUP BY ALL

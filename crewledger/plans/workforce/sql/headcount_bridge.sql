@@ -1,7 +1,8 @@
 -- uses: accounting_months, accepted_rows, compared_rows, movement_causes
 WITH compared AS (
     SELECT period_name, prev_period_name FROM accounting_months
-    WHERE period_name IN (SELECT period_name FROM accepted_rows) AND prev_period_name IN (SELECT period_name FROM accepted_rows)
+    WHERE period_name IN (SELECT period_name FROM accepted_rows)
+         AND prev_period_name IN (SELECT period_name FROM accepted_rows)
 ), items AS (
     SELECT c.period_name, bo_id, 'opening' AS item, actual_headcount AS n
     FROM accepted_rows r JOIN compared c ON c.prev_period_name = r.period_name
