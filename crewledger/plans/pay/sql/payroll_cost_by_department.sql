@@ -1,8 +1,8 @@
 WITH charged AS (
     SELECT strftime(payment_day_dt, '%Y%m')::INT AS mth_id,
            (SELECT department_id FROM assignments a
-            WHERE a.assignment_id = p.assignment_id AND payment_day_dt BETWEEN effective_start_date
-                 AND effective_end_date
+            WHERE a.assignment_id = p.assignment_id
+              AND payment_day_dt BETWEEN effective_start_date AND effective_end_date
             ORDER BY effective_start_date DESC, department_id NULLS LAST LIMIT 1) AS department_id,
            amount::DECIMAL(22,2) * if(currency_id = 'RUB', 1::DECIMAL(15,8), (
                SELECT max(rate) FROM fx_rates
