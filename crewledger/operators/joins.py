@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crewledger.sources.workspace import checkpoint
 
@@ -59,13 +60,25 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side of flat columns and measure it: broadcast if it is small, else sort-merge.
+    """Compute a join side and measure it: broadcast if it is small, else sort-merge.
 
     For a side that is usually tiny but grows with the data. Adaptive execution would find that out
     too, but only after shuffling the large side.
     """
     kept = checkpoint(rows)
-    text_sizes = [f"coalesce(octet_length({name}), 0)" for name, kind in kept.dtypes if kind == "string"]
-    row_size = " + ".join([str(BYTES_PER_VALUE * len(kept.columns)), *text_sizes])
+    row_size = " + ".join(_size_of(field.name, field.dataType) for field in kept.schema)
     size = kept.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
     return kept.hint("broadcast" if size <= broadcast_limit(rows.sparkSession) else "merge")
+
+
+def _size_of(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a broadcast."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, T.StructType):
+        content = " + ".join(_size_of(f"{value}.{field.name}", field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_size_of('item', kind.elementType)})"
+    else:
+        return str(BYTES_PER_VALUE)
+    return f"{BYTES_PER_VALUE} + coalesce({content}, 0)"

@@ -5,23 +5,15 @@ import re
 import pytest
 
 from crewledger.catalog import NAMED_QUERIES
-from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.statements import Statements
 from tests.comparing import assert_matches_sql
 from tests.explaining import intermediate_plans, plan_of
-from tests.sessions import configured, dirtiest_sample
+from tests.sessions import WITHOUT_BROADCASTS, configured, dirtiest_sample
 
 STATEMENTS = Statements()
 STATED = [name for name in NAMED_QUERIES if name in STATEMENTS]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
-# What a cluster does once no table fits in a broadcast.
-WITHOUT_BROADCASTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    BROADCAST_LIMIT_SETTING: "-1",
-}
-
 
 def plans_of_matching_run(spark, name):
     with intermediate_plans() as plans:
