@@ -1,14 +1,19 @@
-"""Generalised linear models over categorical traits."""
+"""Linear and logistic models over categorical traits with any number of values."""
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The solver holds a square matrix of this order. Rarer trait values get no coefficient of their own.
-MAX_COEFFICIENTS = 2048
+# Each of the solver's many passes is a job, so tasks are given enough rows to be worth starting.
+CELLS_PER_TASK = 500_000
+
+_EVERY_VALUE = 2**31 - 1
+_SOLVER = {"weightCol": "weight", "maxIter": 300, "tol": 1e-9}
 
 
 def fit_and_predict(
@@ -16,20 +21,34 @@ def fit_and_predict(
 ) -> DataFrame:
     """Learn ``label`` from the traits of ``examples``, and add a ``prediction`` to every subject.
 
-    Each value of a trait, null included, gets a coefficient that ``shrinkage`` pulls towards zero,
-    and a value never seen in training adds nothing. Examples with equal traits are merged first,
-    which leaves the fit unchanged and makes its passes independent of the number of people.
-    Without any example the prediction is ``default``.
+    The ``family`` is ``gaussian`` for a number or ``binomial`` for a probability. Each value of a
+    trait, null included, gets a coefficient that ``shrinkage`` pulls towards zero, and a value never
+    seen in training adds nothing. Features are sparse and fitted by L-BFGS, so memory grows with the
+    number of values and not its square. Examples with equal traits are merged first, which leaves the
+    fit unchanged. Without any example the prediction is ``default``.
     """
     tokens = F.array(*(F.expr(f"concat_ws('=', '{name}', string({name}))") for name in traits)).alias("tokens")
-    cells = examples.groupBy(tokens).agg(F.expr("avg(label) AS label"), F.expr("double(count(*)) AS weight")).persist()
+    exact_mean = F.expr("double(avg(CAST(label AS DECIMAL(24,12)))) AS label")
+    cells = examples.groupBy(tokens).agg(exact_mean, F.expr("double(count(*)) AS weight"))
+    lowest, highest, count = cells.selectExpr("min(label)", "max(label)", "count(*)").first()
+    if lowest == highest:
+        return subjects.withColumn("prediction", F.lit(default if lowest is None else lowest))
+
+    cells = cells.repartition(1 + count // CELLS_PER_TASK, "tokens").sortWithinPartitions("tokens").persist()
     try:
-        lowest, highest = cells.selectExpr("min(label)", "max(label)").first()
-        if lowest == highest:
-            return subjects.withColumn("prediction", F.lit(default if lowest is None else lowest))
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS).fit(cells)
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=shrinkage)
-        model = regression.fit(encoder.transform(cells))
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
+        predict = {"gaussian": _linear, "binomial": _logistic}[family]
+        scored = predict(encoder.transform(cells), encoder.transform(subjects.select("*", tokens)), shrinkage)
     finally:
         cells.unpersist()
-    return model.transform(encoder.transform(subjects.select("*", tokens))).drop("tokens", "features")
+    return scored.select(*subjects.columns, "prediction")
+
+
+def _linear(cells: DataFrame, subjects: DataFrame, shrinkage: float) -> DataFrame:
+    return LinearRegression(solver="l-bfgs", regParam=shrinkage, **_SOLVER).fit(cells).transform(subjects)
+
+
+def _logistic(cells: DataFrame, subjects: DataFrame, shrinkage: float) -> DataFrame:
+    outcomes = cells.selectExpr("features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
+    model = LogisticRegression(regParam=shrinkage, standardization=False, **_SOLVER).fit(outcomes.where("weight > 0"))
+    return model.transform(subjects).withColumn("prediction", vector_to_array("probability")[1])

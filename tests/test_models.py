@@ -72,6 +72,18 @@ def test_salary_benchmark_predicts_held_out_salaries_without_seeing_them(spark,
     assert {row[0]: row.expected_salary for row in tampered} == {row[0]: row.expected_salary for row in scored}
 
 
+def test_salary_benchmark_learns_every_one_of_thousands_of_jobs(spark, tmp_path):
+    rng = random.Random(7)
+    usual = [round(1000 * rng.lognormvariate(0, 0.5)) for _ in range(6000)]
+    numbers = range(5 * len(usual))
+    assignments = [assignment(number, None, job_id=number // 5) for number in numbers]
+    salaries = [salary(number, None, "2025-06", usual[number // 5]) for number in numbers]
+    folder = write_sources(tmp_path, assignments=assignments, salary_details=salaries)
+    held_out = queries.salary_benchmark_model(spark, folder).where("held_out").collect()
+    assert len(held_out) == len(usual)
+    assert all(math.isclose(row.expected_salary, row.full_time_salary, rel_tol=0.01) for row in held_out)
+
+
 def incomes(spark, people):
     columns = ", ".join(["login string", *(f"{part} decimal(18,2)" for part in INCOME_PARTS)])
     return frame(spark, columns, [(login, *(parts.get(p, 0) for p in INCOME_PARTS)) for login, parts in people.items()])
