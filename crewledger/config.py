@@ -1,8 +1,12 @@
 """Business codes and policy switches, kept in one place so that another warehouse can replace them."""
 
-from dataclasses import dataclass
+import json
+import re
+from dataclasses import dataclass, fields
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from typing import get_args, get_origin
 
 # The moment the named queries report on unless they are given another. Nothing reads the wall clock.
 DEFAULT_RUN_TIME = datetime(2025, 7, 15, 6, 0)
@@ -20,17 +24,21 @@ class Rules:
     """The codes the source systems use, and the policies applied to them."""
 
     # Assignments.
-    ended_status_id: int = 3
+    ended_status_ids: tuple[int, ...] = (3,)
     exclusion_scope: str = "all"
     default_priority: int = 100
     missing_name: str = "Нет данных"
 
+    # How contracts write dates as text, and the end date that marks a vesting schedule as current.
+    date_format: str = "yyyy-MM-dd"
+    max_date: date = OPEN_END
+
     # Currency conversion.
     default_rate_type: str = "Курс ЦБ РФ"
     group_currency: str = "RUB"
 
     # Variable pay and pay reviews.
-    variable_pay_group: str = "Budgetary Control Bonus"
+    variable_pay_groups: tuple[str, ...] = ("Budgetary Control Bonus",)
     excluded_tax_code: str = "A"
     announced_status: str = "announced"
 
@@ -59,6 +67,36 @@ class Rules:
     keep_unconverted: bool = False
     # Give the cause ``manual_load`` to changed ledger rows that belong to no person.
     label_manual_loads: bool = False
+    # Store the ledger's causes as the Russian labels that its readers know, instead of as codes.
+    cause_labels: bool = False
+
+    def __post_init__(self) -> None:
+        if sorted(re.findall("yyyy|MM|dd|[A-Za-z0-9]", self.date_format)) != ["MM", "dd", "yyyy"]:
+            raise ValueError("date_format must hold yyyy, MM and dd once each, and otherwise only separators")
+        if not (self.net_factor.is_finite() and 0 < self.net_factor <= 1 and self.net_factor * 10_000 % 1 == 0):
+            raise ValueError("net_factor must be above 0 and at most 1, with four decimals at most")
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> "Rules":
+        """Read a JSON object of settings; those it does not name keep their defaults. Dates are written yyyy-MM-dd."""
+        settings = json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+        if not isinstance(settings, dict):
+            raise ValueError(f"{path} must hold a JSON object of settings")
+        kinds = {field.name: field.type for field in fields(cls)}
+        if unknown := settings.keys() - kinds.keys():
+            raise ValueError(f"{path} has unknown settings: {', '.join(sorted(unknown))}")
+        return cls(**{name: _setting(name, value, kinds[name]) for name, value in settings.items()})
+
+
+def _setting(name: str, value: object, kind: type) -> object:
+    if get_origin(kind) is tuple and isinstance(value, list):
+        return tuple(_setting(name, item, get_args(kind)[0]) for item in value)
+    if type(value) is kind:
+        return value
+    try:
+        return {date: date.fromisoformat, Decimal: Decimal}[kind](str(value))
+    except (KeyError, ValueError, ArithmeticError):
+        raise ValueError(f"The setting {name} cannot be {value!r}") from None
 
 
 DEFAULT_RULES = Rules()

@@ -1,10 +1,13 @@
 """Cleaning of hand-typed text, and strict readers that give null for anything malformed."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted forms of dates, whole numbers and prices held as text.
-DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The accepted forms of the parts of dates, of whole numbers and of prices held as text.
+DATE_PART_FORMS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 INTEGER_FORM = "[0-9]{1,9}"
 PRICE_FORM = "[0-9]{1,7}([.,][0-9]{1,8})?"
 
@@ -15,6 +18,12 @@ def text_sql(text: str) -> str:
     return f"'{escaped}'"
 
 
+def among(value: str, texts: Iterable[str]) -> Column:
+    """Whether a column or SQL expression is one of some texts. Unlike ``isin``, a long list is quick to build."""
+    listed = ", ".join(map(text_sql, sorted(texts)))
+    return F.expr(f"{value} IN ({listed})") if listed else F.lit(False)
+
+
 def squeeze_spaces(text: str) -> Column:
     """Trim plain spaces and collapse runs of them. Text without a run skips the regular expression."""
     return F.expr(f"trim(IF(contains({text}, '  '), regexp_replace({text}, ' +', ' '), {text}))")
@@ -25,9 +34,12 @@ def list_tokens(text: str) -> Column:
     return F.expr(f"array_distinct(array_remove(split({text}, ';'), ''))")
 
 
-def read_date(text: str) -> Column:
-    """A yyyy-MM-dd date, with any surrounding spaces."""
-    return _read(text, DATE_FORM, "DATE")
+def read_date(text: str, date_format: str = "yyyy-MM-dd") -> Column:
+    """A date in exactly the given format of yyyy, MM, dd and separators, with any surrounding spaces."""
+    parts = re.split(f"({'|'.join(DATE_PART_FORMS)})", date_format)
+    groups = (f"(?<{part}>{DATE_PART_FORMS[part]})" if part in DATE_PART_FORMS else re.escape(part) for part in parts)
+    form, trimmed = rf"\A{''.join(groups)}\z", F.expr(f"trim({text})")
+    return F.when(trimmed.rlike(form), F.regexp_replace(trimmed, form, "${yyyy}-${MM}-${dd}").try_cast("date"))
 
 
 def read_integer(text: str) -> Column:

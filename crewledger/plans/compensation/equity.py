@@ -79,7 +79,7 @@ def vesting_tranches(grants: DataFrame, clock: ReportClock, rules: Rules = DEFAU
     """One row, with its ``schedule_date`` and ``units``, per tranche of a current schedule within the clock's range."""
     return (
         grants.selectExpr("*", "inline(schedules)")
-        .where(f"date_to = {date_sql(OPEN_END)}")
+        .where(f"date_to = {date_sql(rules.max_date)}")
         .where(_not_void("schedule_status", rules))
         .selectExpr("*", "inline(tranches)")
         .where(f"schedule_date >= {date_sql(clock.first_day)} AND schedule_date <= {date_sql(clock.last_day)}")

@@ -21,7 +21,7 @@ def versions_on(assignments: DataFrame, day: date) -> DataFrame:
 
 def not_ended(assignments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The versions in which the job is held, as opposed to those that record its end."""
-    return assignments.where(f"assignment_status_type_id <> {rules.ended_status_id}")
+    return assignments.where(~F.col("assignment_status_type_id").isin(list(rules.ended_status_ids)))
 
 
 def active_on(assignments: DataFrame, day: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,7 +50,7 @@ def covered_assignments(
     return exclude_logins(active_on(assignments, day, rules), lookups, rules)
 
 
-def contract_labels(contract_versions: DataFrame) -> DataFrame:
+def contract_labels(contract_versions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contract's display number, signing date and planned end, as its earliest version has them."""
     order = ("effective_start_date", "reference", "attribute_category", "attribute1", "attribute2")
     has_dates = F.expr("attribute_category = 'TD'")
@@ -58,8 +58,8 @@ def contract_labels(contract_versions: DataFrame) -> DataFrame:
         first_per_key(contract_versions, ["contract_id"], [F.asc_nulls_last(name) for name in order])
         .withColumns(
             {
-                "sign_date": F.when(has_dates, read_date("attribute1")),
-                "planned_end": F.when(has_dates, read_date("attribute2")),
+                "sign_date": F.when(has_dates, read_date("attribute1", rules.date_format)),
+                "planned_end": F.when(has_dates, read_date("attribute2", rules.date_format)),
             }
         )
         .selectExpr("*", "date_format(coalesce(sign_date, effective_start_date), 'dd.MM.yyyy') AS dated")
@@ -99,7 +99,7 @@ def assignment_roster(
     elected: DataFrame, contract_versions: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Assignments under the names of their contract, legal entity and job, with a placeholder where one is missing."""
-    contracts = contract_labels(contract_versions).selectExpr("contract_id", "contract_number AS asg_contract_number")
+    contracts = contract_labels(contract_versions, rules).withColumnRenamed("contract_number", "asg_contract_number")
     legal_entities = names_by_id(lookups, "LEGAL_ENTITY", "legal_entity_id", "asg_legal_entity_name")
     identifiers = ["login", "assignment_id", "assignment_number", "person_id", "party_id"]
     names = ["asg_contract_number", "asg_legal_entity_name", "asg_job_name"]

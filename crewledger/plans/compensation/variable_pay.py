@@ -29,7 +29,7 @@ def pay_categories(lookups: DataFrame) -> DataFrame:
 def eligibility_tests(clock: ReportClock, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """The tests a payment must pass, each under the name of its failure. Nothing paid after the report date counts."""
     return {
-        "other_group": F.col("element_group_name_ru") == rules.variable_pay_group,
+        "other_group": F.col("element_group_name_ru").isin(list(rules.variable_pay_groups)),
         "tax": F.col("tax") != rules.excluded_tax_code,
         "outside_horizon": F.col("payment_day_dt").between(clock.first_day, min(clock.last_day, clock.report_date)),
     }

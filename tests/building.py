@@ -123,13 +123,46 @@ def payment(assignment_id: int | None, day: str | None, amount: float | None, **
         "payment_day_dt": day,
         "amount": amount,
         "currency_id": "RUB",
-        "element_group_name_ru": DEFAULT_RULES.variable_pay_group,
+        "element_group_name_ru": DEFAULT_RULES.variable_pay_groups[0],
         "element_name_ru": "Annual bonus",
         "tax": "T",
         "insert_date": day or "2025-01-01",
     } | columns
 
 
+def grant(login: str, units: float = 10, day: str = "2024-10-01", **columns) -> dict:
+    """A grant in dollars at a price of 5, with one tranche in its current and in an outdated schedule."""
+    tranches = [{"schedule_date": day, "schedule_amount": units}]
+    return {
+        "grant_id": f"{login}/{columns}",
+        "holder_login": login.upper(),
+        "entity_id": "P",
+        "class_code": "listed",
+        "grant_price": 5,
+        "grant_currency": "USD",
+        "grant_status": "ACTIVE",
+        "declared": "Y",
+        "schedules": [
+            {"schedule_status": "AGREED", "date_to": OPEN_END, "tranches": tranches},
+            {"schedule_status": "AGREED", "date_to": "2024-01-01", "tranches": tranches},
+        ],
+    } | columns
+
+
+def loan(number: int, loan_type: int, day: str, amount: float, balances: Iterable = (50, 0), **columns) -> dict:
+    """A loan in roubles to the person and assignment with that number, and its balance after each repayment."""
+    repayments = [{"payment_num": n, "saldo_main_amount": balance} for n, balance in enumerate(balances)]
+    ids = {"loan_id": number * 100 + loan_type, "person_id": number, "assignment_id": number, "loan_type_id": loan_type}
+    terms = {"loan_contr_day_dt": day, "loan_amount": amount, "currency_id": "RUB", "repayments": repayments[::-1]}
+    return ids | terms | columns
+
+
+def review(login: str, start: str = "2025-07-01", **columns) -> dict:
+    """An announced review that gives a salary of 1200 and a bonus of 500."""
+    outcome = {"status": "announced", "salary_after_review_val": 1200, "bonus_absolute": 500}
+    return {"subject_login": login, "review_start_date": start} | outcome | columns
+
+
 def rate(currency: str, first_day: str, last_day: str | date, value: float | None) -> dict:
     """A rate into roubles of the default type."""
     return {

@@ -17,7 +17,19 @@ from crewledger.plans.compensation import queries
 from crewledger.plans.compensation.report import INCOME_PARTS, Compensation
 from crewledger.plans.compensation.windows import ReportClock, windows_of_run_dates
 from crewledger.plans.pay.queries import income_without_double_counts
-from tests.building import assignment, frame, lookup, months_from, payment, rate, salary, write_sources
+from tests.building import (
+    assignment,
+    frame,
+    grant,
+    loan,
+    lookup,
+    months_from,
+    payment,
+    rate,
+    review,
+    salary,
+    write_sources,
+)
 
 SIGNUP, TWO_YEAR_SIGNUP, RETENTION = 11, 12, 13
 PLACE = {"business_group_id": 1, "legal_entity_id": 3, "department_id": 4}
@@ -42,36 +54,6 @@ LOOKUPS = [
 RATES = [rate("USD", "2020-01-01", "2024-12-31", 2), *[rate("USD", "2025-01-01", OPEN_END, 3)] * 2]
 
 
-def grant(login, units=10, day="2024-10-01", **columns):
-    tranches = [{"schedule_date": day, "schedule_amount": units}]
-    return {
-        "grant_id": f"{login}/{columns}",
-        "holder_login": login.upper(),
-        "entity_id": "P",
-        "class_code": "listed",
-        "grant_price": 5,
-        "grant_currency": "USD",
-        "grant_status": "ACTIVE",
-        "declared": "Y",
-        "schedules": [
-            {"schedule_status": "AGREED", "date_to": OPEN_END, "tranches": tranches},
-            {"schedule_status": "AGREED", "date_to": "2024-01-01", "tranches": tranches},
-        ],
-    } | columns
-
-
-def loan(number, loan_type, day, amount, balances=(50, 0), **columns):
-    repayments = [{"payment_num": n, "saldo_main_amount": balance} for n, balance in enumerate(balances)]
-    ids = {"loan_id": number * 100 + loan_type, "person_id": number, "assignment_id": number, "loan_type_id": loan_type}
-    terms = {"loan_contr_day_dt": day, "loan_amount": amount, "currency_id": "RUB", "repayments": repayments[::-1]}
-    return ids | terms | columns
-
-
-def review(login, start="2025-07-01", **columns):
-    outcome = {"status": "announced", "salary_after_review_val": 1200, "bonus_absolute": 500}
-    return {"subject_login": login, "review_start_date": start} | outcome | columns
-
-
 def employee(number, login):
     return {
         "assignments": [assignment(number, login, hire_date="2023-08-03", **PLACE)],
