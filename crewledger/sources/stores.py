@@ -1,16 +1,16 @@
 """Parquet folders that jobs update partition by partition. Each expects one writer at a time."""
 
+from __future__ import annotations
+
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Spark files an empty text under this folder name and reads it back as null.
-_BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from crewledger.functions.text import text_sql
 
 # Up to this many partitions, letting every task write a file to each is cheaper than another shuffle.
 _FILES_PER_TASK = 3
@@ -28,28 +28,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(hadoop_path)
 
 
+def folder_entries(spark: SparkSession, folder: str) -> set[str]:
+    """The names directly in a folder, but for those that Spark hides; none if there is no such folder."""
+    store, path = file_system(spark, folder)
+    names = (status.getPath().getName() for status in store.listStatus(path)) if store.exists(path) else ()
+    return {name for name in names if not name.startswith(("_", "."))}
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    return next(row.data_type for row in reversed(details) if row.col_name == "Location")
+
+
 @dataclass(frozen=True)
 class PartitionedStore:
-    """A folder of Parquet files with a fixed ``schema``, partitioned by columns that are never null."""
+    """A folder of Parquet files with a fixed ``schema``, partitioned by columns that are never null.
+
+    A *partition* is a value of the first of them. Work on named partitions lists no other folder.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The stored rows in the schema's column order; none if nothing was ever written."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows of the named partitions, by default of all, in the schema's column order."""
+        wanted = [self.path] if partitions is None else map(self.folder_of, sorted(set(partitions)))
+        if not (folders := [folder for folder in wanted if path_exists(self.spark, folder)]):
+            return self._nothing()
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.fillna("", list(self.partition_by)).selectExpr(*self.schema.names)
 
+    def folder_of(self, partition: object) -> str:
+        """Where Spark keeps a partition."""
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return f"{self.path}/{naming.getPartitionPathString(self.partition_by[0], str(partition))}"
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the store."""
         rows.selectExpr(*self.schema.names).write.parquet(self.path, "append", list(self.partition_by))
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Replace the partitions that ``rows`` has, which may be derived from the store itself.
+        """Replace the innermost folders for which there are ``rows``.
 
         Nothing is replaced until every task has succeeded. Rebalancing gives a small partition one
         file and spreads a large one over many tasks; rows that already come grouped can skip its shuffle.
@@ -60,27 +82,81 @@ class PartitionedStore:
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make the named partitions hold exactly their share of ``rows``, even none, and leave all others alone."""
-        (column,) = self.partition_by
-        old_files = set(self.read().inputFiles())
+        column, *inner = self.partition_by
+        if inner:
+            for partition in partitions:
+                self._fill(partition, rows.where(F.col(column) == partition))
+            return
+        old_files = {partition: folder_entries(self.spark, self.folder_of(partition)) for partition in partitions}
         self.overwrite(rows.where(F.col(column).isin(list(partitions))), rebalance=len(partitions) > _FILES_PER_TASK)
-        untouched = {_partition_value(file) for file in old_files.intersection(self.read().inputFiles())}
-        for value in partitions:
-            if str(value) in untouched:
-                self._empty(column, value)
-
-    def _empty(self, column: str, value: object) -> None:
-        """A dynamic overwrite skips a partition that gets no rows, so that takes a static one."""
-        target = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
-        nothing = self.spark.createDataFrame([], self.schema).drop(column).limit(0)
-        self.spark.sql(
-            f"INSERT OVERWRITE {{target}} PARTITION ({column} = :value) SELECT * FROM {{nothing}}",
-            args={"value": None if value == "" else value},
-            target=target,
-            nothing=nothing,
-        )
-
-
-def _partition_value(file_url: str) -> str:
-    """The value in a file's ``column=value`` folder, escaped once as a folder name and once as a URL."""
-    value = unquote(unquote(file_url.split("/")[-2])).partition("=")[2]
-    return "" if value == _BLANK_FOLDER else value
+        for partition, files in old_files.items():
+            # A partition that gets no rows is passed over, and so still has its old files.
+            if files and path_exists(self.spark, f"{self.folder_of(partition)}/{min(files)}"):
+                self._fill(partition, self._nothing())
+
+    def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
+        """As :meth:`replace`, for rows derived from those very partitions, which may be their only copy.
+
+        The new rows are staged in full first, so that :meth:`recover` can finish after a crash at any point.
+        """
+        if partitions:
+            column = self.partition_by[0]
+            listed = F.explode(F.lit(sorted(set(partitions)))).alias(column)
+            _write_whole(rows.selectExpr(*self.schema.names), self._staged_rows.path, [column])
+            names = self.spark.range(1, numPartitions=1).select(listed).to(self._staged_names.schema)
+            _write_whole(names, self._staged_names.path, [])
+            self.recover()
+
+    def recover(self) -> None:
+        """Finish a :meth:`rewrite` whose rows were all staged, and leave nothing staged."""
+        if not folder_entries(self.spark, f"{self.path}/_staged"):
+            return
+        if partitions := [name for (name,) in self._staged_names.read().collect()]:
+            self.replace(self._staged_rows.read(), partitions)
+            _write_whole(self._staged_names._nothing(), self._staged_names.path, [])
+        if folder_entries(self.spark, self._staged_rows.path):
+            _write_whole(self._nothing(), self._staged_rows.path, self.partition_by[:1])
+
+    @property
+    def _staged_rows(self) -> PartitionedStore:
+        return PartitionedStore(self.spark, f"{self.path}/_staged/rows", self.schema, self.partition_by[:1])
+
+    @property
+    def _staged_names(self) -> PartitionedStore:
+        schema = T.StructType([self.schema[self.partition_by[0]]])
+        return PartitionedStore(self.spark, f"{self.path}/_staged/partitions", schema, [])
+
+    def _fill(self, partition: object, rows: DataFrame) -> None:
+        column, *inner = self.partition_by
+        _write_whole(rows.selectExpr(*self.schema.names).drop(column), self.folder_of(partition), inner)
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+
+@dataclass(frozen=True)
+class NamedStore(PartitionedStore):
+    """A store that readers know as the catalog table ``name``."""
+
+    name: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, schema: T.StructType, column: str) -> NamedStore:
+        """The store behind a Parquet table partitioned by ``column``, which is created if need be."""
+        if not spark.catalog.tableExists(name):
+            spark.createDataFrame([], schema).limit(0).write.saveAsTable(name, "parquet", partitionBy=column)
+        found = {(own.name, own.dataType, own.isPartition) for own in spark.catalog.listColumns(name)}
+        if found != {(field.name, field.dataType.simpleString(), field.name == column) for field in schema}:
+            raise ValueError(f"{name} has other columns or partitions than this job keeps")
+        return cls(spark, table_location(spark, name), schema, [column], name)
+
+    def replace(self, rows: DataFrame, partitions: Collection) -> None:
+        """Replace the partitions and make them known to the catalog."""
+        super().replace(rows, partitions)
+        if added := " ".join(f"PARTITION ({self.partition_by[0]} = {text_sql(str(value))})" for value in partitions):
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}", args={"name": self.name})
+        self.spark.catalog.refreshTable(self.name)
+
+
+def _write_whole(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))

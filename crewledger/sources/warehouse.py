@@ -8,11 +8,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.schemas import SCHEMAS, check_schema
-from crewledger.sources.stores import path_exists
 
 
 class Warehouse:
-    """Gives each source table by name, as in ``tables["payments"]``, opening it on first use."""
+    """Gives each source table by name, as in ``tables["payments"]``, opening it on first use.
+
+    Opening raises ``SchemaMismatch`` if a declared column is missing or has another type.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
@@ -21,42 +23,25 @@ class Warehouse:
         return self._open_table(table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, *, checked: bool = False) -> Warehouse:
-        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
-
-        ``checked`` compares the stored schema with the declared one first. Otherwise the declared
-        schema is taken on trust, which saves a job per table but reads a missing column as null.
-        """
-
-        def open_table(table: str) -> DataFrame:
-            path = _table_path(folder, table)
-            if checked:
-                return _conform(table, spark.read.parquet(path))
-            return spark.read.schema(SCHEMAS[table]).parquet(path)
-
-        return cls(open_table)
+    def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+        return cls(lambda table: _conform(table, spark.read.parquet(f"{folder}/{table}.parquet")))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
-        """Tables or views named ``<namespace>.<table>`` in any Spark catalog; schemas are always checked."""
+        """Tables or views named ``<namespace>.<table>`` in any Spark catalog."""
         return cls(lambda table: _conform(table, spark.table(f"{namespace}.{table}")))
 
+    def check(self) -> None:
+        """Open every table now, so that a missing or mistyped one stops a job before it writes anything."""
+        for table in SCHEMAS:
+            self._open_table(table)
+
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """The same warehouse with some tables swapped for other DataFrames."""
         return Warehouse(lambda table: tables[table] if table in tables else self[table])
 
 
-def check_folder(spark: SparkSession, folder: str) -> None:
-    """Raise ``SchemaMismatch`` if any source table present in a folder is not as declared."""
-    for table in SCHEMAS:
-        if path_exists(spark, path := _table_path(folder, table)):
-            check_schema(table, spark.read.parquet(path).schema)
-
-
-def _table_path(folder: str, table: str) -> str:
-    return f"{folder}/{table}.parquet"
-
-
 def _conform(table: str, rows: DataFrame) -> DataFrame:
     check_schema(table, rows.schema)
     return rows.selectExpr(*SCHEMAS[table].names)

@@ -6,6 +6,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.sources.stores import file_system
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,6 +44,36 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Loops use this instead of :func:`checkpoint`, which hands on the optimizer's size estimate. Each
     self-join squares that number, until merely multiplying it takes longer than the job.
     """
-    path = new_folder(rows.sparkSession, "scratch")
+    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+def held_locally(rows: DataFrame) -> DataFrame:
+    """Fetch a table that is bounded by the calendar, so that later uses need neither a scan nor a job."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
+class LoopState:
+    """The scratch table of a loop, of which only the latest version is kept."""
+
+    def __init__(self) -> None:
+        self._latest: tuple[SparkSession, str] | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be derived from the last, and then release the last."""
+        path = new_folder(rows.sparkSession, "loop")
+        stored = _written(rows, path)
+        self.release()
+        self._latest = rows.sparkSession, path
+        return stored
+
+    def release(self) -> None:
+        """Remove the folder that this object wrote last, if any."""
+        if self._latest:
+            store, path = file_system(*self._latest)
+            store.delete(path, True)
+        self._latest = None
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 
@@ -15,6 +17,44 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def most_rows_in_a_step(rows: DataFrame) -> int:
+    """Compute the rows, and give the largest number of rows that any step of their plan put out."""
+
+    def counts(step) -> Iterator[int]:
+        if step.metrics().contains("numOutputRows"):
+            yield step.metrics().apply("numOutputRows").value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from counts(step.plan())
+        for place in range(step.children().size()):
+            yield from counts(step.children().apply(place))
+
+    rows.collect()
+    return max(counts(rows._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def intermediate_sizes() -> Iterator[list[int]]:
+    """Give a list that gathers the number of rows of every table checkpointed or written inside the block."""
+    sizes: list[int] = []
+    checkpoint, parquet = DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def counted_checkpoint(rows: DataFrame) -> DataFrame:
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    def counted_write(writer: DataFrameWriter, path: str) -> None:
+        parquet(writer, path)
+        sizes.append(dataset(path).count_rows())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", counted_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", counted_write)
+        yield sizes
+
+
 @contextmanager
 def intermediate_plans() -> Iterator[list[str]]:
     """Give a list that gathers the plan of every table checkpointed or written inside the block."""

@@ -2,12 +2,13 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewledger import Warehouse
+from crewledger.plans.compensation.queries import daily_variable_pay
 from crewledger.sources.schemas import INT, LOANS, TEXT, SchemaMismatch, record
 from crewledger.sources.stores import PartitionedStore
-from crewledger.sources.warehouse import check_folder
 from crewledger.sources.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.building import frame, write_sources
 from tests.comparing import rows_of
@@ -24,9 +25,14 @@ def test_mismatch_names_table_and_every_bad_column(spark, tmp_path, loans):
     altered = loans.drop("loan_month").withColumn("loan_id", loans.loan_id.cast("string"))
     altered.write.parquet(f"{tmp_path}/loans.parquet")
     with pytest.raises(SchemaMismatch, match="loans.loan_id is string, expected bigint; loans.loan_month is missing"):
-        Warehouse.from_folder(spark, str(tmp_path), checked=True)["loans"]
-    with pytest.raises(SchemaMismatch):
-        check_folder(spark, str(tmp_path))
+        Warehouse.from_folder(spark, str(tmp_path))["loans"]
+
+
+def test_query_refuses_a_missing_column_instead_of_reading_it_as_null(spark, tmp_path):
+    path = f"{write_sources(tmp_path)}/payments.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("tax"), path)
+    with pytest.raises(SchemaMismatch, match="payments.tax is missing"):
+        daily_variable_pay(spark, str(tmp_path))
 
 
 def test_catalog_tables_are_bound_by_name(spark, loans):
