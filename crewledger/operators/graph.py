@@ -1,22 +1,27 @@
 """Graph algorithms over a table of links from ``src`` to ``dst``.
 
-None limits the length of a path or minds cycles. Each needs a number of passes logarithmic in the
-longest path, and writes its state to shared storage after every pass.
+None limits the length of a path or minds cycles. Stretches that do not fork are crossed by pointer
+jumping, in one row per node and a logarithmic number of passes. Each pass writes its state to shared
+storage and releases that of the pass before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import skew_join
-from crewledger.sources.workspace import scratch_table
+from crewledger.sources.workspace import LoopState, scratch_table
+
+# Walks between forks are doubled in length only while that takes at most this many rows per link.
+WALKS_PER_LINK = 16
 
 
 def reachable_pairs(links: DataFrame) -> DataFrame:
     """Every ``src`` with every ``dst`` it leads to and the fewest ``hops`` there, by doubling the path length."""
-    pairs = scratch_table(links.selectExpr("src", "dst", "1 AS hops").distinct())
+    state = LoopState()
+    pairs = state.advance(links.selectExpr("src", "dst", "1 AS hops").distinct())
     covered = 1
     while not (longest := pairs.where(f"hops = {covered}")).isEmpty():
-        pairs = scratch_table(_shortest(pairs.unionByName(_continued(longest, pairs))))
+        pairs = state.advance(_shortest(pairs.unionByName(_continued(longest, pairs))))
         covered *= 2
     return pairs
 
@@ -24,19 +29,19 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
 def reachable_ends(links: DataFrame) -> DataFrame:
     """Every ``src`` with each ``dst`` it leads to that has no link of its own, and the fewest ``hops`` there.
 
-    Unlike :func:`reachable_pairs` this forgets the nodes on the way, so a chain of any length stays
-    one row per node. Walks along a cycle never arrive; the search stops once no end lies as far
-    away as the walks have gone, since then none can lie further.
+    Each link is first stretched to the next fork or end. The ends are then handed back from fork to
+    fork, so the state stays within a constant factor of the links and the result.
     """
-    passing = links.selectExpr("src AS dst", "true AS passing").distinct()
-    first_steps = skew_join(links.select("src", "dst").distinct(), passing, ["dst"], "left")
-    walks = scratch_table(first_steps.selectExpr("src", "dst", "passing IS NULL AS arrived", "1 AS hops"))
-    covered = 1
-    while not walks.where(f"arrived AND hops = {covered}").isEmpty():
-        further = _continued(walks.where("NOT arrived"), walks)
-        walks = scratch_table(_shortest(walks.where("arrived").unionByName(further)))
-        covered *= 2
-    return walks.where("arrived").drop("arrived")
+    distinct = scratch_table(links.select("src", "dst").distinct())
+    exits = distinct.groupBy(F.expr("src AS dst")).agg(F.expr("count(*) AS exits"))
+    steps = skew_join(distinct, exits, ["dst"], "left")
+    stretched = _follow(steps.selectExpr("src", "dst", "1 AS hops", "exits <=> 1 AS open", "exits IS NULL AS arrived"))
+    arrivals, to_forks = (
+        stretched.where(test).select("src", "dst", "hops") for test in ("arrived", "NOT arrived AND NOT open")
+    )
+    forks = exits.where("exits > 1").selectExpr("dst AS src")
+    of_forks = _hand_back(*(skew_join(paths, forks, ["src"], "left_semi") for paths in (arrivals, to_forks)))
+    return _shortest(arrivals.unionByName(_continued(to_forks, of_forks)))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,18 +50,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
     with the lowest hash, so the graph shrinks by a constant share in each pass, whatever its shape.
     """
-    edges = _undirected(links)
+    state = LoopState()
+    edges = state.advance(_undirected(links))
     merges = []
     while not edges.isEmpty():
         neighbours = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, neighbour)")
-        lowest_hash = F.expr(f"min(struct(xxhash64(neighbour, {len(merges)}), neighbour)).neighbour AS component")
-        merges.append(neighbours.groupBy("node").agg(lowest_hash))
+        lowest_hash = F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS component")
+        merges.append(scratch_table(neighbours.groupBy("node").agg(lowest_hash)))
         for end in ("src", "dst"):
             merged = skew_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = merged.drop(end).withColumnRenamed("component", end)
-        edges = _undirected(edges)
+        edges = state.advance(_undirected(edges))
 
-    labels = edges.selectExpr("src AS node", "dst AS component")
+    labels = merges.pop() if merges else edges.selectExpr("src AS node", "dst AS component")
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
         relabelled = skew_join(merge, later, ["component"], "left")
@@ -67,75 +73,131 @@ def connected_components(links: DataFrame) -> DataFrame:
 def downstream_links(links: DataFrame, value: str) -> DataFrame:
     """Add to each link the number of ``links_reached`` from it, itself included, and their ``highest`` value.
 
-    Parallel links count separately. Where the way ahead never forks, running totals are handed back
-    along it in linear space. Only where it forks or loops could a link be met twice, so only there
-    are reachable nodes listed pair by pair.
+    Parallel links count separately. A link could be met twice only in the *core*: past a fork or on a
+    cycle. Totals run back along every stretch in linear space, and reachable pairs are listed only
+    among the core's *junctions*, where ways part or meet again.
     """
-    nodes = links.groupBy("src").agg(F.expr("count(*) AS reached"), F.expr(f"max({value}) AS peak"))
-    onward = skew_join(links.select("src", "dst"), nodes.selectExpr("src AS dst"), ["dst"], "left_semi").distinct()
-    ways = _follow_single_ways(nodes, onward)
-
-    tangled = ways.where("tangled").select("src")
-    entered = skew_join(onward.join(tangled, "src", "left_semi"), ways.selectExpr("src AS dst", "last"), ["dst"])
-    involved = skew_join(ways, entered.select("last").distinct(), ["last"], "left_semi").select("src").union(tangled)
-    pairs = reachable_pairs(onward.join(involved, "src", "left_semi")).join(tangled, "src", "left_semi")
-    listed = pairs.where("src <> dst").select("src", "dst").union(tangled.selectExpr("src", "src AS dst"))
-    totals = (
-        skew_join(listed, nodes.withColumnRenamed("src", "dst"), ["dst"])
-        .groupBy("src")
-        .agg(F.expr("sum(reached) AS reached"), F.expr("max(peak) AS peak"))
-        .unionByName(ways.where("NOT tangled").select("src", "reached", "peak"))
-    )
-    leads_back = pairs.selectExpr("dst AS src", "src AS dst", "true AS looped")
-    return (
-        skew_join(links, totals.withColumnRenamed("src", "dst"), ["dst"], "left")
-        .join(leads_back, ["src", "dst"], "left")
-        .selectExpr(
-            *links.columns,
-            "coalesce(reached, 0) + IF(looped, 0, 1) AS links_reached",
-            f"greatest(peak, {value}) AS highest",
-        )
+    nodes = links.groupBy("src").agg(F.expr("count(*) AS hops"), F.expr(f"max({value}) AS peak"))
+    onward = skew_join(links.select("src", "dst"), nodes.selectExpr("src AS dst"), ["dst"], "left_semi")
+    onward = scratch_table(onward.distinct())
+    core = scratch_table(_core(onward))
+    junctions = core.where("junction").select("src")
+
+    # A way runs up to the next junction, or from outside the core up to where it enters.
+    ahead = core.selectExpr("src AS dst", "junction AS junction_ahead")
+    plain = nodes.join(core, "src", "left").where("junction IS NOT TRUE")
+    steps = plain.join(skew_join(onward, junctions, ["src"], "left_anti"), "src", "left")
+    goes_on = "dst IS NOT NULL AND junction <=> junction_ahead AS open"
+    steps = skew_join(steps, ahead, ["dst"], "left")
+    ways = _follow(steps.selectExpr("src", "dst", "hops", "peak", goes_on, "src AS last"))
+
+    # Each way in the core leaves from one junction, its origin, and is reached whenever that is.
+    leaving = skew_join(onward, junctions, ["src"], "left_semi").selectExpr("src AS origin", "dst AS src")
+    branches = scratch_table(skew_join(leaving, ways, ["src"], "left"))
+    shortcuts = branches.selectExpr("origin AS src", "IF(last IS NULL, src, dst) AS dst").where("dst IS NOT NULL")
+    pairs = reachable_pairs(shortcuts).where("src <> dst").drop("hops").union(junctions.select("src", "src"))
+    weights = _totals(nodes.join(junctions, "src").union(branches.select("origin", "hops", "peak")))
+    of_junctions = _totals(skew_join(pairs, weights.withColumnRenamed("src", "dst"), ["dst"]))
+
+    returns = pairs.selectExpr("dst AS origin", "src AS exit", "true AS looped")
+    inner = skew_join(ways, branches.select("last", "origin"), ["last"]).withColumn("exit", F.col("dst"))
+    inner = skew_join(inner, returns, ["origin", "exit"], "left").withColumn("hops", F.expr("IF(looped, 0, hops)"))
+    of_core = scratch_table(
+        _with_totals_ahead(inner, of_junctions)
+        .select("src", "hops", "peak", "origin", "exit")
+        .union(of_junctions.select("src", "hops", "peak", "src", "src"))
     )
+    outer = _with_totals_ahead(ways.join(core, "src", "left_anti"), of_core)
+    totals = of_core.unionByName(outer, allowMissingColumns=True)
+
+    placed = skew_join(links, of_core.select("src", "origin"), ["src"], "left")
+    placed = skew_join(placed, of_core.selectExpr("src AS dst", "exit"), ["dst"], "left")
+    own = skew_join(placed, returns, ["origin", "exit"], "left")
+    counted = _with_totals_ahead(own.selectExpr("*", "IF(looped, 0, 1) AS hops", f"{value} AS peak"), totals)
+    return counted.selectExpr(*links.columns, "hops AS links_reached", "peak AS highest")
 
 
-def _follow_single_ways(nodes: DataFrame, onward: DataFrame) -> DataFrame:
-    """Total ``reached`` and ``peak`` up to each way's ``last`` node by pointer jumping.
+def _follow(steps: DataFrame) -> DataFrame:
+    """Extend each ``open`` step by the only step from its ``dst``, until it is closed or known to go round for ever.
 
-    A node is ``tangled`` if its way meets a fork or never ends.
+    ``hops`` add up and ``peak`` is the greatest; other columns come from the last step. Once a pass
+    closes no step, no later pass could.
     """
-    successors = onward.groupBy("src").agg(F.expr("count(*) > 1 AS forks"), F.expr("min(dst) AS successor"))
-    ways = scratch_table(
-        nodes.join(successors, "src", "left").selectExpr(
-            "src", "reached", "peak", "IF(forks, NULL, successor) AS next", "src AS last", "forks IS TRUE AS tangled"
-        )
-    )
-    open_before, still_open = None, ways.where("next IS NOT NULL").count()
+    combined = {"src": "src", "hops": "hops + ahead.hops", "peak": "greatest(peak, ahead.peak)"}
+    columns = [f"{combined.get(name, f'ahead.{name}')} AS {name}" for name in steps.columns]
+    state = LoopState()
+    steps = state.advance(steps)
+    open_before, still_open = None, steps.where("open").count()
     while still_open not in (0, open_before):
-        ahead = ways.selectExpr("src AS next", "struct(*) AS ahead")
-        jumped = ways.join(ahead, "next").selectExpr(
-            "src",
-            "reached + ahead.reached AS reached",
-            "greatest(peak, ahead.peak) AS peak",
-            "ahead.next",
-            "ahead.last",
-            "ahead.tangled",
-        )
-        ways = scratch_table(ways.where("next IS NULL").unionByName(jumped))
-        open_before, still_open = still_open, ways.where("next IS NOT NULL").count()
-    return ways.withColumn("tangled", F.expr("tangled OR next IS NOT NULL"))
+        jumped = skew_join(steps.where("open"), steps.selectExpr("src AS dst", "struct(*) AS ahead"), ["dst"])
+        steps = state.advance(steps.where("NOT open").unionByName(jumped.selectExpr(*columns)))
+        open_before, still_open = still_open, steps.where("open").count()
+    return steps
+
+
+def _hand_back(arrivals: DataFrame, walks: DataFrame) -> DataFrame:
+    """The shortest of all paths that take any number of ``walks`` and then one of the ``arrivals``."""
+    found_state, walk_state = LoopState(), LoopState()
+    found, walks = found_state.advance(_shortest(arrivals)), walk_state.advance(_shortest(walks))
+    budget, doubling, progress = WALKS_PER_LINK * walks.count(), True, None
+    while budget and progress != (progress := found.selectExpr("count(*)", "sum(hops)").first()):
+        found = found_state.advance(_shortest(found.unionByName(_continued(walks, found))))
+        if doubling := doubling and 0 < _continuations(walks) <= budget:
+            walks = walk_state.advance(_shortest(_continued(walks, walks)))
+    walk_state.release()
+    return found
+
+
+def _continuations(walks: DataFrame) -> float:
+    """How many rows joining the walks end to start would give."""
+    ends = walks.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, entering, leaving)")
+    through = ends.groupBy("node").agg(F.expr("sum(entering) * sum(leaving) AS pairs"))
+    return through.selectExpr("coalesce(sum(pairs), 0)").first()[0]
+
+
+def _core(links: DataFrame) -> DataFrame:
+    """Each ``src`` at or past a fork or on a cycle, and whether it is a ``junction``; every cycle has one."""
+    forks = scratch_table(links.groupBy("src").count().where("count > 1").select("src"))
+    jump_state, core_state = LoopState(), LoopState()
+    jumps = jump_state.advance(skew_join(links, forks, ["src"], "left_anti"))
+    core = forks.union(skew_join(links, forks, ["src"], "left_semi").select("dst"))
+
+    # As the jumps double, fewer nodes are landed on, until only those on cycles are left.
+    targets = None
+    while targets != (targets := jumps.select("dst").distinct().count()) and targets:
+        core = core_state.advance(core.union(jumps.join(core, "src", "left_semi").select("dst")).distinct())
+        further = skew_join(jumps, jumps.selectExpr("src AS dst", "dst AS further"), ["dst"])
+        jumps = jump_state.advance(further.selectExpr("src", "further AS dst"))
+    cyclic = jumps.selectExpr("dst AS src").distinct()
+    core = core.union(cyclic).distinct()
+
+    meetings = skew_join(links, core, ["src"], "left_semi").groupBy("dst").count().where("count > 1").select("dst")
+    cycles = connected_components(skew_join(links, cyclic, ["src"], "left_semi"))
+    one_per_cycle = cycles.select("component").union(links.where("src = dst").select("src"))
+    junctions = forks.union(meetings).union(one_per_cycle).distinct().selectExpr("src", "true AS junction")
+    return core.join(junctions, "src", "left").fillna({"junction": False})
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("src").agg(F.expr("sum(hops) AS hops"), F.expr("max(peak) AS peak"))
+
+
+def _with_totals_ahead(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the totals of each row's ``dst``, if it has any, to its own."""
+    ahead = totals.selectExpr("src AS dst", "hops AS hops_ahead", "peak AS peak_ahead")
+    sums = {"hops": F.expr("hops + coalesce(hops_ahead, 0)"), "peak": F.expr("greatest(peak, peak_ahead)")}
+    return skew_join(rows, ahead, ["dst"], "left").withColumns(sums).drop("hops_ahead", "peak_ahead")
 
 
 def _continued(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each path extended by each step that starts where it ends, with the columns of ``steps``."""
+    """Each path extended by each step that starts where it ends."""
     beginnings = paths.selectExpr("src AS origin", "dst AS src", "hops AS hops_before")
-    joined = beginnings.join(steps, "src").withColumns({"src": F.col("origin"), "hops": F.expr("hops_before + hops")})
-    return joined.select(*steps.columns)
+    return skew_join(beginnings, steps, ["src"]).selectExpr("origin AS src", "dst", "hops_before + hops AS hops")
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy(*(name for name in paths.columns if name != "hops")).agg(F.expr("min(hops) AS hops"))
+    return paths.groupBy("src", "dst").agg(F.expr("min(hops) AS hops"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    ordered = links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return scratch_table(ordered.distinct())
+    return links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

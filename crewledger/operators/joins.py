@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from crewledger.sources.workspace import checkpoint
 
+FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 BROADCAST_LIMIT_SETTING = "spark.crewledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -22,8 +23,12 @@ def skew_join(
 
     Adaptive execution splits a skewed partition only when both inputs come straight from a shuffle.
     An aggregate on the join keys is already partitioned, gets no shuffle, and so pins the hot key
-    to one task. Adding a hash of the keys to the condition reshuffles that small side.
+    to one task. Adding a hash of the keys to the condition reshuffles that small side. Unless the
+    session says otherwise, it is also told to split even where that costs a later shuffle.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(FORCE_SPLIT_SETTING, None) is None:
+        settings.set(FORCE_SPLIT_SETTING, "true")
     key_hash = f"xxhash64({', '.join(keys)})"
     mirrored = {name: f"_other_{name}" for name in ("_hash", *keys)}
     equals = "<=>" if null_safe else "="

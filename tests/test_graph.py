@@ -6,8 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from crewledger.operators.graph import connected_components, downstream_links, reachable_ends, reachable_pairs
+from crewledger.sources.stores import folder_entries
+from crewledger.sources.workspace import shared_folder
 from tests.building import frame
 from tests.comparing import rows_of
+from tests.explaining import intermediate_sizes
 
 _rng = random.Random(3)
 SHAPES = {
@@ -17,7 +20,8 @@ SHAPES = {
     "diamond with a shortcut": [(0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (0, 4), (4, 5)],
     "self link and parallel links": [(0, 0), (1, 2), (1, 2), (2, 3)],
     "hub": [(node, 0) for node in range(1, 30)] + [(0, node) for node in range(30, 40)],
-    "random": [(_rng.randrange(40), _rng.randrange(40)) for _ in range(45)],
+    "long cycle through a fork, entered midway": [(node, (node + 1) % 9) for node in range(9)] + [(0, 4), (20, 6)],
+    **{f"random {size}": [(_rng.randrange(40), _rng.randrange(40)) for _ in range(size)] for size in range(30, 70, 5)},
 }
 LINKS = [(100 * n + src, 100 * n + dst) for n, shape in enumerate(SHAPES.values()) for src, dst in shape]
 SOURCES = {src for src, _ in LINKS}
@@ -76,3 +80,21 @@ def test_empty_graph(links):
     nothing = links.where("src < 0")
     results = (reachable_ends(nothing), connected_components(nothing), downstream_links(nothing, "number"))
     assert all(result.isEmpty() for result in results)
+
+
+def test_fork_at_the_end_of_a_long_chain_keeps_the_state_linear(spark):
+    chain = [(node, node + 1) for node in range(1000)] + [(999, 2000), (1000, 3000), (2000, 3000)]
+    with intermediate_sizes() as sizes:
+        found = downstream_links(frame(spark, "src long, dst long", chain).selectExpr("*", "0 AS value"), "value")
+    assert found.where("src = 0").first().links_reached == len(chain)
+    assert max(sizes) <= len(chain)
+
+
+def test_chain_that_forks_at_every_node_keeps_the_state_linear_and_releases_it(spark):
+    braid = [(node, node + step) for node in range(600) for step in (1, 2) if node + step <= 600]
+    tables_before = len(folder_entries(spark, shared_folder(spark)))
+    with intermediate_sizes() as sizes:
+        found = rows_of(reachable_ends(frame(spark, "src long, dst long", braid)))
+    assert sorted(found) == [(node, 600, (601 - node) // 2) for node in range(600)]
+    assert max(sizes) <= 3 * (len(braid) + len(found))
+    assert len(folder_entries(spark, shared_folder(spark))) - tables_before <= 3 < len(sizes)
