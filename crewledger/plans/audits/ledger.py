@@ -10,7 +10,7 @@ from crewledger.plans.ledger.snapshots import PERIOD_ROW_KEY, Screening, with_ro
 
 def conflicting_columns(screening: Screening) -> DataFrame:
     """Per period and column, the number of rejected row keys whose rows disagree in that column."""
-    cells = ", ".join(f"'{name}', string(`{name}`)" for name in screening.plain.columns)
+    cells = ", ".join(f"'{name}', string(`{name}`)" for name in screening.snapshots.columns)
     return (
         with_row_key(screening.rejected().where("reject_reason = 'repeated_key'"))
         .selectExpr(*PERIOD_ROW_KEY, f"explode(map({cells})) AS (column_name, cell)")

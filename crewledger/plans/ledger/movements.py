@@ -1,8 +1,9 @@
 """Deltas, reversals and causes for any number of periods at once.
 
 A period needs its predecessor's snapshot but never its movements, so there is no loop over months.
-Rows are compared on a few narrow columns. Most do not change, so causes are worked out for the rest
-alone, and the full rows are shuffled once, at the very end.
+The snapshots are scanned twice. The first scan screens them into a checkpoint of a few narrow columns,
+on which rows are compared; most do not change, so causes are worked out for the rest alone. The second
+fetches the full rows, which are shuffled once, at the very end.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
+from crewledger.functions.text import among
 from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.plans.ledger.causes import (
     PERSON_PERIOD,
     STATUS_FLAGS,
+    cause_label,
     classify_moves,
     compare_profiles,
     label_manual_loads,
     replacement_flags,
 )
-from crewledger.plans.ledger.periods import MONTH_COLUMNS, comparable_periods, period_names
+from crewledger.plans.ledger.periods import MONTH_COLUMNS, comparable_periods, period_names, periods_present
 from crewledger.plans.ledger.snapshots import IS_REVERSAL, PERIOD_ROW_KEY, ROW_KEY, Screening, with_row_key
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, QUANTITY, TEXT, record
 from crewledger.sources.warehouse import Warehouse
@@ -52,6 +55,7 @@ class Movements:
 
     Attributes:
         rows: The accepted rows, with the columns of :func:`comparable_periods`.
+        conflicts: The :data:`PERIOD_ROW_KEY` of rows that were rejected for sharing it.
     """
 
     def __init__(
@@ -62,9 +66,11 @@ class Movements:
         loaded: Collection[str] | None = None,
     ):
         self._screening = screening
-        self._accepted = screening.accepted_for_reuse([*IDENTIFIERS, *PROFILE_COLUMNS, *carry])
+        verdicts = checkpoint(screening.verdicts([*IDENTIFIERS, *PROFILE_COLUMNS, *carry]))
+        self._accepted = verdicts.where("alike").drop("alike")
+        self.conflicts = with_row_key(verdicts.where("NOT alike")).select(*PERIOD_ROW_KEY)
         self.months = screening.months
-        self.periods = period_names(self._accepted) if periods is None else set(periods)
+        self.periods = set(periods_present(self._accepted, self.months) if periods is None else periods)
         self._calendar = comparable_periods(self.months, self.periods, self.periods if loaded is None else loaded)
         self.rows = self._accepted.join(self._calendar, "period_name", "left")
 
@@ -147,7 +153,7 @@ class Movements:
 
         A reversal is the vanished row with no headcount, stamped with the period in which it is missed.
         """
-        compared = F.col("source_period").isin(sorted(period_names(self._calendar.where("compared"))))
+        compared = among("source_period", period_names(self._calendar.where("compared")))
         on_reversal = {name: name for name in ("period_name", *MONTH_COLUMNS)} | _REVERSAL_VALUES
         computed = {
             "cause": "cause",
@@ -155,11 +161,13 @@ class Movements:
             **{name: f"IF(is_reversal, {sql}, row.{name})" for name, sql in on_reversal.items()},
         }
         carried = [name for name in dict.fromkeys([*columns, "actual_headcount"]) if name not in DERIVED_FIELDS.names]
+        refusals = self.conflicts.selectExpr(*ROW_KEY, "period_name AS source_period", "true AS refused")
+        notes = self._notes(position_statuses, rules).unionByName(refusals, allowMissingColumns=True)
         return (
-            self._screening.accepted_by_key(carried)
+            self._screening.one_per_key(carried)
             .withColumnRenamed("period_name", "source_period")
-            .join(self._notes(position_statuses, rules).hint("merge"), [*ROW_KEY, "source_period"], "left")
-            .where(F.coalesce("period_name", "source_period").isin(sorted(self.periods)))
+            .join(notes.hint("merge"), [*ROW_KEY, "source_period"], "left")
+            .where(F.isnull("refused") & among("coalesce(period_name, source_period)", self.periods))
             .withColumn("compared", compared)
             .selectExpr(*(f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in columns))
         )
@@ -177,7 +185,8 @@ class Movements:
         )
         caused = skew_join(noted, self.suffixed_causes(position_statuses), PERSON_PERIOD, "left")
         stamped = caused.join(self.months.select("period_name", *MONTH_COLUMNS), "period_name", "left")
-        return label_manual_loads(stamped) if rules.label_manual_loads else stamped
+        coded = label_manual_loads(stamped) if rules.label_manual_loads else stamped
+        return coded.withColumn("cause", cause_label("cause")) if rules.cause_labels else coded
 
 
 def ledger_schema(snapshot_schema: T.StructType) -> T.StructType:
@@ -197,7 +206,7 @@ def movement_ledger(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The ledger with all snapshot columns. ``periods`` and ``loaded`` are as for :class:`Movements`."""
-    columns = ledger_schema(screening.plain.schema).names
+    columns = ledger_schema(screening.snapshots.schema).names
     return Movements(screening, (), periods, loaded).entries(position_statuses, columns, rules)
 
 

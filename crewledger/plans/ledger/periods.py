@@ -6,15 +6,20 @@ Everything here holds one row per month, so the unpartitioned orderings are boun
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import date_sql, month_id
+from crewledger.functions.text import among
 from crewledger.operators.temporal import first_per_key
+from crewledger.sources.workspace import held_locally
 
 MONTH_COLUMNS = ("mth_id", "mth_desc_us", "mth_start_dt", "mth_end_dt", "year_id")
 
+# The one partition for rows of anything that is not an accounting month.
+UNKNOWN_PERIODS = "(unknown)"
+
 
 def accounting_months(gl_periods: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The regular months of the accounting calendar, with their neighbours and :data:`MONTH_COLUMNS`.
@@ -40,9 +45,32 @@ def accounting_months(gl_periods: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
+def load_months(gl_periods: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`accounting_months`, read once for a job that consults them many times."""
+    return held_locally(accounting_months(gl_periods, rules))
+
+
 def period_names(rows: DataFrame, column: str = "period_name") -> set[str]:
-    """The accounting months named in a column. As literals they prune partitions before any scan."""
-    return {name for (name,) in rows.select(column).dropna().distinct().collect()}
+    """The periods named in a table with a row per accounting month at most. As literals they prune partitions."""
+    return {name for (name,) in rows.select(column).dropna().collect()}
+
+
+def periods_present(rows: DataFrame, months: DataFrame) -> set[str]:
+    """The accounting months that have rows in a table of any size, whatever else its ``period_name`` holds."""
+    known = rows.where(among("period_name", period_names(months)))
+    return period_names(known.select("period_name").distinct())
+
+
+def require_periods(periods: Collection[str], allowed: Collection[str], description: str) -> None:
+    """Raise ``ValueError``, naming those of the periods that are not allowed."""
+    if refused := set(periods).difference(allowed):
+        raise ValueError(f"Not {description}: {', '.join(sorted(refused))}")
+
+
+def filed_under(months: DataFrame) -> Column:
+    """The partition for a raw snapshot row: its accounting month, or :data:`UNKNOWN_PERIODS`."""
+    known = among("period_name", period_names(months))
+    return F.when(known, F.col("period_name")).otherwise(UNKNOWN_PERIODS).alias("filed_under")
 
 
 def comparable_periods(months: DataFrame, periods: Collection[str], loaded: Collection[str]) -> DataFrame:
@@ -50,12 +78,11 @@ def comparable_periods(months: DataFrame, periods: Collection[str], loaded: Coll
 
     A wanted month is ``compared`` if its predecessor is ``loaded``; that predecessor is then ``compared_next``.
     """
-    wanted, known = sorted(periods), sorted(loaded)
     return months.select("period_name", "period_nr", "prev_period_name", "next_period_name").withColumns(
         {
-            "wanted": F.col("period_name").isin(wanted),
-            "compared": F.col("period_name").isin(wanted) & F.col("prev_period_name").isin(known),
-            "compared_next": F.col("next_period_name").isin(wanted) & F.col("period_name").isin(known),
+            "wanted": among("period_name", periods),
+            "compared": among("period_name", periods) & among("prev_period_name", loaded),
+            "compared_next": among("next_period_name", periods) & among("period_name", loaded),
         }
     )
 

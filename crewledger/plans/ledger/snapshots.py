@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
 from crewledger.functions.rows import fingerprint, packed, quoted
-from crewledger.operators.joins import BYTES_PER_VALUE, broadcast_if_small, broadcast_limit, skew_join
-from crewledger.plans.ledger.periods import accounting_months, recorded_loads
+from crewledger.functions.text import among
+from crewledger.operators.joins import broadcast_if_small, skew_join
+from crewledger.operators.temporal import first_per_key
+from crewledger.plans.ledger.periods import load_months, period_names, recorded_loads
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint
 
 ROW_KEY = ("assignment_key", "segment_key")
 PERIOD_ROW_KEY = (*ROW_KEY, "period_name")
@@ -23,7 +25,7 @@ REJECT_REASONS = ("unknown_period", "reversal_input", "repeated_key")
 
 def in_periods(rows: DataFrame, periods: Collection[str]) -> DataFrame:
     """The rows of the named periods. On a store partitioned by period, no other is read."""
-    return rows.where(F.col("period_name").isin(sorted(periods)))
+    return rows.where(among("period_name", periods))
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
@@ -48,88 +50,73 @@ class Screening:
     stands in for all columns in that comparison, so no more of a wide row is shuffled than is asked for.
 
     Attributes:
-        plain: Rows known to pass.
-        doubtful: All others, with the reason of rejection that shows in the row alone as ``own_fault``.
+        snapshots: The rows to screen.
+        months: The accounting calendar, from :func:`load_months`.
+        trusted: Rows of other periods that were accepted earlier, if any.
     """
 
+    snapshots: DataFrame
     months: DataFrame
-    plain: DataFrame
-    doubtful: DataFrame
-
-    @classmethod
-    def of(cls, snapshots: DataFrame, months: DataFrame) -> Screening:
-        """Screen snapshot rows against the accounting calendar.
-
-        Suspect keys are found first, from four columns alone. If their rows are few, they are set
-        aside and the others pass without any shuffle; otherwise every row counts as doubtful.
-        """
-        own_fault = f"CASE WHEN known IS NULL THEN 'unknown_period' WHEN {IS_REVERSAL} THEN 'reversal_input' END"
-        keyed = with_row_key(snapshots).selectExpr("*", f"xxhash64({', '.join(PERIOD_ROW_KEY)}) AS key_hash")
-        known = months.selectExpr("period_name", "true AS known")
-        judged = keyed.join(known, "period_name", "left").selectExpr("*", f"{own_fault} AS own_fault")
-        suspects = checkpoint(
-            judged.groupBy("key_hash")
-            .agg(F.expr("count(*) AS row_count"), F.expr("count(own_fault) AS faults"))
-            .where("row_count > 1 OR faults > 0")
-        )
-        suspect_rows = suspects.selectExpr("coalesce(sum(row_count), 0)").first()[0]
-        if suspect_rows * BYTES_PER_VALUE > broadcast_limit(snapshots.sparkSession):
-            return cls(months, plain=snapshots.limit(0), doubtful=judged)
-        suspect_keys = F.broadcast(suspects.select("key_hash"))
-        plain = keyed.join(suspect_keys, "key_hash", "left_anti").selectExpr(*quoted(snapshots.columns))
-        return cls(months, plain, doubtful=checkpoint(judged.join(suspect_keys, "key_hash", "left_semi")))
+    trusted: DataFrame | None = None
 
     @classmethod
     def of_warehouse(cls, tables: Warehouse, rules: Rules = DEFAULT_RULES) -> Screening:
         """Screen all snapshots of a warehouse."""
-        return cls.of(tables["headcount_snapshots"], accounting_months(tables["gl_periods"], rules))
-
-    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Screening:
-        """The screening as it would be if the source held only the rows that the filter ``keep`` lets through."""
-        return replace(self, plain=keep(self.plain), doubtful=keep(self.doubtful))
+        return cls(tables["headcount_snapshots"], load_months(tables["gl_periods"], rules))
 
     def plus(self, accepted: DataFrame) -> Screening:
-        """The screening with more rows, of other periods, that were accepted earlier."""
-        return replace(self, plain=self.plain.unionByName(accepted))
+        """The screening with rows of other periods that were accepted earlier."""
+        return replace(self, trusted=accepted)
+
+    def verdicts(self, columns: Sequence[str]) -> DataFrame:
+        """Per period and row key, the given columns or named SQL expressions, and whether its rows are all ``alike``.
+
+        This is one scan. A hot key collapses before the shuffle, and fingerprints are compared only within a key.
+        """
+        digest = f"{fingerprint(self.snapshots.columns)} AS digest"
+        screened = (
+            self._judged.where("own_fault IS NULL")
+            .selectExpr(*PERIOD_ROW_KEY, digest, f"{packed(columns)} AS row")
+            .groupBy(*PERIOD_ROW_KEY)
+            .agg(F.expr("first(row) AS row"), F.expr("min(digest) = max(digest) AS alike"))
+            .select("row.*", "alike")
+        )
+        if self.trusted is None:
+            return screened
+        return screened.unionByName(with_row_key(self.trusted).selectExpr(*columns, "true AS alike"))
 
     def accepted(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The given columns or named SQL expressions, by default all columns, of the rows that pass."""
-        columns = columns or quoted(self.plain.columns)
-        return self.plain.selectExpr(*columns).unionByName(self._settled(columns).select("row.*"))
-
-    def accepted_for_reuse(self, columns: Sequence[str]) -> DataFrame:
-        """As :meth:`accepted`, with the doubtful rows settled once and checkpointed."""
-        return self.plain.selectExpr(*columns).unionByName(checkpoint(self._settled(columns).select("row.*")))
-
-    def accepted_by_key(self, columns: Sequence[str]) -> DataFrame:
-        """Each accepted row as its :data:`PERIOD_ROW_KEY` and its ``columns`` in one struct ``row``."""
-        plain = with_row_key(self.plain).selectExpr(*PERIOD_ROW_KEY, f"{packed(quoted(columns))} AS row")
-        return plain.unionByName(self._settled(quoted(columns)))
-
-    def rejected(self) -> DataFrame:
-        """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``."""
-        conflicts = broadcast_if_small(self._by_key().where("NOT alike").drop("row"))
-        whole_row = packed(quoted(self.plain.columns))
-        return (
-            skew_join(self.doubtful, conflicts, PERIOD_ROW_KEY, "left")
-            .where("own_fault IS NOT NULL OR NOT alike")
-            .selectExpr(f"{whole_row} AS row", "coalesce(own_fault, 'repeated_key') AS reject_reason")
-            .groupBy("row", "reject_reason")
-            .agg(F.expr("count(*) AS copies"))
-            .select("row.*", "reject_reason", "copies")
-        )
+        return self.verdicts(columns or quoted(self.snapshots.columns)).where("alike").drop("alike")
 
-    def _settled(self, columns: Sequence[str]) -> DataFrame:
-        return self._by_key(columns).where("alike").drop("alike")
+    def one_per_key(self, columns: Sequence[str]) -> DataFrame:
+        """Each :data:`PERIOD_ROW_KEY` of :meth:`verdicts`, alike or not, with the ``columns`` of one ``row``."""
+        parts = [self._judged.where("own_fault IS NULL")]
+        if self.trusted is not None:
+            parts.append(with_row_key(self.trusted))
+        keyed = (part.selectExpr(*PERIOD_ROW_KEY, f"{packed(quoted(columns))} AS row") for part in parts)
+        return first_per_key(reduce(DataFrame.union, keyed), PERIOD_ROW_KEY, [F.col("period_name")])
 
-    def _by_key(self, columns: Sequence[str] = ()) -> DataFrame:
-        """Per doubtful key, one of its rows and whether all are ``alike``. A hot key collapses before the shuffle.
+    def rejected(self, conflicts: DataFrame | None = None) -> DataFrame:
+        """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``.
 
-        Fingerprints are only ever compared within one key.
+        Passing the keys whose rows are not alike as ``conflicts``, where they are known, saves a scan.
         """
+        conflicts = self.verdicts(PERIOD_ROW_KEY).where("NOT alike") if conflicts is None else conflicts
+        marks = broadcast_if_small(conflicts.selectExpr(*PERIOD_ROW_KEY, "'repeated_key' AS shared_fault"))
+        whole_row = packed(quoted(self.snapshots.columns))
         return (
-            self.doubtful.where("own_fault IS NULL")
-            .selectExpr(*PERIOD_ROW_KEY, f"{fingerprint(self.plain.columns)} AS digest", f"{packed(columns)} AS row")
-            .groupBy(*PERIOD_ROW_KEY)
-            .agg(F.expr("first(row) AS row"), F.expr("min(digest) = max(digest) AS alike"))
+            skew_join(self._judged, marks, PERIOD_ROW_KEY, "left")
+            .selectExpr(f"{whole_row} AS row", "coalesce(own_fault, shared_fault) AS reject_reason")
+            .where("reject_reason IS NOT NULL")
+            .groupBy("row", "reject_reason")
+            .agg(F.expr("count(*) AS copies"))
+            .select("row.*", "reject_reason", "copies")
         )
+
+    @cached_property
+    def _judged(self) -> DataFrame:
+        """The rows with the reason of rejection that shows in a row alone, as ``own_fault``."""
+        known = among("period_name", period_names(self.months))
+        own_fault = F.when(known, F.when(F.expr(IS_REVERSAL), "reversal_input")).otherwise("unknown_period")
+        return with_row_key(self.snapshots).withColumn("own_fault", own_fault)

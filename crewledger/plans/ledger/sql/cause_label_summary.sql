@@ -1,17 +1,8 @@
--- uses: movement_ledger
-WITH words (code, word) AS (
-    VALUES ('hire', 'найм'), ('termination', 'увольнение'),
-           ('intern_to_staff', 'найм стажера'), ('staff_to_intern', 'увольнение в стажеры'),
-           ('leave_start', 'уход в декрет'), ('leave_return', 'выход из декрета'),
-           ('outstaff_to_staff', 'найм из Outstaff'), ('staff_to_outstaff', 'увольнение в Outstaff'),
-           ('headcount_change', 'изменение численности'),
-           ('transfer_with_budget', 'перевод c бюджетом'), ('transfer_without_budget', 'перевод без бюджетa'),
-           ('new', 'новый'), ('replacement', 'замена')
-)
+-- uses: movement_ledger, cause_words
 SELECT period_name, cause, concat_ws(' ', stem.word, suffix.word) AS label, count(DISTINCT party_id) AS people,
        coalesce(sum(gl_actual_headcount_delta) FILTER (gl_actual_headcount_delta > 0), 0)::DECIMAL(22,4) AS gained,
        coalesce(sum(gl_actual_headcount_delta) FILTER (gl_actual_headcount_delta < 0), 0)::DECIMAL(22,4) AS lost
 FROM movement_ledger
-JOIN words stem ON stem.code = split_part(cause, ' ', 1)
-LEFT JOIN words suffix ON suffix.code = split_part(cause, ' ', 2)
+JOIN cause_words stem ON stem.code = split_part(cause, ' ', 1)
+LEFT JOIN cause_words suffix ON suffix.code = split_part(cause, ' ', 2)
 GROUP BY 1, 2, 3

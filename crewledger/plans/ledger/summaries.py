@@ -39,7 +39,7 @@ def totals_by_cause(movements: Movements, position_statuses: DataFrame) -> DataF
 
 def restatements(screening: Screening, position_statuses: DataFrame) -> DataFrame:
     """The published ledger rows that would be added, removed or changed by loading the late snapshot rows."""
-    old = Movements(screening.narrowed(lambda rows: rows_known_at_load(rows, screening.months)))
+    old = Movements(Screening(rows_known_at_load(screening.snapshots, screening.months), screening.months))
     new = Movements(screening)
 
     def figures(movements: Movements, side: str) -> DataFrame:

@@ -8,7 +8,7 @@ from crewledger.config import DEFAULT_RUN_DATE
 from crewledger.plans.compensation.people import active_on
 from crewledger.plans.compensation.windows import ReportClock
 from crewledger.plans.ledger.movements import Movements
-from crewledger.plans.ledger.periods import accounting_months
+from crewledger.plans.ledger.periods import load_months
 from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.workforce import flows, identity, structure, succession, tenure
 from crewledger.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def leaver_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, its change and distinct people on all ten levels of both budget hierarchies."""
     tables = Warehouse.from_folder(spark, data_dir)
-    return structure.budget_rollup(tables["headcount_snapshots"], accounting_months(tables["gl_periods"]))
+    return structure.budget_rollup(tables["headcount_snapshots"], load_months(tables["gl_periods"]))
 
 
 def department_tree_rollup(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -59,7 +59,7 @@ def budget_position_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_population(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Employees, assignments and full-time equivalents per legal entity at every past month end."""
     tables = Warehouse.from_folder(spark, data_dir)
-    months = accounting_months(tables["gl_periods"])
+    months = load_months(tables["gl_periods"])
     return structure.month_end_population(tables["assignments"], months, ReportClock.at(run_date).report_date)
 
 

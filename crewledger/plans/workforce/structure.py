@@ -40,7 +40,7 @@ def budget_rollup(snapshots: DataFrame, months: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {known_levels})) AS depth")
         .selectExpr("*", "IF(depth = 0, NULL, array_join(slice(levels, 1, depth), ' / ')) AS unit_path")
     )
-    deltas = Movements(Screening.of(snapshots, months), carry=[f"array({', '.join(digests.values())}) AS units"]).deltas
+    deltas = Movements(Screening(snapshots, months), carry=[f"array({', '.join(digests.values())}) AS units"]).deltas
     node = ("hierarchy", "depth", "unit_path")
     totals = roll_up(
         deltas.selectExpr("*", "IF(is_reversal, NULL, party_id) AS person"),
