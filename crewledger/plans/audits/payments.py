@@ -1,15 +1,22 @@
 """Payments that do not reach the report, or that look mistyped."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.conditions import first_failure
+from crewledger.functions.dates import month_id, month_start
+from crewledger.functions.money import cents, times_rate
 from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.operators.ranks import values_at_ranks
-from crewledger.operators.temporal import valid_at
+from crewledger.operators.temporal import highest_per_day, valid_at
+from crewledger.plans.compensation.currency import RATE_KEY, with_rate_on_own_date
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.variable_pay import eligibility_tests, with_element_name
+from crewledger.sources.workspace import scratch_table
 
+BASE_PAY_GROUP = "Base Pay"
 MEDIAN_RANK = "(group_rows + 1) div 2"
 
 
@@ -54,7 +61,7 @@ def unmapped_elements(run: Compensation) -> DataFrame:
     listed = run.categories.agg(F.collect_set("element_name")).scalar()
     nearest = "array_min(transform(listed, name -> struct(levenshtein(element_name, name) AS distance, name)))"
     return (
-        with_element_name(run.tables["payments"].where(F.col("element_group_name_ru") == run.rules.variable_pay_group))
+        with_element_name(run.tables["payments"].where(eligibility_tests(run.clock, run.rules)["other_group"]))
         .where("element_name_ru IS NOT NULL")
         .join(run.categories, "element_name", "left_anti")
         .groupBy("element_name")
@@ -73,18 +80,61 @@ def unmapped_elements(run: Compensation) -> DataFrame:
 def payment_outliers(payments: DataFrame, deviations: int = 20, min_group_rows: int = 30) -> DataFrame:
     """Payments more than ``deviations`` median absolute deviations from the median of their element and currency.
 
-    Both medians are exact, though one element may hold most of the payroll.
+    Both medians are exact, though one element may hold most of the payroll. One scan counts the distinct
+    amounts, from which both are taken, and a second picks the payments out.
     """
     group = ("element_name", "currency_id")
-    rows = with_element_name(payments.dropna(subset=["amount", "currency_id", "element_name_ru"]))
-    medians = values_at_ranks(rows, group, "amount", {"median_amount": MEDIAN_RANK})
-    large_groups = medians.where(f"group_rows >= {min_group_rows}").drop("group_rows")
-    measured = skew_join(rows, broadcast_if_small(large_groups), group).selectExpr(
-        "*", "abs(amount - median_amount) AS deviation"
-    )
-    spreads = values_at_ranks(measured, group, "deviation", {"median_deviation": MEDIAN_RANK})
+    complete = payments.dropna(subset=["amount", "currency_id", "element_name_ru"])
+    counted = complete.groupBy("element_name_ru", "currency_id", "amount").agg(F.expr("count(*) AS payments"))
+    amounts = scratch_table(with_element_name(counted).drop("element_name_ru"))
+    medians = values_at_ranks(amounts, group, "amount", {"median_amount": MEDIAN_RANK}, "payments")
+    large_groups = broadcast_if_small(medians.where(f"group_rows >= {min_group_rows}").drop("group_rows"))
+    deviation = "abs(amount - median_amount)"
+    measured = skew_join(amounts, large_groups, group).selectExpr("*", f"{deviation} AS deviation")
+    ranks = {"median_deviation": MEDIAN_RANK}
+    spreads = values_at_ranks(measured, [*group, "median_amount"], "deviation", ranks, "payments")
     return (
-        skew_join(measured, broadcast_if_small(spreads.where("median_deviation > 0")), group)
-        .where(f"deviation > {deviations} * median_deviation")
+        skew_join(with_element_name(complete), broadcast_if_small(spreads.where("median_deviation > 0")), group)
+        .where(f"{deviation} > {deviations} * median_deviation")
         .select(*group, "assignment_id", "payment_day_dt", "amount", "median_amount", "median_deviation")
     )
+
+
+def base_pay_problems(run: Compensation, first_month: date, group: str = BASE_PAY_GROUP) -> DataFrame:
+    """The assignments and months, up to the report date, whose base pay is over a tenth off the salary earned.
+
+    Both sides are added up per currency before they are converted at the month end's highest rate. A side
+    with an amount that cannot be converted is null.
+    """
+    earned = run.tables["salary_details"].select(
+        "assignment_id", month_start("mth_id"), "main_rep_currency_id", "salary_amount", F.lit("earned")
+    )
+    base_pay = run.tables["payments"].where(F.col("element_group_name_ru") == group)
+    paid = base_pay.selectExpr("assignment_id", "payment_day_dt AS day", "currency_id", "amount", "'paid' AS side")
+    totals = (
+        paid.union(earned)
+        .dropna(subset=["assignment_id", "amount"])
+        .where(F.col("day").between(first_month.replace(day=1), run.clock.report_date))
+        .groupBy("assignment_id", F.expr("last_day(day) AS month_end"), "side", "currency_id")
+        .agg(F.expr("sum(amount) AS amount"))
+        .withColumn("main_currency", F.lit(run.rules.group_currency))
+        .withColumn("rate_type", F.lit(run.rules.default_rate_type))
+    )
+    best_rates = highest_per_day(run.rates, RATE_KEY, "rate", run.clock.bins)
+
+    def total(side: str) -> Column:
+        converted = cents(f"sum(IF(side = '{side}', {times_rate('amount', 'rate')}, 0))", 28)
+        return F.expr(f"IF(bool_or(side = '{side}' AND rate IS NULL), NULL, {converted}) AS {side}")
+
+    problem = """CASE WHEN earned IS NULL OR paid IS NULL THEN 'unconverted'
+                      WHEN abs(earned - paid) * 10 <= abs(earned) THEN NULL
+                      WHEN paid = 0 THEN 'unpaid'
+                      WHEN earned = 0 THEN 'unearned'
+                      ELSE 'mismatch' END AS problem"""
+    return (
+        with_rate_on_own_date(totals, best_rates, "month_end", run.clock.bins, keep_unconverted=True)
+        .groupBy("assignment_id", month_id("month_end").alias("mth_id"))
+        .agg(total("earned"), total("paid"))
+        .selectExpr("*", problem)
+        .where("problem IS NOT NULL")
+    )

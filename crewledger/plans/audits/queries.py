@@ -14,7 +14,7 @@ from crewledger.sources.warehouse import Warehouse
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and blanks per source column. Raises ``SchemaMismatch`` if a table is not as declared."""
-    return sources.column_counts(Warehouse.from_folder(spark, data_dir, checked=True))
+    return sources.column_counts(Warehouse.from_folder(spark, data_dir))
 
 
 def dropped_payment_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -27,6 +27,13 @@ def unmapped_pay_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.unmapped_elements(Compensation.from_folder(spark, data_dir, DEFAULT_RUN_DATE))
 
 
+def base_pay_reconciliation(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, first_month: date = date(2021, 1, 1)
+) -> DataFrame:
+    """Assignments and months whose base pay was missed, not earned, or over a tenth off the salary earned."""
+    return payments.base_pay_problems(Compensation.from_folder(spark, data_dir, run_date), first_month)
+
+
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments far from what is usual for their element and currency, such as mistyped amounts."""
     return payments.payment_outliers(Warehouse.from_folder(spark, data_dir)["payments"])

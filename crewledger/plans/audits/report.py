@@ -1,16 +1,19 @@
 """People, grants, loans, rates and prices that make the compensation report multiply or lose amounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.conditions import first_failure
 from crewledger.operators.joins import skew_join
-from crewledger.operators.temporal import join_valid_on
+from crewledger.operators.temporal import first_per_key, join_valid_on
 from crewledger.plans.compensation.currency import RATE_KEY
 from crewledger.plans.compensation.equity import grant_tests, vesting_tranches
-from crewledger.plans.compensation.loans import BORROWER_KEY
+from crewledger.plans.compensation.loans import BORROWER_KEY, BORROWER_TARGET
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.salary import current_salaries
+from crewledger.sources.workspace import checkpoint
 
 FANOUT_PROBLEMS = {
     "repeated_assignment": "roster_rows > assignment_count",
@@ -23,7 +26,7 @@ FANOUT_PROBLEMS = {
 
 def fanout_problems(run: Compensation) -> DataFrame:
     """The covered logins with any of :data:`FANOUT_PROBLEMS`, and the counts behind them."""
-    salaries = current_salaries(run.tables["salary_details"], run.clock.report_date)
+    salaries = current_salaries(run.current_salary_rows, run.clock.report_date)
     counts = run.covered.groupBy("login").agg(
         F.expr("count(*) AS roster_rows"), F.expr("count(DISTINCT assignment_id) AS assignment_count")
     )
@@ -39,16 +42,8 @@ def fanout_problems(run: Compensation) -> DataFrame:
 
 def rate_problems(run: Compensation) -> DataFrame:
     """The days and currency pairs for which vesting or loans need a rate and find none, a null one or several."""
-    vesting = run.targeted_tranches.withColumnsRenamed({"grant_currency": "currency_id", "schedule_date": "rate_day"})
-    lending = run.counted_loans.join(run.targets, "login").withColumnRenamed("income_date", "rate_day")
     need = (*RATE_KEY, "rate_day")
-    needs = (
-        vesting.select(*need, "login")
-        .unionByName(lending.select(*need, "login"))
-        .where("currency_id <> main_currency")
-        .groupBy(*need)
-        .agg(F.expr("count(DISTINCT login) AS login_count"))
-    )
+    needs = _logins_in_need(run, need)
     return (
         join_valid_on(needs, run.rates.selectExpr("*", "1 AS found"), RATE_KEY, "rate_day", run.clock.bins)
         .groupBy(*need, "login_count")
@@ -66,6 +61,29 @@ def rate_problems(run: Compensation) -> DataFrame:
     )
 
 
+def _logins_in_need(run: Compensation, need: Sequence[str]) -> DataFrame:
+    """The number of distinct logins that need each rate.
+
+    A login is counted by number under its busiest borrower, so that a borrower's many logins and many
+    days never multiply. Only its other needs are listed by name, less those that this borrower has too.
+    """
+    foreign = "currency_id <> main_currency"
+    lent = skew_join(run.daily_loans, run.borrower_logins.select(*BORROWER_TARGET).distinct(), BORROWER_KEY)
+    lent = lent.where(foreign).withColumnRenamed("income_date", "rate_day")
+    lent = checkpoint(lent.select(*BORROWER_KEY, *need).distinct())
+    logins = skew_join(run.borrower_logins, lent.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
+    login_target = ("login", "main_currency", "rate_type")
+    busiest = checkpoint(first_per_key(logins, login_target, [F.desc("count"), *BORROWER_KEY]).drop("count"))
+    by_number = skew_join(lent, busiest.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
+
+    others = skew_join(logins, busiest, ["login", *BORROWER_TARGET], "left_anti").join(lent, list(BORROWER_TARGET))
+    vesting = run.targeted_tranches.withColumnsRenamed({"grant_currency": "currency_id", "schedule_date": "rate_day"})
+    named = vesting.where(foreign).select("login", *need).union(others.select("login", *need)).distinct()
+    by_name = skew_join(skew_join(named, busiest, login_target, "left"), lent, [*BORROWER_KEY, *need], "left_anti")
+    counts = by_number.select(*need, "count").union(by_name.select(*need, F.lit(1)))
+    return counts.groupBy(*need).agg(F.expr("sum(count) AS login_count"))
+
+
 def price_problems(run: Compensation) -> DataFrame:
     """The days and share classes on which tranches vest but find no price, an unreadable one or several."""
     need = ("class_code", "schedule_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import add_months_keeping_month_end, date_sql
-from crewledger.functions.money import cents, gross_up, times_count, times_rate
+from crewledger.functions.money import cents, fine_times_count, gross_up, times_count, times_rate
 from crewledger.operators.joins import skew_join
 from crewledger.plans.compensation.currency import with_rate_on_own_date
 from crewledger.plans.compensation.people import versions_on
@@ -14,6 +14,7 @@ from crewledger.sources.lookups import names_by_id
 
 LOAN_KINDS = ("signup", "signup2", "retention")
 BORROWER_KEY = ("assignment_id", "person_id")
+BORROWER_TARGET = (*BORROWER_KEY, "main_currency", "rate_type")
 
 
 def classify_loans(loans: DataFrame, lookups: DataFrame, clock: ReportClock, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,35 +84,39 @@ def loan_register(loans: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-def counted_loans(loans: DataFrame, staff: DataFrame) -> DataFrame:
-    """The register's amounts per login, each with the number of ``copies`` it has there.
-
-    Like loans of one day are added up and repeated staff rows counted before the two are paired.
-    """
-    terms = ("kind", "income_date", "currency_id")
-    staff_rows = staff.groupBy(*BORROWER_KEY, "login").agg(F.expr("count(*) AS staff_rows"))
+def daily_loans(loans: DataFrame) -> DataFrame:
+    """Each borrower's like loans of one day added up, with the number of ``copies`` their balances make of them."""
     return (
         loans.where("array_size(balances) > 0")
-        .groupBy(*BORROWER_KEY, *terms, F.expr("array_size(balances) AS balance_rows"))
+        .groupBy(*BORROWER_KEY, "kind", "income_date", "currency_id", F.expr("array_size(balances) AS copies"))
         .agg(F.expr("sum(loan_amount) AS loan_amount"))
-        .join(staff_rows, list(BORROWER_KEY))
-        .selectExpr("login", *terms, "loan_amount", "staff_rows * balance_rows AS copies")
     )
 
 
+def borrower_logins(staff: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each borrower's logins with their number of ``staff_rows`` and their conversion targets, if they have any."""
+    counted = staff.groupBy(*BORROWER_KEY, "login").agg(F.expr("count(*) AS staff_rows"))
+    return skew_join(counted, targets, ["login"], "left")
+
+
 def loan_sums(
-    counted: DataFrame, targets: DataFrame, rates: DataFrame, clock: ReportClock, rules: Rules = DEFAULT_RULES
+    daily: DataFrame, logins: DataFrame, rates: DataFrame, clock: ReportClock, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The window sums of each borrower per kind, converted at the income date and grossed up for tax.
+    """The window sums of each login per kind of loan, converted at the income date and grossed up for tax.
 
-    Retention loans are never forecast.
+    A borrower's loans are converted once per distinct target and reduced to window segments before
+    they meet the logins, so many logins and many loan days never multiply. Retention loans are never
+    forecast.
     """
-    amounts = counted.join(targets, "login", "left")
-    net_amount = times_rate(times_count("loan_amount", "copies * profile_rows"), "rate")
-    entries = with_rate_on_own_date(amounts, rates, "income_date", clock.bins, keep_unconverted=True).selectExpr(
-        "login",
-        "kind AS measure",
-        "income_date AS pay_date",
-        f"IF(kind = 'retention' AND income_date > {date_sql(clock.report_date)}, NULL, {net_amount}) AS amount",
+    amounts = skew_join(daily, logins.select(*BORROWER_TARGET).distinct(), BORROWER_KEY)
+    net_amount = times_rate(times_count("loan_amount", "copies"), "rate")
+    forecast_retention = f"kind = 'retention' AND income_date > {date_sql(clock.report_date)}"
+    segments = (
+        with_rate_on_own_date(amounts, rates, "income_date", clock.bins, keep_unconverted=True)
+        .groupBy(*BORROWER_TARGET, F.expr("kind AS measure"), clock.segment_start("income_date").alias("pay_date"))
+        .agg(F.expr(f"CAST(sum(IF({forecast_retention}, NULL, {net_amount})) AS DECIMAL(28,10)) AS amount"))
+    )
+    entries = skew_join(logins, segments, BORROWER_TARGET, null_safe=True).selectExpr(
+        "login", "measure", "pay_date", f"{fine_times_count('amount', '(staff_rows * profile_rows)')} AS amount"
     )
     return window_sums(entries, LOAN_KINDS, clock, finish=lambda net: cents(gross_up(net, rules.net_factor)))

@@ -33,18 +33,32 @@ class Compensation:
         self.rules = rules
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, run_date: date) -> Compensation:
-        """A run with all ten windows and the default rules over a folder of source tables."""
-        return cls(Warehouse.from_folder(spark, data_dir), ReportClock.at(run_date))
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, run_date: date, rules: Rules = DEFAULT_RULES
+    ) -> Compensation:
+        """A run with all ten windows over a folder of source tables."""
+        return cls(Warehouse.from_folder(spark, data_dir), ReportClock.at(run_date, rules), rules)
 
     def only(self, basis: str, *year_nrs: int) -> Compensation:
         """The same run narrowed to some windows, which reads only the facts that fall in them."""
         return Compensation(self.tables, self.clock.only(basis, *year_nrs), self.rules)
 
+    @cached_property
+    def current_versions(self) -> DataFrame:
+        """The assignment versions valid on some day from the report date to the run date; checkpointed."""
+        first, last = date_sql(self.clock.report_date), date_sql(self.clock.run_date)
+        overlapping = f"effective_start_date <= {last} AND effective_end_date >= {first}"
+        return checkpoint(self.tables["assignments"].where(overlapping))
+
+    @cached_property
+    def current_salary_rows(self) -> DataFrame:
+        """The salary rows valid on the report date; checkpointed."""
+        return checkpoint(salary.salaries_on(self.tables["salary_details"], self.clock.report_date))
+
     @cached_property
     def covered(self) -> DataFrame:
         """The assignment rows that the report lists."""
-        assignments, lookups = self.tables["assignments"], self.tables["lookups"]
+        assignments, lookups = self.current_versions, self.tables["lookups"]
         return people.covered_assignments(assignments, lookups, self.clock.report_date, self.rules)
 
     @cached_property
@@ -69,7 +83,7 @@ class Compensation:
 
         Every kind of pay needs these, so they are computed once and checkpointed.
         """
-        terms = people.currency_terms(self.tables["salary_details"], self.clock.report_date, self.rules)
+        terms = people.currency_terms(self.current_salary_rows, self.clock.report_date, self.rules)
         return checkpoint(counted_join(people.main_assignments(self.elected), terms, ["main_assignment_id"]))
 
     @cached_property
@@ -134,13 +148,20 @@ class Compensation:
     @cached_property
     def borrowers(self) -> DataFrame:
         """The assignment rows whose loans count."""
-        assignments, lookups = self.tables["assignments"], self.tables["lookups"]
+        assignments, lookups = self.current_versions, self.tables["lookups"]
         return loans.borrowers(assignments, self.population, lookups, self.clock, self.rules)
 
     @cached_property
-    def counted_loans(self) -> DataFrame:
-        """Each borrower's loans with their weights."""
-        return loans.counted_loans(self.income_loans, self.borrowers)
+    def daily_loans(self) -> DataFrame:
+        """Each borrower's loans per day, with their weights."""
+        return loans.daily_loans(self.income_loans)
+
+    @cached_property
+    def borrower_logins(self) -> DataFrame:
+        """The logins that each borrower's loans count for, with their weights and targets; checkpointed."""
+        indebted = self.tables["loans"].select(*loans.BORROWER_KEY).distinct()
+        staff = skew_join(self.borrowers, indebted, loans.BORROWER_KEY, "left_semi")
+        return checkpoint(loans.borrower_logins(staff, self.targets))
 
     def variable_pay_entries(self, day: Column) -> DataFrame:
         """Variable pay in the main currency, added up under the date ``day``, and forecast bonuses."""
@@ -169,7 +190,7 @@ class Compensation:
     @cached_property
     def loan_sums(self) -> DataFrame:
         """Window sums of loans per login."""
-        return loans.loan_sums(self.counted_loans, self.targets, self.rates, self.clock, self.rules)
+        return loans.loan_sums(self.daily_loans, self.borrower_logins, self.rates, self.clock, self.rules)
 
     @cached_property
     def person_sums(self) -> DataFrame:
@@ -203,8 +224,8 @@ class Compensation:
         A person's sums are repeated on each of their rows and must not be added across rows; use
         :meth:`total_income` for that.
         """
-        salary_details, day = self.tables["salary_details"], self.clock.report_date
-        own_salaries = salary.assignment_salaries(salary_details, self.tables["assignments"], day)
+        salary_details, day = self.current_salary_rows, self.clock.report_date
+        own_salaries = salary.assignment_salaries(salary_details, self.current_versions, day)
         current = salary.current_salaries(salary_details, day).withColumnRenamed("salary", "current_salary")
         paid = own_salaries.withColumnRenamed("assignment_id", "paid_id")
         rows = fan_out_join(checkpoint(self.roster), paid, F.expr("assignment_id = paid_id"), ["paid_id"])
@@ -246,9 +267,19 @@ class SingleCountCompensation(Compensation):
         return self.as_reported.categories.groupBy("element_name").agg(F.expr("min(category) AS category"))
 
     @cached_property
-    def counted_loans(self) -> DataFrame:
-        """Each loan once per login."""
-        return self.as_reported.counted_loans.withColumn("copies", F.lit(1))
+    def daily_loans(self) -> DataFrame:
+        """Each loan once."""
+        return self.as_reported.daily_loans.withColumn("copies", F.lit(1))
+
+    @cached_property
+    def borrowers(self) -> DataFrame:
+        """Each borrower once per login."""
+        return self.as_reported.borrowers.select(*loans.BORROWER_KEY, "login").distinct()
+
+    @cached_property
+    def current_versions(self) -> DataFrame:
+        """The same as reported."""
+        return self.as_reported.current_versions
 
 
 def _report_columns(clock: ReportClock) -> list[str]:

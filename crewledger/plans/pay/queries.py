@@ -1,6 +1,8 @@
 """The pay analyses as named queries over a folder of source tables."""
 
+from collections.abc import Iterable
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from crewledger.config import DEFAULT_RUN_DATE
 from crewledger.plans.compensation.people import active_on
 from crewledger.plans.compensation.report import Compensation, SingleCountCompensation
 from crewledger.plans.compensation.variable_pay import total_payments
-from crewledger.plans.pay import grants, income, payroll, salaries
+from crewledger.plans.ledger.snapshots import Screening
+from crewledger.plans.pay import allocation, grants, income, payroll, rule_changes, salaries
 from crewledger.sources.warehouse import Warehouse
 
 
@@ -19,6 +22,23 @@ def income_without_double_counts(spark: SparkSession, data_dir: str, run_date: d
     return income.double_count_effect(run.total_income(), SingleCountCompensation(run).total_income())
 
 
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    rule_files: Iterable[str | Path] = rule_changes.EXAMPLE_RULE_FILES,
+) -> DataFrame:
+    """For each rules file, whose coverage, contracts or income would change if it replaced the default rules."""
+    return rule_changes.rule_change_impact(Warehouse.from_folder(spark, data_dir), run_date, rule_files)
+
+
+def product_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payroll per product and currency, split by headcount without gaining or losing a cent."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    charges = Screening.of_warehouse(tables).accepted(allocation.CHARGE_COLUMNS)
+    return allocation.cost_by_product(tables["payments"], charges)
+
+
 def top_earners(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The twenty highest incomes of the last twelve months in each main currency."""
     return income.top_earners(Compensation.from_folder(spark, data_dir, run_date).only("eff", 1, 2).total_income())

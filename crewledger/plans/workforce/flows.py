@@ -1,5 +1,7 @@
 """Where headcount came from and went to, and what the moves cost."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,11 +110,12 @@ def salary_impact(movements: Movements, salary_details: DataFrame) -> DataFrame:
 
 
 def leaver_exposure(
-    movements: Movements, assignments: DataFrame, equity_grants: DataFrame, loans: DataFrame
+    movements: Movements, assignments: DataFrame, equity_grants: DataFrame, loans: DataFrame, max_date: date = OPEN_END
 ) -> DataFrame:
     """For each termination, the equity units not vested and the loans not repaid by the end of its month.
 
-    Both are added up per month first, so a leaver meets a calendar's worth of rows at most.
+    Both are added up per person and month first, so a termination meets a calendar's worth of rows at
+    most, however many logins the person has.
     """
     leavers = checkpoint(
         movements.causes.where("cause = 'termination'")
@@ -120,7 +123,7 @@ def leaver_exposure(
         .select(*PERSON_PERIOD, "cut_off")
     )
     logins, persons = (
-        leavers.join(assignments.select("party_id", key).dropna().distinct(), "party_id")
+        skew_join(assignments.select("party_id", key).dropna().distinct(), leavers, ["party_id"], "left_semi")
         for key in ("login", "person_id")
     )
     vesting = (
@@ -128,7 +131,7 @@ def leaver_exposure(
         .selectExpr("lower(holder_login) AS login", "schedules")
         .join(logins, "login", "left_semi")
         .selectExpr("login", "inline(schedules)")
-        .where(f"date_to = {date_sql(OPEN_END)}")
+        .where(f"date_to = {date_sql(max_date)}")
         .selectExpr("login", "inline(tranches)")
         .groupBy("login", F.expr("last_day(schedule_date) AS month_end"))
         .agg(F.expr("sum(schedule_amount) AS units"))
@@ -139,8 +142,13 @@ def leaver_exposure(
         .groupBy("person_id", F.expr("last_day(loan_contr_day_dt) AS month_end"))
         .agg(F.expr("count(*) AS loans"))
     )
-    unvested = logins.join(vesting, "login").where("month_end > cut_off").select(*PERSON_PERIOD, "units")
-    unpaid = persons.join(owing, "person_id").where("month_end <= cut_off").select(*PERSON_PERIOD, "loans")
+
+    def per_termination(keys: DataFrame, monthly: DataFrame, key: str, measure: str, counts: str) -> DataFrame:
+        per_party = skew_join(keys, monthly, [key]).groupBy("party_id", "month_end").agg(F.sum(measure).alias(measure))
+        return leavers.join(per_party, "party_id").where(counts).select(*PERSON_PERIOD, measure)
+
+    unvested = per_termination(logins, vesting, "login", "units", "month_end > cut_off")
+    unpaid = per_termination(persons, owing, "person_id", "loans", "month_end <= cut_off")
     return (
         leavers.unionByName(unvested, allowMissingColumns=True)
         .unionByName(unpaid, allowMissingColumns=True)

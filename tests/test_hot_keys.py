@@ -1,5 +1,7 @@
 """Results stay whole when one key holds a third of the rows. The skew is made up for the test."""
 
+from datetime import date, timedelta
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -8,10 +10,13 @@ import pytest
 from crewledger.catalog import NAMED_QUERIES
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.statements import Statements
+from tests.building import assignment, grant, loan, lookup, months_from, period, rate, salary, snapshot, write_sources
 from tests.comparing import assert_matches_sql, connect
-from tests.sessions import sample
+from tests.explaining import intermediate_sizes, most_rows_in_a_step
+from tests.sessions import WITHOUT_BROADCASTS, configured, sample
 
 STATEMENTS = Statements()
+LOGINS, LOAN_DAYS, TERMINATIONS = 4000, 1400, 30
 
 
 @pytest.fixture(scope="module")
@@ -19,12 +24,14 @@ def skewed(tmp_path_factory):
     source, folder = sample("sf0.001"), tmp_path_factory.mktemp("skewed")
     with connect(source) as database:
         login, assignment_id = min(row[:2] for row in database.sql(STATEMENTS["main_assignment_profiles"]).fetchall())
+        (person_id,) = database.sql(f"SELECT min(person_id) FROM assignments WHERE login = '{login}'").fetchone()
     hot_values = {
         "assignments": {"login": login, "position_id": 1},
         "salary_details": {"login": login},
         "reviews": {"subject_login": login},
         "equity_grants": {"holder_login": login},
         "payments": {"assignment_id": assignment_id},
+        "loans": {"assignment_id": assignment_id, "person_id": person_id},
         "headcount_snapshots": {"party_id": 1},
     }
     for table in SCHEMAS:
@@ -49,3 +56,39 @@ def skewed(tmp_path_factory):
 )
 def test_query_matches_its_statement_on_skewed_tables(spark, skewed, name):
     assert assert_matches_sql(NAMED_QUERIES[name](spark, skewed), STATEMENTS[name], skewed) > 0
+
+
+@pytest.fixture(scope="module")
+def one_busy_person(tmp_path_factory):
+    """Thousands of logins on one assignment, a loan of a dollar every day, and a termination every other month."""
+    logins = [f"user{number}" for number in range(LOGINS)]
+    days = [date(2021, 7, 1) + timedelta(number) for number in range(LOAN_DAYS)]
+    months = months_from("2019-01", 2 * TERMINATIONS)
+    lists = ("BUSINESS_GROUP", "LEGAL_ENTITY", "DEPARTMENT", "LOAN_TYPE")
+    place = {"business_group_id": 0, "legal_entity_id": 1, "department_id": 2}
+    return write_sources(
+        tmp_path_factory.mktemp("busy"),
+        lookups=[lookup(number, name, meaning="Sign up") for number, name in enumerate(lists)],
+        assignments=[assignment(1, login, **place) for login in logins],
+        salary_details=[salary(1, None, "2025-06")],
+        loans=[loan(1, 3, day, 1, loan_id=number, currency_id="USD") for number, day in enumerate(days)],
+        fx_rates=[rate("USD", "2024-01-01", "2024-12-31", 0.87)],
+        equity_grants=[grant(login, 1) for login in logins],
+        gl_periods=map(period, months),
+        headcount_snapshots=[snapshot(month, 1 + number % 2) for number, month in enumerate(months)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "test", "count"),
+    [
+        ("loan_window_sums", "signup_cal_sum_2 = 366", LOGINS),
+        ("fx_coverage_audit", f"login_count = {LOGINS}", LOAN_DAYS - 366),
+        ("leaver_exposure", f"unvested_units = {LOGINS}", TERMINATIONS),
+    ],
+)
+def test_logins_are_never_multiplied_by_loan_days_or_terminations(spark, one_busy_person, name, test, count):
+    with configured(spark, WITHOUT_BROADCASTS), intermediate_sizes() as sizes:
+        result = NAMED_QUERIES[name](spark, one_busy_person)
+        assert max(most_rows_in_a_step(result), *sizes) <= 20 * LOGINS
+        assert result.where(test).count() == count

@@ -33,12 +33,13 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, name):
         assert not re.findall("BroadcastExchange", plans_of_matching_run(spark, name))
 
 
-def test_only_estimates_models_and_free_text_lack_a_statement():
+def test_only_estimates_models_free_text_and_other_rules_lack_a_statement():
     assert set(NAMED_QUERIES) - set(STATED) == {
         "approx_payment_quantiles",
         "approx_people_by_unit",
         "attrition_risk",
         "compensation_report_publish",
         "pay_mix_segments",
+        "rule_change_impact",
         "salary_benchmark_model",
     }

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from crewledger.catalog import NAMED_QUERIES
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.plans.compensation import queries as compensation
 from crewledger.plans.ledger import queries as ledger
@@ -31,11 +34,26 @@ def test_narrowed_run_reads_only_its_months_and_columns_and_each_fact_once(spark
     assert steps(plan, "WindowGroupLimit", "Partial")
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("movement_ledger", ["headcount_snapshots"]),
+        ("compensation_report", ["salary_details", "assignments"]),
+        ("payment_outliers", ["payments"]),
+    ],
+)
+def test_large_tables_are_scanned_twice(spark, name, tables):
+    with intermediate_plans() as plans:
+        plans.append(plan_of(NAMED_QUERIES[name](spark, sample("sf0.001"))))
+    for table in tables:
+        assert len(steps("\n\n".join(plans), "Scan parquet", f"/{table}.parquet")) == 2
+
+
 def test_earliest_contract_version_is_picked_before_the_shuffle(spark):
     assert steps(plan_of(compensation.contract_labels(spark, sample("sf0.001"))), "WindowGroupLimit", "Partial")
 
 
-def test_causes_never_shuffle_descriptive_columns_even_when_all_rows_are_doubtful(spark):
+def test_causes_never_shuffle_descriptive_columns_even_when_nothing_is_broadcast(spark):
     with configured(spark, {BROADCAST_LIMIT_SETTING: "-1"}), intermediate_plans() as plans:
         plans.append(plan_of(ledger.movement_causes(spark, sample("sf0.001"))))
     shuffles = steps("\n\n".join(plans), "Exchange")
