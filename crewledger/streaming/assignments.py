@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crewledger.functions.dates import date_sql
 from crewledger.operators.temporal import first_per_key
 from crewledger.sources.schemas import ASSIGNMENTS
+from crewledger.streaming.batches import COMPACT_EVERY
 from crewledger.streaming.upserts import UpsertTable
 
 # The version with the greatest of these wins. They are all its columns, so the winner is unique.
@@ -18,13 +19,10 @@ CURRENT_SCHEMA = T.StructType([ASSIGNMENTS[name] for name in ("assignment_id", *
 
 
 class CurrentAssignments:
-    """The latest version of each assignment, in ``table``. The table is the only state.
+    """The latest version of each assignment, in ``table``, which is the only state. A batch adds just its winners."""
 
-    Keep the number of ``buckets`` for the life of the table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self.table = UpsertTable(spark, root, CURRENT_SCHEMA, f"pmod(hash(assignment_id), {buckets})", _latest_versions)
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+        self.table = UpsertTable(spark, root, CURRENT_SCHEMA, "0", _latest_versions, compact_every)
 
     def writer(self, versions: DataFrame, as_of: date) -> DataStreamWriter:
         """Take in the versions that have started by ``as_of`` and cover at least one day."""
@@ -32,6 +30,6 @@ class CurrentAssignments:
         return self.table.writer(started.select(*CURRENT_SCHEMA.names))
 
 
-def _latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _latest_versions(versions: DataFrame) -> DataFrame:
     newest_first = [F.desc_nulls_last(name) for name in VERSION_ORDER]
-    return first_per_key(stored.unionByName(arrived), ["assignment_id"], newest_first)
+    return first_per_key(versions, ["assignment_id"], newest_first)

@@ -1,16 +1,16 @@
 """The movement ledger, kept current as snapshot rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.plans.ledger.movements import LEDGER_SCHEMA, movement_ledger
-from crewledger.plans.ledger.periods import accounting_months, period_names
+from crewledger.plans.ledger.periods import UNKNOWN_PERIODS, filed_under, load_months, period_names, periods_present
 from crewledger.plans.ledger.snapshots import Screening, in_periods
-from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, LONG, extended
+from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, TEXT, extended
 from crewledger.sources.stores import PartitionedStore
 from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.batches import COMPACT_EVERY, BatchStore
 
 
 class LiveLedger:
@@ -20,12 +20,19 @@ class LiveLedger:
     the periods a batch touches, and their successors, are restated from all their landed rows.
     """
 
-    def __init__(self, spark: SparkSession, tables: Warehouse, root: str, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Warehouse,
+        root: str,
+        rules: Rules = DEFAULT_RULES,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self._tables = tables
         self._root = root
         self._rules = rules
-        landed_schema = extended(HEADCOUNT_SNAPSHOTS, batch_id=LONG)
-        self.landed = PartitionedStore(spark, f"{root}/landed", landed_schema, ["period_name", "batch_id"])
+        filed = extended(HEADCOUNT_SNAPSHOTS, filed_under=TEXT)
+        self.landed = BatchStore(spark, f"{root}/landed", filed, "filed_under", compact_every)
         self.ledger = PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"])
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
@@ -34,13 +41,14 @@ class LiveLedger:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch and restate what it affects."""
-        self.landed.overwrite(batch.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
-        months = accounting_months(self._tables["gl_periods"], self._rules)
-        landed = self.landed.read()
-        touched = period_names(landed.where(f"batch_id = {batch_id}")) & period_names(months)
-        if not touched:
+        months = load_months(self._tables["gl_periods"], self._rules)
+        self.landed.begin(batch_id)
+        self.landed.put(batch.select("*", filed_under(months)), batch_id, rebalance=False)
+        if not (touched := periods_present(batch, months)):
             return
         restated = touched | period_names(in_periods(months, touched), "next_period_name")
         needed = restated | period_names(in_periods(months, restated), "prev_period_name")
-        rows = Screening.of(in_periods(landed, needed).drop("batch_id"), months)
+        # Rows that came before the calendar had their month are filed with the unknown ones.
+        landed = in_periods(self.landed.read({*needed, UNKNOWN_PERIODS}), needed)
+        rows = Screening(landed.drop("filed_under", "batch_id"), months)
         self.ledger.replace(movement_ledger(rows, self._tables["position_statuses"], rules=self._rules), restated)

@@ -10,8 +10,9 @@ from crewledger.functions.money import cents
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.variable_pay import classify_payments, convert_payments, total_payments
 from crewledger.sources.schemas import DATE, INT, LONG, PAYMENTS, TEXT, extended, record
-from crewledger.sources.stores import PartitionedStore
-from crewledger.streaming.upserts import UpsertTable, replace_by_key
+from crewledger.sources.workspace import scratch_table
+from crewledger.streaming.batches import COMPACT_EVERY, BatchStore
+from crewledger.streaming.upserts import UpsertTable, latest_by_key
 
 REQUIRED_COLUMNS = ("assignment_id", "payment_day_dt", "amount", "currency_id")
 
@@ -21,16 +22,17 @@ class PaymentLanding:
 
     Redelivered rows are found in the store itself rather than in streaming state, which would have
     to hold every payment for ever. A copy has the month and arrival time of its original, so only
-    those partitions and row groups are read. Every batch writes partitions of its own.
+    those months are listed and only those row groups are read.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        landed = extended(PAYMENTS, mth_id=INT, batch_id=LONG)
-        receipt = record(mth_id=INT, currency_id=TEXT, received_rows=LONG, batch_id=LONG)
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+        landed = extended(PAYMENTS, mth_id=INT)
+        incomplete = extended(landed, arrival_mth_id=INT)
+        receipt = record(mth_id=INT, currency_id=TEXT, received_rows=LONG)
         self._root = root
-        self.stored = PartitionedStore(spark, f"{root}/payments", landed, ["mth_id", "batch_id"])
-        self.quarantine = PartitionedStore(spark, f"{root}/quarantine", landed, ["batch_id"])
-        self.receipts = PartitionedStore(spark, f"{root}/receipts", receipt, ["batch_id"])
+        self.stored = BatchStore(spark, f"{root}/payments", landed, "mth_id", compact_every)
+        self.quarantine = BatchStore(spark, f"{root}/quarantine", incomplete, "arrival_mth_id", compact_every)
+        self.receipts = UpsertTable(spark, f"{root}/receipts", receipt, "0", _count_up, compact_every)
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         """Land a stream of payments."""
@@ -38,12 +40,14 @@ class PaymentLanding:
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch."""
-        rows = batch.withColumns({"mth_id": month_id("payment_day_dt"), "batch_id": F.lit(batch_id)})
+        rows = batch.withColumn("mth_id", month_id("payment_day_dt"))
         complete = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
-        self.quarantine.overwrite(rows.where(f"NOT ({complete})"))
-        self.stored.overwrite(self._unseen(rows.where(complete), batch_id))
-        received = rows.groupBy("mth_id", "currency_id", "batch_id").agg(F.expr("count(*) AS received_rows"))
-        self.receipts.overwrite(received)
+        arrival = F.coalesce(month_id("insert_date"), F.lit(0))
+        self.quarantine.begin(batch_id)
+        self.quarantine.put(rows.where(f"NOT ({complete})").withColumn("arrival_mth_id", arrival), batch_id)
+        self.stored.begin(batch_id)
+        self.stored.put(self._unseen(rows.where(complete), batch_id), batch_id)
+        self.receipts.upsert(rows.withColumn("received_rows", F.lit(1)), batch_id)
 
     def reconcile(self) -> DataFrame:
         """Per payment month and currency, the rows stored, dropped as copies and quarantined, and the stored amount."""
@@ -66,8 +70,8 @@ class PaymentLanding:
         if not months:
             return rows
         earlier = (
-            self.stored.read()
-            .where(F.col("mth_id").isin(months) & (F.col("batch_id") < batch_id))
+            self.stored.read(months)
+            .where(F.col("batch_id") < batch_id)
             .where(F.col("insert_date").between(local_time(first), local_time(last)))
         )
         identical = " AND ".join(f"arrived.{name} <=> earlier.{name}" for name in PAYMENTS.names)
@@ -77,24 +81,25 @@ class PaymentLanding:
 class VariablePayTotals:
     """Each employee's variable pay per month and category, in their main currency.
 
-    There is a total for every employee and month, too many for streaming state. Each batch is added
-    to exact sums in the stored table instead, and they are rounded only when read.
+    There is a total for every employee and month, too many for streaming state. Each batch adds its
+    exact sums to the stored table instead, and they are rounded only when read.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         schema = record(login=TEXT, mth_id=INT, category=TEXT, amount=DecimalType(38, 10))
-        self._table = UpsertTable(spark, root, schema, "mth_id", lambda old, new: _add_up(old.unionByName(new)))
+        self._table = UpsertTable(spark, root, schema, "mth_id", _add_up, compact_every)
 
     def read(self) -> DataFrame:
         """The current totals, in cents."""
         return self._table.read().withColumn("amount", F.expr(cents("coalesce(amount, 0)")))
 
     def writer(self, payments: DataFrame, run: Compensation) -> DataStreamWriter:
-        """Total a stream of payments by the owners, categories and rates of a report run."""
+        """Total a stream of payments by the owners, categories and rates of a report run, as they are now."""
+        owners = scratch_table(run.owners)
 
         def totals_of(classified: DataFrame) -> DataFrame:
             monthly = total_payments(classified, F.trunc("payment_day_dt", "MM"))
-            converted = convert_payments(monthly, run.owners, run.rates, run.clock, run.rules)
+            converted = convert_payments(monthly, owners, run.rates, run.clock, run.rules)
             return _add_up(converted.withColumn("mth_id", month_id("pay_date")))
 
         return self._table.writer(classify_payments(payments, run.categories, run.clock, run.rules), totals_of)
@@ -106,12 +111,12 @@ class LatePaymentMonitor:
     The state is one row per week and group, so it needs no watermark and the running week is shown too.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         schema = record(
             week_start=DATE, element_group_name_ru=TEXT, payment_count=LONG, late_count=LONG, max_delay_days=INT
         )
-        merge = replace_by_key(["week_start", "element_group_name_ru"])
-        self.table = UpsertTable(spark, root, schema, "year(week_start)", merge)
+        latest = latest_by_key(["week_start", "element_group_name_ru"])
+        self.table = UpsertTable(spark, root, schema, "year(week_start)", latest, compact_every)
 
     def writer(self, payments: DataFrame, grace_days: int = 7) -> DataStreamWriter:
         """Watch a stream of payments; one that arrives over ``grace_days`` after its payment day is late."""
@@ -128,5 +133,9 @@ class LatePaymentMonitor:
         return self.table.writer(weeks)
 
 
+def _count_up(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("mth_id", "currency_id").agg(F.expr("sum(received_rows) AS received_rows"))
+
+
 def _add_up(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy("login", "mth_id", "category").agg(F.expr("sum(amount) AS amount"))

@@ -7,50 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewledger.operators.temporal import first_per_key
 from crewledger.sources.schemas import INT, extended
-from crewledger.sources.stores import PartitionedStore, path_exists
-from crewledger.sources.workspace import checkpoint
+from crewledger.streaming.batches import COMPACT_EVERY, BatchStore
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
-# Whatever the cluster's defaults, a pending merge replaces the last one and is marked when it is complete.
-_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-
-def replace_by_key(keys: Sequence[str]) -> Merge:
-    """The merge in which a changed row replaces the stored one with its key; null keys match each other."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    return merge
+def latest_by_key(keys: Sequence[str]) -> Step:
+    """The rule by which a key's row of the latest batch wins; null keys match each other."""
+    return lambda rows: first_per_key(rows, keys, [F.desc("batch_id")])
 
 
 class UpsertTable:
-    """A table under ``root`` of which each batch rewrites only the partitions it touches.
-
-    Merged partitions are first written aside and only then copied into place. A replayed batch finds
-    its finished merge and only copies it again, so a crash neither loses unchanged rows nor applies
-    a batch twice.
+    """A table under ``root`` to which each batch only adds its changes. They are resolved on reading and compacting.
 
     Args:
         partitioning: SQL for a non-null integer that depends on a row's key alone.
-        merge: Combines the stored rows of the touched partitions with a batch.
+        resolve: Reduces rows, which have a ``batch_id``, to one per key. It may be applied to its own results.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partitioning: str, merge: Merge):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        partitioning: str,
+        resolve: Step,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self._root = root
-        self._partitioning = partitioning
-        self._merge = merge
-        self._store = PartitionedStore(spark, f"{root}/table", extended(schema, part=INT), ["part"])
+        self._columns = [*schema.names, f"int({partitioning}) AS part"]
+        self._resolve = resolve
+        parted = extended(schema, part=INT)
+        self._store = BatchStore(spark, f"{root}/table", parted, "part", compact_every, self._merged)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._store.read().drop("part")
+        return self._merged(self._store.read()).drop("part")
 
-    def writer(self, stream: DataFrame, changes_of: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, changes_of: Step | None = None) -> DataStreamWriter:
         """A stream writer that upserts every batch, or the changes derived from it."""
 
         def upsert_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,16 +56,9 @@ class UpsertTable:
         return writer.foreachBatch(upsert_batch)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table."""
-        pending = f"{self._root}/pending"
-        merged = f"{pending}/batch_id={batch_id}"
-        part = f"{self._partitioning} AS part"
-        changes = checkpoint(batch)
-        touched = [row.part for row in changes.selectExpr(part).distinct().collect()]
-        if not touched:
-            return
-        if not (path_exists(self._spark, f"{pending}/_SUCCESS") and path_exists(self._spark, merged)):
-            rows = self._merge(self._store.read().where(F.col("part").isin(touched)).drop("part"), changes)
-            writer = rows.selectExpr("*", part, f"{batch_id} AS batch_id").write.options(**_WHOLE_AND_MARKED)
-            writer.parquet(pending, "overwrite", "batch_id")
-        self._store.overwrite(self._spark.read.schema(self._store.schema).parquet(merged))
+        """Add one batch to the table."""
+        self._store.begin(batch_id)
+        self._store.put(self._merged(batch.withColumn("batch_id", F.lit(batch_id))), batch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows).selectExpr(*self._columns)

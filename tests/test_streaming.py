@@ -30,6 +30,7 @@ from tests.building import (
     write_table,
 )
 from tests.comparing import rows_of
+from tests.explaining import intermediate_plans
 
 
 class Feed:
@@ -100,7 +101,10 @@ def test_totals_are_rounded_once_over_all_batches(spark, tmp_path):
     a_little = payment(1, "2022-01-10", 0.01, currency_id="KZT")
     feed.deliver(a_little, payment(1, "2025-06-10", 50), payment(2, "2025-06-10", 9))
     assert set(rows_of(job.read())) == {("anna", 202201, "bonus", 0), ("anna", 202506, "bonus", 50)}
-    feed.deliver(a_little)
+    with intermediate_plans() as plans:
+        feed.deliver(a_little)
+    owners, *of_the_batch = plans
+    assert "assignments" in owners and of_the_batch and not any("/assignments" in plan for plan in of_the_batch)
     assert set(rows_of(job.read())) == {("anna", 202201, "bonus", Decimal("0.01")), ("anna", 202506, "bonus", 50)}
 
 
@@ -118,19 +122,42 @@ def test_monitor_updates_a_week_in_place(spark, tmp_path):
 
 
 def test_current_assignments_survive_a_crash_that_destroys_the_partition_being_replaced(spark, tmp_path, monkeypatch):
-    job = CurrentAssignments(spark, str(tmp_path / "store"), buckets=1)
+    job = CurrentAssignments(spark, str(tmp_path / "store"), compact_every=2)
     feed = Feed(spark, tmp_path / "feed", "assignments", lambda versions: job.writer(versions, DEFAULT_RUN_DATE))
     newer = assignment(1, "newer", effective_start_date="2024-01-01")
     future = assignment(1, "future", effective_start_date="2026-01-01")
-    feed.deliver(newer, assignment(2, "untouched"), assignment(3, None))
+    feed.deliver(newer, assignment(2, "untouched"))
+    feed.deliver(assignment(3, None))
 
-    def lose_old_files(store, rows):
+    def lose_old_files(store, rows, partitions):
         shutil.rmtree(f"{store.path}/part=0")
         raise OSError("lost between removing the old files and adding the new")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedStore, "overwrite", lose_old_files)
+        patch.setattr(PartitionedStore, "replace", lose_old_files)
         feed.deliver(assignment(1, "older"), future, assignment(3, "tie"))
     feed.restart()
     logins = job.table.read().select("assignment_id", "login")
     assert sorted(rows_of(logins)) == [(1, "newer"), (2, "untouched"), (3, "tie")]
+
+
+def test_small_batch_leaves_the_stored_files_alone(spark, tmp_path):
+    job = CurrentAssignments(spark, str(tmp_path / "store"))
+    feed = Feed(spark, tmp_path / "feed", "assignments", lambda versions: job.writer(versions, DEFAULT_RUN_DATE))
+    feed.deliver(*(assignment(number, "first") for number in range(2000)))
+    stored = set(job.table.read().inputFiles())
+    feed.deliver(*(assignment(number, "second") for number in range(40)))
+    assert stored < set(job.table.read().inputFiles())
+    assert spark.read.parquet(*set(job.table.read().inputFiles()) - stored).count() == 40
+    assert dict(job.table.read().groupBy("login").count().collect()) == {"first": 1960, "second": 40}
+
+
+def test_compaction_merges_batch_folders_and_changes_no_row(spark, tmp_path):
+    job = PaymentLanding(spark, str(tmp_path / "store"), compact_every=3)
+    for batch_id in (0, 1, 2, 3, 3):
+        rows = [payment(1, "2025-01-10", amount) for amount in (100, batch_id, None)]
+        write_table(tmp_path / f"{batch_id}.parquet", "payments", rows)
+        job.land(spark.read.parquet(f"{tmp_path}/{batch_id}.parquet"), batch_id)
+    folders = (tmp_path / "store" / "payments" / "mth_id=202501").glob("batch_id=*")
+    assert sorted(folder.name for folder in folders) == ["batch_id=-1", "batch_id=3"]
+    assert rows_of(job.reconcile()) == [(202501, "RUB", 5, 3, 4, 106)]
