@@ -4,21 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.catalog import NAMED_QUERIES
+from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.jobs.backfill import backfill_income, income_store
 from crewledger.jobs.loading import SnapshotStore
-from crewledger.jobs.publishing import publish_table
+from crewledger.jobs.nightly import NightlyRun, named_ledger
+from crewledger.jobs.publishing import check_target, publish_table
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.windows import ReportClock
-from crewledger.plans.ledger.periods import accounting_months
+from crewledger.plans.ledger.periods import load_months
+from crewledger.plans.ledger.snapshots import Screening
+from crewledger.plans.ledger.versions import version_history
+from crewledger.plans.pay.rule_changes import rule_change_impact
 from crewledger.session import build_session
-from crewledger.sources.warehouse import Warehouse, check_folder
+from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.assignments import CurrentAssignments
 from crewledger.streaming.feeds import catch_up, read_feed
 from crewledger.streaming.ledger import LiveLedger
@@ -26,6 +32,14 @@ from crewledger.streaming.payments import LatePaymentMonitor, PaymentLanding, Va
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Where a command reads and writes.
+PLACES = {
+    "source": "folder of the source tables",
+    "namespace": "catalog namespace of the source tables",
+    "store": "folder that the job keeps its tables in",
+    "target": "catalog namespace that the job keeps its tables in",
+}
+
 # The source table that each stream follows.
 STREAM_TABLES = {
     "ledger": "headcount_snapshots",
@@ -46,26 +60,37 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write them all."""
-    check_folder(spark, args.source)
     query = NAMED_QUERIES[args.name]
     clock = {"run_time": args.at, "run_date": args.at.date()}
     result = query(spark, args.source, **{k: v for k, v in clock.items() if k in inspect.signature(query).parameters})
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(result, args)
+
+
+def _impact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show whose figures in the report would change under other rules files."""
+    _deliver(rule_change_impact(_tables(spark, args), args.at.date(), args.proposed, _rules(args)), args)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the snapshots into an effective-dated history with all their columns."""
+    _deliver(version_history(Screening.of_warehouse(_tables(spark, args), _rules(args))), args)
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the ledger and its log and publish the report, as named tables from named tables."""
+    NightlyRun(spark, args.namespace, args.target, _rules(args)).run(args.at)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen the snapshots and store them by period."""
     tables = _tables(spark, args)
-    months = accounting_months(tables["gl_periods"])
+    months = load_months(tables["gl_periods"], _rules(args))
     SnapshotStore(spark, args.store).load(tables["headcount_snapshots"], months, args.periods)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload the stale periods of the stored ledger, the named ones or all."""
-    job = LedgerRefresh(spark, _tables(spark, args), args.store)
+    job = _ledger_job(spark, args)
     if args.all:
         job.refresh_all(args.at)
     elif args.periods:
@@ -76,17 +101,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _recompute(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the movements of stored periods anew without reloading them."""
-    LedgerRefresh(spark, _tables(spark, args), args.store).recompute(args.periods)
+    _ledger_job(spark, args).recompute(args.periods)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase from the stored ledger the names of people gone since before a day."""
+    _ledger_job(spark, args).erase_leavers(args.cut_off)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the compensation report as a described catalog table."""
+    check_target(spark, args.table)
     publish_table(_report_run(spark, args).report(), args.table, args.store, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store total income as of several run dates."""
-    backfill_income(_tables(spark, args), income_store(spark, args.store), args.run_dates)
+    backfill_income(_tables(spark, args), income_store(spark, args.store), args.run_dates, _rules(args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +125,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = read_feed(spark, args.feed, STREAM_TABLES[args.job])
     match args.job:
         case "ledger":
-            writer = LiveLedger(spark, _tables(spark, args), args.store).writer(feed)
+            writer = LiveLedger(spark, _tables(spark, args), args.store, _rules(args)).writer(feed)
         case "assignments":
             writer = CurrentAssignments(spark, args.store).writer(feed, args.at.date())
         case "payment-landing":
@@ -109,42 +140,78 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         catch_up(writer)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse.from_folder(spark, args.source, checked=True)
+    return Warehouse.from_folder(spark, args.source) if args.source else Warehouse.from_catalog(spark, args.namespace)
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    rules = Rules.from_file(args.rules) if args.rules else DEFAULT_RULES
+    return replace(rules, cause_labels=True) if args.labels else rules
+
+
+def _ledger_job(spark: SparkSession, args: argparse.Namespace) -> LedgerRefresh:
+    if args.target:
+        return named_ledger(spark, _tables(spark, args), args.target, _rules(args))
+    return LedgerRefresh(spark, _tables(spark, args), args.store, _rules(args))
 
 
 def _report_run(spark: SparkSession, args: argparse.Namespace) -> Compensation:
-    return Compensation(_tables(spark, args), ReportClock.at(args.at.date()))
+    rules = _rules(args)
+    return Compensation(_tables(spark, args), ReportClock.at(args.at.date(), rules), rules)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Command, *, store: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, *places: Sequence[str], rules: bool = True) -> argparse.ArgumentParser:
+        """A command that needs exactly one option of each group of ``places``."""
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--source", required=True, help="folder of the source tables")
+        options.set_defaults(run=run, labels=False)
+        for choices in places:
+            group = options.add_mutually_exclusive_group(required=True)
+            for place in choices:
+                group.add_argument(f"--{place}", help=PLACES[place])
         options.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time (default now)")
-        if store:
-            options.add_argument("--store", required=True, help="folder that the job keeps its tables in")
+        if rules:
+            options.add_argument("--rules", help="JSON file of business codes and settings")
         return options
 
-    query = command("query", _query, store=False)
+    sources, store, ledger = ("source", "namespace"), ("store",), ("store", "target")
+
+    query = command("query", _query, ["source"], rules=False)
     query.add_argument("name", choices=NAMED_QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="new folder to write the result to as Parquet")
+    impact = command("impact", _impact, sources)
+    impact.add_argument("proposed", nargs="+", help="rules files to compare with --rules or the defaults")
+    for options in (query, impact, command("history", _history, sources)):
+        options.add_argument("--output", help="new folder to write the result to as Parquet")
 
-    scope = command("refresh", _refresh).add_mutually_exclusive_group()
+    refresh = command("refresh", _refresh, sources, ledger)
+    scope = refresh.add_mutually_exclusive_group()
     scope.add_argument("--periods", nargs="+", help="reload these periods, stale or not")
     scope.add_argument("--all", action="store_true", help="reload every period that has rows")
+    recompute = command("recompute", _recompute, sources, ledger)
+    recompute.add_argument("--periods", nargs="+", required=True)
+    nightly = command("nightly", _nightly, ["namespace"], ["target"])
+    backfill = command("backfill", _backfill, sources, store)
+    backfill.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
 
-    command("load", _load).add_argument("--periods", nargs="+", help="periods to replace (default all)")
-    command("recompute", _recompute).add_argument("--periods", nargs="+", required=True)
-    command("backfill", _backfill).add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
-    command("publish", _publish).add_argument("--table", required=True, help="name of the table in the catalog")
+    command("erase", _erase, sources, ledger).add_argument("--cut-off", type=date.fromisoformat, required=True)
+    command("load", _load, sources, store).add_argument("--periods", nargs="+", help="periods to replace (default all)")
+    command("publish", _publish, sources, store).add_argument("--table", required=True, help="name in the catalog")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, sources, store)
     stream.add_argument("job", choices=STREAM_TABLES)
     stream.add_argument("--feed", required=True, help="folder in which new Parquet files arrive")
     stream.add_argument("--every", help="keep running with this pause, such as '5 minutes'")
+
+    for options in (refresh, recompute, nightly, stream):
+        options.add_argument("--labels", action="store_true", help="store the ledger's causes as Russian labels")
     return parser

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.plans.ledger.periods import period_names
+from crewledger.plans.ledger.periods import UNKNOWN_PERIODS, filed_under, period_names, periods_present, require_periods
 from crewledger.plans.ledger.snapshots import REJECT_REASONS, Screening, in_periods
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, LONG, TEXT, extended
 from crewledger.sources.stores import PartitionedStore
@@ -14,17 +14,25 @@ QUARANTINE_SCHEMA = extended(HEADCOUNT_SNAPSHOTS, reject_reason=TEXT, copies=LON
 
 
 class SnapshotStore:
-    """The ``accepted`` rows of each period, and in ``quarantine`` the rejected ones with their reason."""
+    """The ``accepted`` rows of each period, and in ``quarantine`` the rejected ones with their reason.
+
+    Rows of anything but an accounting month share one partition of the quarantine, however many names they use.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.accepted = PartitionedStore(spark, f"{root}/snapshots", HEADCOUNT_SNAPSHOTS, ["period_name"])
-        self.quarantine = PartitionedStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, ["period_name"])
+        filed = extended(QUARANTINE_SCHEMA, filed_under=TEXT)
+        self.quarantine = PartitionedStore(spark, f"{root}/quarantine", filed, ["filed_under"])
 
     def load(self, snapshots: DataFrame, months: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Replace the named periods, by default all that occur, wholly. One without rows ends up empty."""
-        periods = period_names(snapshots) if periods is None else periods
-        screening = Screening.of(in_periods(snapshots, periods), months)
-        self.quarantine.replace(screening.rejected(), periods)
+        """Replace the named accounting months, by default all that occurs, wholly. One without rows ends up empty."""
+        if periods is None:
+            periods = periods_present(snapshots, months)
+            screening, quarantined = Screening(snapshots, months), {*periods, UNKNOWN_PERIODS}
+        else:
+            require_periods(periods, period_names(months), "an accounting month")
+            screening, quarantined = Screening(in_periods(snapshots, periods), months), periods
+        self.quarantine.replace(screening.rejected().select("*", filed_under(months)), quarantined)
         self.accepted.replace(screening.accepted(), periods)
 
     def contents(self) -> DataFrame:

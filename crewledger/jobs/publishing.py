@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crewledger.functions.text import text_sql
+from crewledger.sources.stores import table_location
+
+
+def require_namespace(spark: SparkSession, namespace: str) -> None:
+    """Raise ``ValueError`` unless the catalog has the namespace."""
+    if not spark.catalog.databaseExists(namespace):
+        raise ValueError(f"There is no namespace {namespace}; named tables need a lasting catalog that has it")
+
+
+def check_target(spark: SparkSession, name: str) -> None:
+    """Raise ``ValueError`` if :func:`publish_table` could not take the name."""
+    if namespace := name.rpartition(".")[0]:
+        require_namespace(spark, namespace)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an earlier publication; replacing it would destroy it")
 
 
 def publish_table(
@@ -14,19 +29,33 @@ def publish_table(
 ) -> None:
     """Publish ``rows`` as the table ``name``, in place of any earlier one, with every column described.
 
-    Each publication gets its own subfolder of ``folder``, and the name moves to it only once it is
-    complete. A failed run leaves the earlier one in place, and running readers keep their files.
+    Each publication gets its own subfolder of ``folder``, and the name moves to it in one step once it
+    is complete. A failed run leaves the earlier one in place, and running readers keep their files. Only
+    if columns or descriptions have changed is the table made anew, and restored if that fails.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an earlier publication; dropping it would destroy it")
+    check_target(spark, name)
     described = T.StructType(
         [T.StructField(f.name, f.dataType, metadata={"comment": column_descriptions[f.name]}) for f in rows.schema]
     )
     edition = f"{folder}/{uuid.uuid4().hex}"
     rows.to(described).write.parquet(edition)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, edition, "parquet", described, description)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, edition, "parquet", described, description)
+        return
+
+    earlier = spark.table(name).schema, spark.catalog.getTable(name).description
+    if earlier == (described, description):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {text_sql(edition)}", args={"name": name})
+        spark.catalog.refreshTable(name)
+        return
+    earlier_edition = table_location(spark, name)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    try:
+        spark.catalog.createTable(name, edition, "parquet", described, description)
+    except Exception:
+        spark.catalog.createTable(name, earlier_edition, "parquet", *earlier)
+        raise
 
 
 def table_catalog(spark: SparkSession, name: str) -> DataFrame:

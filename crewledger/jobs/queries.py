@@ -11,9 +11,11 @@ from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.publishing import publish_table, table_catalog
 from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
 from crewledger.plans.compensation.report import Compensation
-from crewledger.plans.ledger.periods import accounting_months
+from crewledger.plans.ledger.periods import load_months
+from crewledger.plans.ledger.snapshots import Screening
+from crewledger.plans.ledger.versions import version_history
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint, new_folder
+from crewledger.sources.workspace import checkpoint, new_folder, scratch_table
 
 # A January run, which has no window 1; a run on the first of a month; and the default one.
 DEFAULT_BACKFILL_DATES = (date(2025, 1, 15), date(2025, 3, 1), DEFAULT_RUN_DATE)
@@ -32,12 +34,20 @@ def compensation_report_publish(
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all snapshots into a store, and account for every source row per period."""
-    tables = Warehouse.from_folder(spark, data_dir, checked=True)
+    tables = Warehouse.from_folder(spark, data_dir)
     store = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    store.load(tables["headcount_snapshots"], accounting_months(tables["gl_periods"]))
+    store.load(tables["headcount_snapshots"], load_months(tables["gl_periods"]))
     return store.reconcile(tables["headcount_snapshots"])
 
 
+def snapshot_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each unchanged stretch of a snapshot row once, and give its dates, what changed and its main columns."""
+    versions = scratch_table(version_history(Screening.of_warehouse(Warehouse.from_folder(spark, data_dir))))
+    stretch = ("version_nr", "valid_from", "valid_to", "period_count", "changed_columns")
+    main_columns = ("party_id", "position_id", "bo_id", "actual_headcount")
+    return versions.select("assignment_id", "concat_key", *stretch, *main_columns)
+
+
 def income_backfill(
     spark: SparkSession, data_dir: str, run_dates: Iterable[date] = DEFAULT_BACKFILL_DATES
 ) -> DataFrame:

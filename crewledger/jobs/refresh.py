@@ -2,29 +2,32 @@
 
 However many periods are due, they are computed in one plan and then logged in one atomic step. A run
 that fails anywhere leaves the log as it was, so the next run makes the same plan and redoes it,
-successors included.
+successors included. A run lists and reads only the folders of its periods and their predecessors.
 """
 
 import logging
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import local_time
+from crewledger.jobs.erasure import ErasedPeople, long_gone
 from crewledger.jobs.loading import QUARANTINE_SCHEMA
-from crewledger.plans.ledger.movements import LEDGER_SCHEMA, movement_ledger, reset_movements
-from crewledger.plans.ledger.periods import accounting_months, period_names, refresh_plan
+from crewledger.plans.ledger.movements import LEDGER_SCHEMA, Movements, reset_movements
+from crewledger.plans.ledger.periods import load_months, period_names, periods_present, refresh_plan, require_periods
 from crewledger.plans.ledger.snapshots import IS_REVERSAL, Screening, in_periods
-from crewledger.sources.schemas import INT, TEXT, TIME, record
-from crewledger.sources.stores import PartitionedStore
+from crewledger.sources.schemas import INT, TEXT, TIME, extended, record
+from crewledger.sources.stores import PartitionedStore, folder_entries
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint
+from crewledger.sources.workspace import held_locally
 
 logger = logging.getLogger(__name__)
 
+LOG_SCHEMA = record(period_name=TEXT, loaded_at=TIME)
+
 
 class RefreshLog:
     """When each period was last loaded: one row of ``period_name`` and ``loaded_at`` per period.
@@ -34,60 +37,83 @@ class RefreshLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = PartitionedStore(spark, path, record(period_name=TEXT, loaded_at=TIME, version=INT), [])
+        self._spark = spark
+        self._versions = PartitionedStore(spark, path, extended(LOG_SCHEMA, version=INT), ["version"])
 
     def read(self) -> DataFrame:
         """The current log."""
-        return self._versions.read().where(f"version = {self._latest_version()}").drop("version")
+        return self._versions.read([self._latest_version()]).drop("version")
 
     def upsert(self, loads: DataFrame) -> None:
         """Set the load time of the periods in ``loads`` and keep that of all others."""
-        merged = self.read().join(loads, "period_name", "left_anti").unionByName(loads)
-        self._versions.append(merged.withColumn("version", F.lit(self._latest_version() + 1)).coalesce(1))
+        others = self.read().where(~F.col("period_name").isin(sorted(period_names(loads))))
+        self._commit(others.unionByName(loads).coalesce(1))
+
+    def _commit(self, log: DataFrame) -> None:
+        self._versions.append(log.withColumn("version", F.lit(self._latest_version() + 1)))
 
     def _latest_version(self) -> int:
-        return self._versions.read().selectExpr("coalesce(max(version), 0)").first()[0]
+        begun = sorted(int(name.partition("=")[2]) for name in folder_entries(self._spark, self._versions.path))
+        return next((nr for nr in reversed(begun) if folder_entries(self._spark, self._versions.folder_of(nr))), 0)
 
 
 class LedgerRefresh:
-    """The refresh job of the ledger stored under ``root``, with its ``quarantine`` and its ``log``."""
+    """The refresh job of the ledger stored under ``root``, with its ``quarantine``, ``log`` and ``erased`` people.
 
-    def __init__(self, spark: SparkSession, tables: Warehouse, root: str, rules: Rules = DEFAULT_RULES):
+    A ``ledger`` or ``log`` that is given is used instead of the one under ``root``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Warehouse,
+        root: str,
+        rules: Rules = DEFAULT_RULES,
+        *,
+        ledger: PartitionedStore | None = None,
+        log: RefreshLog | None = None,
+    ):
         self.tables = tables
         self.rules = rules
-        self.months = checkpoint(accounting_months(tables["gl_periods"], rules))
-        self.ledger = PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"])
+        self.months = load_months(tables["gl_periods"], rules)
+        self.ledger = ledger or PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"])
         self.quarantine = PartitionedStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, ["period_name"])
-        self.log = RefreshLog(spark, f"{root}/refresh_log")
+        self.log = log or RefreshLog(spark, f"{root}/refresh_log")
+        self.erased = ErasedPeople(spark, f"{root}/erased_people", [self.ledger, self.quarantine])
 
     def refresh_stale(self, run_time: datetime) -> set[str]:
         """Refresh the periods that their statuses and the log show to be due, and return their names."""
-        due = period_names(refresh_plan(self.months, self.log.read(), run_time, self.rules))
-        self.refresh(due, run_time)
+        log = held_locally(self.log.read())
+        due = period_names(refresh_plan(self.months, log, run_time, self.rules))
+        self._reload(due, period_names(log), run_time)
         return due
 
     def refresh_all(self, run_time: datetime) -> None:
         """Refresh every accounting month that has snapshot rows, as when filling a new store."""
-        self.refresh(period_names(self.tables["headcount_snapshots"]) & period_names(self.months), run_time)
+        self.refresh(periods_present(self.tables["headcount_snapshots"], self.months), run_time)
 
     def refresh(self, periods: Collection[str], run_time: datetime) -> None:
         """Reload the named periods from the source, whatever their status, and log them as loaded at ``run_time``."""
-        if not periods:
-            return
-        self._require_accounting_months(periods)
-        logger.info("Refreshing %s", ", ".join(sorted(periods)))
-        fresh = Screening.of(in_periods(self.tables["headcount_snapshots"], periods), self.months)
-        self.quarantine.replace(fresh.rejected(), periods)
-        self._rebuild(periods, fresh)
-        self.log.upsert(in_periods(self.months, periods).select("period_name", local_time(run_time).alias("loaded_at")))
+        require_periods(periods, period_names(self.months), "an accounting month")
+        self._reload(periods, period_names(self.log.read()), run_time)
 
     def recompute(self, periods: Collection[str]) -> None:
-        """Derive the movements of the named periods anew from their stored rows, without reloading or logging."""
-        if not periods:
-            return
-        self._require_accounting_months(periods)
-        logger.info("Recomputing %s", ", ".join(sorted(periods)))
-        self._rebuild(periods, Screening.of(self._stored_snapshots(periods), self.months))
+        """Derive the movements of loaded periods anew from their stored rows, without reloading or logging.
+
+        If this is interrupted while it replaces them, the next run of any kind completes it first.
+        """
+        logged = period_names(self.log.read()) & period_names(self.months)
+        require_periods(periods, logged, "a loaded period")
+        self.ledger.recover()
+        if periods:
+            logger.info("Recomputing %s", ", ".join(sorted(periods)))
+            movements = self._compare(Screening(self._stored_snapshots(periods), self.months), periods, logged)
+            self.ledger.rewrite(self._entries(movements), periods)
+
+    def erase_leavers(self, cut_off: date) -> None:
+        """Erase the names and logins of everyone gone since before ``cut_off``, now and from all later reloads."""
+        self.ledger.recover()
+        self.erased.add(long_gone(self.ledger.read(), self.tables["assignments"], cut_off, self.rules))
 
     def rows(self) -> DataFrame:
         """The stored ledger with each period's ``loaded_at``."""
@@ -107,17 +133,25 @@ class LedgerRefresh:
             )
         )
 
-    def _rebuild(self, periods: Collection[str], screening: Screening) -> None:
+    def _reload(self, periods: Collection[str], logged: set[str], run_time: datetime) -> None:
+        self.ledger.recover()
+        self.quarantine.recover()
+        if not periods:
+            return
+        logger.info("Refreshing %s", ", ".join(sorted(periods)))
+        fresh = Screening(in_periods(self.tables["headcount_snapshots"], periods), self.months)
+        movements = self._compare(fresh, periods, logged)
+        self.quarantine.replace(self.erased.masked(fresh.rejected(movements.conflicts)), periods)
+        self.ledger.replace(self._entries(movements), periods)
+        self.log.upsert(in_periods(self.months, periods).select("period_name", local_time(run_time).alias("loaded_at")))
+
+    def _compare(self, screening: Screening, periods: Collection[str], logged: set[str]) -> Movements:
         """A predecessor that is not rebuilt too is read from the ledger, since its source may have changed unseen."""
-        predecessors = period_names(in_periods(self.months, periods), "prev_period_name")
-        stored = (predecessors & period_names(self.log.read())) - set(periods)
-        rows = screening.plus(self._stored_snapshots(stored))
-        statuses = self.tables["position_statuses"]
-        self.ledger.replace(movement_ledger(rows, statuses, periods, stored.union(periods), self.rules), periods)
+        stored = (period_names(in_periods(self.months, periods), "prev_period_name") & logged) - set(periods)
+        return Movements(screening.plus(self._stored_snapshots(stored)), (), periods, stored.union(periods))
 
-    def _stored_snapshots(self, periods: Collection[str]) -> DataFrame:
-        return reset_movements(in_periods(self.ledger.read(), periods))
+    def _entries(self, movements: Movements) -> DataFrame:
+        return self.erased.masked(movements.entries(self.tables["position_statuses"], LEDGER_SCHEMA.names, self.rules))
 
-    def _require_accounting_months(self, periods: Collection[str]) -> None:
-        if unknown := set(periods) - period_names(self.months):
-            raise ValueError(f"Not an accounting month: {', '.join(sorted(unknown))}")
+    def _stored_snapshots(self, periods: Collection[str]) -> DataFrame:
+        return reset_movements(self.ledger.read(periods))

@@ -1,6 +1,6 @@
 """Publishing, backfilling and the command line."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,6 +10,7 @@ from crewledger.jobs.backfill import income_store
 from crewledger.jobs.publishing import publish_table
 from crewledger.jobs.queries import compensation_report_publish
 from crewledger.plans.compensation.descriptions import TABLE_DESCRIPTION
+from crewledger.sources.schemas import SCHEMAS
 from crewledger.statements import Statements
 from tests.building import (
     assignment,
@@ -49,6 +50,64 @@ def test_publishing_refuses_to_replace_a_table_that_owns_its_files(spark, tmp_pa
     assert spark.table("precious").count() == 3
 
 
+def test_failed_publication_leaves_the_earlier_one_readable(spark, tmp_path, monkeypatch):
+    def publish(rows, description="A table"):
+        publish_table(rows, "edition", f"{tmp_path}/a folder", description, {"id": "An id"})
+
+    def fail_once(*_):
+        monkeypatch.undo()
+        raise OSError("the catalog went away")
+
+    publish(spark.range(1))
+    publish(spark.range(3))
+    with pytest.raises(Exception, match="task failed"):
+        publish(spark.range(1).selectExpr("bigint(raise_error('task failed')) AS id"))
+    monkeypatch.setattr(type(spark.catalog), "createTable", fail_once)
+    with pytest.raises(OSError):
+        publish(spark.range(5), "Described anew")
+    assert (spark.table("edition").count(), spark.catalog.getTable("edition").description) == (3, "A table")
+
+
+def test_publishing_checks_the_namespace_before_it_writes(spark, tmp_path):
+    with pytest.raises(ValueError, match="no namespace nowhere"):
+        publish_table(spark.range(1), "nowhere.report", str(tmp_path), "A table", {"id": "An id"})
+    assert not list(tmp_path.iterdir())
+
+
+def test_nightly_command_goes_from_named_tables_to_named_tables(spark, tmp_path):
+    months = months_from("2025-05", 2)
+    folder = write_sources(
+        tmp_path / "sources",
+        gl_periods=[period(month, statuses=[status("O", None)]) for month in months],
+        headcount_snapshots=[snapshot(months[0], 1), snapshot(months[1], 2)],
+        assignments=[assignment(1, "anna", assignment_status_type_id=8), assignment(2, "boris")],
+    )
+    (tmp_path / "rules.json").write_text('{"ended_status_ids": [3, 8]}')
+    command = ["nightly", "--namespace", "hr", "--target", "marts", "--labels", "--rules", f"{tmp_path}/rules.json"]
+    for namespace in ("hr", "marts"):
+        spark.sql(f"CREATE NAMESPACE {namespace}")
+    with pytest.raises(Exception, match="assignments"):
+        main(command)
+    assert spark.sql("SHOW TABLES IN marts").where("NOT isTemporary").isEmpty()
+
+    for table in SCHEMAS:
+        spark.catalog.createTable(f"hr.{table}", f"{folder}/{table}.parquet", "parquet")
+    for day in (14, 15):
+        main([*command, "--at", f"2025-07-{day}"])
+        assert sorted(rows_of(spark.table("marts.refresh_log"))) == [(name, datetime(2025, 7, day)) for name in months]
+    causes = rows_of(spark.table("marts.ledger").orderBy("period_name", "party_id").select("cause"))
+    assert causes == [(None,), ("увольнение",), ("найм",)]
+    assert rows_of(spark.table("marts.report").select("login")) == [("boris",)]
+
+
+def test_rows_of_any_number_of_unknown_periods_share_one_partition(spark, tmp_path):
+    rows = [snapshot("2024-01", number, period_name=f"junk {number}") for number in range(50)]
+    source = write_sources(tmp_path / "sources", gl_periods=[period("2024-01")], headcount_snapshots=rows)
+    main(["load", "--source", source, "--store", f"{tmp_path}/store"])
+    (partition,) = (tmp_path / "store" / "quarantine").glob("*=*")
+    assert spark.read.parquet(str(partition)).select("period_name").distinct().count() == 50
+
+
 def test_backfill_replaces_only_its_own_run_dates(spark, tmp_path):
     def backfill(name, amount, *run_dates, **terms):
         jobs, salaries = [assignment(1, "anna", **terms)], [salary(1, "anna", "2024-06", amount)]

@@ -2,8 +2,10 @@
 
 import shutil
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewledger import Warehouse
@@ -109,6 +111,68 @@ def test_period_whose_predecessor_was_never_loaded_has_no_deltas(spark, tmp_path
     assert rows_of(job.control_totals()) == [(MAR, None, 2, 0, 2, None, FIRST_RUN)]
 
 
+def test_recompute_refuses_a_period_that_was_never_loaded(spark, tmp_path):
+    job = LedgerRefresh(spark, sources(spark, tmp_path / "sources", EARLY_ROWS), str(tmp_path / "store"))
+    job.refresh([JAN], FIRST_RUN)
+    with pytest.raises(ValueError, match=f"Not a loaded period: {FEB}"):
+        job.recompute([FEB])
+    assert causes(job) == set()
+
+
+def test_recompute_that_dies_after_destroying_its_period_is_completed_by_the_next_run(new_job, monkeypatch):
+    job = new_job([])
+    before = contents(job)
+
+    def lose_the_period(store, rows, periods):
+        shutil.rmtree(store.folder_of(MAR))
+        raise OSError("lost between removing the old files and adding the new")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedStore, "replace", lose_the_period)
+        job.recompute([MAR])
+    assert contents(job) != before
+    job.refresh([], SECOND_RUN)
+    assert contents(job) == before
+
+
+def test_refresh_never_lists_other_periods(new_job):
+    job = new_job()
+    # A made-up stray folder that makes any listing of the whole store fail.
+    stray = Path(job.ledger.folder_of(APR), "other=1")
+    stray.mkdir()
+    (stray / "part.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="(?i)conflicting"):
+        job.ledger.read()
+    job.refresh([FEB], SECOND_RUN)
+    assert sorted(row.party_id for row in job.ledger.read([FEB]).collect()) == [1, 2]
+
+
+def test_erased_names_are_in_no_file_and_stay_away_after_a_reload(spark, tmp_path):
+    def named(month, party, **columns):
+        return snapshot(month, party, **{"login": f"user{party}", "full_name": f"Name {party}"} | columns)
+
+    def names_on_disk():
+        tables = (pq.ParquetFile(file).read() for file in (tmp_path / "store").rglob("*.parquet"))
+        return {(row.get("login"), row.get("full_name")) for table in tables for row in table.to_pylist()}
+
+    # Person 2 is gone from February, and has two rows that conflict in the name alone.
+    rows = [named(month, 1) for month in MONTHS] + [named(JAN, 2), named(JAN, 2, concat_key="B")]
+    rows.append(named(JAN, 2, concat_key="B", full_name="Maiden name"))
+    job = LedgerRefresh(spark, sources(spark, tmp_path / "sources", rows), str(tmp_path / "store"))
+    job.refresh_all(FIRST_RUN)
+    figures = Counter(rows_of(job.ledger.read().drop("login", "full_name")))
+    untouched = set(job.ledger.read([MAR, APR]).inputFiles())
+
+    job.erase_leavers(date(2024, 2, 1))
+    files = set(job.ledger.read().inputFiles())
+    assert untouched < files and names_on_disk() == {("user1", "Name 1"), (None, None)}
+    job.erase_leavers(date(2024, 2, 1))
+    assert files == set(job.ledger.read().inputFiles()) and rows_of(job.erased.ids.read()) == [(2,)]
+    job.refresh([JAN, FEB], SECOND_RUN)
+    assert names_on_disk() == {("user1", "Name 1"), (None, None)}
+    assert Counter(rows_of(job.ledger.read().drop("login", "full_name"))) == figures
+
+
 def test_unknown_period_is_refused(refreshed):
     with pytest.raises(ValueError, match="ADJ-24"):
         refreshed.refresh(["ADJ-24"], SECOND_RUN)
