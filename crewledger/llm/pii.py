@@ -31,7 +31,8 @@ class Policy:
     A term reveals an entity if it discloses at least 1 / ``strictness`` of its information. They occur together in a
     document if the term lies within ``context_chars`` of a mention, and must do so in ``min_support`` different texts,
     as any rare word fits a single one perfectly. ``taxonomy`` maps lower-case terms to broader ones; a number of four
-    or more digits is broadened to its first two.
+    or more digits is broadened to its first two. With ``everywhere``, revealing terms are changed even in texts that
+    do not mention their entity.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
@@ -39,6 +40,7 @@ class Policy:
     context_chars: int = 256
     min_support: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
+    everywhere: bool = False
 
     def __post_init__(self) -> None:
         if not self.kinds or self.strictness < 1 or self.context_chars < 0:
@@ -55,15 +57,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Rewrite each ``text`` without its personal data, and add the ``spans`` of the original that were changed.
 
     An identifier becomes its kind in brackets, like ``[EMAIL]``. A term near it that reveals it is changed throughout
-    that text: to its broader term if that reveals nothing there, or else to ``[REMOVED]``. A text without identifiers
-    is never changed. Spans have ``kind``, ``start`` and ``end`` in code points, and come by kind, terms last, then
-    start.
+    that text: to its broader term if that reveals nothing there, or else to ``[REMOVED]``. By default a text without
+    identifiers is never changed. Spans have ``kind``, ``start`` and ``end`` in code points, and come by kind, terms
+    last, then start.
 
-    A null text stays null and has no spans. Equal texts get equal results, whatever their other columns, which are
-    kept.
+    A null text stays null and has no spans. Equal texts get equal results, and all other columns are kept.
     """
     contexts = _contexts(docs, policy)
-    exposed = skew_join(contexts, _disclosures(docs, contexts, policy).where("reveals"), ["entity", "term"])
+    revealing = _disclosures(docs, contexts, policy).where("reveals")
+    if policy.everywhere:
+        terms = broadcast_if_small(revealing.select("term").distinct())
+        exposed = _all_terms(docs, policy).join(terms, "term", "left_semi")
+    else:
+        exposed = skew_join(contexts, revealing, ["entity", "term"])
     by_text = exposed.groupBy("version").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     found = spare_name(docs)
     with_terms = look_up(docs, broadcast_if_small(by_text), _version(), found)
@@ -128,14 +134,17 @@ def _supported(texts: DataFrame, keys: Sequence[str], name: str, policy: Policy)
     return counted.where(F.col("support") >= policy.min_support).drop("support")
 
 
+def _all_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each row of the corpus and each distinct ``term`` of it."""
+    return keyed(docs, _version(), F.explode_outer(_terms(valid_text("text"), TERM, policy)).alias("term"))
+
+
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """Terms are counted over the whole corpus, but only those that are paired with some entity."""
-    pairs = scratch_table(_supported(contexts, ["entity", "entity_rows", "term"], "joint_rows", policy))
-    all_terms = docs.select(F.explode_outer(_terms(valid_text("text"), TERM, policy)).alias("term"))
-    paired = all_terms.join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi")
+    pairs = _supported(contexts, ["entity", "entity_rows", "term"], "joint_rows", policy)
+    frequencies = _all_terms(docs, policy).groupBy("term").agg(F.count("*").alias("term_rows"))
     information = F.log2(docs.count() / F.col("entity_rows"))
     disclosed = information + F.log2(F.col("joint_rows") / F.col("term_rows"))
-    return skew_join(pairs, paired.groupBy("term").agg(F.count("*").alias("term_rows")), ["term"]).select(
+    return skew_join(pairs, frequencies, ["term"]).select(
         "entity",
         "term",
         disclosed.alias("disclosed"),

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -89,7 +90,8 @@ def test_disclosure_is_mutual_information_with_a_listed_entity(spark):
     found = {row.term: row for row in term_disclosures(documents(spark, texts), policy).collect()}
     assert {term: row.disclosed for term, row in found.items()} == pytest.approx(dict(grey=2, fever=2, spots=1, the=0))
     assert found["spots"].information == pytest.approx(math.log2(16 / 4))
-    assert sanitised(spark, texts, policy)[0].text == "a [ILLNESS] [REMOVED] the"
+    rows = sanitised(spark, texts, replace(policy, everywhere=True))
+    assert [row.text for row in rows[::4]] == ["a [ILLNESS] [REMOVED] the", "[REMOVED] the", "the", "the"]
 
 
 def test_huge_runs_and_very_many_identifiers(spark):
