@@ -56,7 +56,7 @@ class CosineSearch:
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
-    """Per row of ``vec_id, embedding, label``, its ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
+    """Per row of ``vec_id, embedding, label``, its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows link if they have the same label and length and their cosine, in double precision, reaches the threshold.
     ``component_id`` is the smallest ``vec_id`` that links lead to, and the row that has it is kept. A row with a null
@@ -86,10 +86,12 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
         .where("n_links > 0")
     )
     rows = scratch_table(vectors.select("vec_id", F.when(usable, key).alias("key")).join(nodes, "key", "left"))
-    names = rows.where("n_links > 0").groupBy("component").agg(F.min("vec_id").alias("smallest"))
+    linked = rows.where("n_links > 0")
+    names = linked.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return (
-        skew_join(rows, names, ["component"], "left")
-        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(smallest, vec_id) AS component_id")
+        skew_join(linked, names, ["component"])
+        .select("vec_id", "n_links", "component_id")
+        .union(rows.where("n_links IS NULL").selectExpr("vec_id", "0L", "vec_id"))
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 

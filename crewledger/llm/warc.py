@@ -129,13 +129,12 @@ def index_pages(records: DataFrame) -> DataFrame:
     responses = (
         narrow.where("record_type = 'response' AND error IS NULL")
         .groupBy(F.col("record_id").alias("link"))
-        .agg(F.max("page_id").alias("refers_to"), F.max("content").alias("original"))
-    )
-    return (
-        skew_join(narrow, responses, ["link"], "left")
-        .withColumn("content", F.expr("IF(record_type = 'revisit', original, content)"))
-        .select("page_id", "content.*", "record_type", "refers_to", "error")
+        .agg(F.max("page_id").alias("refers_to"), F.max("content").alias("content"))
     )
+    is_revisit = F.expr("record_type <=> 'revisit'")
+    resolved = skew_join(narrow.where(is_revisit).drop("content"), responses, ["link"], "left")
+    together = resolved.unionByName(narrow.where(~is_revisit), allowMissingColumns=True)
+    return together.select("page_id", "content.*", "record_type", "refers_to", "error")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
