@@ -87,8 +87,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int, pivots: int, cell_si
     """Links from ``src`` to ``dst`` that connect the values of ``fingerprint`` just as all close pairs would."""
     if not 0 <= max_distance < BITS or pivots < 1 or cell_size < 2**max_distance:
         raise ValueError("Needs a max_distance from 0 to 63, a pivot, and a cell_size of 2 ** max_distance or more")
-    references = np.random.default_rng(HASH_SEED).integers(0, 2**BITS, pivots, np.uint64)
-    search = batchwise(prints.sparkSession, "array<long>", lambda cells: _roots(cells, references, max_distance))
+    pivot_prints = np.random.default_rng(HASH_SEED).integers(0, 2**BITS, pivots, np.uint64)
+    search = batchwise(prints.sparkSession, "array<long>", lambda cells: _roots(cells, pivot_prints, max_distance))
     cells = _cells(prints.select("fingerprint").distinct(), max_distance + 1, cell_size)
     pairs = F.arrays_zip(F.col("members").alias("src"), search(F.col("members")).alias("dst"))
     return cells.select(F.inline(pairs)).where("src <> dst")
@@ -143,12 +143,12 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def _roots(cells: pa.ListArray, references: np.ndarray, max_distance: int) -> pa.Array:
+def _roots(cells: pa.ListArray, pivot_prints: np.ndarray, max_distance: int) -> pa.Array:
     """For each member of each cell, one member that stands for all those connected to it within the cell."""
     sizes = cells.value_lengths().to_numpy()
     members = cells.flatten().to_numpy().view(np.uint64)
     cell = np.repeat(np.arange(len(sizes)), sizes)
-    table = np.stack([np.bitwise_count(members ^ pivot) for pivot in references], axis=1).view(np.int8)
+    table = np.stack([np.bitwise_count(members ^ pivot) for pivot in pivot_prints], axis=1).view(np.int8)
 
     # In order of the first pivot, a member's candidates follow it in one run, which all members walk in step.
     order = np.lexsort((table[:, 0], cell))
