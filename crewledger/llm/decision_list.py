@@ -2,7 +2,8 @@
 
 As in incremental reduced-error pruning (Fürnkranz and Widmer, 1994; Cohen, 1995), a rule is grown on two thirds of
 the rows, one threshold at a time by information gain, and cut back to the length that does best on the other third.
-The rows it covers are set aside and the next rule is learned from the rest.
+The rows it covers are set aside and the next rule is learned from the rest, until a rule would take more bits to
+write down than it saves in describing the labels, as one that only fits noise does.
 """
 
 import math
@@ -22,6 +23,9 @@ from crewledger.sources.workspace import scratch_table
 BIN_DENSITY = 16
 BIN_UNIT = 0.001
 
+# What a condition's direction and threshold cost to describe, besides the choice of its feature.
+THRESHOLD_BITS = 4
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -76,23 +80,23 @@ def learn_decision_list(
     positive: Column,
     *,
     min_precision: float = 0.8,
-    min_support: int = 2,
     max_rules: int = 32,
     max_conditions: int = 4,
 ) -> DecisionList:
     """Learn rules on numeric ``features`` for the rows where ``positive`` is true; null there means unlabelled.
 
-    Learning ends with the first rule that is right about fewer than ``min_support`` rows or less often than
-    ``min_precision``. ``max_rules`` and ``max_conditions`` keep the list readable. Only histograms leave the executors.
-    Ties go to the earlier feature and the lower threshold, and without both classes the list is empty.
+    Learning also ends with a rule that is right less often than ``min_precision``. ``max_rules`` and ``max_conditions``
+    keep the list readable. Only histograms leave the executors. Ties go to the earlier feature and the lower threshold,
+    and without both classes the list is empty.
     """
     values = [F.col(name).cast("double").alias(name) for name in features]
     growing = F.pmod(F.xxhash64(*features), F.lit(3)) > 0
     labelled = examples.where(positive.isNotNull()).select(*values, positive.alias("_positive"), growing.alias("_grow"))
     uncovered, rules = scratch_table(labelled.hint("rebalance")), []
     while len(rules) < max_rules and (grown := _grow(uncovered.where("_grow"), features, max_conditions)):
-        rule = _prune(uncovered, grown)
-        if rule.right < max(min_support, min_precision * (rule.right + rule.wrong)):
+        rule, bits_saved = _prune(uncovered, grown)
+        bits_spent = len(rule.conditions) * (math.log2(len(features)) + THRESHOLD_BITS)
+        if bits_saved < bits_spent or rule.right < min_precision * (rule.right + rule.wrong):
             break
         rules.append(rule)
         uncovered = uncovered.where(~rule.column())
@@ -148,12 +152,12 @@ def _between(low: float, high: float) -> float:
     return next((value for value in roundings if abs(value - middle) <= (high - low) / 4 and value < high), low)
 
 
-def _prune(rows: DataFrame, grown: tuple[Condition, ...]) -> Rule:
-    """The beginning of a rule with the best smoothed precision on the pruning rows; the shortest, if several tie."""
+def _prune(rows: DataFrame, grown: tuple[Condition, ...]) -> tuple[Rule, float]:
+    """The shortest beginning of a rule with the best smoothed precision on the pruning rows, and the bits it saves."""
     met = F.array_position(F.array(*(condition.column() for condition in grown), F.lit(False)), False) - 1
     counts = rows.groupBy(met.alias("met"), "_positive", "_grow").agg(F.count("*").alias("rows")).collect()
 
-    def covered(length: int, positive: bool, parts: tuple[bool, ...]) -> int:
+    def covered(length: int, positive: bool, parts: tuple[bool, ...] = (False, True)) -> int:
         return sum(row.rows for row in counts if row.met >= length and row._positive == positive and row._grow in parts)
 
     def precision(length: int) -> float:
@@ -161,4 +165,12 @@ def _prune(rows: DataFrame, grown: tuple[Condition, ...]) -> Rule:
         return (right + 1) / (right + wrong + 2)
 
     length = max(range(1, len(grown) + 1), key=precision)
-    return Rule(grown[:length], covered(length, True, (False, True)), covered(length, False, (False, True)))
+    right, wrong, positives, negatives = (covered(size, label) for size in (length, 0) for label in (True, False))
+    bits_with_rule = _label_bits(right, wrong) + _label_bits(positives - right, negatives - wrong)
+    return Rule(grown[:length], right, wrong), _label_bits(positives, negatives) - bits_with_rule
+
+
+def _label_bits(positives: int, negatives: int) -> float:
+    """The bits it takes to say which of so many rows are the positive ones."""
+    choices = math.lgamma(positives + negatives + 1) - math.lgamma(positives + 1) - math.lgamma(negatives + 1)
+    return choices / math.log(2)

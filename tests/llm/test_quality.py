@@ -66,6 +66,13 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     assert rows.where("id >= 4000").where(learned.first_match().isNotNull() != truth).count() < 40
 
 
+def test_labels_that_are_only_noise_give_no_rules(spark):
+    draw = random.Random(2)
+    points = [(draw.random(), draw.random(), draw.random(), draw.random() < 0.15) for _ in range(150)]
+    rows = table(spark, "x double, y double, z double, bad boolean", points)
+    assert learn_decision_list(rows, ["x", "y", "z"], F.col("bad")).rules == ()
+
+
 def test_filter_keeps_columns_and_repeats_and_tells_rows_of_one_id_apart(spark):
     good = [(at, prose(at, 80)) for at in range(30)]
     junk = [(at, prose(at, 80).replace(" ", "### ")) for at in range(30, 45)]
