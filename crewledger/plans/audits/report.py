@@ -68,10 +68,11 @@ def _logins_in_need(run: Compensation, need: Sequence[str]) -> DataFrame:
     days never multiply. Only its other needs are listed by name, less those that this borrower has too.
     """
     foreign = "currency_id <> main_currency"
-    lent = skew_join(run.daily_loans, run.borrower_logins.select(*BORROWER_TARGET).distinct(), BORROWER_KEY)
+    borrowers = checkpoint(run.borrower_logins)
+    lent = skew_join(run.daily_loans, borrowers.select(*BORROWER_TARGET).distinct(), BORROWER_KEY)
     lent = lent.where(foreign).withColumnRenamed("income_date", "rate_day")
     lent = checkpoint(lent.select(*BORROWER_KEY, *need).distinct())
-    logins = skew_join(run.borrower_logins, lent.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
+    logins = skew_join(borrowers, lent.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
     login_target = ("login", "main_currency", "rate_type")
     busiest = checkpoint(first_per_key(logins, login_target, [F.desc("count"), *BORROWER_KEY]).drop("count"))
     by_number = skew_join(lent, busiest.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)

@@ -57,9 +57,9 @@ class Compensation:
 
     @cached_property
     def covered(self) -> DataFrame:
-        """The assignment rows that the report lists."""
+        """The assignment rows that the report lists; checkpointed."""
         assignments, lookups = self.current_versions, self.tables["lookups"]
-        return people.covered_assignments(assignments, lookups, self.clock.report_date, self.rules)
+        return checkpoint(people.covered_assignments(assignments, lookups, self.clock.report_date, self.rules))
 
     @cached_property
     def population(self) -> DataFrame:
@@ -158,10 +158,8 @@ class Compensation:
 
     @cached_property
     def borrower_logins(self) -> DataFrame:
-        """The logins that each borrower's loans count for, with their weights and targets; checkpointed."""
-        indebted = self.tables["loans"].select(*loans.BORROWER_KEY).distinct()
-        staff = skew_join(self.borrowers, indebted, loans.BORROWER_KEY, "left_semi")
-        return checkpoint(loans.borrower_logins(staff, self.targets))
+        """The logins that each borrower's loans count for, with their weights and targets."""
+        return loans.borrower_logins(self.borrowers, self.targets)
 
     def variable_pay_entries(self, day: Column) -> DataFrame:
         """Variable pay in the main currency, added up under the date ``day``, and forecast bonuses."""
