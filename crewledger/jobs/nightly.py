@@ -27,11 +27,11 @@ class NamedLog(RefreshLog):
         super().__init__(spark, path)
         self._name = name
         self._path = path
+        if not spark.catalog.tableExists(name):
+            self._commit(spark.createDataFrame([], LOG_SCHEMA).limit(0))
 
     def read(self) -> DataFrame:
         """The current log."""
-        if not self._spark.catalog.tableExists(self._name):
-            return self._spark.createDataFrame([], LOG_SCHEMA).limit(0)
         return self._spark.table(self._name).select(*LOG_SCHEMA.names)
 
     def _commit(self, log: DataFrame) -> None:
