@@ -6,7 +6,6 @@ entry in a lexicon. A matrix scores each change of language between neighbours.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -141,13 +140,15 @@ class Lattice:
         of_distinct = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30)).astype(np.float32)
         self._potentials = of_distinct.take(words.indices[self._source], axis=0)
         self._forward, self._backward = self._potentials.copy(), np.ones_like(self._potentials)
-        steps = [
-            (slice(before, before + end - start), slice(start, end))
-            for (before, start), (_, end) in pairwise(pairwise(bounds.tolist()))
-        ]
-        for before, here in steps:
+
+        def neighbours(at: int) -> tuple[slice, slice]:
+            before, start, end = bounds[at - 1 : at + 2].tolist()
+            return slice(before, before + end - start), slice(start, end)
+
+        steps = range(1, len(alive))
+        for before, here in map(neighbours, steps):
             self._forward[here] *= _normalised(self._forward[before]) @ self._moves
-        for before, here in reversed(steps):
+        for before, here in map(neighbours, reversed(steps)):
             self._backward[before] = _normalised(self._potentials[here] * self._backward[here]) @ self._moves.T
 
     def posteriors(self) -> np.ndarray:

@@ -40,7 +40,7 @@ def without(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> Da
 
 
 def keyed(rows: DataFrame, keys: Mapping[str, Column], *columns: Column | str) -> DataFrame:
-    """A narrow table of named ``keys`` and further columns."""
+    """A narrow table of named ``keys`` and further columns. Explode it afterwards, or each element gets them anew."""
     return rows.select(*(value.alias(key) for key, value in keys.items()), *columns)
 
 

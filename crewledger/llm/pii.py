@@ -136,7 +136,8 @@ def _supported(texts: DataFrame, keys: Sequence[str], name: str, policy: Policy)
 
 def _all_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """A row for each row of the corpus and each distinct ``term`` of it."""
-    return keyed(docs, _version(), F.explode_outer(_terms(valid_text("text"), TERM, policy)).alias("term"))
+    terms = F.explode_outer(_terms(valid_text("text"), TERM, policy))
+    return keyed(docs, _version(), "text").select("version", terms.alias("term"))
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
