@@ -13,7 +13,7 @@ from crewledger.sources.workspace import checkpoint
 # away: its flag, the three status columns and the headcount, which drops to zero during leave.
 JOB_TRAITS = ("assign_staff_rate", "profession", "position_grade_level", "payment_type", "dep_name_l2")
 STATUS_TRAITS = ("is_intern", "is_outstaff")
-SHRINKAGE = 0.01
+SHRINKAGE = 0.0005
 
 
 def attrition_risk(snapshots: DataFrame, scored_month: date, months_ahead: int = 6) -> DataFrame:
