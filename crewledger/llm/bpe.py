@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # text without any, between a common letter or digit and a punctuation mark.
 SAFE_CUT = r"(?<=\P{White_Space})(?=[ \t\r\n])|(?<=[0-9A-Za-zぁ-ゔ一-龥])(?=[!\"),.:;?、。，])"
 
+CHUNK_CHARS = 32_768
+
 # A rank file is broadcast, so its size is checked. The largest public ones have a few megabytes.
 MAX_RANK_FILE_BYTES = 64 * 1024 * 1024
 
@@ -49,7 +51,7 @@ class Vocabulary:
         return cls(ranks, pattern, safe_cut)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 32_768) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Add the ``token_ids`` of each ``text``, exactly as tiktoken encodes the whole of it without special tokens.
 
     Long texts are cut at safe places about ``chunk_chars`` apart, which bounds the encoder's memory and changes no
@@ -71,6 +73,13 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(rows, F.struct(decode(F.col("token_ids")).alias("decoded")))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_texts` followed by :func:`decode_tokens`, with one Python process per task instead of two."""
+    shared = _broadcast(docs, vocabulary)
+    both = prepared(docs.sparkSession, "token_ids array<int>, decoded binary", lambda: _Codec(shared.value).round_trip)
+    return with_fields(docs, both(valid_text("text")))
+
+
 def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern, vocabulary.safe_cut))
 
@@ -78,7 +87,7 @@ def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
 class _Codec:
     """One task's encoder and decoder."""
 
-    def __init__(self, vocabulary: tuple[dict[bytes, int], str, str], chunk_chars: int = 0):
+    def __init__(self, vocabulary: tuple[dict[bytes, int], str, str], chunk_chars: int = CHUNK_CHARS):
         self._ranks, self._pattern, safe_cut = vocabulary
         self._safe_cut, self._chunk_chars = regex.compile(safe_cut), max(chunk_chars, 1)
         self._encoding = self._with_pattern(self._pattern)
@@ -90,6 +99,10 @@ class _Codec:
     def decode(self, lists: pa.Array) -> pa.Array:
         return pa.array([self._decode_ids(ids.values) if ids.is_valid else None for ids in lists], pa.binary())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        lists = self.encode(texts)
+        return pa.StructArray.from_arrays([lists, self.decode(lists)], ["token_ids", "decoded"])
+
     def _chunks(self, text: str) -> Iterator[str]:
         start = 0
         while cut := self._safe_cut.search(text, start + self._chunk_chars):

@@ -121,7 +121,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return bpe.encode_and_decode(docs, vocabulary).withColumns(digests).drop("decoded")
 
 
 def mix(docs: DataFrame, size: Column, weight: Column) -> DataFrame:
