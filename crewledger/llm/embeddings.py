@@ -23,7 +23,7 @@ from crewledger.llm.forests import merge_links
 from crewledger.llm.frames import with_fields
 from crewledger.llm.workers import prepared
 from crewledger.operators.graph import connected_components
-from crewledger.operators.joins import skew_join
+from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.sources.workspace import scratch_table
 
 _GROUP = ["label", "dimensions"]
@@ -98,9 +98,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
 
 def _build_index(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     """Store each distinct vector with a ``node`` number, its ``code`` and its ``cells``, one for each table."""
-    nodes = distinct.withColumn("dimensions", F.size("embedding"))
+    nodes = scratch_table(distinct.withColumn("dimensions", F.size("embedding")))
     planes = F.greatest(F.ceil(F.log2(F.count("*") / search.block_rows)), F.lit(0))
-    sized = skew_join(nodes, nodes.groupBy(*_GROUP).agg(planes.alias("planes")), _GROUP)
+    sized = nodes.join(broadcast_if_small(nodes.groupBy(*_GROUP).agg(planes.alias("planes"))), _GROUP)
     encode = prepared(distinct.sparkSession, "code binary, cells array<long>", lambda: _encoder(search))
     entries = with_fields(sized, encode(F.struct("embedding", "dimensions", "planes")))
     return scratch_table(entries.drop("planes").withColumn("node", F.monotonically_increasing_id()))
@@ -134,7 +134,7 @@ def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
     sizes = members.groupBy(*_CELL).agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_rows)
     return (
-        skew_join(members, sizes, _CELL)
+        members.join(broadcast_if_small(sizes), _CELL)
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")})
