@@ -83,7 +83,8 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     spark = docs.sparkSession
     identity = {"place": nulls_last("doc_id"), "version": F.xxhash64("text")}
     hashes = batchwise(spark, "array<struct<high: long, low: int>>", lambda texts: _span_hashes(texts, rule))
-    spans = keyed(docs, identity, F.posexplode(hashes(valid_text("text"))).alias("span", "hash"))
+    numbered = F.posexplode(hashes(valid_text("text"))).alias("span", "hash")
+    spans = keyed(docs, identity, "text").select(*identity, numbered)
     spans = scratch_table(spans.select(*identity, "span", "hash.*"))
 
     holders = spans.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last"))
