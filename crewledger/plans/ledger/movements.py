@@ -3,7 +3,7 @@
 A period needs its predecessor's snapshot but never its movements, so there is no loop over months.
 The snapshots are scanned twice. The first scan screens them into a checkpoint of a few narrow columns,
 on which rows are compared; most do not change, so causes are worked out for the rest alone. The second
-fetches the full rows, which are shuffled once, at the very end.
+fetches the full rows, which meet those findings in one join at the very end.
 """
 
 from __future__ import annotations
@@ -66,9 +66,10 @@ class Movements:
         loaded: Collection[str] | None = None,
     ):
         self._screening = screening
-        verdicts = checkpoint(screening.verdicts([*IDENTIFIERS, *PROFILE_COLUMNS, *carry]))
-        self._accepted = verdicts.where("alike").drop("alike")
-        self.conflicts = with_row_key(verdicts.where("NOT alike")).select(*PERIOD_ROW_KEY)
+        verdicts = checkpoint(screening.verdicts([*IDENTIFIERS, *PROFILE_COLUMNS, *carry, "row_id"]))
+        self._accepted = verdicts.where("alike").drop("row_id", "repeated", "alike")
+        self._repeats = with_row_key(verdicts.where("repeated"))
+        self.conflicts = self._repeats.where("NOT alike").select(*PERIOD_ROW_KEY)
         self.months = screening.months
         self.periods = set(periods_present(self._accepted, self.months) if periods is None else periods)
         self._calendar = comparable_periods(self.months, self.periods, self.periods if loaded is None else loaded)
@@ -161,13 +162,15 @@ class Movements:
             **{name: f"IF(is_reversal, {sql}, row.{name})" for name, sql in on_reversal.items()},
         }
         carried = [name for name in dict.fromkeys([*columns, "actual_headcount"]) if name not in DERIVED_FIELDS.names]
-        refusals = self.conflicts.selectExpr(*ROW_KEY, "period_name AS source_period", "true AS refused")
-        notes = self._notes(position_statuses, rules).unionByName(refusals, allowMissingColumns=True)
+        source_key = [*ROW_KEY, "source_period"]
+        repeats = self._repeats.selectExpr(*ROW_KEY, "period_name AS source_period", "alike", "row_id AS chosen_id")
+        findings = self._notes(position_statuses, rules).join(repeats, source_key, "full")
         return (
-            self._screening.one_per_key(carried)
+            self._screening.candidates(carried)
             .withColumnRenamed("period_name", "source_period")
-            .join(notes.hint("merge"), [*ROW_KEY, "source_period"], "left")
-            .where(F.isnull("refused") & among("coalesce(period_name, source_period)", self.periods))
+            .join(broadcast_if_small(findings), source_key, "left")
+            .where("chosen_id IS NULL OR alike AND row_id = chosen_id")
+            .where(among("coalesce(period_name, source_period)", self.periods))
             .withColumn("compared", compared)
             .selectExpr(*(f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in columns))
         )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
 from crewledger.functions.rows import fingerprint, packed, quoted
-from crewledger.functions.text import among
+from crewledger.functions.text import among, text_sql
 from crewledger.operators.joins import broadcast_if_small, skew_join
-from crewledger.operators.temporal import first_per_key
 from crewledger.plans.ledger.periods import load_months, period_names, recorded_loads
 from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.workspace import with_row_id
 
 ROW_KEY = ("assignment_key", "segment_key")
 PERIOD_ROW_KEY = (*ROW_KEY, "period_name")
@@ -37,8 +37,9 @@ def with_row_key(rows: DataFrame) -> DataFrame:
 
 def rows_known_at_load(rows: DataFrame, months: DataFrame) -> DataFrame:
     """The rows that had reached the source when their period was last loaded."""
-    loads = recorded_loads(months).withColumnRenamed("period_name", "loaded_period")
-    return rows.join(loads, F.expr("period_name = loaded_period AND insert_date <= loaded_at"), "left_semi")
+    loads = (f"{text_sql(name)}, TIMESTAMP_NTZ '{moment}'" for name, moment in recorded_loads(months).collect())
+    loaded_at = f"CAST(map({', '.join(loads)}) AS MAP<STRING, TIMESTAMP_NTZ>)[period_name]"
+    return rows.where(f"insert_date <= {loaded_at}")
 
 
 @dataclass(frozen=True)
@@ -69,33 +70,29 @@ class Screening:
         return replace(self, trusted=accepted)
 
     def verdicts(self, columns: Sequence[str]) -> DataFrame:
-        """Per period and row key, the given columns or named SQL expressions, and whether its rows are all ``alike``.
+        """Per period and row key, the given columns or named SQL expressions of one of its rows, ``row_id`` allowed.
 
-        This is one scan. A hot key collapses before the shuffle, and fingerprints are compared only within a key.
+        ``repeated`` tells whether it has several, and ``alike`` whether they are all the same. This is one
+        scan. A hot key collapses before the shuffle, and fingerprints are compared only within a key.
         """
         digest = f"{fingerprint(self.snapshots.columns)} AS digest"
         screened = (
             self._judged.where("own_fault IS NULL")
             .selectExpr(*PERIOD_ROW_KEY, digest, f"{packed(columns)} AS row")
             .groupBy(*PERIOD_ROW_KEY)
-            .agg(F.expr("first(row) AS row"), F.expr("min(digest) = max(digest) AS alike"))
-            .select("row.*", "alike")
+            .agg(*map(F.expr, ("first(row) AS row", "count(*) > 1 AS repeated", "min(digest) = max(digest) AS alike")))
+            .select("row.*", "repeated", "alike")
         )
-        if self.trusted is None:
-            return screened
-        return screened.unionByName(with_row_key(self.trusted).selectExpr(*columns, "true AS alike"))
+        return self._with_trusted(screened, [*columns, "false", "true"])
 
     def accepted(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The given columns or named SQL expressions, by default all columns, of the rows that pass."""
-        return self.verdicts(columns or quoted(self.snapshots.columns)).where("alike").drop("alike")
+        return self.verdicts(columns or quoted(self.snapshots.columns)).where("alike").drop("repeated", "alike")
 
-    def one_per_key(self, columns: Sequence[str]) -> DataFrame:
-        """Each :data:`PERIOD_ROW_KEY` of :meth:`verdicts`, alike or not, with the ``columns`` of one ``row``."""
-        parts = [self._judged.where("own_fault IS NULL")]
-        if self.trusted is not None:
-            parts.append(with_row_key(self.trusted))
-        keyed = (part.selectExpr(*PERIOD_ROW_KEY, f"{packed(quoted(columns))} AS row") for part in parts)
-        return first_per_key(reduce(DataFrame.union, keyed), PERIOD_ROW_KEY, [F.col("period_name")])
+    def candidates(self, columns: Sequence[str]) -> DataFrame:
+        """Every row that :meth:`verdicts` weighs, as :data:`PERIOD_ROW_KEY`, ``row_id`` and a struct ``row``."""
+        wanted = [*PERIOD_ROW_KEY, "row_id", f"{packed(quoted(columns))} AS row"]
+        return self._with_trusted(self._judged.where("own_fault IS NULL").selectExpr(*wanted), wanted)
 
     def rejected(self, conflicts: DataFrame | None = None) -> DataFrame:
         """Each distinct row that fails, with its ``reject_reason`` and its number of ``copies``.
@@ -114,9 +111,14 @@ class Screening:
             .select("row.*", "reject_reason", "copies")
         )
 
+    def _with_trusted(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if self.trusted is None:
+            return rows
+        return rows.union(with_row_key(self.trusted).selectExpr("*", "0L AS row_id").selectExpr(*columns))
+
     @cached_property
     def _judged(self) -> DataFrame:
         """The rows with the reason of rejection that shows in a row alone, as ``own_fault``."""
         known = among("period_name", period_names(self.months))
         own_fault = F.when(known, F.when(F.expr(IS_REVERSAL), "reversal_input")).otherwise("unknown_period")
-        return with_row_key(self.snapshots).withColumn("own_fault", own_fault)
+        return with_row_key(with_row_id(self.snapshots)).withColumn("own_fault", own_fault)

@@ -47,6 +47,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that tells identical rows apart and is the same in every scan and after any retry.
+
+    It is a hash of the row's place in its Parquet file. Rows that are anything but a filtered or
+    projected scan of such files are stored as Parquet first.
+    """
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    source = step.child() if step.nodeName() == "SubqueryAlias" else step
+    is_scan = source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
+    stored = rows if is_scan else scratch_table(rows)
+    return stored.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS row_id")
+
+
 def held_locally(rows: DataFrame) -> DataFrame:
     """Fetch a table that is bounded by the calendar, so that later uses need neither a scan nor a job."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

@@ -24,7 +24,7 @@ def skewed(tmp_path_factory):
     source, folder = sample("sf0.001"), tmp_path_factory.mktemp("skewed")
     with connect(source) as database:
         login, assignment_id = min(row[:2] for row in database.sql(STATEMENTS["main_assignment_profiles"]).fetchall())
-        (person_id,) = database.sql(f"SELECT min(person_id) FROM assignments WHERE login = '{login}'").fetchone()
+        [(person_id,)] = database.sql(f"SELECT min(person_id) FROM assignments WHERE login = '{login}'").fetchall()
     hot_values = {
         "assignments": {"login": login, "position_id": 1},
         "salary_details": {"login": login},

@@ -9,9 +9,10 @@ from crewledger import Warehouse
 from crewledger.plans.compensation.queries import daily_variable_pay
 from crewledger.sources.schemas import INT, LOANS, TEXT, SchemaMismatch, record
 from crewledger.sources.stores import PartitionedStore
-from crewledger.sources.workspace import CHECKPOINT_SETTING, shared_folder
+from crewledger.sources.workspace import CHECKPOINT_SETTING, shared_folder, with_row_id
 from tests.building import frame, write_sources
 from tests.comparing import rows_of
+from tests.explaining import intermediate_plans
 
 LOAN = {"loan_id": 1, "person_id": 2, "repayments": [{"payment_num": 3, "saldo_main_amount": 4}]}
 
@@ -65,6 +66,15 @@ def test_failed_write_leaves_the_store_as_it_was(spark, tmp_path):
     assert sorted(rows_of(store.read())) == [("a", 1), ("b", 2)]
 
 
+def test_row_ids_tell_copies_apart_and_cost_a_write_only_where_rows_are_not_a_plain_scan(spark, loans):
+    loans.write.saveAsTable("stored_loans")
+    with intermediate_plans() as writes:
+        assert with_row_id(loans.where("loan_id = 1")).count() == with_row_id(spark.table("stored_loans")).count() == 1
+    assert not writes
+    copies = with_row_id(loans.selectExpr("loan_id", "explode(array(1, 1, 1))"))
+    assert len(set(copies.collect() + copies.collect())) == 3
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster that has no checkpoint folder in use yet."""
     folders = [None]
