@@ -135,6 +135,26 @@ def test_commands_load_refresh_and_query(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/plan").select("period_name")) == [(months[0],)]
 
 
+def test_commands_erase_keep_history_and_compare_rules(spark, tmp_path):
+    folder = write_sources(
+        tmp_path / "sources",
+        gl_periods=[period("2024-01")],
+        headcount_snapshots=[snapshot("2024-01", 1, login="anna"), snapshot("2024-01", 2, login="boris")],
+        assignments=[assignment(1, "anna")],
+    )
+    spark.sql("CREATE NAMESPACE archive")
+    main(["refresh", "--all", "--source", folder, "--target", "archive"])
+    main(["erase", "--source", folder, "--target", "archive", "--cut-off", "2024-02-01"])
+    assert dict(rows_of(spark.table("archive.ledger").select("party_id", "login"))) == {1: "anna", 2: None}
+
+    main(["history", "--source", folder, "--output", f"{tmp_path}/versions"])
+    assert len(spark.read.parquet(f"{tmp_path}/versions").columns) == 7 + 81
+
+    (tmp_path / "strict.json").write_text('{"ended_status_ids": [1]}')
+    main(["impact", f"{tmp_path}/strict.json", "--source", folder, "--output", f"{tmp_path}/impact"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/impact")) == [("strict", "anna", "population", 0, None)]
+
+
 def test_stream_command_catches_up_and_stops(spark, tmp_path):
     write_table(tmp_path / "feed" / "1.parquet", "payments", [payment(1, "2025-01-10", 5)] * 2)
     folders = ["--source", str(tmp_path), "--feed", f"{tmp_path}/feed", "--store", f"{tmp_path}/store"]
