@@ -68,7 +68,7 @@ def _logins_in_need(run: Compensation, need: Sequence[str]) -> DataFrame:
     days never multiply. Only its other needs are listed by name, less those that this borrower has too.
     """
     foreign = "currency_id <> main_currency"
-    borrowers = checkpoint(run.borrower_logins)
+    borrowers = run.borrower_logins
     lent = skew_join(run.daily_loans, borrowers.select(*BORROWER_TARGET).distinct(), BORROWER_KEY)
     lent = lent.where(foreign).withColumnRenamed("income_date", "rate_day")
     lent = checkpoint(lent.select(*BORROWER_KEY, *need).distinct())

@@ -158,8 +158,8 @@ class Compensation:
 
     @cached_property
     def borrower_logins(self) -> DataFrame:
-        """The logins that each borrower's loans count for, with their weights and targets."""
-        return loans.borrower_logins(self.borrowers, self.targets)
+        """The logins that each borrower's loans count for, with their weights and targets; checkpointed."""
+        return checkpoint(loans.borrower_logins(self.borrowers, self.targets))
 
     def variable_pay_entries(self, day: Column) -> DataFrame:
         """Variable pay in the main currency, added up under the date ``day``, and forecast bonuses."""
