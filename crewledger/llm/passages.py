@@ -1,9 +1,10 @@
 """Substring deduplication: sentences that repeat an earlier passage of the corpus are removed."""
 
+import operator
 import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from crewledger.sources.workspace import scratch_table
 
 # A sentence ends at a line break or a closing mark, and takes the quotes and white space that follow.
 SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？\n]\s*""")
+SPACED_WORD = re.compile(r"\S+\s*")
 
 # Spans are told apart by 96 bits, so that not even a trillion of them are likely to hold a collision.
 _HASH = np.dtype([("high", "<i8"), ("low", "<i4")])
@@ -34,6 +36,9 @@ class SpanRule:
 
     A span is ``sentences`` long. It takes in more until it has ``min_words``, since short sentences recur by chance,
     and needs fewer once it has ``enough_words``. Case and white space do not matter.
+
+    A passage pasted into the middle of sentences may hold no such span. If it has over ``enough_words``, a run of
+    about two thirds as many stands in for one, so that every verbatim repeat of that length is found.
     """
 
     sentences: int = 3
@@ -45,24 +50,44 @@ class SpanRule:
             raise ValueError("A span needs a sentence, and min_words from 1 to enough_words")
 
     def spans(self, sentences: list[str]) -> list[tuple[int, int, bytes]]:
-        """The start, end and hash of the shortest span that starts at each sentence and that ends at each.
+        """The start and end, counted in words, and the hash of each span of a text, in the order of the text."""
+        split = [sentence.lower().split() for sentence in sentences]
+        words, borders = list(chain.from_iterable(split)), [0, *accumulate(map(len, split))]
+        bounds = {(borders[start], borders[end]) for start, end in self._sentence_runs(split)}
+        return [
+            (start, end, xxhash.xxh3_128_digest(" ".join(words[start:end]))[: _HASH.itemsize])
+            for start, end in sorted(bounds | self._stand_ins(words, bounds))
+        ]
+
+    def _sentence_runs(self, sentences: list[list[str]]) -> list[tuple[int, int]]:
+        """The shortest span that starts at each sentence and that ends at each.
 
         Together they cover every sentence of any run long enough to be a span, whatever surrounds that run.
         """
-        split = [sentence.lower().split() for sentence in sentences]
-        before = [0, *accumulate(map(_word_count, split))]
-        bounds = set()
+        before = [0, *accumulate(map(_word_count, sentences))]
+        runs = set()
         for at, words in enumerate(before):
             end = max(at + self.sentences, bisect_left(before, words + self.min_words))
-            bounds.add((at, min(end, bisect_left(before, words + self.enough_words))))
+            runs.add((at, min(end, bisect_left(before, words + self.enough_words))))
             start = min(at - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            bounds.add((max(start, bisect_right(before, words - self.enough_words) - 1), at))
-        plain = [" ".join(words).encode() for words in split]
-        return [
-            (start, end, xxhash.xxh3_128_digest(b"\n".join(plain[start:end]))[: _HASH.itemsize])
-            for start, end in sorted(bounds)
-            if start >= 0 and end <= len(sentences)
-        ]
+            runs.add((max(start, bisect_right(before, words - self.enough_words) - 1), at))
+        return [(start, end) for start, end in runs if start >= 0 and end <= len(sentences)]
+
+    def _stand_ins(self, words: list[str], spans: set[tuple[int, int]]) -> set[tuple[int, int]]:
+        """A run of words for each window of ``enough_words`` + 1 that has no span strictly inside it.
+
+        The run starts a whole number of strides before the word with the least hash. That depends on the window alone,
+        so all texts that hold it pick the same run, and neighbouring windows mostly share theirs (mod-sampling; Groot
+        Koerkamp and Pibiri, 2024).
+        """
+        bare = np.ones(max(len(words) - self.enough_words, 0), bool)
+        for start, end in spans:
+            bare[max(end - self.enough_words, 0) : start] = False
+        size = self.enough_words + 1
+        stride = min(max(size // 3, 1), size - self.min_words + 1)
+        places = np.flatnonzero(bare)
+        starts = places + (_least_in_windows(words, size)[places] - places) % stride
+        return {(start, start + size - stride + 1) for start in set(starts.tolist())}
 
 
 def split_sentences(text: str) -> list[str]:
@@ -74,8 +99,9 @@ def split_sentences(text: str) -> list[str]:
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from each ``text`` the sentences of every span that occurs earlier, in it or under a lower ``doc_id``.
 
-    Adds ``n_sentences`` of the original, ``n_removed`` and ``removed_chars``. Only hashes are compared across the
-    corpus, and a passage shared by any number of documents is reduced to its first holder before it is joined.
+    A sentence that a span covers in part loses just those words. Adds ``n_sentences`` of the original, ``n_removed``
+    for those cut in whole or part, and ``removed_chars``. Only hashes are compared across the corpus, and a passage
+    shared by any number of documents is reduced to its first holder before it is joined.
 
     Every row stays, even if nothing is left of its text. A null text stays null, and a null ``doc_id`` comes last.
     Rows with the same ``doc_id`` are not earlier than one another, so a repeated row gets the same result.
@@ -104,8 +130,19 @@ def _word_count(words: list[str]) -> int:
     return (len(words[0]) + 1) // 2 if unspaced else len(words)
 
 
+def _least_in_windows(words: list[str], size: int) -> np.ndarray:
+    """For each window of ``size`` words, the place in the text of its first word with the least hash."""
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words))
+    least, covered = hashes << 31 | np.arange(len(words)), 1
+    while step := min(covered, size - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least % 2**31
+
+
 def _span_hashes(texts: pa.Array, rule: SpanRule) -> pa.Array:
-    hashes = [[digest for _, _, digest in rule.spans(split_sentences(text))] for text in texts.to_pylist()]
+    """The distinct hashes of each text, numbered by their first appearance in it."""
+    spans = (rule.spans(split_sentences(text)) for text in texts.to_pylist())
+    hashes = [dict.fromkeys(digest for _, _, digest in own) for own in spans]
     flat = np.frombuffer(b"".join(map(b"".join, hashes)), _HASH)
     values = pa.StructArray.from_arrays([flat[name].copy() for name in _HASH.names], names=_HASH.names)
     return pa.ListArray.from_arrays([0, *accumulate(map(len, hashes))], values)
@@ -119,10 +156,24 @@ def _cut(text: str | None, held_earlier: set[int], rule: SpanRule) -> tuple[str
     """Remove the spans that an earlier document holds, given by number, and those that the text itself repeats."""
     if text is None:
         return None, 0, 0, 0
-    sentences, seen, removed = split_sentences(text), set(), set()
-    for number, (start, end, digest) in enumerate(rule.spans(sentences)):
-        if number in held_earlier or digest in seen:
-            removed.update(range(start, end))
+    sentences, seen, repeats = split_sentences(text), set(), []
+    for start, end, digest in rule.spans(sentences):
+        if digest in seen or len(seen) in held_earlier:
+            repeats.append((start, end))
         seen.add(digest)
-    kept = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
-    return kept, len(sentences), len(removed), len(text) - len(kept)
+    remains = _without_words(sentences, repeats) if repeats else sentences
+    kept = "".join(remains)
+    return kept, len(sentences), sum(map(operator.ne, sentences, remains)), len(text) - len(kept)
+
+
+def _without_words(sentences: list[str], ranges: list[tuple[int, int]]) -> list[str]:
+    """What is left of each sentence when some ranges of the text's words go, each with the white space after it."""
+    words = [SPACED_WORD.findall(sentence) for sentence in sentences]
+    borders = [0, *accumulate(map(len, words))]
+    stays = bytearray([True]) * borders[-1]
+    for start, end in ranges:
+        stays[start:end] = bytes(end - start)
+    return [
+        sentence if all(stays[start:end]) else "".join(compress(own, stays[start:end]))
+        for sentence, own, (start, end) in zip(sentences, words, pairwise(borders))
+    ]

@@ -1,5 +1,11 @@
 """Removing repeated passages, by hand and against a search that compares the sentences themselves."""
 
+import random
+import re
+from itertools import accumulate, chain
+
+import xxhash
+
 from crewledger.llm.passages import SpanRule, remove_repeated_passages, split_sentences
 from crewledger.llm.queries import passage_dedup
 from tests.comparing import assert_same_rows, rows_of
@@ -15,23 +21,38 @@ def cleaned(spark, texts):
     return [row.text for row in remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
 
 
-def brute_force(texts, rule=SpanRule()):
+def all_spans(plain, rule=SpanRule()):
+    """The spans of sentences given as words, found by trying every run of sentences and every window of words."""
+
     def is_span(run):
         words = sum(map(len, run))
         return words >= rule.enough_words or (len(run) >= rule.sentences and words >= rule.min_words)
 
+    count, words, before = len(plain), list(chain(*plain)), [0, *accumulate(map(len, plain))]
+    forward = (next(((i, j) for j in range(i, count + 1) if is_span(plain[i:j])), None) for i in range(count))
+    backward = (next(((i, j) for i in range(j, -1, -1) if is_span(plain[i:j])), None) for j in range(count + 1))
+    whole = {(before[i], before[j]) for i, j in {*forward, *backward} - {None}}
+    bare = (at for at in range(len(words) - 50) if not any(at < i and j < at + 51 for i, j in whole))
+    hashes = [xxhash.xxh32_intdigest(word) for word in words]
+    starts = {at + (min(range(at, at + 51), key=hashes.__getitem__) - at) % 17 for at in bare}
+    return [(i, j, tuple(words[i:j])) for i, j in sorted(whole | {(start, start + 35) for start in starts})]
+
+
+def brute_force(texts):
     seen = set()
     for text in texts:
-        parts = split_sentences(text or "")
-        plain, count = tuple(tuple(part.lower().split()) for part in parts), len(parts)
-        forward = (next(((i, j) for j in range(i, count + 1) if is_span(plain[i:j])), None) for i in range(count))
-        backward = (next(((i, j) for i in range(j, -1, -1) if is_span(plain[i:j])), None) for j in range(count + 1))
-        removed = set()
-        for start, end in sorted({*forward, *backward} - {None}):
-            if plain[start:end] in seen:
+        parts, removed = split_sentences(text or ""), set()
+        for start, end, words in all_spans([part.lower().split() for part in parts]):
+            if words in seen:
                 removed.update(range(start, end))
-            seen.add(plain[start:end])
-        yield text and "".join(part for at, part in enumerate(parts) if at not in removed)
+            seen.add(words)
+        pieces = chain(*(re.findall(r"\s*\S+\s*", part) for part in parts))
+        yield "".join(piece for at, piece in enumerate(pieces) if at not in removed) if removed else text
+
+
+def long_runs(text):
+    words = (text or "").split()
+    return {hash(tuple(words[at : at + 51])) for at in range(len(words) - 50)}
 
 
 def test_sentences_keep_every_character():
@@ -51,6 +72,25 @@ def test_long_passages_go_whole_and_short_phrases_stay(spark):
     assert cleaned(spark, texts) == [*texts[:4], *(sentences(100 + at, 200 + at) for at in (4, 5, 6)), texts[7]]
 
 
+def test_passages_of_over_fifty_words_are_found_wherever_they_are_pasted(spark):
+    draw, texts = random.Random(1), []
+    for seed in range(300):
+        stops = draw.choice([0, 0.03, 0.08, 0.2])
+        words = prose(seed, draw.choice([51, 60, 120])).split()
+        passage = " ".join(word + "." * (draw.random() < stops) for word in words)
+        texts += [f"{prose(seed + own, 7)} {passage} {prose(seed + own + 500, 7)}" for own in (1000, 2000)]
+    results = cleaned(spark, texts)
+    assert results[::2] == texts[::2]
+    for first, later, left in zip(texts[::2], texts[1::2], results[1::2]):
+        assert not long_runs(first) & long_runs(left)
+        assert (left.split()[:7], left.split()[-7:]) == (later.split()[:7], later.split()[-7:])
+
+
+def test_a_shorter_quotation_inside_a_sentence_stays(spark):
+    texts = [f"{prose(seed, 100)} {prose(0, 34)} {prose(seed + 2, 100)}" for seed in (1, 2)]
+    assert cleaned(spark, texts) == texts
+
+
 def test_nulls_repeats_clashes_and_long_texts(spark):
     text, other = sentences(1, 2, 3), sentences(4, 5, 6)
     rows = [(None, text), (1, text), (1, text), (1, "Unlike."), (2, None), (3, ""), (4, other * 10_000)]
@@ -64,4 +104,8 @@ def test_sample_matches_brute_force(spark):
     rows = sorted((row["doc_id"], row["text"]) for row in sample_rows("documents"))
     expected = [(doc_id, text) for (doc_id, _), text in zip(rows, brute_force(text for _, text in rows))]
     assert expected != rows
+    seen = set()
+    for (_, text), (_, left) in zip(rows, expected):
+        assert left != text or seen.isdisjoint(long_runs(text))
+        seen |= long_runs(text)
     assert_same_rows(rows_of(passage_dedup(spark, dirtiest_sample()).select("doc_id", "text")), expected)
