@@ -9,10 +9,10 @@ from itertools import accumulate, chain, compress, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.expressions import nulls_last, valid_text
+from crewledger.llm.expressions import let, nulls_last, valid_text
 from crewledger.llm.frames import keyed, look_up, spare_name, with_fields
 from crewledger.llm.workers import batchwise
 from crewledger.operators.joins import broadcast_if_small, skew_join
@@ -23,8 +23,9 @@ SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？\n]\s*""")
 SPACED_WORD = re.compile(r"\S+\s*")
 
 # Spans are told apart by 96 bits, so that not even a trillion of them are likely to hold a collision.
-_HASH = np.dtype([("high", "<i8"), ("low", "<i4")])
+_HASH = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
 
+_SPAN = "high: long, low: int, start: int, end: int, again: boolean"
 _RESULT = pa.struct(
     [("text", pa.string()), ("n_sentences", pa.int64()), ("n_removed", pa.int64()), ("removed_chars", pa.int64())]
 )
@@ -54,8 +55,10 @@ class SpanRule:
         split = [sentence.lower().split() for sentence in sentences]
         words, borders = list(chain.from_iterable(split)), [0, *accumulate(map(len, split))]
         bounds = {(borders[start], borders[end]) for start, end in self._sentence_runs(split)}
+        plain = " ".join(["", *words, ""]).encode()
+        spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" ")).tolist()
         return [
-            (start, end, xxhash.xxh3_128_digest(" ".join(words[start:end]))[: _HASH.itemsize])
+            (start, end, xxhash.xxh3_128_digest(plain[spaces[start] : spaces[end]]))
             for start, end in sorted(bounds | self._stand_ins(words, bounds))
         ]
 
@@ -108,19 +111,20 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     """
     spark = docs.sparkSession
     identity = {"place": nulls_last("doc_id"), "version": F.xxhash64("text")}
-    hashes = batchwise(spark, "array<struct<high: long, low: int>>", lambda texts: _span_hashes(texts, rule))
-    numbered = F.posexplode(hashes(valid_text("text"))).alias("span", "hash")
-    spans = keyed(docs, identity, "text").select(*identity, numbered)
-    spans = scratch_table(spans.select(*identity, "span", "hash.*"))
+    find_spans = batchwise(spark, f"array<struct<{_SPAN}>>", lambda texts: _spans_of_all(texts, rule))
+    spans = scratch_table(keyed(docs, identity, "text").select(*identity, F.inline(find_spans(valid_text("text")))))
 
-    holders = spans.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    later = skew_join(spans, holders.where("first < last"), ["high", "low"]).where("place > first")
-    cuts = broadcast_if_small(later.groupBy(*identity).agg(F.collect_set("span").alias("spans")))
+    distinct = spans.where("NOT again").drop("again")
+    holders = distinct.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    later = skew_join(distinct, holders.where("first < last"), ["high", "low"]).where("place > first")
+    repeats = later.unionByName(spans.where("again"), allowMissingColumns=True)
+    ranges = _merged(F.collect_set(F.struct("start", "end")))
+    cuts = broadcast_if_small(repeats.groupBy(*identity).agg(ranges.alias("ranges")))
 
     found = spare_name(docs)
     result_type = "text string, n_sentences long, n_removed long, removed_chars long"
-    cut = batchwise(spark, result_type, lambda rows: _cut_all(rows, rule))
-    given = F.struct(F.make_valid_utf8("text").alias("text"), F.col(found)["spans"].alias("spans"))
+    cut = batchwise(spark, result_type, _cut_all)
+    given = F.struct(F.make_valid_utf8("text").alias("text"), F.col(found)["ranges"].alias("ranges"))
     return with_fields(look_up(docs, cuts, identity, found), cut(given)).drop(found)
 
 
@@ -139,34 +143,49 @@ def _least_in_windows(words: list[str], size: int) -> np.ndarray:
     return least % 2**31
 
 
-def _span_hashes(texts: pa.Array, rule: SpanRule) -> pa.Array:
-    """The distinct hashes of each text, numbered by their first appearance in it."""
-    spans = (rule.spans(split_sentences(text)) for text in texts.to_pylist())
-    hashes = [dict.fromkeys(digest for _, _, digest in own) for own in spans]
-    flat = np.frombuffer(b"".join(map(b"".join, hashes)), _HASH)
-    values = pa.StructArray.from_arrays([flat[name].copy() for name in _HASH.names], names=_HASH.names)
-    return pa.ListArray.from_arrays([0, *accumulate(map(len, hashes))], values)
+def _spans_of_all(texts: pa.Array, rule: SpanRule) -> pa.Array:
+    """The spans of each text; those whose hash came earlier in the same text are marked as ``again``."""
+    digests, bounds, again, offsets = bytearray(), [], [], [0]
+    for text in texts.to_pylist():
+        seen = set()
+        for start, end, digest in rule.spans(split_sentences(text)):
+            digests += digest
+            bounds += start, end
+            again.append(digest in seen)
+            seen.add(digest)
+        offsets.append(len(again))
+    hashes, places = np.frombuffer(digests, _HASH), np.array(bounds, np.int32)
+    fields = hashes["high"], hashes["low"], places[::2], places[1::2], np.array(again, bool)
+    spans = pa.StructArray.from_arrays([field.copy() for field in fields], ["high", "low", "start", "end", "again"])
+    return pa.ListArray.from_arrays(offsets, spans)
 
 
-def _cut_all(rows: pa.StructArray, rule: SpanRule) -> pa.Array:
-    return pa.array([_cut(row["text"], set(row["spans"] or ()), rule) for row in rows.to_pylist()], _RESULT)
+def _merged(ranges: Column) -> Column:
+    """The union of some ranges. With starts and ends sorted apart, it has a gap where a start passes the end before."""
 
+    def between_gaps(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.array(start, end))
 
-def _cut(text: str | None, held_earlier: set[int], rule: SpanRule) -> tuple[str | None, int, int, int]:
-    """Remove the spans that an earlier document holds, given by number, and those that the text itself repeats."""
+    starts, ends = F.sort_array(ranges["start"]), F.sort_array(ranges["end"])
+    return let(F.array(starts, ends), lambda both: between_gaps(both[0], both[1]))
+
+
+def _cut_all(rows: pa.StructArray) -> pa.Array:
+    return pa.array([_cut(row["text"], row["ranges"]) for row in rows.to_pylist()], _RESULT)
+
+
+def _cut(text: str | None, ranges: list[list[int]] | None) -> tuple[str | None, int, int, int]:
     if text is None:
         return None, 0, 0, 0
-    sentences, seen, repeats = split_sentences(text), set(), []
-    for start, end, digest in rule.spans(sentences):
-        if digest in seen or len(seen) in held_earlier:
-            repeats.append((start, end))
-        seen.add(digest)
-    remains = _without_words(sentences, repeats) if repeats else sentences
+    sentences = split_sentences(text)
+    remains = _without_words(sentences, ranges) if ranges else sentences
     kept = "".join(remains)
     return kept, len(sentences), sum(map(operator.ne, sentences, remains)), len(text) - len(kept)
 
 
-def _without_words(sentences: list[str], ranges: list[tuple[int, int]]) -> list[str]:
+def _without_words(sentences: list[str], ranges: list[list[int]]) -> list[str]:
     """What is left of each sentence when some ranges of the text's words go, each with the white space after it."""
     words = [SPACED_WORD.findall(sentence) for sentence in sentences]
     borders = [0, *accumulate(map(len, words))]
