@@ -2,21 +2,23 @@
 
 import operator
 import re
+from array import array
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.expressions import let, nulls_last, valid_text
 from crewledger.llm.frames import keyed, look_up, spare_name, with_fields
-from crewledger.llm.workers import batchwise
-from crewledger.operators.joins import broadcast_if_small, skew_join
-from crewledger.sources.workspace import scratch_table
+from crewledger.llm.workers import batchwise, bound_batches
+from crewledger.operators.joins import broadcast_if_small
 
 # A sentence ends at a line break or a closing mark, and takes the quotes and white space that follow.
 SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？\n]\s*""")
@@ -25,7 +27,17 @@ SPACED_WORD = re.compile(r"\S+\s*")
 # Spans are told apart by 96 bits, so that not even a trillion of them are likely to hold a collision.
 _HASH = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
 
-_SPAN = "high: long, low: int, start: int, end: int, again: boolean"
+_SPANS = pa.schema(
+    [
+        ("high", pa.int64()),
+        ("low", pa.int32()),
+        ("place", pa.int64()),
+        ("version", pa.int64()),
+        ("start", pa.int32()),
+        ("end", pa.int32()),
+        ("again", pa.bool_()),
+    ]
+)
 _RESULT = pa.struct(
     [("text", pa.string()), ("n_sentences", pa.int64()), ("n_removed", pa.int64()), ("removed_chars", pa.int64())]
 )
@@ -99,25 +111,28 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise(ends) if start < end]
 
 
-def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule(), *, lot_size: int = 500_000) -> DataFrame:
     """Cut from each ``text`` the sentences of every span that occurs earlier, in it or under a lower ``doc_id``.
 
     A sentence that a span covers in part loses just those words. Adds ``n_sentences`` of the original, ``n_removed``
-    for those cut in whole or part, and ``removed_chars``. Only hashes are compared across the corpus, and a passage
-    shared by any number of documents is reduced to its first holder before it is joined.
+    for those cut in whole or part, and ``removed_chars``.
+
+    Only hashes are compared across the corpus, in one shuffle. A task first compares them in lots of ``lot_size``,
+    which affects only memory and speed. A span that is not the first of its lot is a repeat already and is salted, so
+    a passage shared by any number of documents brings together just one row per lot.
 
     Every row stays, even if nothing is left of its text. A null text stays null, and a null ``doc_id`` comes last.
-    Rows with the same ``doc_id`` are not earlier than one another, so a repeated row gets the same result.
+    Different texts under one ``doc_id`` are ordered by their hashes, and a repeated row gets the same result.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     identity = {"place": nulls_last("doc_id"), "version": F.xxhash64("text")}
-    find_spans = batchwise(spark, f"array<struct<{_SPAN}>>", lambda texts: _spans_of_all(texts, rule))
-    spans = scratch_table(keyed(docs, identity, "text").select(*identity, F.inline(find_spans(valid_text("text")))))
+    texts = keyed(docs, identity, valid_text("text").alias("text"))
+    spans = texts.mapInArrow(lambda batches: _lots_of_spans(batches, rule, lot_size), from_arrow_schema(_SPANS))
 
-    distinct = spans.where("NOT again").drop("again")
-    holders = distinct.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    later = skew_join(distinct, holders.where("first < last"), ["high", "low"]).where("place > first")
-    repeats = later.unionByName(spans.where("again"), allowMissingColumns=True)
+    salt = F.when(F.col("again"), F.xxhash64(*identity))
+    holder = F.rank().over(Window.partitionBy("high", "low", salt).orderBy(*identity))
+    repeats = spans.withColumn("holder", holder).where("again OR holder > 1")
     ranges = _merged(F.collect_set(F.struct("start", "end")))
     cuts = broadcast_if_small(repeats.groupBy(*identity).agg(ranges.alias("ranges")))
 
@@ -143,21 +158,33 @@ def _least_in_windows(words: list[str], size: int) -> np.ndarray:
     return least % 2**31
 
 
-def _spans_of_all(texts: pa.Array, rule: SpanRule) -> pa.Array:
-    """The spans of each text; those whose hash came earlier in the same text are marked as ``again``."""
-    digests, bounds, again, offsets = bytearray(), [], [], [0]
-    for text in texts.to_pylist():
-        seen = set()
-        for start, end, digest in rule.spans(split_sentences(text)):
+def _lots_of_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule, lot_size: int) -> Iterator[pa.RecordBatch]:
+    """The spans of whole texts, in lots that end once they hold ``lot_size``. A lot takes a repeated row once."""
+    counts, digests, bounds = {}, bytearray(), array("i")
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        identity = row["place"], row["version"]
+        if identity in counts or not (spans := rule.spans(split_sentences(row["text"]))):
+            continue
+        counts[identity] = len(spans)
+        for start, end, digest in spans:
             digests += digest
-            bounds += start, end
-            again.append(digest in seen)
-            seen.add(digest)
-        offsets.append(len(again))
-    hashes, places = np.frombuffer(digests, _HASH), np.array(bounds, np.int32)
-    fields = hashes["high"], hashes["low"], places[::2], places[1::2], np.array(again, bool)
-    spans = pa.StructArray.from_arrays([field.copy() for field in fields], ["high", "low", "start", "end", "again"])
-    return pa.ListArray.from_arrays(offsets, spans)
+            bounds.extend((start, end))
+        if len(bounds) >= 2 * lot_size:
+            yield _compared(counts, digests, bounds)
+            counts, digests, bounds = {}, bytearray(), array("i")
+    if counts:
+        yield _compared(counts, digests, bounds)
+
+
+def _compared(counts: dict[tuple[int, int], int], digests: bytearray, bounds: array) -> pa.RecordBatch:
+    """A lot of spans, in which all but the earliest with each hash are marked as ``again``."""
+    high, low = (np.frombuffer(digests, _HASH)[part] for part in ("high", "low"))
+    place, version = np.repeat(np.array(list(counts), np.int64).T, list(counts.values()), axis=1)
+    start, end = np.frombuffer(bounds, np.int32).reshape(-1, 2).T
+    order = np.lexsort((version, place, low, high))
+    earlier, later, again = order[:-1], order[1:], np.zeros(len(order), bool)
+    again[later] = (high[later] == high[earlier]) & (low[later] == low[earlier])
+    return pa.record_batch([field.copy() for field in (high, low, place, version, start, end, again)], schema=_SPANS)
 
 
 def _merged(ranges: Column) -> Column:

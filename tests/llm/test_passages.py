@@ -4,6 +4,7 @@ import random
 import re
 from itertools import accumulate, chain
 
+import pytest
 import xxhash
 
 from crewledger.llm.passages import SpanRule, remove_repeated_passages, split_sentences
@@ -100,6 +101,24 @@ def test_nulls_repeats_clashes_and_long_texts(spark):
     assert cleaned(spark, []) == []
 
 
+@pytest.mark.parametrize("lot_size", [1, 40, 10_000])
+def test_lots_and_the_order_of_rows_change_nothing(spark, lot_size):
+    draw = random.Random(2)
+    passages = [sentences(*range(first, first + 4)) for first in range(0, 40, 2)]
+    texts = ["".join(draw.choices(passages, k=2)) + sentences(1000 + at) + passages[0] for at in range(120)]
+    shuffled = table(spark, "doc_id long, text string", draw.sample(list(enumerate(texts)), len(texts))).repartition(3)
+    result = remove_repeated_passages(shuffled, lot_size=lot_size).orderBy("doc_id").collect()
+    assert [row.text for row in result] == list(brute_force(texts))
+
+
+@pytest.mark.parametrize("lot_size", [1, 10_000])
+def test_one_of_several_texts_under_one_id_keeps_their_passage(spark, lot_size):
+    shared = sentences(1, 2, 3)
+    rows = table(spark, "doc_id long, text string", [(None, shared + sentences(own)) for own in (4, 5, 6)] * 2)
+    keepers = [row.text for row in remove_repeated_passages(rows, lot_size=lot_size).collect() if shared in row.text]
+    assert len(keepers) == 2 and len(set(keepers)) == 1
+
+
 def test_sample_matches_brute_force(spark):
     rows = sorted((row["doc_id"], row["text"]) for row in sample_rows("documents"))
     expected = [(doc_id, text) for (doc_id, _), text in zip(rows, brute_force(text for _, text in rows))]
