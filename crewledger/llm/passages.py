@@ -2,31 +2,23 @@
 
 import operator
 import re
-from array import array
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate, chain, compress, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.expressions import let, nulls_last, valid_text
 from crewledger.llm.frames import keyed, look_up, spare_name, with_fields
+from crewledger.llm.sentence_spans import SpanRule, split_sentences
 from crewledger.llm.workers import batchwise, bound_batches
 from crewledger.operators.joins import broadcast_if_small
 
-# A sentence ends at a line break or a closing mark, and takes the quotes and white space that follow.
-SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？\n]\s*""")
 SPACED_WORD = re.compile(r"\S+\s*")
 
-# Spans are told apart by 96 bits, so that not even a trillion of them are likely to hold a collision.
-_HASH = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
-
 _SPANS = pa.schema(
     [
         ("high", pa.int64()),
@@ -35,7 +27,6 @@ _SPANS = pa.schema(
         ("version", pa.int64()),
         ("start", pa.int32()),
         ("end", pa.int32()),
-        ("again", pa.bool_()),
     ]
 )
 _RESULT = pa.struct(
@@ -43,83 +34,15 @@ _RESULT = pa.struct(
 )
 
 
-@dataclass(frozen=True)
-class SpanRule:
-    """Which runs of consecutive sentences count as a passage.
-
-    A span is ``sentences`` long. It takes in more until it has ``min_words``, since short sentences recur by chance,
-    and needs fewer once it has ``enough_words``. Case and white space do not matter.
-
-    A passage pasted into the middle of sentences may hold no such span. If it has over ``enough_words``, a run of
-    about two thirds as many stands in for one, so that every verbatim repeat of that length is found.
-    """
-
-    sentences: int = 3
-    min_words: int = 20
-    enough_words: int = 50
-
-    def __post_init__(self) -> None:
-        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
-            raise ValueError("A span needs a sentence, and min_words from 1 to enough_words")
-
-    def spans(self, sentences: list[str]) -> list[tuple[int, int, bytes]]:
-        """The start and end, counted in words, and the hash of each span of a text, in the order of the text."""
-        split = [sentence.lower().split() for sentence in sentences]
-        words, borders = list(chain.from_iterable(split)), [0, *accumulate(map(len, split))]
-        bounds = {(borders[start], borders[end]) for start, end in self._sentence_runs(split)}
-        plain = " ".join(["", *words, ""]).encode()
-        spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" ")).tolist()
-        return [
-            (start, end, xxhash.xxh3_128_digest(plain[spaces[start] : spaces[end]]))
-            for start, end in sorted(bounds | self._stand_ins(words, bounds))
-        ]
-
-    def _sentence_runs(self, sentences: list[list[str]]) -> list[tuple[int, int]]:
-        """The shortest span that starts at each sentence and that ends at each.
-
-        Together they cover every sentence of any run long enough to be a span, whatever surrounds that run.
-        """
-        before = [0, *accumulate(map(_word_count, sentences))]
-        runs = set()
-        for at, words in enumerate(before):
-            end = max(at + self.sentences, bisect_left(before, words + self.min_words))
-            runs.add((at, min(end, bisect_left(before, words + self.enough_words))))
-            start = min(at - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            runs.add((max(start, bisect_right(before, words - self.enough_words) - 1), at))
-        return [(start, end) for start, end in runs if start >= 0 and end <= len(sentences)]
-
-    def _stand_ins(self, words: list[str], spans: set[tuple[int, int]]) -> set[tuple[int, int]]:
-        """A run of words for each window of ``enough_words`` + 1 that has no span strictly inside it.
-
-        The run starts a whole number of strides before the word with the least hash. That depends on the window alone,
-        so all texts that hold it pick the same run, and neighbouring windows mostly share theirs (mod-sampling; Groot
-        Koerkamp and Pibiri, 2024).
-        """
-        bare = np.ones(max(len(words) - self.enough_words, 0), bool)
-        for start, end in spans:
-            bare[max(end - self.enough_words, 0) : start] = False
-        size = self.enough_words + 1
-        stride = min(max(size // 3, 1), size - self.min_words + 1)
-        places = np.flatnonzero(bare)
-        starts = places + (_least_in_windows(words, size)[places] - places) % stride
-        return {(start, start + size - stride + 1) for start in set(starts.tolist())}
-
-
-def split_sentences(text: str) -> list[str]:
-    """The sentences of a text, which put together are the text again."""
-    ends = [0, *(match.end() for match in SENTENCE_END.finditer(text)), len(text)]
-    return [text[start:end] for start, end in pairwise(ends) if start < end]
-
-
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule(), *, lot_size: int = 500_000) -> DataFrame:
     """Cut from each ``text`` the sentences of every span that occurs earlier, in it or under a lower ``doc_id``.
 
     A sentence that a span covers in part loses just those words. Adds ``n_sentences`` of the original, ``n_removed``
     for those cut in whole or part, and ``removed_chars``.
 
-    Only hashes are compared across the corpus, in one shuffle. A task first compares them in lots of ``lot_size``,
-    which affects only memory and speed. A span that is not the first of its lot is a repeat already and is salted, so
-    a passage shared by any number of documents brings together just one row per lot.
+    Only hashes are compared across the corpus, in one shuffle. A task first compares them in lots of about
+    ``lot_size``, which affects only memory and speed. A span that is not the first of its lot is a repeat already and
+    is salted, so a passage shared by any number of documents brings together just one row per lot.
 
     Every row stays, even if nothing is left of its text. A null text stays null, and a null ``doc_id`` comes last.
     Different texts under one ``doc_id`` are ordered by their hashes, and a repeated row gets the same result.
@@ -128,7 +51,8 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule(), *, lo
     bound_batches(spark)
     identity = {"place": nulls_last("doc_id"), "version": F.xxhash64("text")}
     texts = keyed(docs, identity, valid_text("text").alias("text"))
-    spans = texts.mapInArrow(lambda batches: _lots_of_spans(batches, rule, lot_size), from_arrow_schema(_SPANS))
+    schema = from_arrow_schema(_SPANS).add("again", "boolean")
+    spans = texts.mapInArrow(lambda batches: map(_compared, _lots_of_spans(batches, rule, lot_size)), schema)
 
     salt = F.when(F.col("again"), F.xxhash64(*identity))
     holder = F.rank().over(Window.partitionBy("high", "low", salt).orderBy(*identity))
@@ -143,48 +67,30 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule(), *, lo
     return with_fields(look_up(docs, cuts, identity, found), cut(given)).drop(found)
 
 
-def _word_count(words: list[str]) -> int:
-    """Scripts written without spaces would make a sentence one word; it counts one for every two characters."""
-    unspaced = len(words) == 1 and words[0][0] >= "\N{CJK RADICAL REPEAT}"
-    return (len(words[0]) + 1) // 2 if unspaced else len(words)
-
-
-def _least_in_windows(words: list[str], size: int) -> np.ndarray:
-    """For each window of ``size`` words, the place in the text of its first word with the least hash."""
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words))
-    least, covered = hashes << 31 | np.arange(len(words)), 1
-    while step := min(covered, size - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least % 2**31
-
-
 def _lots_of_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule, lot_size: int) -> Iterator[pa.RecordBatch]:
-    """The spans of whole texts, in lots that end once they hold ``lot_size``. A lot takes a repeated row once."""
-    counts, digests, bounds = {}, bytearray(), array("i")
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        identity = row["place"], row["version"]
-        if identity in counts or not (spans := rule.spans(split_sentences(row["text"]))):
-            continue
-        counts[identity] = len(spans)
-        for start, end, digest in spans:
-            digests += digest
-            bounds.extend((start, end))
-        if len(bounds) >= 2 * lot_size:
-            yield _compared(counts, digests, bounds)
-            counts, digests, bounds = {}, bytearray(), array("i")
-    if counts:
-        yield _compared(counts, digests, bounds)
-
-
-def _compared(counts: dict[tuple[int, int], int], digests: bytearray, bounds: array) -> pa.RecordBatch:
-    """A lot of spans, in which all but the earliest with each hash are marked as ``again``."""
-    high, low = (np.frombuffer(digests, _HASH)[part] for part in ("high", "low"))
-    place, version = np.repeat(np.array(list(counts), np.int64).T, list(counts.values()), axis=1)
-    start, end = np.frombuffer(bounds, np.int32).reshape(-1, 2).T
-    order = np.lexsort((version, place, low, high))
-    earlier, later, again = order[:-1], order[1:], np.zeros(len(order), bool)
-    again[later] = (high[later] == high[earlier]) & (low[later] == low[earlier])
-    return pa.record_batch([field.copy() for field in (high, low, place, version, start, end, again)], schema=_SPANS)
+    """The spans of whole batches of texts, in lots that end once they hold ``lot_size``."""
+    lot = []
+    for batch in batches:
+        found = rule.spans(batch["text"])
+        place, version = (batch[name].take(found.text) for name in ("place", "version"))
+        lot.append(pa.record_batch([found.high, found.low, place, version, found.start, found.end], _SPANS))
+        if sum(map(len, lot)) >= lot_size:
+            yield pa.concat_batches(lot)
+            lot = []
+    if lot:
+        yield pa.concat_batches(lot)
+
+
+def _compared(lot: pa.RecordBatch) -> pa.RecordBatch:
+    """The lot with all but the earliest span of each hash marked as ``again``, and those of a repeated row once."""
+    fields = [lot[name].to_numpy() for name in ("high", "low", "place", "version", "start")]
+    _, group, sizes = np.unique(fields[0], return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(sizes[group] > 1)
+    order = shared[np.lexsort([field[shared] for field in reversed(fields)])]
+    same = np.array([field[order[1:]] == field[order[:-1]] for field in fields])
+    again, copied = np.zeros((2, len(lot)), bool)
+    again[order[1:]], copied[order[1:]] = same[:2].all(axis=0), same.all(axis=0)
+    return lot.append_column("again", pa.array(again)).filter(pa.array(~copied))
 
 
 def _merged(ranges: Column) -> Column:
@@ -214,12 +120,14 @@ def _cut(text: str | None, ranges: list[list[int]] | None) -> tuple[str | None,
 
 def _without_words(sentences: list[str], ranges: list[list[int]]) -> list[str]:
     """What is left of each sentence when some ranges of the text's words go, each with the white space after it."""
-    words = [SPACED_WORD.findall(sentence) for sentence in sentences]
-    borders = [0, *accumulate(map(len, words))]
+    borders = [0, *accumulate(len(sentence.split()) for sentence in sentences)]
     stays = bytearray([True]) * borders[-1]
     for start, end in ranges:
         stays[start:end] = bytes(end - start)
-    return [
-        sentence if all(stays[start:end]) else "".join(compress(own, stays[start:end]))
-        for sentence, own, (start, end) in zip(sentences, words, pairwise(borders))
-    ]
+
+    def remains(sentence: str, own: bytearray) -> str:
+        if False not in own:
+            return sentence
+        return "".join(compress(SPACED_WORD.findall(sentence), own)) if True in own else ""
+
+    return [remains(sentence, stays[start:end]) for sentence, (start, end) in zip(sentences, pairwise(borders))]

@@ -4,11 +4,13 @@ import random
 import re
 from itertools import accumulate, chain
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from crewledger.llm.passages import SpanRule, remove_repeated_passages, split_sentences
+from crewledger.llm.passages import remove_repeated_passages
 from crewledger.llm.queries import passage_dedup
+from crewledger.llm.sentence_spans import SpanRule, split_sentences
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import assert_clashes_survive, documents, prose, sample_rows, table, with_clashes
 from tests.sessions import dirtiest_sample
@@ -60,6 +62,21 @@ def test_sentences_keep_every_character():
     assert split_sentences(' One. "Two!"  v1.2 three\n\n四。五') == [" One. ", '"Two!"  ', "v1.2 three\n\n", "四。", "五"]
 
 
+def test_spans_of_a_batch_are_those_of_each_text_under_any_spacing():
+    draw = random.Random(3)
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    pieces = [*spaces, *".!?…。！？\"')]»”’\0", *(["ab ", "Cd ", "ΟΣ ", "é", "x "] * 40)]
+    texts = ["", " ", *("a" + "".join(draw.choices(pieces, k=draw.choice([1, 60, 400]))) for _ in range(200)), ""]
+    texts = [re.sub(r"(?<=[\s。！？])(?=[。！？])", "a", text) for text in texts]
+    found = SpanRule().spans(pa.array(["left out", *texts])[1:])
+    plain = [[part.lower().split() for part in split_sentences(text)] for text in texts]
+    expected = [(at, *span) for at, own in enumerate(plain) for span in all_spans(own)]
+    assert list(zip(found.text, found.start, found.end)) == [span[:3] for span in expected]
+    hashes, words = list(zip(found.high, found.low)), [span[3] for span in expected]
+    assert len(set(hashes)) == len(set(words)) == len(set(zip(hashes, words)))
+    assert not any(len(SpanRule().spans(pa.array(few, pa.string())).text) for few in ([], [""], ["\n", "One."]))
+
+
 def test_only_later_occurrences_go(spark):
     texts = [sentences(1, 2, 3, 4), sentences(5) + sentences(2, 3, 4).upper() + sentences(6), sentences(7, 2, 3, 8)]
     twice = sentences(10, 11, 12, 13, 10, 11, 12)
