@@ -114,6 +114,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     rejects: ``unknown_role``, ``bad_start``, ``bad_transition`` or ``unfinished``. Such turns are formatted all the
     same; see :func:`well_formed`.
 
+    The result is partitioned by a further column, ``block``, and ``n_blocks`` says how many of those a conversation
+    takes. One that takes a single block can thus be put together without another shuffle.
+
     Turns are ordered by ``turn``, nulls last, then by role and text; a repeated row is another turn. A null role or
     text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
@@ -143,7 +146,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
         F.struct((first + offset).alias("segment"), role, part.alias("text"), loss.alias("loss"))
         for offset, (part, loss) in enumerate(parts)
     )
-    return _in_order(turns).select("conv_id", F.inline(F.array(*segments)), error.alias("error"))
+    return _in_order(turns).select("conv_id", F.inline(F.array(*segments)), error.alias("error"), "block", "n_blocks")
 
 
 def well_formed(segments: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def _plain(value: object) -> object:
 
 
 def _in_order(turns: DataFrame) -> DataFrame:
-    """Each turn with its ``position`` from 0, the ``previous`` role and whether it is the ``last``."""
+    """Each turn with its ``block``, its ``position`` from 0, the ``previous`` role and whether it is the ``last``."""
     block = F.struct("conv_id", F.call_function("div", nulls_last("turn"), F.lit(BLOCK_TURNS)).alias("number"))
     rows = turns.select(
         block.alias("block"),
@@ -174,12 +177,17 @@ def _in_order(turns: DataFrame) -> DataFrame:
             (F.sum("turns").over(chat.orderBy("block.number")) - F.col("turns")).alias("turns_before"),
             F.lag("last_role").over(chat.orderBy("block.number")).alias("role_before"),
             F.sum("turns").over(chat).alias("all_turns"),
+            F.count("*").over(chat).alias("n_blocks"),
         )
     )
-    within = Window.partitionBy("block").orderBy("turn", "role", "text")
+    # As a key of the window, n_blocks lets a later filter on it reach the join.
+    within = Window.partitionBy("block", "n_blocks").orderBy("turn", "role", "text")
     position = F.col("turns_before") + F.row_number().over(within) - 1
-    return rows.join(blocks, "block").select(
+    placed = rows.repartition("block").join(blocks.hint("merge"), "block")
+    return placed.select(
         "block.conv_id",
+        "block",
+        "n_blocks",
         "role",
         "text",
         position.alias("position"),

@@ -145,6 +145,7 @@ def transcript_digests(segments: DataFrame, template: ChatTemplate = INSTRUCT) -
     """Read formatted conversations back: per ``conv_id``, counts and digests of its turns and of its trained text.
 
     Turns are parsed from the text alone. SHA-256 cannot be split, so a conversation streams through one task in order.
+    Only those of several blocks are shuffled for that; the others are together already if just formatted.
     """
     bound_batches(segments.sparkSession)
     fields = (
@@ -160,8 +161,11 @@ def transcript_digests(segments: DataFrame, template: ChatTemplate = INSTRUCT) -
         while some := list(islice(digests, 1024)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.select("conv_id", "text", "loss", "error").mapInArrow(digest_all, schema)
+    def digested(chats: DataFrame, key: str) -> DataFrame:
+        ordered = chats.repartition(key).sortWithinPartitions("conv_id", "segment")
+        return ordered.select("conv_id", "text", "loss", "error").mapInArrow(digest_all, schema)
+
+    return digested(segments.where("n_blocks = 1"), "block").union(digested(segments.where("n_blocks > 1"), "conv_id"))
 
 
 def _digest_chat(segments: Iterable[dict], template: ChatTemplate) -> tuple[int, str, int, str, int, bool]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 
@@ -9,6 +10,8 @@ import pytest
 
 from crewledger.llm.chat import BLOCK_TURNS, INSTRUCT, ChatTemplate, Role, format_chats, well_formed
 from crewledger.llm.queries import corpus_table, transcript_digests
+from crewledger.sources.workspace import scratch_table
+from tests.explaining import plan_of
 from tests.llm.corpus import sample_rows, table, with_clashes
 from tests.sessions import dirtiest_sample
 
@@ -61,6 +64,22 @@ def test_state_carries_across_the_blocks_of_a_long_conversation(spark):
     assert [(row.segment, row.error) for row in segments] == [(number, None) for number in range(3 * count)]
 
 
+def test_only_long_conversations_are_shuffled_again_to_read_them_back(spark, tmp_path):
+    lengths = {chat: 2 for chat in range(20)} | {20: 2 * BLOCK_TURNS + 2}
+    said = [(("user", "assistant")[turn % 2], str(turn)) for turn in range(max(lengths.values()))]
+    rows = [(chat, turn, *said[turn]) for chat, length in lengths.items() for turn in range(length)]
+    turns(spark, rows).repartition(3).write.parquet(f"{tmp_path}/turns")
+    segments = format_chats(spark.read.parquet(f"{tmp_path}/turns"))
+    lines = [f"{role}\n{text}\n" for role, text in said]
+    expected = [(chat, length, sha256("".join(lines[:length]))) for chat, length in lengths.items()]
+    in_place, scattered = transcript_digests(segments), transcript_digests(scratch_table(segments.repartition(5)))
+    for digests in (in_place, scattered):
+        assert sorted(row[:3] for row in digests.collect()) == expected
+    final_plan = plan_of(in_place).partition("== Initial Plan ==")[0]
+    reshuffled = ["Exchange" in steps for steps in re.findall(r"(?s)MapInArrow(.*?)Generate", final_plan)]
+    assert reshuffled == [False, True] and "ReusedExchange" in final_plan
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "x" * 2_000_000
     rows = [(None, None, "user", "z"), (None, 0, None, None), (None, 1, "user", long), *[(None, 1, "user", "a")] * 2]
