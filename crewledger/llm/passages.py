@@ -3,7 +3,7 @@
 import operator
 import re
 from collections.abc import Iterator
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,9 @@ from crewledger.operators.joins import broadcast_if_small
 
 SPACED_WORD = re.compile(r"\S+\s*")
 
+# Finding spans takes some thirty times the size of the texts, so a batch is searched in parts of this size.
+_SEARCH_BYTES = 1024 * 1024
+
 _SPANS = pa.schema(
     [
         ("high", pa.int64()),
@@ -68,9 +71,9 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule(), *, lo
 
 
 def _lots_of_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule, lot_size: int) -> Iterator[pa.RecordBatch]:
-    """The spans of whole batches of texts, in lots that end once they hold ``lot_size``."""
+    """The spans of whole texts, in lots that end once they hold ``lot_size``."""
     lot = []
-    for batch in batches:
+    for batch in chain.from_iterable(map(_in_parts, batches)):
         found = rule.spans(batch["text"])
         place, version = (batch[name].take(found.text) for name in ("place", "version"))
         lot.append(pa.record_batch([found.high, found.low, place, version, found.start, found.end], _SPANS))
@@ -79,6 +82,12 @@ def _lots_of_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule, lot_size:
             lot = []
     if lot:
         yield pa.concat_batches(lot)
+    pa.default_memory_pool().release_unused()
+
+
+def _in_parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    half = len(batch) // 2
+    return [*_in_parts(batch[:half]), *_in_parts(batch[half:])] if half and batch.nbytes > _SEARCH_BYTES else [batch]
 
 
 def _compared(lot: pa.RecordBatch) -> pa.RecordBatch:
