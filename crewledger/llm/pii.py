@@ -1,4 +1,4 @@
-"""Masking personal data, and the words around it that would give it away, all in Spark SQL.
+"""Masking personal data, and the words that would give it away, all in Spark SQL.
 
 The protected entities are the identifiers found in the corpus. Masking one is no use if the text still holds a term
 that points to it, such as a surname that only ever appears beside one address. Following C-sanitisation (Sánchez and
@@ -29,22 +29,21 @@ class Policy:
     """What to protect, and how firmly.
 
     A term reveals an entity if it discloses at least 1 / ``strictness`` of its information. They occur together in a
-    document if the term lies within ``context_chars`` of a mention, and must do so in ``min_support`` different texts,
-    as any rare word fits a single one perfectly. ``taxonomy`` maps lower-case terms to broader ones; a number of four
-    or more digits is broadened to its first two. With ``everywhere``, revealing terms are changed even in texts that
-    do not mention their entity.
+    document that holds both, however far apart, and must do so in ``min_support`` different texts, as any rare word
+    fits a single one perfectly. ``taxonomy`` maps lower-case terms to broader ones; a number of four or more digits is
+    broadened to its first two. With ``everywhere``, revealing terms are changed even in texts that do not mention
+    their entity.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
     strictness: float = 1.1
-    context_chars: int = 256
     min_support: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
 
     def __post_init__(self) -> None:
-        if not self.kinds or self.strictness < 1 or self.context_chars < 0:
-            raise ValueError("A policy needs a kind, a strictness of 1 or more, and a context that is not negative")
+        if not self.kinds or self.strictness < 1:
+            raise ValueError("A policy needs a kind and a strictness of 1 or more")
 
     def broader(self, term: Column) -> Column:
         """The generalisation of a lower-case term, or null."""
@@ -56,20 +55,23 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Rewrite each ``text`` without its personal data, and add the ``spans`` of the original that were changed.
 
-    An identifier becomes its kind in brackets, like ``[EMAIL]``. A term near it that reveals it is changed throughout
+    An identifier becomes its kind in brackets, like ``[EMAIL]``. A term that reveals it is changed throughout
     that text: to its broader term if that reveals nothing there, or else to ``[REMOVED]``. By default a text without
     identifiers is never changed. Spans have ``kind``, ``start`` and ``end`` in code points, and come by kind, terms
     last, then start.
 
     A null text stays null and has no spans. Equal texts get equal results, and all other columns are kept.
     """
-    contexts = _contexts(docs, policy)
-    revealing = _disclosures(docs, contexts, policy).where("reveals")
+    corpus_rows = docs.count()
+    # A term and an entity share at most the rows of the rarer one. Pairs that even then reveal nothing are not counted.
+    at_best = _evidence(F.least("entity_rows", "term_rows"), corpus_rows, policy)
+    pairs = _pairs(docs, _representatives(_mentions(docs, policy)), policy).where(at_best["reveals"])
+    revealing = _disclosures(pairs, corpus_rows, policy).where("reveals")
     if policy.everywhere:
         terms = broadcast_if_small(revealing.select("term").distinct())
         exposed = _all_terms(docs, policy).join(terms, "term", "left_semi")
     else:
-        exposed = skew_join(contexts, revealing, ["entity", "term"])
+        exposed = skew_join(pairs, revealing, ["entity", "term"])
     by_text = exposed.groupBy("version").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     found = spare_name(docs)
     with_terms = look_up(docs, broadcast_if_small(by_text), _version(), found)
@@ -81,7 +83,7 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     ``disclosed`` and the entity's ``information`` are in bits, from shares of all rows; ``reveals`` is the verdict.
     """
-    return _disclosures(docs, _contexts(docs, policy), policy)
+    return _disclosures(_pairs(docs, _mentions(docs, policy), policy), docs.count(), policy)
 
 
 def _version() -> dict[str, Column]:
@@ -93,39 +95,47 @@ def _of_identifiers(original: Column, policy: Policy, body: Callable[[Column, Co
     return let(valid_text(original), lambda text: let(find_spans(text, policy.kinds), lambda spans: body(text, spans)))
 
 
-def _terms(text: Column, pattern: str, policy: Policy) -> Column:
+def _terms(text: Column, policy: Policy) -> Column:
     """The distinct terms of a text together with their broader terms."""
 
     def with_broader(terms: Column) -> Column:
         return F.array_union(terms, F.filter(F.transform(terms, policy.broader), F.isnotnull))
 
-    tokens = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
+    tokens = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
     return let(F.transform(tokens, F.lower), with_broader)
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` near each ``entity`` in each distinct text, with the text's ``copies`` and the ``entity_rows``."""
-    uncut_term = f"(?<=[^{TERM_CHARACTERS}]){TERM}(?=[^{TERM_CHARACTERS}])"
+def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each supported ``entity`` of each distinct text, with the text's ``copies`` and the ``entity_rows``."""
 
-    def mentions(text: Column, spans: Column) -> Column:
-        def mention(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
-            entity = F.xxhash64(span["kind"], F.lower(F.translate(span["value"], " ()-", "")))
-            start, end = span["start"] - policy.context_chars, span["end"] + policy.context_chars + 2
-            around = excerpt(F.greatest(start, F.lit(0)), end)
-            return F.struct(entity.alias("entity"), _terms(around, uncut_term, policy).alias("terms"))
+    def entity(span: Column) -> Column:
+        return F.xxhash64(span["kind"], F.lower(F.translate(span["value"], " ()-", "")))
 
-        # An excerpt takes one more character on each side, which shows whether a term at its edge is whole.
-        padded = F.concat(F.lit(" "), text, F.lit(" "))
-        listed = with_excerpts(padded, lambda excerpt: F.transform(spans, lambda span: mention(excerpt, span)))
-        return F.when(F.size(spans) > 0, F.array(listed))
+    found = _of_identifiers(F.col("text"), policy, lambda _, spans: F.array_distinct(F.transform(spans, entity)))
+    rows = keyed(docs, _version(), "text").select("version", F.explode_outer(found).alias("entity"))
+    distinct = rows.where("entity IS NOT NULL").groupBy("version", "entity").agg(F.count("*").alias("copies"))
+    listed = scratch_table(distinct)
+    return scratch_table(skew_join(listed, _supported(listed, ["entity"], "entity_rows", policy), ["entity"]))
 
-    found = _of_identifiers(F.col("text"), policy, mentions)
-    texts = keyed(docs, _version(), F.explode_outer(found).alias("mentions")).where("mentions IS NOT NULL")
-    distinct = texts.groupBy("version", "mentions").agg(F.count("*").alias("copies"))
-    listed = scratch_table(distinct.select("version", "copies", F.inline("mentions")))
-    entities = _supported(listed.select("entity", "version", "copies").distinct(), ["entity"], "entity_rows", policy)
-    near = skew_join(listed, entities, ["entity"]).withColumn("term", F.explode("terms")).drop("terms")
-    return scratch_table(near.distinct())
+
+def _representatives(mentions: DataFrame) -> DataFrame:
+    """The mentions of one entity of each group found in exactly the same texts, as the same terms reveal them all.
+
+    A list of addresses that recurs is thus paired with the terms of its texts once, and not once per address.
+    """
+    digests = mentions.groupBy("entity", "entity_rows").agg(F.bit_xor(F.xxhash64("version")).alias("texts"))
+    chosen = digests.groupBy("texts", "entity_rows").agg(F.min("entity").alias("entity"))
+    return scratch_table(skew_join(mentions, chosen.select("entity"), ["entity"]))
+
+
+def _pairs(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each mention with each ``term`` of its whole text that has enough ``term_rows`` in the corpus to be supported."""
+    versions = broadcast_if_small(mentions.select("version").distinct())
+    mentioning = look_up(docs, versions, _version(), spare_name(docs), "left_semi")
+    frequencies = _all_terms(docs, policy).groupBy("term").agg(F.count("*").alias("term_rows"))
+    frequent = frequencies.where(F.col("term_rows") >= policy.min_support)
+    terms = skew_join(_all_terms(mentioning, policy).distinct(), frequent, ["term"])
+    return skew_join(scratch_table(terms), mentions, ["version"])
 
 
 def _supported(texts: DataFrame, keys: Sequence[str], name: str, policy: Policy) -> DataFrame:
@@ -136,22 +146,22 @@ def _supported(texts: DataFrame, keys: Sequence[str], name: str, policy: Policy)
 
 def _all_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """A row for each row of the corpus and each distinct ``term`` of it."""
-    terms = F.explode_outer(_terms(valid_text("text"), TERM, policy))
+    terms = F.explode_outer(_terms(valid_text("text"), policy))
     return keyed(docs, _version(), "text").select("version", terms.alias("term"))
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    pairs = _supported(contexts, ["entity", "entity_rows", "term"], "joint_rows", policy)
-    frequencies = _all_terms(docs, policy).groupBy("term").agg(F.count("*").alias("term_rows"))
-    information = F.log2(docs.count() / F.col("entity_rows"))
-    disclosed = information + F.log2(F.col("joint_rows") / F.col("term_rows"))
-    return skew_join(pairs, frequencies, ["term"]).select(
-        "entity",
-        "term",
-        disclosed.alias("disclosed"),
-        information.alias("information"),
-        ((disclosed > 0) & (disclosed * policy.strictness >= information)).alias("reveals"),
-    )
+def _disclosures(pairs: DataFrame, corpus_rows: int, policy: Policy) -> DataFrame:
+    counted = _supported(pairs, ["entity", "entity_rows", "term", "term_rows"], "joint_rows", policy)
+    evidence = _evidence(F.col("joint_rows"), corpus_rows, policy)
+    return counted.withColumns(evidence).select("entity", "term", *evidence)
+
+
+def _evidence(joint_rows: Column, corpus_rows: int, policy: Policy) -> dict[str, Column]:
+    """What a term tells of an entity with which it shares ``joint_rows`` rows, and the verdict."""
+    information = F.log2(corpus_rows / F.col("entity_rows"))
+    disclosed = information + F.log2(joint_rows / F.col("term_rows"))
+    reveals = (disclosed > 0) & (disclosed * policy.strictness >= information)
+    return {"disclosed": disclosed, "information": information, "reveals": reveals}
 
 
 def _rewritten(original: Column, revealing: Column, policy: Policy) -> Column:

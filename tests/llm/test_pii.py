@@ -94,6 +94,28 @@ def test_disclosure_is_mutual_information_with_a_listed_entity(spark):
     assert [row.text for row in rows[::4]] == ["a [ILLNESS] [REMOVED] the", "[REMOVED] the", "the", "the"]
 
 
+@pytest.mark.parametrize("everywhere", [False, True])
+@pytest.mark.parametrize("n_near", [0, 5])
+def test_a_term_reveals_an_identifier_at_any_distance(spark, n_near, everywhere):
+    bodies = [" the" * (at if at < n_near else 100 * (at + 1)) for at in range(10)]
+    letters = [f"Quenby{body} q@x.example" for body in bodies]
+    rows = sanitised(spark, letters + ["the"] * 200, Policy(strictness=1.5, everywhere=everywhere))
+    assert [row.text for row in rows] == [f"[REMOVED]{body} [EMAIL]" for body in bodies] + ["the"] * 200
+
+
+def test_a_term_right_at_the_threshold_reveals_and_a_commoner_one_does_not(spark):
+    # The address holds 4 bits. A term in 16 of the 64 rows discloses half of them, and one in 17 rows less.
+    letters = [f"Quenby Ulverton{' the' * words} q@x.example" for words in (100, 100, 101, 102)]
+    texts = letters + ["Quenby"] * 12 + ["Ulverton"] * 13 + ["the"] * 35
+    assert sanitised(spark, texts, Policy(strictness=2))[0].text == f"[REMOVED] Ulverton{' the' * 100} [EMAIL]"
+
+
+def test_a_long_address_list_in_several_texts(spark):
+    many = " ".join(f"u{at}@x.example" for at in range(5_000))
+    rows = sanitised(spark, [f"Quenby{' the' * words} {many}" for words in (100, 101, 102)] + ["the"] * 20)
+    assert rows[0].text == f"[REMOVED]{' the' * 100}{' [EMAIL]' * 5_000}"
+
+
 def test_huge_runs_and_very_many_identifiers(spark):
     runs = ["a" * 500_000 + "@", "1" * 500_000 + ".", "+" + "1 " * 200_000]
     many = " ".join(f"u{at}@x.example" for at in range(5_000))
