@@ -31,15 +31,15 @@ class Policy:
     A term reveals an entity if it discloses at least 1 / ``strictness`` of its information. They occur together in a
     document that holds both, however far apart, and must do so in ``min_support`` different texts, as any rare word
     fits a single one perfectly. ``taxonomy`` maps lower-case terms to broader ones; a number of four or more digits is
-    broadened to its first two. With ``everywhere``, revealing terms are changed even in texts that do not mention
-    their entity.
+    broadened to its first two. A revealing term points to its entity in any text, so it is changed ``everywhere``;
+    turning that off leaves it in the texts that do not mention the entity.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
     strictness: float = 1.1
     min_support: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
-    everywhere: bool = False
+    everywhere: bool = True
 
     def __post_init__(self) -> None:
         if not self.kinds or self.strictness < 1:
@@ -55,10 +55,9 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Rewrite each ``text`` without its personal data, and add the ``spans`` of the original that were changed.
 
-    An identifier becomes its kind in brackets, like ``[EMAIL]``. A term that reveals it is changed throughout
-    that text: to its broader term if that reveals nothing there, or else to ``[REMOVED]``. By default a text without
-    identifiers is never changed. Spans have ``kind``, ``start`` and ``end`` in code points, and come by kind, terms
-    last, then start.
+    An identifier becomes its kind in brackets, like ``[EMAIL]``. A term that reveals one is changed, by default in
+    every text of the corpus: to its broader term if that reveals nothing there, or else to ``[REMOVED]``. Spans have
+    ``kind``, ``start`` and ``end`` in code points, and come by kind, terms last, then start.
 
     A null text stays null and has no spans. Equal texts get equal results, and all other columns are kept.
     """

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import pytest
 
+from corpus_pipeline import mask_personal_data
 from crewledger.llm.identifiers import listed_names
 from crewledger.llm.pii import Policy, sanitise, term_disclosures
 from crewledger.llm.queries import personal_data_spans
@@ -75,11 +76,11 @@ def test_identifiers_are_masked_and_the_rest_is_left(spark):
 def test_revealing_terms_are_generalised_or_removed(spark):
     far = " the" * 100
     telling = [f"{prose(at, 2)} the Oboist Quenby of Ulverton, 90210 7731: q@x.example{far} quenby" for at in range(3)]
-    clean = [f"the musician of {prose(at, 5)} 90{at}" for at in range(100, 160)] + ["Quenby alone"]
+    clean = [f"the musician of {prose(at, 5)} 90{at}" for at in range(100, 160)]
     policy = Policy(strictness=1.2, taxonomy={"oboist": "musician", "ulverton": "ulvershire"})
-    rows = sanitised(spark, telling + clean, policy)
+    rows = sanitised(spark, telling + clean + ["Quenby alone"], policy)
     masked = f"the musician [REMOVED] of [REMOVED], 90### [REMOVED]: [EMAIL]{far} [REMOVED]"
-    assert [row.text for row in rows] == [f"{prose(at, 2)} {masked}" for at in range(3)] + clean
+    assert [row.text for row in rows] == [f"{prose(at, 2)} {masked}" for at in range(3)] + clean + ["[REMOVED] alone"]
     changed = [telling[0][span.start : span.end] for span in rows[0].spans]
     assert changed == ["q@x.example", "Oboist", "Quenby", "Ulverton", "90210", "7731", "quenby"]
 
@@ -103,6 +104,15 @@ def test_a_term_reveals_an_identifier_at_any_distance(spark, n_near, everywhere)
     assert [row.text for row in rows] == [f"[REMOVED]{body} [EMAIL]" for body in bodies] + ["the"] * 200
 
 
+def test_the_report_and_the_pipeline_change_a_revealing_term_in_a_text_without_identifiers(spark, tmp_path):
+    letters = [f"Quenby{' the' * words} q@x.example" for words in range(10)]
+    docs = documents(spark, ["Ask Quenby", *letters, *["the"] * 200])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert personal_data_spans(spark, str(tmp_path)).where("doc_id = 0").first().spans == "term:4:10"
+    masked = mask_personal_data(spark, docs.selectExpr("*", "length(text) AS n_chars"), str(tmp_path))
+    assert tuple(masked.where("doc_id = 0").first()) == (0, "Ask [REMOVED]", 13)
+
+
 def test_a_term_right_at_the_threshold_reveals_and_a_commoner_one_does_not(spark):
     # The address holds 4 bits. A term in 16 of the 64 rows discloses half of them, and one in 17 rows less.
     letters = [f"Quenby Ulverton{' the' * words} q@x.example" for words in (100, 100, 101, 102)]
