@@ -1,14 +1,26 @@
-"""Working storage that every executor can reach and that outlives any one of them."""
+"""Working storage that every executor can reach and that outlives any one of them.
+
+A job that writes its results opens :func:`job_scratch`, and so owns every intermediate table made for it, however deep
+in the library. Outside a job they stay, because the lazy result that a query returns still reads them.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.stores import file_system
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,19 +44,52 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the checkpoints and scratch tables of a block in a new folder, and remove that when it ends or fails."""
+    folder = new_folder(spark, "job")
+    outer = _JOB_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _JOB_FOLDER.reset(outer)
+        _remove_own(spark, folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of what a block writes at once, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, as part of the calling job, and give their results. All end before one raises."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared storage, for reuse or to cut a growing lineage."""
+    """Compute ``rows`` now and keep them in the shared storage, for reuse or to cut a growing lineage.
+
+    Spark decides where its own checkpoints lie and when they go, so a job gets a table that it can remove instead.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return scratch_table(rows) if _JOB_FOLDER.get() else rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared storage and read them back.
+def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared storage, with any ``options`` for Parquet, and read them back.
 
     Loops use this instead of :func:`checkpoint`, which hands on the optimizer's size estimate. Each
     self-join squares that number, until merely multiplying it takes longer than the job.
     """
-    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+    return _written(rows, _scratch_path(rows.sparkSession, _JOB_FOLDER.get()), options)
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
@@ -68,14 +113,15 @@ def held_locally(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The scratch table of a loop, of which only the latest version is kept."""
+    """The scratch table of a loop, of which only the latest version is kept. It belongs to the job that made this."""
 
     def __init__(self) -> None:
+        self._job_folder = _JOB_FOLDER.get()
         self._latest: tuple[SparkSession, str] | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next version, which may be derived from the last, and then release the last."""
-        path = new_folder(rows.sparkSession, "loop")
+        path = _scratch_path(rows.sparkSession, self._job_folder)
         stored = _written(rows, path)
         self.release()
         self._latest = rows.sparkSession, path
@@ -84,11 +130,19 @@ class LoopState:
     def release(self) -> None:
         """Remove the folder that this object wrote last, if any."""
         if self._latest:
-            store, path = file_system(*self._latest)
-            store.delete(path, True)
+            _remove_own(*self._latest)
         self._latest = None
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _scratch_path(spark: SparkSession, job_folder: str | None) -> str:
+    return f"{job_folder or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    store, path = file_system(spark, folder)
+    store.delete(path, True)
+
+
+def _written(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
