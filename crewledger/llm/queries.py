@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crewledger.llm import bpe, embeddings, language, mixing, passages, pii, quality, simhash
+from crewledger.llm import bpe, collocations, embeddings, language, mixing, passages, pii, quality, scoring, simhash
 from crewledger.llm.chat import INSTRUCT, ChatTemplate
 from crewledger.llm.expressions import WORD, or_empty, share
 from crewledger.llm.identifiers import BASE_KINDS
@@ -30,6 +30,9 @@ MAX_EPOCHS = 2
 FOLDS = 4
 HELD_OUT_FOLD = 2
 
+# Likewise for the n-gram model that scores texts.
+SCORING_FOLDS = 10
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``."""
@@ -104,6 +107,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a trigram and a unigram model that never saw the held-out fold."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % SCORING_FOLDS).eqNullSafe(0)
+    model = scoring.CorpusModel(corpus_table(spark, data_dir, "documents"), ~held_out)
+    counts = ("n_tokens", "n_known", f"{model.totals.tokens}L AS train_tokens")
+    return model.scores().selectExpr("doc_id", "NOT trained AS held_out", *counts, "base_score", "score", "perplexity")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two to five words, seen 100 times or more, that hold together best."""
+    return collocations.mine_collocations(corpus_table(spark, data_dir, "documents"))
+
+
 def judge_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn quality rules from the labelled documents and give the verdict on all of them."""
     statistics = quality.text_statistics(docs)
