@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crewledger.sources.workspace import checkpoint
+from crewledger.sources.workspace import measured_checkpoint
 
 FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 BROADCAST_LIMIT_SETTING = "spark.crewledger.broadcastLimitBytes"
@@ -70,10 +70,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     For a side that is usually tiny but grows with the data. Adaptive execution would find that out
     too, but only after shuffling the large side.
     """
-    kept = checkpoint(rows)
-    row_size = " + ".join(_size_of(field.name, field.dataType) for field in kept.schema)
-    size = kept.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-    return kept.hint("broadcast" if size <= broadcast_limit(rows.sparkSession) else "merge")
+    kept, is_small = sized_checkpoint(rows)
+    return kept.hint("broadcast" if is_small else "merge")
+
+
+def sized_checkpoint(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a join side, and tell whether what was written is within :func:`broadcast_limit`."""
+    row_size = " + ".join(_size_of(field.name, field.dataType) for field in rows.schema)
+    kept, measured = measured_checkpoint(rows, size=f"coalesce(sum({row_size}), 0)")
+    return kept, measured["size"] <= broadcast_limit(rows.sparkSession)
 
 
 def _size_of(value: str, kind: T.DataType) -> str:

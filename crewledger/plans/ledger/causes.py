@@ -125,6 +125,23 @@ def cause_label(cause: str) -> Column:
     return F.when(code.isNotNull(), label)
 
 
+def suffix_label(flag: str) -> Column:
+    """The Russian label of ``new`` or ``replacement``."""
+    return _translate(F.col(flag), SUFFIX_LABELS)
+
+
+def reworded(cause: str, *, labels: bool) -> Column:
+    """A stored cause and its suffix as labels or as codes. Words that are so already, or are neither, stay."""
+    parts = f"(?s)^(.*?)(?: ({'|'.join([*SUFFIX_LABELS, *SUFFIX_LABELS.values()])}))?\\z"
+
+    def part(group: int, to_label: Mapping[str, str]) -> Column:
+        word = F.regexp_extract(cause, parts, group)
+        return F.coalesce(_translate(word, to_label if labels else dict(zip(to_label.values(), to_label))), word)
+
+    suffix = part(2, SUFFIX_LABELS)
+    return F.concat(part(1, CAUSE_LABELS), F.when(suffix != "", " ").otherwise(""), suffix)
+
+
 def _translate(word: Column, labels: Mapping[str, str]) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values()))), word)
 

@@ -3,7 +3,8 @@
 A period needs its predecessor's snapshot but never its movements, so there is no loop over months.
 The snapshots are scanned twice. The first scan screens them into a checkpoint of a few narrow columns,
 on which rows are compared; most do not change, so causes are worked out for the rest alone. The second
-fetches the full rows, which meet those findings in one join at the very end.
+fetches the full rows, which meet those findings in one join at the very end. Copies of a row are dropped
+in that join's own shuffle, so full rows are shuffled once at most, and are never stored on the way.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewledger.config import DEFAULT_RULES, REVERSAL_TYPE, Rules
+from crewledger.functions.rows import fingerprint
 from crewledger.functions.text import among
 from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.plans.ledger.causes import (
@@ -26,22 +28,35 @@ from crewledger.plans.ledger.causes import (
     compare_profiles,
     label_manual_loads,
     replacement_flags,
+    suffix_label,
 )
-from crewledger.plans.ledger.periods import MONTH_COLUMNS, comparable_periods, period_names, periods_present
-from crewledger.plans.ledger.snapshots import IS_REVERSAL, PERIOD_ROW_KEY, ROW_KEY, Screening, with_row_key
-from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, QUANTITY, TEXT, record
+from crewledger.plans.ledger.periods import MONTH_COLUMNS, comparable_periods, period_names
+from crewledger.plans.ledger.snapshots import (
+    IS_REVERSAL,
+    PERIOD_ROW_KEY,
+    ROW_KEY,
+    Screening,
+    in_periods,
+    one_per_key,
+    with_row_key,
+)
+from crewledger.sources.schemas import DERIVED_FIELDS, HEADCOUNT_SNAPSHOTS, QUANTITY
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint
+from crewledger.sources.workspace import checkpoint, measured_checkpoint
 
 # The snapshot columns that decide movements. Any others are only carried along.
 IDENTIFIERS = ("period_name", "assignment_id", "concat_key", "party_id", "position_id")
 PROFILE_COLUMNS = ("actual_headcount", "data_type", "bp_list", *STATUS_FLAGS)
 
-DERIVED_FIELDS = record(cause=TEXT, gl_actual_headcount_delta=QUANTITY)
-
 # What a reversal holds in place of the vanished row's values, as SQL.
 _REVERSAL_VALUES = {"data_type": f"'{REVERSAL_TYPE}'", "actual_headcount": "0.0"}
 
+# What a row that cannot be compared holds if its source supplies these columns, as SQL.
+_SUPPLIED_VALUES = {
+    "cause": "nvl(trim(row.cause) || ' ' || flag, row.cause)",
+    "gl_actual_headcount_delta": "row.gl_actual_headcount_delta",
+}
+
 
 class Movements:
     """Accepted snapshot rows compared with those of the period before.
@@ -51,7 +66,7 @@ class Movements:
         carry: Further snapshot columns, or named SQL expressions of them, to keep.
         periods: The periods to give movements for; by default those that have rows.
         loaded: The periods that count as predecessors, even when empty; by default ``periods``.
-            A period whose predecessor is not among them gets no deltas.
+            A period whose predecessor is not among them gets no deltas or causes but those its rows supply.
 
     Attributes:
         rows: The accepted rows, with the columns of :func:`comparable_periods`.
@@ -66,12 +81,16 @@ class Movements:
         loaded: Collection[str] | None = None,
     ):
         self._screening = screening
-        verdicts = checkpoint(screening.verdicts([*IDENTIFIERS, *PROFILE_COLUMNS, *carry, "row_id"]))
-        self._accepted = verdicts.where("alike").drop("row_id", "repeated", "alike")
-        self._repeats = with_row_key(verdicts.where("repeated"))
-        self.conflicts = self._repeats.where("NOT alike").select(*PERIOD_ROW_KEY)
+        verdicts, found = measured_checkpoint(
+            screening.verdicts([*IDENTIFIERS, *PROFILE_COLUMNS, *carry]),
+            repeats="count(IF(repeated, 1, NULL))",
+            periods="collect_set(IF(alike, period_name, NULL))",
+        )
+        self._accepted = verdicts.where("alike").drop("repeated", "alike")
+        self._has_repeats = found["repeats"] > 0
+        self.conflicts = with_row_key(verdicts.where("NOT alike")).select(*PERIOD_ROW_KEY)
         self.months = screening.months
-        self.periods = set(periods_present(self._accepted, self.months) if periods is None else periods)
+        self.periods = set(found["periods"] if periods is None else periods)
         self._calendar = comparable_periods(self.months, self.periods, self.periods if loaded is None else loaded)
         self.rows = self._accepted.join(self._calendar, "period_name", "left")
 
@@ -161,32 +180,55 @@ class Movements:
             "gl_actual_headcount_delta": "nvl(delta, IF(compared AND row.actual_headcount IS NOT NULL, 0.0, NULL))",
             **{name: f"IF(is_reversal, {sql}, row.{name})" for name, sql in on_reversal.items()},
         }
-        carried = [name for name in dict.fromkeys([*columns, "actual_headcount"]) if name not in DERIVED_FIELDS.names]
-        source_key = [*ROW_KEY, "source_period"]
-        repeats = self._repeats.selectExpr(*ROW_KEY, "period_name AS source_period", "alike", "row_id AS chosen_id")
-        findings = self._notes(position_statuses, rules).join(repeats, source_key, "full")
+        supplied = [name for name in DERIVED_FIELDS.names if name in self._screening.snapshots.columns]
+        for name in supplied:
+            computed[name] = f"IF(compared OR is_reversal, {computed[name]}, {_SUPPLIED_VALUES[name]})"
+        carried = [name for name in self._screening.snapshots.columns if name in (*columns, "actual_headcount")]
+
+        findings = self._notes(position_statuses, rules, flag_openings="cause" in supplied).unionByName(
+            self.conflicts.selectExpr(*ROW_KEY, "period_name AS source_period", "true AS rejected"),
+            allowMissingColumns=True,
+        )
+        rows = self._screening.candidates(carried)
+        rows, findings = (one_per_key(rows), findings) if self._has_repeats else (rows, broadcast_if_small(findings))
         return (
-            self._screening.candidates(carried)
-            .withColumnRenamed("period_name", "source_period")
-            .join(broadcast_if_small(findings), source_key, "left")
-            .where("chosen_id IS NULL OR alike AND row_id = chosen_id")
+            rows.withColumnRenamed("period_name", "source_period")
+            .join(findings, [*ROW_KEY, "source_period"], "left")
+            .where("rejected IS NULL")
             .where(among("coalesce(period_name, source_period)", self.periods))
             .withColumn("compared", compared)
             .selectExpr(*(f"{computed.get(name, f'row.`{name}`')} AS `{name}`" for name in columns))
         )
 
-    def _notes(self, position_statuses: DataFrame, rules: Rules) -> DataFrame:
-        """The few entries that say anything: changes, the other rows of movers, and the rows that get reversed."""
+    def explain_all_of(self, ledger: DataFrame) -> bool:
+        """Whether stored :meth:`entries` hold the very rows that were compared, as the source may change in between."""
+        deciding = [*IDENTIFIERS, *PROFILE_COLUMNS]
+        both = in_periods(self._accepted, self.periods).select(deciding).union(reset_movements(ledger).select(deciding))
+        return not both.selectExpr(f"bit_xor({fingerprint(deciding)})").first()[0]
+
+    def _notes(self, position_statuses: DataFrame, rules: Rules, flag_openings: bool) -> DataFrame:
+        """The few entries that say anything: changes, the other rows of movers, and the rows that get reversed.
+
+        With ``flag_openings``, also the rows of periods that are not compared, with their person's ``flag``.
+        """
         reversed_rows = self.changes.where("is_reversal").withColumn("period_name", F.col("source_period"))
         movers = with_row_key(self.mover_rows.where("is_now"))
         others = movers.select(*PERIOD_ROW_KEY, "party_id").union(reversed_rows.select(*PERIOD_ROW_KEY, "party_id"))
+        if flag_openings:
+            opening = with_row_key(self.rows.where("wanted AND compared IS NOT TRUE"))
+            others = others.union(opening.select(*PERIOD_ROW_KEY, "party_id"))
         noted = (
             others.selectExpr("*", "period_name AS source_period", "false AS is_reversal")
             .unionByName(self.changes, allowMissingColumns=True)
             .groupBy(*PERIOD_ROW_KEY, "party_id", "source_period", "is_reversal")
             .agg(F.expr("max(delta) AS delta"))
         )
-        caused = skew_join(noted, self.suffixed_causes(position_statuses), PERSON_PERIOD, "left")
+        by_person = self.suffixed_causes(position_statuses)
+        if flag_openings:
+            flags = replacement_flags(opening, self.months, position_statuses)
+            flags = flags.withColumn("flag", suffix_label("flag")) if rules.cause_labels else flags
+            by_person = by_person.unionByName(flags, allowMissingColumns=True)
+        caused = skew_join(noted, by_person, PERSON_PERIOD, "left")
         stamped = caused.join(self.months.select("period_name", *MONTH_COLUMNS), "period_name", "left")
         coded = label_manual_loads(stamped) if rules.label_manual_loads else stamped
         return coded.withColumn("cause", cause_label("cause")) if rules.cause_labels else coded
@@ -194,8 +236,9 @@ class Movements:
 
 def ledger_schema(snapshot_schema: T.StructType) -> T.StructType:
     """The snapshot columns with :data:`DERIVED_FIELDS` placed after ``period_name``."""
-    cut = snapshot_schema.names.index("period_name") + 1
-    return T.StructType(snapshot_schema.fields[:cut] + DERIVED_FIELDS.fields + snapshot_schema.fields[cut:])
+    own = [field for field in snapshot_schema if field.name not in DERIVED_FIELDS.names]
+    cut = own.index(snapshot_schema["period_name"]) + 1
+    return T.StructType(own[:cut] + DERIVED_FIELDS.fields + own[cut:])
 
 
 LEDGER_SCHEMA = ledger_schema(HEADCOUNT_SNAPSHOTS)

@@ -15,7 +15,6 @@ from crewledger.functions.text import among, text_sql
 from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.plans.ledger.periods import load_months, period_names, recorded_loads
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import with_row_id
 
 ROW_KEY = ("assignment_key", "segment_key")
 PERIOD_ROW_KEY = (*ROW_KEY, "period_name")
@@ -35,6 +34,14 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def one_per_key(candidates: DataFrame) -> DataFrame:
+    """One of the :meth:`Screening.candidates` of each period and key; those of an accepted key are all the same.
+
+    A hot key collapses before the shuffle, and a following join on these keys needs no other.
+    """
+    return candidates.groupBy(*PERIOD_ROW_KEY).agg(F.expr("first(row) AS row"))
+
+
 def rows_known_at_load(rows: DataFrame, months: DataFrame) -> DataFrame:
     """The rows that had reached the source when their period was last loaded."""
     loads = (f"{text_sql(name)}, TIMESTAMP_NTZ '{moment}'" for name, moment in recorded_loads(months).collect())
@@ -49,6 +56,7 @@ class Screening:
     Identical rows count once. A row is rejected if its period is no accounting month, if it is
     itself a reversal, or if it shares its row key with a different row of its period. A fingerprint
     stands in for all columns in that comparison, so no more of a wide row is shuffled than is asked for.
+    Only content counts, so the rows may come from any table or view, which is never copied.
 
     Attributes:
         snapshots: The rows to screen.
@@ -70,7 +78,7 @@ class Screening:
         return replace(self, trusted=accepted)
 
     def verdicts(self, columns: Sequence[str]) -> DataFrame:
-        """Per period and row key, the given columns or named SQL expressions of one of its rows, ``row_id`` allowed.
+        """Per period and row key, the given columns or named SQL expressions of one of its rows.
 
         ``repeated`` tells whether it has several, and ``alike`` whether they are all the same. This is one
         scan. A hot key collapses before the shuffle, and fingerprints are compared only within a key.
@@ -90,8 +98,12 @@ class Screening:
         return self.verdicts(columns or quoted(self.snapshots.columns)).where("alike").drop("repeated", "alike")
 
     def candidates(self, columns: Sequence[str]) -> DataFrame:
-        """Every row that :meth:`verdicts` weighs, as :data:`PERIOD_ROW_KEY`, ``row_id`` and a struct ``row``."""
-        wanted = [*PERIOD_ROW_KEY, "row_id", f"{packed(quoted(columns))} AS row"]
+        """Every row that :meth:`verdicts` weighs, as :data:`PERIOD_ROW_KEY` and a struct ``row``.
+
+        The struct passes through a generator, which keeps filters on its fields above the source. Pushed into a view,
+        one would name every column, and the optimizer would restate it for each combination of their aliases.
+        """
+        wanted = [*PERIOD_ROW_KEY, f"explode(array({packed(quoted(columns))})) AS row"]
         return self._with_trusted(self._judged.where("own_fault IS NULL").selectExpr(*wanted), wanted)
 
     def rejected(self, conflicts: DataFrame | None = None) -> DataFrame:
@@ -101,24 +113,23 @@ class Screening:
         """
         conflicts = self.verdicts(PERIOD_ROW_KEY).where("NOT alike") if conflicts is None else conflicts
         marks = broadcast_if_small(conflicts.selectExpr(*PERIOD_ROW_KEY, "'repeated_key' AS shared_fault"))
-        whole_row = packed(quoted(self.snapshots.columns))
         return (
             skew_join(self._judged, marks, PERIOD_ROW_KEY, "left")
-            .selectExpr(f"{whole_row} AS row", "coalesce(own_fault, shared_fault) AS reject_reason")
+            .withColumn("reject_reason", F.expr("coalesce(own_fault, shared_fault)"))
             .where("reject_reason IS NOT NULL")
-            .groupBy("row", "reject_reason")
+            .groupBy(*quoted(self.snapshots.columns), "reject_reason")
             .agg(F.expr("count(*) AS copies"))
-            .select("row.*", "reject_reason", "copies")
         )
 
     def _with_trusted(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         if self.trusted is None:
             return rows
-        return rows.union(with_row_key(self.trusted).selectExpr("*", "0L AS row_id").selectExpr(*columns))
+        absent = (f"NULL AS `{name}`" for name in self.snapshots.columns if name not in self.trusted.columns)
+        return rows.union(with_row_key(self.trusted).selectExpr("*", *absent).selectExpr(*columns))
 
     @cached_property
     def _judged(self) -> DataFrame:
         """The rows with the reason of rejection that shows in a row alone, as ``own_fault``."""
         known = among("period_name", period_names(self.months))
         own_fault = F.when(known, F.when(F.expr(IS_REVERSAL), "reversal_input")).otherwise("unknown_period")
-        return with_row_key(with_row_id(self.snapshots)).withColumn("own_fault", own_fault)
+        return with_row_key(self.snapshots).withColumn("own_fault", own_fault)

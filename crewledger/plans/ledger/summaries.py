@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.plans.ledger.causes import PERSON_PERIOD, cause_label
-from crewledger.plans.ledger.movements import DERIVED_FIELDS, IDENTIFIERS, Movements
+from crewledger.plans.ledger.movements import IDENTIFIERS, Movements
 from crewledger.plans.ledger.periods import MONTH_COLUMNS
 from crewledger.plans.ledger.snapshots import PERIOD_ROW_KEY, Screening, in_periods, rows_known_at_load, with_row_key
+from crewledger.sources.schemas import DERIVED_FIELDS
 
 
 def period_overview(snapshots: DataFrame, months: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.rows import fingerprint
 from crewledger.functions.text import text_sql
-from crewledger.operators.joins import skew_join
 from crewledger.plans.ledger.periods import MONTH_COLUMNS
-from crewledger.plans.ledger.snapshots import PERIOD_ROW_KEY, ROW_KEY, Screening
-from crewledger.sources.workspace import checkpoint
+from crewledger.plans.ledger.snapshots import PERIOD_ROW_KEY, ROW_KEY, Screening, one_per_key
+from crewledger.sources.schemas import DERIVED_FIELDS
 
-UNTRACKED_COLUMNS = ("assignment_id", "concat_key", "period_name", *MONTH_COLUMNS, "insert_date")
+UNTRACKED_COLUMNS = ("assignment_id", "concat_key", "period_name", *MONTH_COLUMNS, "insert_date", *DERIVED_FIELDS.names)
 
 
 def version_history(screening: Screening) -> DataFrame:
@@ -24,22 +23,19 @@ def version_history(screening: Screening) -> DataFrame:
     history = f"OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY period_nr)"
     continues = f"lag(period_nr) {history} = period_nr - 1 AND lag(state) {history} = state"
     runs = (
-        screening.accepted([*PERIOD_ROW_KEY, "row_id", f"{fingerprint(tracked)} AS state"])
+        screening.accepted([*PERIOD_ROW_KEY, f"{fingerprint(tracked)} AS state"])
         .join(screening.months.select("period_name", "period_nr"), "period_name")
         .selectExpr("*", f"({continues}) IS NOT TRUE AS begins")
         .selectExpr("*", f"int(count_if(begins) {history}) AS version_nr")
         .groupBy(*ROW_KEY, "version_nr")
-        .agg(
-            F.expr("min(period_nr) AS period_nr"),
-            F.expr("max(period_nr) AS last_nr"),
-            F.expr("min_by(row_id, period_nr) AS row_id"),
-        )
+        .agg(F.expr("min(period_nr) AS period_nr"), F.expr("max(period_nr) AS last_nr"))
         .join(screening.months.selectExpr("period_nr", "period_name", "mth_start_dt AS valid_from"), "period_nr")
         .join(screening.months.selectExpr("period_nr AS last_nr", "mth_end_dt AS valid_to"), "last_nr")
     )
     differing = (f"IF(row.`{name}` <=> before.`{name}`, NULL, {text_sql(name)})" for name in sorted(tracked))
     return (
-        skew_join(screening.candidates(tracked), checkpoint(runs), [*PERIOD_ROW_KEY, "row_id"])
+        one_per_key(screening.candidates(tracked))
+        .join(runs, list(PERIOD_ROW_KEY))
         .selectExpr("*", f"lag(row) {history} AS before")
         .selectExpr(
             "assignment_key AS assignment_id",

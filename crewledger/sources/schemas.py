@@ -239,15 +239,32 @@ SCHEMAS = {
     "gl_periods": GL_PERIODS,
 }
 
+# Some warehouses keep repayments apart from loans, and these columns apart from assignments.
+DETAIL_COLUMNS = ("assignment_number", "contract_id", "legal_entity_id", "job_id", "business_group_id")
+_DETAIL_KEY = ("assignment_id", "login", "effective_start_date", "effective_end_date")
+FLAT_SCHEMAS = {
+    "assignment_details": T.StructType([ASSIGNMENTS[name] for name in (*_DETAIL_KEY, *DETAIL_COLUMNS)]),
+    "loan_repayments": record(loan_id=LONG, assignment_id=LONG, payment_num=INT, saldo_main_amount=MONEY),
+}
+
+# What the ledger derives for a snapshot row. A source may supply them for periods that cannot be compared.
+DERIVED_FIELDS = record(cause=TEXT, gl_actual_headcount_delta=QUANTITY)
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it with another type."""
 
 
+def declared_schema(table: str, found: T.StructType) -> T.StructType:
+    """The columns that ``table`` must have, and those that it may have and does."""
+    supplied = [field for field in DERIVED_FIELDS if table == "headcount_snapshots" and field.name in found.names]
+    return T.StructType((SCHEMAS | FLAT_SCHEMAS)[table].fields + supplied)
+
+
 def check_schema(table: str, found: T.StructType) -> None:
     """Raise :class:`SchemaMismatch`, naming every column of ``table`` that is missing or mistyped."""
     problems = []
-    for field in SCHEMAS[table]:
+    for field in declared_schema(table, found):
         if field.name not in found.names:
             problems.append(f"{table}.{field.name} is missing")
         elif not _fits(found[field.name].dataType, field.dataType):

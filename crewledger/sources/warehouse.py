@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.schemas import SCHEMAS, check_schema
+from crewledger.sources.schemas import SCHEMAS, check_schema, declared_schema
 
 
 class Warehouse:
@@ -18,30 +19,42 @@ class Warehouse:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._open_table(table)
+        with self._locks.setdefault(table, Lock()):
+            return self._open_table(table)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self["lookups"].sparkSession
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(lambda table: _conform(table, spark.read.parquet(f"{folder}/{table}.parquet")))
+        return cls(lambda table: conform(table, spark.read.parquet(f"{folder}/{table}.parquet")))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
         """Tables or views named ``<namespace>.<table>`` in any Spark catalog."""
-        return cls(lambda table: _conform(table, spark.table(f"{namespace}.{table}")))
+        return cls(lambda table: conform(table, spark.table(f"{namespace}.{table}")))
 
     def check(self) -> None:
         """Open every table now, so that a missing or mistyped one stops a job before it writes anything."""
         for table in SCHEMAS:
             self._open_table(table)
 
+    def with_named(self, spark: SparkSession, **names: str) -> Warehouse:
+        """The same warehouse with some tables read from the named tables or views, of any format, instead."""
+        return self.replacing(**{table: conform(table, spark.table(name)) for table, name in names.items()})
+
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """The same warehouse with some tables swapped for other DataFrames."""
         return Warehouse(lambda table: tables[table] if table in tables else self[table])
 
 
-def _conform(table: str, rows: DataFrame) -> DataFrame:
+def conform(table: str, rows: DataFrame) -> DataFrame:
+    """The declared columns of a source table, in their order, once they are found to be there with their types."""
     check_schema(table, rows.schema)
-    return rows.selectExpr(*SCHEMAS[table].names)
+    return rows.selectExpr(*declared_schema(table, rows.schema).names)

@@ -13,7 +13,8 @@ from contextvars import ContextVar, copy_context
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.sources.stores import file_system
 
@@ -92,19 +93,11 @@ def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) ->
     return _written(rows, _scratch_path(rows.sparkSession, _JOB_FOLDER.get()), options)
 
 
-def with_row_id(rows: DataFrame) -> DataFrame:
-    """Add a ``row_id`` that tells identical rows apart and is the same in every scan and after any retry.
-
-    It is a hash of the row's place in its Parquet file. Rows that are anything but a filtered or
-    projected scan of such files are stored as Parquet first.
-    """
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    source = step.child() if step.nodeName() == "SubqueryAlias" else step
-    is_scan = source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
-    stored = rows if is_scan else scratch_table(rows)
-    return stored.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS row_id")
+def measured_checkpoint(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """A :func:`checkpoint`, and the values of SQL aggregates that are taken while it is written, in the same job."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items())))
+    return kept, observation.get
 
 
 def held_locally(rows: DataFrame) -> DataFrame:

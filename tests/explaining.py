@@ -1,12 +1,13 @@
 """The physical plans behind a result."""
 
 import io
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyarrow.dataset import dataset
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 
@@ -34,6 +35,19 @@ def most_rows_in_a_step(rows: DataFrame) -> int:
     return max(counts(rows._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that ends up with the ids of all Spark jobs that the block starts, on any of its threads."""
+    jobs: list[int] = []
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def intermediate_sizes() -> Iterator[list[int]]:
     """Give a list that gathers the number of rows of every table checkpointed or written inside the block."""

@@ -4,11 +4,13 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.session import build_session
+from crewledger.sources.workspace import shared_folder
 
 # What a cluster does once no table fits in a broadcast.
 WITHOUT_BROADCASTS = {
@@ -56,6 +58,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def leaving_no_scratch(spark: SparkSession) -> Iterator[None]:
+    """Require that a block adds nothing to the shared folder for good."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    yield
+    assert set(folder.iterdir()) <= before, f"left behind: {set(folder.iterdir()) - before}"
+
+
 def sample(name: str) -> str:
     """The folder of one sample of the source tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
