@@ -15,7 +15,10 @@ RATE_KEY = ("currency_id", "main_currency", "rate_type")
 
 
 def distinct_rates(fx_rates: DataFrame) -> DataFrame:
-    """The rates between different currencies as an interval table on :data:`RATE_KEY`; identical rows count once."""
+    """The rates between different currencies as an interval table on :data:`RATE_KEY`; identical rows count once.
+
+    They are bounded by currencies and the calendar, so one task does that without a shuffle.
+    """
     return (
         fx_rates.where("from_currency_id <> to_currency_id")
         .selectExpr(
@@ -26,6 +29,7 @@ def distinct_rates(fx_rates: DataFrame) -> DataFrame:
             "conversion_day_to AS valid_to",
             "rate",
         )
+        .coalesce(1)
         .distinct()
     )
 

@@ -45,7 +45,9 @@ def market_prices(lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return (
         points_to_intervals(closes, ["lookup_type"], OPEN_END)
         .withColumn("classes", classes.scalar())
-        .selectExpr("explode(classes) AS class_code", "'market' AS price_source", "valid_from", "valid_to", "price")
+        .selectExpr("*", "explode_outer(classes) AS class_code")
+        .where("class_code IS NOT NULL")
+        .selectExpr("class_code", "'market' AS price_source", "valid_from", "valid_to", "price")
     )
 
 

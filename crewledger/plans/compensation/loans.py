@@ -49,7 +49,7 @@ def with_latest_balances(loans: DataFrame) -> DataFrame:
 def borrowers(
     assignments: DataFrame, population: DataFrame, lookups: DataFrame, clock: ReportClock, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The staff assignments whose loans count, with ``department`` and ``grade``.
+    """The staff assignments whose loans count, with their ``department``.
 
     They are taken on the run date, not the report date, so the loans of someone who has just left drop out.
     """
@@ -61,15 +61,15 @@ def borrowers(
         .join(names_by_id(lookups, "LEGAL_ENTITY", "legal_entity_id", "name"), "legal_entity_id", "left_semi")
         .join(names_by_id(lookups, "BUSINESS_GROUP", "business_group_id", "name"), "business_group_id", "left_semi")
         .join(names_by_id(lookups, "DEPARTMENT", "department_id", "department"), "department_id")
-        .join(names_by_id(lookups, "GRADE", "grade_id", "grade"), "grade_id", "left")
-        .select(*BORROWER_KEY, "login", "hire_date", "department", "grade")
+        .select(*BORROWER_KEY, "login", "hire_date", "department", "grade_id")
     )
     return skew_join(staff, population, ["login"], "left_semi")
 
 
-def loan_register(loans: DataFrame, staff: DataFrame) -> DataFrame:
+def loan_register(loans: DataFrame, staff: DataFrame, lookups: DataFrame) -> DataFrame:
     """Classified loans with their borrower's details, once per latest balance and matching assignment row."""
-    return loans.join(staff, list(BORROWER_KEY)).selectExpr(
+    graded = staff.join(names_by_id(lookups, "GRADE", "grade_id", "grade"), "grade_id", "left")
+    return loans.join(graded, list(BORROWER_KEY)).selectExpr(
         "login",
         "loan_id",
         "assignment_id",

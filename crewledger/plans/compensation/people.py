@@ -12,6 +12,7 @@ from crewledger.operators.temporal import first_per_key, valid_at
 from crewledger.sources.lookups import lookup_slice, names_by_id
 
 MAIN_PROFILE = ("login", "main_assignment_id", "main_currency", "rate_type")
+ROSTER_KEYS = ("login", "assignment_id", "person_id", "party_id")
 
 
 def versions_on(assignments: DataFrame, day: date) -> DataFrame:
@@ -29,25 +30,19 @@ def active_on(assignments: DataFrame, day: date, rules: Rules = DEFAULT_RULES) -
     return not_ended(versions_on(assignments, day), rules)
 
 
-def exclude_logins(rows: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Drop rows with no login or an excluded one.
+def with_reportable(rows: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``reportable``, which is false for rows with no login or an excluded one.
 
     An exclusion that names no login could mean anybody, so it withholds everybody, as SQL's NOT IN does.
     """
     excluded = (
         lookup_slice(lookups, "EXCLUDED_LOGIN")
         .where(F.col("attribute1") == rules.exclusion_scope)
-        .selectExpr("lookup_code AS login")
+        .selectExpr("lookup_code AS login", "true AS excluded")
+        .distinct()
     )
-    named = rows.where("login IS NOT NULL").where(~excluded.where("login IS NULL").exists())
-    return named.join(excluded, "login", "left_anti")
-
-
-def covered_assignments(
-    assignments: DataFrame, lookups: DataFrame, day: date, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The versions that put a person in the report: held on ``day``, under a login that is not excluded."""
-    return exclude_logins(active_on(assignments, day, rules), lookups, rules)
+    allowed = F.expr("login IS NOT NULL AND excluded IS NULL") & ~excluded.where("login IS NULL").exists()
+    return rows.join(excluded, "login", "left").withColumn("reportable", allowed).drop("excluded")
 
 
 def contract_labels(contract_versions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,7 +93,10 @@ def elect_main_assignments(covered: DataFrame, lookups: DataFrame, rules: Rules
 def assignment_roster(
     elected: DataFrame, contract_versions: DataFrame, lookups: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Assignments under the names of their contract, legal entity and job, with a placeholder where one is missing."""
+    """Assignments under the names of their contract, legal entity and job, with a placeholder where one is missing.
+
+    Where ``has_details`` is false nothing is known, and the names stay null.
+    """
     contracts = contract_labels(contract_versions, rules).withColumnRenamed("contract_number", "asg_contract_number")
     legal_entities = names_by_id(lookups, "LEGAL_ENTITY", "legal_entity_id", "asg_legal_entity_name")
     identifiers = ["login", "assignment_id", "assignment_number", "person_id", "party_id"]
@@ -107,8 +105,8 @@ def assignment_roster(
         skew_join(elected, contracts, ["contract_id"], "left")
         .join(legal_entities, "legal_entity_id", "left")
         .join(names_by_id(lookups, "JOB", "job_id", "asg_job_name"), "job_id", "left")
+        .withColumns({name: F.coalesce(name, F.when(F.col("has_details"), rules.missing_name)) for name in names})
         .select(*identifiers, *names, "priority", "main_asg_flag")
-        .fillna(rules.missing_name, names)
     )
 
 

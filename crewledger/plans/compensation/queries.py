@@ -148,7 +148,7 @@ def vesting_window_sums(spark: SparkSession, data_dir: str, run_date: date = DEF
 def loan_register(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The loans that count as income, with department, grade, tenure and latest balance."""
     run = Compensation.from_folder(spark, data_dir, run_date)
-    return loans.loan_register(run.income_loans, run.borrowers)
+    return loans.loan_register(run.income_loans, run.borrowers, run.tables["lookups"])
 
 
 def loan_window_sums(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

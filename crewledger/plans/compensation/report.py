@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import date_sql
-from crewledger.operators.joins import counted_join, fan_out_join, skew_join
+from crewledger.operators.joins import broadcast_if_small, counted_join, fan_out_join, sized_checkpoint, skew_join
 from crewledger.operators.temporal import first_per_key, highest_per_day
 from crewledger.plans.compensation import currency, equity, loans, people, salary, variable_pay
 from crewledger.plans.compensation.windows import BASES, ZERO, ReportClock, spread, window_dates
+from crewledger.plans.steps import SharedStep
+from crewledger.sources.schemas import DETAIL_COLUMNS
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint
+from crewledger.sources.workspace import checkpoint, side_by_side
 
 INCOME_PARTS = ("salary", *variable_pay.CATEGORIES, *loans.LOAN_KINDS, "vest")
 
@@ -23,6 +25,8 @@ INCOME_PARTS = ("salary", *variable_pay.CATEGORIES, *loans.LOAN_KINDS, "vest")
 class Compensation:
     """The tables of one report run. Each is planned when first asked for, and shared from then on.
 
+    Those that are read more than once are checkpointed, and branches that do not need each other run side by side.
+
     Dirty sources multiply amounts: a tied main assignment or a repeated row counts everything under
     it again. The report keeps that, but as a weight on one row rather than as more rows.
     """
@@ -41,125 +45,136 @@ class Compensation:
 
     def only(self, basis: str, *year_nrs: int) -> Compensation:
         """The same run narrowed to some windows, which reads only the facts that fall in them."""
-        return Compensation(self.tables, self.clock.only(basis, *year_nrs), self.rules)
+        return type(self)(self.tables, self.clock.only(basis, *year_nrs), self.rules)
+
+    def together(self, *steps: str) -> list[DataFrame]:
+        """The named tables of this run, worked out side by side."""
+        return side_by_side(self.tables.spark, *(partial(getattr, self, step) for step in steps))
 
-    @cached_property
+    @SharedStep
     def current_versions(self) -> DataFrame:
         """The assignment versions valid on some day from the report date to the run date; checkpointed."""
         first, last = date_sql(self.clock.report_date), date_sql(self.clock.run_date)
         overlapping = f"effective_start_date <= {last} AND effective_end_date >= {first}"
-        return checkpoint(self.tables["assignments"].where(overlapping))
+        versions = self.tables["assignments"].where(overlapping).drop("position_id")
+        return checkpoint(people.with_reportable(versions, self.tables["lookups"], self.rules))
 
-    @cached_property
+    @SharedStep
     def current_salary_rows(self) -> DataFrame:
         """The salary rows valid on the report date; checkpointed."""
-        return checkpoint(salary.salaries_on(self.tables["salary_details"], self.clock.report_date))
+        rows = salary.salaries_on(self.tables["salary_details"], self.clock.report_date)
+        return checkpoint(rows.drop("mth_id", "salary_amount"))
 
-    @cached_property
+    @SharedStep
     def covered(self) -> DataFrame:
-        """The assignment rows that the report lists; checkpointed."""
-        assignments, lookups = self.current_versions, self.tables["lookups"]
-        return checkpoint(people.covered_assignments(assignments, lookups, self.clock.report_date, self.rules))
+        """The assignment rows that the report lists: held on the report date, under a login that is not excluded."""
+        return people.active_on(self.current_versions, self.clock.report_date, self.rules).where("reportable")
 
-    @cached_property
+    @SharedStep
     def population(self) -> DataFrame:
         """The distinct logins that the report covers."""
         return self.covered.select("login").distinct()
 
-    @cached_property
+    @SharedStep
+    def detailed(self) -> DataFrame:
+        """:attr:`covered` with the details of each assignment, which here are in its own row."""
+        return self.covered.withColumn("has_details", F.lit(True))
+
+    @SharedStep
     def elected(self) -> DataFrame:
-        """:attr:`covered` with each person's main assignment flagged."""
-        return people.elect_main_assignments(self.covered, self.tables["lookups"], self.rules)
+        """:attr:`detailed` with each person's main assignment flagged, in the columns of the roster; checkpointed."""
+        listed = self.detailed.select(*people.ROSTER_KEYS, *DETAIL_COLUMNS, "has_details", "main_asg_flag")
+        return checkpoint(people.elect_main_assignments(listed, self.tables["lookups"], self.rules))
 
-    @cached_property
+    @SharedStep
     def roster(self) -> DataFrame:
         """:attr:`elected` with contract, legal entity and job."""
         contract_versions, lookups = self.tables["contract_versions"], self.tables["lookups"]
         return people.assignment_roster(self.elected, contract_versions, lookups, self.rules)
 
-    @cached_property
+    @SharedStep
     def profiles(self) -> DataFrame:
-        """Each login's distinct main assignments, currencies and rate types, with their ``copies``.
-
-        Every kind of pay needs these, so they are computed once and checkpointed.
-        """
-        terms = people.currency_terms(self.current_salary_rows, self.clock.report_date, self.rules)
-        return checkpoint(counted_join(people.main_assignments(self.elected), terms, ["main_assignment_id"]))
+        """Each login's distinct main assignments, currencies and rate types, with their ``copies``."""
+        elected, salary_rows = self.together("elected", "current_salary_rows")
+        terms = people.currency_terms(salary_rows, self.clock.report_date, self.rules)
+        return counted_join(people.main_assignments(elected), terms, ["main_assignment_id"])
 
-    @cached_property
+    @SharedStep
     def targets(self) -> DataFrame:
-        """What each login's pay is converted into, weighted by ``main_assignments`` and by ``profile_rows``."""
-        return self.profiles.groupBy("login", "main_currency", "rate_type").agg(
-            F.expr("count(*) AS main_assignments"), F.expr("sum(copies) AS profile_rows")
-        )
+        """What each login's pay is converted into, weighted by ``main_assignments`` and by ``profile_rows``.
 
-    @cached_property
+        Every kind of pay is joined to these, so they are checkpointed and measured.
+        """
+        weights = F.expr("count(*) AS main_assignments"), F.expr("sum(copies) AS profile_rows")
+        return broadcast_if_small(self.profiles.groupBy("login", "main_currency", "rate_type").agg(*weights))
+
+    @SharedStep
     def owners(self) -> DataFrame:
         """:attr:`targets` for each assignment whose payments count."""
         return people.held_assignments(self.tables["assignments"], self.targets, self.rules)
 
-    @cached_property
+    @SharedStep
     def rates(self) -> DataFrame:
         """The exchange rates."""
         return currency.distinct_rates(self.tables["fx_rates"])
 
-    @cached_property
+    @SharedStep
     def prices(self) -> DataFrame:
         """The share prices."""
         return equity.price_book(self.tables["lookups"], self.rules)
 
-    @cached_property
+    @SharedStep
     def categories(self) -> DataFrame:
         """The category of each variable pay element."""
         return variable_pay.pay_categories(self.tables["lookups"])
 
-    @cached_property
+    @SharedStep
     def reviews(self) -> DataFrame:
         """The pay reviews that feed the forecast."""
         return salary.active_reviews(self.tables["reviews"], self.clock.run_date, self.rules)
 
-    @cached_property
+    @SharedStep
     def payments(self) -> DataFrame:
         """The variable payments, classified."""
         return variable_pay.classify_payments(self.tables["payments"], self.categories, self.clock, self.rules)
 
-    @cached_property
+    @SharedStep
     def grants(self) -> DataFrame:
         """The equity grants that count, whoever holds them."""
         return equity.counting_grants(self.tables["equity_grants"], self.tables["lookups"], self.rules)
 
-    @cached_property
+    @SharedStep
     def tranches(self) -> DataFrame:
         """The tranches that vest for :attr:`population`."""
         held = skew_join(self.grants, self.population, ["login"], "left_semi")
         return equity.vesting_tranches(held, self.clock, self.rules)
 
-    @cached_property
+    @SharedStep
     def targeted_tranches(self) -> DataFrame:
         """The tranches with their holder's :attr:`targets`, which are joined before the grants are unpacked."""
         return equity.vesting_tranches(self.grants.join(self.targets, "login"), self.clock, self.rules)
 
-    @cached_property
+    @SharedStep
     def income_loans(self) -> DataFrame:
         """The loans that are income, whoever took them."""
         classified = loans.classify_loans(self.tables["loans"], self.tables["lookups"], self.clock, self.rules)
         return loans.with_latest_balances(classified)
 
-    @cached_property
+    @SharedStep
     def borrowers(self) -> DataFrame:
         """The assignment rows whose loans count."""
         assignments, lookups = self.current_versions, self.tables["lookups"]
         return loans.borrowers(assignments, self.population, lookups, self.clock, self.rules)
 
-    @cached_property
+    @SharedStep
     def daily_loans(self) -> DataFrame:
         """Each borrower's loans per day, with their weights."""
         return loans.daily_loans(self.income_loans)
 
-    @cached_property
+    @SharedStep
     def borrower_logins(self) -> DataFrame:
         """The logins that each borrower's loans count for, with their weights and targets; checkpointed."""
-        return checkpoint(loans.borrower_logins(self.borrowers, self.targets))
+        return broadcast_if_small(loans.borrower_logins(self.borrowers, self.targets))
 
     def variable_pay_entries(self, day: Column) -> DataFrame:
         """Variable pay in the main currency, added up under the date ``day``, and forecast bonuses."""
@@ -167,45 +182,58 @@ class Compensation:
         converted = variable_pay.convert_payments(totals, self.owners, self.rates, self.clock, self.rules)
         return variable_pay.with_review_bonuses(converted, self.reviews)
 
-    @cached_property
+    @SharedStep
     def salary_sums(self) -> DataFrame:
         """Window sums of salary per login."""
         rows = salary.salaries_between(self.tables["salary_details"], self.clock.first_day, self.clock.last_day)
         return salary.salary_sums(rows, self.reviews, self.clock)
 
-    @cached_property
+    @SharedStep
     def variable_pay_sums(self) -> DataFrame:
         """Window sums of variable pay per login."""
         entries = self.variable_pay_entries(self.clock.segment_start("payment_day_dt"))
         return variable_pay.variable_pay_sums(entries, self.clock)
 
-    @cached_property
+    @SharedStep
     def vesting_sums(self) -> DataFrame:
         """Window sums of vesting per login, with those per issuer nested."""
         valued = equity.value_tranches(self.targeted_tranches, self.prices, self.clock.bins)
         return equity.person_vesting_sums(equity.vesting_sums(valued, self.rates, self.clock, self.rules), self.clock)
 
-    @cached_property
+    @SharedStep
     def loan_sums(self) -> DataFrame:
         """Window sums of loans per login."""
         return loans.loan_sums(self.daily_loans, self.borrower_logins, self.rates, self.clock, self.rules)
 
-    @cached_property
+    @SharedStep
     def person_sums(self) -> DataFrame:
         """One row per covered login with all window sums. The parts are partitioned by login and join in place."""
-        sums = self.population
-        for part in (self.salary_sums, self.variable_pay_sums, self.loan_sums, self.vesting_sums):
+        sums, *parts = self.together("population", "salary_sums", "variable_pay_sums", "loan_sums", "vesting_sums")
+        for part in parts:
             sums = sums.join(part, "login", "left")
         return sums
 
+    @SharedStep
+    def person_incomes(self) -> DataFrame:
+        """:attr:`person_sums` with the ``main_currency``; of several, the first."""
+        sums, targets = self.together("person_sums", "targets")
+        return sums.join(targets.groupBy("login").agg(F.expr("min(main_currency) AS main_currency")), "login", "left")
+
+    @SharedStep
+    def paid_roster(self) -> DataFrame:
+        """:attr:`roster` with each assignment's own salary, currency and working rate, once for each that it has."""
+        salaries = salary.assignment_salaries(self.current_salary_rows, self.current_versions, self.clock.report_date)
+        paid, is_small = sized_checkpoint(salaries.withColumnRenamed("assignment_id", "paid_id"))
+        if is_small:
+            return self.roster.join(F.broadcast(paid), F.expr("assignment_id = paid_id"), "left")
+        return fan_out_join(self.roster, paid, F.expr("assignment_id = paid_id"), ["paid_id"])
+
     def total_income(self) -> DataFrame:
         """One row per covered login and window, with the eight parts of income and their sum."""
-        main_currencies = self.profiles.groupBy("login").agg(F.expr("min(main_currency) AS main_currency"))
         windows = self.clock.windows
         listed = ", ".join(f"{place}, '{window.basis}', {window.year_nr}" for place, window in enumerate(windows))
         return (
-            self.person_sums.join(main_currencies, "login", "left")
-            .selectExpr("*", f"stack({len(windows)}, {listed}) AS (place, basis, year_nr)")
+            self.person_incomes.selectExpr("*", f"stack({len(windows)}, {listed}) AS (place, basis, year_nr)")
             .selectExpr(
                 "login",
                 "basis",
@@ -222,12 +250,9 @@ class Compensation:
         A person's sums are repeated on each of their rows and must not be added across rows; use
         :meth:`total_income` for that.
         """
-        salary_details, day = self.current_salary_rows, self.clock.report_date
-        own_salaries = salary.assignment_salaries(salary_details, self.current_versions, day)
-        current = salary.current_salaries(salary_details, day).withColumnRenamed("salary", "current_salary")
-        paid = own_salaries.withColumnRenamed("assignment_id", "paid_id")
-        rows = fan_out_join(checkpoint(self.roster), paid, F.expr("assignment_id = paid_id"), ["paid_id"])
-        per_person = self.person_sums.join(current, "login", "left")
+        rows, sums = self.together("paid_roster", "person_sums")
+        current = salary.current_salaries(self.current_salary_rows, self.clock.report_date)
+        per_person = sums.join(current.withColumnRenamed("salary", "current_salary"), "login", "left")
         return (
             skew_join(rows, per_person, ["login"], "left")
             .selectExpr("*", "inline_outer(issuers)")
@@ -243,38 +268,38 @@ class SingleCountCompensation(Compensation):
         super().__init__(as_reported.tables.replacing(**unrepeated), as_reported.clock, as_reported.rules)
         self.as_reported = as_reported
 
-    @cached_property
+    @SharedStep
     def profiles(self) -> DataFrame:
         """The first profile of each login."""
         order = [F.asc_nulls_last(name) for name in ("main_assignment_id", "main_currency", "rate_type")]
         return first_per_key(self.as_reported.profiles, ["login"], order).withColumn("copies", F.lit(1))
 
-    @cached_property
+    @SharedStep
     def rates(self) -> DataFrame:
         """The highest rate of each day."""
         return highest_per_day(self.as_reported.rates, currency.RATE_KEY, "rate", self.clock.bins)
 
-    @cached_property
+    @SharedStep
     def prices(self) -> DataFrame:
         """The highest price of each day."""
         return highest_per_day(self.as_reported.prices, ["class_code"], "price", self.clock.bins)
 
-    @cached_property
+    @SharedStep
     def categories(self) -> DataFrame:
         """For each element, the first of bonus, other and piecerate that lists it."""
         return self.as_reported.categories.groupBy("element_name").agg(F.expr("min(category) AS category"))
 
-    @cached_property
+    @SharedStep
     def daily_loans(self) -> DataFrame:
         """Each loan once."""
         return self.as_reported.daily_loans.withColumn("copies", F.lit(1))
 
-    @cached_property
+    @SharedStep
     def borrowers(self) -> DataFrame:
         """Each borrower once per login."""
         return self.as_reported.borrowers.select(*loans.BORROWER_KEY, "login").distinct()
 
-    @cached_property
+    @SharedStep
     def current_versions(self) -> DataFrame:
         """The same as reported."""
         return self.as_reported.current_versions

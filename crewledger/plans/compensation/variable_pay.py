@@ -23,7 +23,7 @@ def pay_categories(lookups: DataFrame) -> DataFrame:
     """The distinct pairs of ``element_name`` and ``category``. A name may be listed in several categories."""
     branches = " ".join(f"WHEN '{lookup_type}' THEN '{category}'" for category, lookup_type in CATEGORY_LISTS.items())
     listed = lookups.selectExpr("description AS element_name", f"CASE lookup_type {branches} END AS category")
-    return listed.dropna().distinct()
+    return listed.dropna().coalesce(1).distinct()
 
 
 def eligibility_tests(clock: ReportClock, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from crewledger.plans.compensation.people import active_on
 from crewledger.plans.compensation.report import Compensation, SingleCountCompensation
 from crewledger.plans.compensation.variable_pay import total_payments
 from crewledger.plans.ledger.snapshots import Screening
-from crewledger.plans.pay import allocation, grants, income, payroll, rule_changes, salaries
+from crewledger.plans.pay import allocation, bridge, grants, income, payroll, rule_changes, salaries
 from crewledger.sources.warehouse import Warehouse
 
 
@@ -39,6 +39,11 @@ def product_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.cost_by_product(tables["payments"], charges)
 
 
+def income_change_bridge(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How each employee's twelve-month income changed since the run a month earlier: out, in and restated."""
+    return bridge.income_change_bridge(Warehouse.from_folder(spark, data_dir), run_date)
+
+
 def top_earners(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The twenty highest incomes of the last twelve months in each main currency."""
     return income.top_earners(Compensation.from_folder(spark, data_dir, run_date).only("eff", 1, 2).total_income())

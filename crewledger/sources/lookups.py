@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def lookup_slice(lookups: DataFrame, lookup_type: str, language: str | None = None) -> DataFrame:
-    """The entries of one list, in one language if it is kept in several."""
-    entries = lookups.where(F.col("lookup_type") == lookup_type)
+    """The entries of one list, in one language if it is kept in several. Being short, it needs no shuffle."""
+    entries = lookups.where(F.col("lookup_type") == lookup_type).coalesce(1)
     return entries.where(F.col("language") == language) if language else entries
 
 

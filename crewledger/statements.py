@@ -5,7 +5,7 @@ can hold one against the other. ``sql/<name>.sql`` lies beside the query's code,
 
 - A line ``-- uses: a, b`` puts those statements before it as common table expressions.
 - ``{a}`` stands for the whole of ``a``, which so runs over any source table redefined on the spot.
-- ``{a given b}`` does the same, but leaves it to the surrounding text to define ``b``.
+- ``{a given b, c}`` does the same, but leaves it to the surrounding text to define ``b`` and ``c``.
 """
 
 import re
@@ -26,10 +26,10 @@ class Statements:
         return self._compose(name, given=None)
 
     def _compose(self, name: str, given: str | None) -> str:
-        used = [other for other in dict.fromkeys(self._uses(name)) if other != given]
+        used = [other for other in dict.fromkeys(self._uses(name)) if other not in (given or "").split(", ")]
         tables = ",\n".join(f"{other} AS (\n{self._texts[other]})" for other in used)
         sql = f"WITH {tables}\nSELECT * FROM (\n{self._texts[name]})" if used else self._texts[name]
-        return re.sub(r"\{([a-z_]+)(?: given ([a-z_]+))?\}", lambda match: self._compose(*match.groups()), sql)
+        return re.sub(r"\{([a-z_]+)(?: given ([a-z_, ]+))?\}", lambda match: self._compose(*match.groups()), sql)
 
     def _uses(self, name: str) -> list[str]:
         """All statements that one needs, each after those it needs itself."""

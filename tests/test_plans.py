@@ -13,8 +13,8 @@ from crewledger.plans.pay import queries as pay
 from crewledger.sources.schemas import INT, TEXT, record
 from crewledger.sources.stores import PartitionedStore
 from tests.building import frame
-from tests.explaining import intermediate_plans, plan_of
-from tests.sessions import configured, sample
+from tests.explaining import counted_jobs, intermediate_plans, plan_of
+from tests.sessions import WITHOUT_BROADCASTS, configured, sample
 
 
 def steps(plan, kind, mentioning=""):
@@ -49,6 +49,19 @@ def test_large_tables_are_scanned_twice(spark, name, tables):
         assert len(steps("\n\n".join(plans), "Scan parquet", f"/{table}.parquet")) == 2
 
 
+def test_report_takes_under_eighty_jobs(spark):
+    with counted_jobs(spark) as jobs:
+        compensation.compensation_report(spark, sample("sf0.01")).write.format("noop").mode("overwrite").save()
+    assert 40 < len(jobs) < 80
+
+
+def test_ledger_shuffles_its_full_rows_once_and_never_stores_them(spark):
+    with configured(spark, WITHOUT_BROADCASTS), intermediate_plans() as stored:
+        final = plan_of(ledger.movement_ledger(spark, sample("sf0.001")))
+    assert len(steps(final, "Exchange", "first#")) == 1 and not steps(final, "Exchange", "row#")
+    assert not any("department_concat_hier" in step for plan in stored for step in steps(plan, "AdaptiveSparkPlan"))
+
+
 def test_earliest_contract_version_is_picked_before_the_shuffle(spark):
     assert steps(plan_of(compensation.contract_labels(spark, sample("sf0.001"))), "WindowGroupLimit", "Partial")
 
