@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.catalog import NAMED_QUERIES
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.jobs.backfill import backfill_income, income_store
+from crewledger.jobs.export import StatementExport
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.nightly import NightlyRun, named_ledger
-from crewledger.jobs.publishing import check_target, publish_table
+from crewledger.jobs.publishing import publish_report
 from crewledger.jobs.refresh import LedgerRefresh
-from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
+from crewledger.jobs.settings import reword_causes
+from crewledger.plans.compensation.flat_sources import FlatSourceCompensation
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.windows import ReportClock
 from crewledger.plans.ledger.periods import load_months
 from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.ledger.versions import version_history
+from crewledger.plans.pay.bridge import income_change_bridge
 from crewledger.plans.pay.rule_changes import rule_change_impact
 from crewledger.session import build_session
 from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.workspace import job_scratch
 from crewledger.streaming.assignments import CurrentAssignments
 from crewledger.streaming.feeds import catch_up, read_feed
 from crewledger.streaming.ledger import LiveLedger
@@ -51,11 +55,13 @@ STREAM_TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the command in the active session, or in a new one."""
+    """Parse the arguments and run the command in the active session, or in a new one. It leaves no scratch table."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"crewledger {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"crewledger {args.command}")
+    with job_scratch(spark):
+        args.run(spark, args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +77,11 @@ def _impact(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(rule_change_impact(_tables(spark, args), args.at.date(), args.proposed, _rules(args)), args)
 
 
+def _bridge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Explain how each employee's twelve-month income changed since the run a month earlier."""
+    _deliver(income_change_bridge(_tables(spark, args), args.at.date(), _rules(args)), args)
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the snapshots into an effective-dated history with all their columns."""
     _deliver(version_history(Screening.of_warehouse(_tables(spark, args), _rules(args))), args)
@@ -104,6 +115,11 @@ def _recompute(spark: SparkSession, args: argparse.Namespace) -> None:
     _ledger_job(spark, args).recompute(args.periods)
 
 
+def _reword(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn all causes of the stored ledger into labels or into codes, for later runs too."""
+    reword_causes(_ledger_job(spark, args).ledger, labels=args.to == "labels")
+
+
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase from the stored ledger the names of people gone since before a day."""
     _ledger_job(spark, args).erase_leavers(args.cut_off)
@@ -111,8 +127,12 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the compensation report as a described catalog table."""
-    check_target(spark, args.table)
-    publish_table(_report_run(spark, args).report(), args.table, args.store, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
+    publish_report(_report_run(spark, args), args.table, args.store)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one JSON statement of jobs and pay per employee, in place of any earlier export."""
+    StatementExport(spark, args.store).write(_report_run(spark, args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +168,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse.from_folder(spark, args.source) if args.source else Warehouse.from_catalog(spark, args.namespace)
+    tables = Warehouse.from_folder(spark, args.source) if args.source else Warehouse.from_catalog(spark, args.namespace)
+    return tables.with_named(spark, headcount_snapshots=args.snapshots) if args.snapshots else tables
 
 
 def _rules(args: argparse.Namespace) -> Rules:
@@ -164,7 +185,8 @@ def _ledger_job(spark: SparkSession, args: argparse.Namespace) -> LedgerRefresh:
 
 def _report_run(spark: SparkSession, args: argparse.Namespace) -> Compensation:
     rules = _rules(args)
-    return Compensation(_tables(spark, args), ReportClock.at(args.at.date(), rules), rules)
+    kind = FlatSourceCompensation if args.flat else Compensation
+    return kind(_tables(spark, args), ReportClock.at(args.at.date(), rules), rules)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Command, *places: Sequence[str], rules: bool = True) -> argparse.ArgumentParser:
         """A command that needs exactly one option of each group of ``places``."""
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run, labels=False)
+        options.set_defaults(run=run, labels=False, snapshots=None, flat=False)
         for choices in places:
             group = options.add_mutually_exclusive_group(required=True)
             for place in choices:
@@ -190,7 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=NAMED_QUERIES, metavar="name", help="one of: %(choices)s")
     impact = command("impact", _impact, sources)
     impact.add_argument("proposed", nargs="+", help="rules files to compare with --rules or the defaults")
-    for options in (query, impact, command("history", _history, sources)):
+    history = command("history", _history, sources)
+    for options in (query, impact, history, command("bridge", _bridge, sources)):
         options.add_argument("--output", help="new folder to write the result to as Parquet")
 
     refresh = command("refresh", _refresh, sources, ledger)
@@ -204,8 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
 
     command("erase", _erase, sources, ledger).add_argument("--cut-off", type=date.fromisoformat, required=True)
-    command("load", _load, sources, store).add_argument("--periods", nargs="+", help="periods to replace (default all)")
-    command("publish", _publish, sources, store).add_argument("--table", required=True, help="name in the catalog")
+    command("reword", _reword, sources, ledger).add_argument("--to", choices=("labels", "codes"), required=True)
+    load = command("load", _load, sources, store)
+    load.add_argument("--periods", nargs="+", help="periods to replace (default all)")
+    for options in (refresh, load, history):
+        options.add_argument("--snapshots", help="any table or view to read the headcount snapshots from")
+
+    publish = command("publish", _publish, sources, store)
+    publish.add_argument("--table", required=True, help="name in the catalog")
+    for options in (publish, command("export", _export, sources, store)):
+        options.add_argument("--flat", action="store_true", help="also read assignment_details and loan_repayments")
 
     stream = command("stream", _stream, sources, store)
     stream.add_argument("job", choices=STREAM_TABLES)
@@ -213,5 +244,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running with this pause, such as '5 minutes'")
 
     for options in (refresh, recompute, nightly, stream):
-        options.add_argument("--labels", action="store_true", help="store the ledger's causes as Russian labels")
+        options.add_argument("--labels", action="store_true", help="store a new ledger's causes as Russian labels")
     return parser

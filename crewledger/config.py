@@ -69,12 +69,16 @@ class Rules:
     label_manual_loads: bool = False
     # Store the ledger's causes as the Russian labels that its readers know, instead of as codes.
     cause_labels: bool = False
+    # How many editions of a published report stay, the current one included; 0 keeps them all.
+    editions_kept: int = 0
 
     def __post_init__(self) -> None:
         if sorted(re.findall("yyyy|MM|dd|[A-Za-z0-9]", self.date_format)) != ["MM", "dd", "yyyy"]:
             raise ValueError("date_format must hold yyyy, MM and dd once each, and otherwise only separators")
         if not (self.net_factor.is_finite() and 0 < self.net_factor <= 1 and self.net_factor * 10_000 % 1 == 0):
             raise ValueError("net_factor must be above 0 and at most 1, with four decimals at most")
+        if self.editions_kept < 0 or self.editions_kept == 1:
+            raise ValueError("editions_kept must be 0 for all, or else 2 or more")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Rules":

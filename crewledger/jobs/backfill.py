@@ -13,6 +13,7 @@ from crewledger.plans.compensation.windows import ReportClock
 from crewledger.sources.schemas import DATE, INT, MONEY, TEXT, record
 from crewledger.sources.stores import PartitionedStore
 from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.workspace import job_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -41,5 +42,6 @@ def backfill_income(
     """
     for run_date in sorted(set(run_dates)):
         logger.info("Computing income as of %s", run_date)
-        income = Compensation(tables, ReportClock.at(run_date, rules), rules).total_income()
-        store.replace(income.selectExpr("*", f"{date_sql(run_date)} AS run_date"), [run_date])
+        with job_scratch(store.spark):
+            income = Compensation(tables, ReportClock.at(run_date, rules), rules).total_income()
+            store.replace(income.selectExpr("*", f"{date_sql(run_date)} AS run_date"), [run_date])

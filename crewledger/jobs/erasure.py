@@ -42,13 +42,13 @@ class ErasedPeople:
         self._stores = stores
 
     def add(self, people: DataFrame) -> None:
-        """List more people, then rewrite just the periods that still name anyone listed.
+        """List more people, then rewrite just the periods, current or replaced, that still name anyone listed.
 
         The list comes first, so a reload honours it at once and a rerun finishes whatever a crash left.
         """
         self.ids.append(people.select("party_id").dropna().subtract(self.ids.read()))
         listed = broadcast_if_small(self.ids.read())
-        for store in self._stores:
+        for store in (copy for own in self._stores for copy in own.copies()):
             store.recover()
             named = store.read().dropna(how="all", subset=PERSONAL_COLUMNS).join(listed, "party_id", "left_semi")
             if periods := period_names(named.select("period_name").distinct()):

@@ -9,6 +9,7 @@ from crewledger.plans.ledger.periods import UNKNOWN_PERIODS, filed_under, period
 from crewledger.plans.ledger.snapshots import REJECT_REASONS, Screening, in_periods
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, LONG, TEXT, extended
 from crewledger.sources.stores import PartitionedStore
+from crewledger.sources.workspace import job_scratch
 
 QUARANTINE_SCHEMA = extended(HEADCOUNT_SNAPSHOTS, reject_reason=TEXT, copies=LONG)
 
@@ -25,14 +26,18 @@ class SnapshotStore:
         self.quarantine = PartitionedStore(spark, f"{root}/quarantine", filed, ["filed_under"])
 
     def load(self, snapshots: DataFrame, months: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Replace the named accounting months, by default all that occurs, wholly. One without rows ends up empty."""
+        """Replace the named accounting months, by default all that occurs, wholly. One without rows ends up empty.
+
+        The snapshots may be any table or view. They are read where they are, and no scratch data is left.
+        """
         if periods is None:
             periods = periods_present(snapshots, months)
             screening, quarantined = Screening(snapshots, months), {*periods, UNKNOWN_PERIODS}
         else:
             require_periods(periods, period_names(months), "an accounting month")
             screening, quarantined = Screening(in_periods(snapshots, periods), months), periods
-        self.quarantine.replace(screening.rejected().select("*", filed_under(months)), quarantined)
+        with job_scratch(snapshots.sparkSession):
+            self.quarantine.replace(screening.rejected().select("*", filed_under(months)), quarantined)
         self.accepted.replace(screening.accepted(), periods)
 
     def contents(self) -> DataFrame:

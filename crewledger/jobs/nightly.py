@@ -7,36 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.config import DEFAULT_RULES, Rules
-from crewledger.jobs.publishing import check_target, publish_table, require_namespace
-from crewledger.jobs.refresh import LOG_SCHEMA, LedgerRefresh, RefreshLog
-from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
+from crewledger.jobs.publishing import check_target, publish_report, require_namespace
+from crewledger.jobs.refresh import LedgerRefresh
+from crewledger.jobs.refresh_log import NamedLog
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.windows import ReportClock
 from crewledger.plans.ledger.movements import LEDGER_SCHEMA
 from crewledger.sources.stores import NamedStore
 from crewledger.sources.warehouse import Warehouse
 
-LOG_DESCRIPTION = "When each period of the movement ledger was last loaded"
-LOG_COLUMN_DESCRIPTIONS = {"period_name": "The accounting period", "loaded_at": "The run time of its last load"}
-
-
-class NamedLog(RefreshLog):
-    """A refresh log that readers know as the table ``name``, which moves to each new version in one step."""
-
-    def __init__(self, spark: SparkSession, name: str, path: str):
-        super().__init__(spark, path)
-        self._name = name
-        self._path = path
-        if not spark.catalog.tableExists(name):
-            self._commit(spark.createDataFrame([], LOG_SCHEMA).limit(0))
-
-    def read(self) -> DataFrame:
-        """The current log."""
-        return self._spark.table(self._name).select(*LOG_SCHEMA.names)
-
-    def _commit(self, log: DataFrame) -> None:
-        publish_table(log, self._name, self._path, LOG_DESCRIPTION, LOG_COLUMN_DESCRIPTIONS)
-
 
 def named_ledger(spark: SparkSession, tables: Warehouse, target: str, rules: Rules = DEFAULT_RULES) -> LedgerRefresh:
     """The refresh job of the tables ``ledger`` and ``refresh_log`` in the namespace ``target``."""
@@ -70,9 +49,8 @@ class NightlyRun:
         """Refresh and log the stale periods, then publish the report. If that fails, the earlier report stays."""
         self.refresh.refresh_stale(run_time)
         tables, rules = self.refresh.tables, self.refresh.rules
-        report = Compensation(tables, ReportClock.at(run_time.date(), rules), rules).report()
-        name, folder = f"{self._target}.report", f"{_own_folder(self._spark, self._target)}/report"
-        publish_table(report, name, folder, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
+        run = Compensation(tables, ReportClock.at(run_time.date(), rules), rules)
+        publish_report(run, f"{self._target}.report", f"{_own_folder(self._spark, self._target)}/report")
 
     def control_totals(self) -> DataFrame:
         """What readers find under each name: deltas by period and cause, load times, and income by currency."""

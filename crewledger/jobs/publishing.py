@@ -1,5 +1,6 @@
 """Publishing the compensation report as a catalog table that explains itself."""
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crewledger.functions.text import text_sql
-from crewledger.sources.stores import table_location
+from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
+from crewledger.plans.compensation.report import Compensation
+from crewledger.sources.stores import last_written, table_location
+from crewledger.sources.workspace import job_scratch
 
 
 def require_namespace(spark: SparkSession, namespace: str) -> None:
@@ -24,37 +28,57 @@ def check_target(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} exists and is not an earlier publication; replacing it would destroy it")
 
 
+def publish_report(run: Compensation, name: str, folder: str) -> None:
+    """Publish a new run's report with its descriptions, and leave none of its intermediate tables behind."""
+    check_target(run.tables.spark, name)
+    with job_scratch(run.tables.spark):
+        publish_table(run.report(), name, folder, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS, run.rules.editions_kept)
+
+
 def publish_table(
-    rows: DataFrame, name: str, folder: str, description: str, column_descriptions: Mapping[str, str]
+    rows: DataFrame, name: str, folder: str, description: str, column_descriptions: Mapping[str, str], keep: int = 0
 ) -> None:
     """Publish ``rows`` as the table ``name``, in place of any earlier one, with every column described.
 
-    Each publication gets its own subfolder of ``folder``, and the name moves to it in one step once it
-    is complete. A failed run leaves the earlier one in place, and running readers keep their files. Only
-    if columns or descriptions have changed is the table made anew, and restored if that fails.
+    Each edition gets its own subfolder of ``folder``, and the name moves to it in one step once it is complete. A
+    failed run leaves the earlier one in place, and running readers keep their files.
+
+    By default all editions stay. With ``keep``, two or more, the table has that many subfolders, and a new edition
+    is written over the oldest one that is not current. Nothing else in ``folder`` is touched.
     """
     spark = rows.sparkSession
     check_target(spark, name)
-    described = T.StructType(
-        [T.StructField(f.name, f.dataType, metadata={"comment": column_descriptions[f.name]}) for f in rows.schema]
-    )
-    edition = f"{folder}/{uuid.uuid4().hex}"
-    rows.to(described).write.parquet(edition)
+    schema = described(rows.schema, column_descriptions)
+    edition = _oldest_edition(spark, name, folder, keep) if keep else f"{folder}/{uuid.uuid4().hex}"
+    rows.to(schema).write.parquet(edition, "overwrite" if keep else "error")
+    point_table(spark, name, edition, schema, description)
+
+
+def described(schema: T.StructType, descriptions: Mapping[str, str]) -> T.StructType:
+    """The schema with a comment on every column."""
+    return T.StructType([T.StructField(f.name, f.dataType, metadata={"comment": descriptions[f.name]}) for f in schema])
+
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: T.StructType, description: str) -> None:
+    """Make ``name`` the table of a complete folder.
+
+    Only if columns or descriptions have changed is an earlier table made anew, and restored if that fails.
+    """
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, edition, "parquet", described, description)
+        spark.catalog.createTable(name, folder, "parquet", schema, description)
         return
 
     earlier = spark.table(name).schema, spark.catalog.getTable(name).description
-    if earlier == (described, description):
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {text_sql(edition)}", args={"name": name})
+    if earlier == (schema, description):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {text_sql(folder)}", args={"name": name})
         spark.catalog.refreshTable(name)
         return
-    earlier_edition = table_location(spark, name)
+    earlier_folder = table_location(spark, name)
     spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     try:
-        spark.catalog.createTable(name, edition, "parquet", described, description)
+        spark.catalog.createTable(name, folder, "parquet", schema, description)
     except Exception:
-        spark.catalog.createTable(name, earlier_edition, "parquet", *earlier)
+        spark.catalog.createTable(name, earlier_folder, "parquet", *earlier)
         raise
 
 
@@ -74,3 +98,12 @@ def table_catalog(spark: SparkSession, name: str) -> DataFrame:
 
     entries = ", ".join(entry(position, field) for position, field in enumerate(table.schema, start=1))
     return table.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+
+
+def _oldest_edition(spark: SparkSession, name: str, folder: str, keep: int) -> str:
+    if keep < 2:
+        raise ValueError("Keep two editions or more, so that the current one is never written over")
+    current = table_location(spark, name).rpartition("/")[2] if spark.catalog.tableExists(name) else None
+    stem = re.sub(r"[^\w.]", "", name.lower())
+    idle = (f"{folder}/{stem}-edition-{nr}" for nr in range(keep) if f"{stem}-edition-{nr}" != current)
+    return min(idle, key=lambda edition: last_written(spark, edition))

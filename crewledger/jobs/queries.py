@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.config import DEFAULT_RUN_DATE
 from crewledger.jobs.backfill import backfill_income, income_store
+from crewledger.jobs.export import StatementExport
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.publishing import publish_table, table_catalog
 from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
@@ -15,7 +16,7 @@ from crewledger.plans.ledger.periods import load_months
 from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.ledger.versions import version_history
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import checkpoint, new_folder, scratch_table
+from crewledger.sources.workspace import checkpoint, job_scratch, new_folder, scratch_table
 
 # A January run, which has no window 1; a run on the first of a month; and the default one.
 DEFAULT_BACKFILL_DATES = (date(2025, 1, 15), date(2025, 3, 1), DEFAULT_RUN_DATE)
@@ -25,13 +26,21 @@ def compensation_report_publish(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, table: str = "compensation_report_trial"
 ) -> DataFrame:
     """Publish the report, publish it again over itself, and give the table's columns with their control totals."""
-    report = checkpoint(Compensation.from_folder(spark, data_dir, run_date).report())
     folder = new_folder(spark, "report")
-    for _ in range(2):
-        publish_table(report, table, folder, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
+    with job_scratch(spark):
+        report = checkpoint(Compensation.from_folder(spark, data_dir, run_date).report())
+        for _ in range(2):
+            publish_table(report, table, folder, TABLE_DESCRIPTION, COLUMN_DESCRIPTIONS)
     return table_catalog(spark, table)
 
 
+def employee_statement_export(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Export a JSON statement per employee, and give every job and pay line that the files hold."""
+    export = StatementExport(spark, new_folder(spark, "portal"))
+    export.write(Compensation.from_folder(spark, data_dir, run_date))
+    return export.entries()
+
+
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all snapshots into a store, and account for every source row per period."""
     tables = Warehouse.from_folder(spark, data_dir)

@@ -3,10 +3,13 @@
 However many periods are due, they are computed in one plan and then logged in one atomic step. A run
 that fails anywhere leaves the log as it was, so the next run makes the same plan and redoes it,
 successors included. A run lists and reads only the folders of its periods and their predecessors.
+
+The source may be any table or view. A run's scratch tables hold no names, and go when it ends.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,51 +19,27 @@ from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import local_time
 from crewledger.jobs.erasure import ErasedPeople, long_gone
 from crewledger.jobs.loading import QUARANTINE_SCHEMA
+from crewledger.jobs.refresh_log import RefreshLog
+from crewledger.jobs.settings import settled_rules
 from crewledger.plans.ledger.movements import LEDGER_SCHEMA, Movements, reset_movements
 from crewledger.plans.ledger.periods import load_months, period_names, periods_present, refresh_plan, require_periods
 from crewledger.plans.ledger.snapshots import IS_REVERSAL, Screening, in_periods
-from crewledger.sources.schemas import INT, TEXT, TIME, extended, record
-from crewledger.sources.stores import PartitionedStore, folder_entries
+from crewledger.sources.stores import PartitionedStore
 from crewledger.sources.warehouse import Warehouse
-from crewledger.sources.workspace import held_locally
+from crewledger.sources.workspace import held_locally, job_scratch, side_by_side
 
 logger = logging.getLogger(__name__)
 
-LOG_SCHEMA = record(period_name=TEXT, loaded_at=TIME)
-
-
-class RefreshLog:
-    """When each period was last loaded: one row of ``period_name`` and ``loaded_at`` per period.
-
-    Every change adds the whole new log as one small file under the next version, so it takes effect
-    completely or not at all, and earlier versions remain as an audit trail.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._versions = PartitionedStore(spark, path, extended(LOG_SCHEMA, version=INT), ["version"])
 
-    def read(self) -> DataFrame:
-        """The current log."""
-        return self._versions.read([self._latest_version()]).drop("version")
-
-    def upsert(self, loads: DataFrame) -> None:
-        """Set the load time of the periods in ``loads`` and keep that of all others."""
-        others = self.read().where(~F.col("period_name").isin(sorted(period_names(loads))))
-        self._commit(others.unionByName(loads).coalesce(1))
-
-    def _commit(self, log: DataFrame) -> None:
-        self._versions.append(log.withColumn("version", F.lit(self._latest_version() + 1)))
-
-    def _latest_version(self) -> int:
-        begun = sorted(int(name.partition("=")[2]) for name in folder_entries(self._spark, self._versions.path))
-        return next((nr for nr in reversed(begun) if folder_entries(self._spark, self._versions.folder_of(nr))), 0)
+class SourceChanged(RuntimeError):
+    """The snapshots changed while a refresh was reading them."""
 
 
 class LedgerRefresh:
     """The refresh job of the ledger stored under ``root``, with its ``quarantine``, ``log`` and ``erased`` people.
 
-    A ``ledger`` or ``log`` that is given is used instead of the one under ``root``.
+    A ``ledger`` or ``log`` that is given is used instead of the one under ``root``. The first run creates them, and
+    stores with the ledger those of the ``rules`` that all its periods must share; see :func:`settled_rules`.
     """
 
     def __init__(
@@ -83,9 +62,9 @@ class LedgerRefresh:
 
     def refresh_stale(self, run_time: datetime) -> set[str]:
         """Refresh the periods that their statuses and the log show to be due, and return their names."""
-        log = held_locally(self.log.read())
+        version, log = self.log.version(), held_locally(self.log.read())
         due = period_names(refresh_plan(self.months, log, run_time, self.rules))
-        self._reload(due, period_names(log), run_time)
+        self._reload(due, version, period_names(log), run_time)
         return due
 
     def refresh_all(self, run_time: datetime) -> None:
@@ -95,25 +74,26 @@ class LedgerRefresh:
     def refresh(self, periods: Collection[str], run_time: datetime) -> None:
         """Reload the named periods from the source, whatever their status, and log them as loaded at ``run_time``."""
         require_periods(periods, period_names(self.months), "an accounting month")
-        self._reload(periods, period_names(self.log.read()), run_time)
+        self._reload(periods, self.log.version(), period_names(self.log.read()), run_time)
 
     def recompute(self, periods: Collection[str]) -> None:
         """Derive the movements of loaded periods anew from their stored rows, without reloading or logging.
 
-        If this is interrupted while it replaces them, the next run of any kind completes it first.
+        A period without a loaded predecessor has none to derive, and keeps what its source supplied. If this is
+        interrupted while it replaces the others, the next run of any kind completes it first.
         """
         logged = period_names(self.log.read()) & period_names(self.months)
         require_periods(periods, logged, "a loaded period")
-        self.ledger.recover()
-        if periods:
-            logger.info("Recomputing %s", ", ".join(sorted(periods)))
-            movements = self._compare(Screening(self._stored_snapshots(periods), self.months), periods, logged)
-            self.ledger.rewrite(self._entries(movements), periods)
+        with self._run() as rules:
+            if periods := period_names(in_periods(self.months, logged), "next_period_name").intersection(periods):
+                logger.info("Recomputing %s", ", ".join(sorted(periods)))
+                movements = self._compare(Screening(self._stored_snapshots(periods), self.months), periods, logged)
+                self.ledger.rewrite(self._entries(movements, rules), periods)
 
     def erase_leavers(self, cut_off: date) -> None:
         """Erase the names and logins of everyone gone since before ``cut_off``, now and from all later reloads."""
-        self.ledger.recover()
-        self.erased.add(long_gone(self.ledger.read(), self.tables["assignments"], cut_off, self.rules))
+        with self._run() as rules:
+            self.erased.add(long_gone(self.ledger.read(), self.tables["assignments"], cut_off, rules))
 
     def rows(self) -> DataFrame:
         """The stored ledger with each period's ``loaded_at``."""
@@ -133,25 +113,40 @@ class LedgerRefresh:
             )
         )
 
-    def _reload(self, periods: Collection[str], logged: set[str], run_time: datetime) -> None:
+    @contextmanager
+    def _run(self) -> Iterator[Rules]:
+        """Finish what an earlier run left staged, give the rules to write under, and own the block's scratch tables."""
         self.ledger.recover()
         self.quarantine.recover()
-        if not periods:
-            return
-        logger.info("Refreshing %s", ", ".join(sorted(periods)))
-        fresh = Screening(in_periods(self.tables["headcount_snapshots"], periods), self.months)
-        movements = self._compare(fresh, periods, logged)
-        self.quarantine.replace(self.erased.masked(fresh.rejected(movements.conflicts)), periods)
-        self.ledger.replace(self._entries(movements), periods)
-        self.log.upsert(in_periods(self.months, periods).select("period_name", local_time(run_time).alias("loaded_at")))
+        with job_scratch(self.ledger.spark):
+            yield settled_rules(self.ledger, self.rules)
+
+    def _reload(self, periods: Collection[str], log_version: int, logged: set[str], run_time: datetime) -> None:
+        with self._run() as rules:
+            if not periods:
+                return
+            logger.info("Refreshing %s", ", ".join(sorted(periods)))
+            fresh = Screening(in_periods(self.tables["headcount_snapshots"], periods), self.months)
+            movements = self._compare(fresh, periods, logged)
+            self.log.require_version(log_version)
+            entries, _ = side_by_side(
+                self.ledger.spark,
+                lambda: self._entries(movements, rules),
+                lambda: self.quarantine.replace(self.erased.masked(fresh.rejected(movements.conflicts)), periods),
+            )
+            self.ledger.replace(entries, periods)
+            if not movements.explain_all_of(self.ledger.read(periods)):
+                raise SourceChanged("The snapshots changed during the refresh, so it is not logged; run it again")
+        loads = in_periods(self.months, periods).select("period_name", local_time(run_time).alias("loaded_at"))
+        self.log.upsert(loads, log_version)
 
     def _compare(self, screening: Screening, periods: Collection[str], logged: set[str]) -> Movements:
         """A predecessor that is not rebuilt too is read from the ledger, since its source may have changed unseen."""
         stored = (period_names(in_periods(self.months, periods), "prev_period_name") & logged) - set(periods)
         return Movements(screening.plus(self._stored_snapshots(stored)), (), periods, stored.union(periods))
 
-    def _entries(self, movements: Movements) -> DataFrame:
-        return self.erased.masked(movements.entries(self.tables["position_statuses"], LEDGER_SCHEMA.names, self.rules))
+    def _entries(self, movements: Movements, rules: Rules) -> DataFrame:
+        return self.erased.masked(movements.entries(self.tables["position_statuses"], LEDGER_SCHEMA.names, rules))
 
     def _stored_snapshots(self, periods: Collection[str]) -> DataFrame:
         return reset_movements(self.ledger.read(periods))

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewledger.functions.text import text_sql
+from crewledger.sources.schemas import INT, extended
 
 # Up to this many partitions, letting every task write a file to each is cheaper than another shuffle.
 _FILES_PER_TASK = 3
 
+_PROPERTY_PREFIX = "crewledger."
+
 
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system through which Spark reaches a path, and the path as that knows it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -35,6 +41,13 @@ def folder_entries(spark: SparkSession, folder: str) -> set[str]:
     return {name for name in names if not name.startswith(("_", "."))}
 
 
+def last_written(spark: SparkSession, folder: str) -> int:
+    """When the latest Parquet file directly in a folder was written, in milliseconds; 0 if there is none."""
+    store, path = file_system(spark, folder)
+    files = store.listStatus(path) if store.exists(path) else ()
+    return max((own.getModificationTime() for own in files if own.getPath().getName().endswith(".parquet")), default=0)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder of a catalog table."""
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
@@ -63,8 +76,42 @@ class PartitionedStore:
 
     def folder_of(self, partition: object) -> str:
         """Where Spark keeps a partition."""
-        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        return f"{self.path}/{naming.getPartitionPathString(self.partition_by[0], str(partition))}"
+        return f"{self.path}/{self._folder_name(partition)}"
+
+    def copies(self) -> list[PartitionedStore]:
+        """This store, and then any that hold what it has replaced."""
+        return [self]
+
+    def properties(self) -> dict[str, object]:
+        """The settings that are kept with the rows."""
+        store, path = file_system(self.spark, f"{self.path}/_properties.json")
+        if not store.exists(path):
+            return {}
+        with closing(store.open(path)) as file:
+            return json.loads(file.readAllBytes() or "{}")
+
+    def set_properties(self, values: Mapping[str, object]) -> None:
+        """Keep these settings too, as JSON."""
+        content = json.dumps({**self.properties(), **values}).encode()
+        store, path = file_system(self.spark, f"{self.path}/_properties.json")
+        with closing(store.create(path, True)) as file:
+            file.write(content)
+
+    def create(self, partition: object, rows: DataFrame) -> bool:
+        """Add a partition in one step, unless it exists. Of two writers that try at once, only one is told it did.
+
+        That takes a file system that renames a folder atomically.
+        """
+        pending_name, folder = f"_pending-{uuid.uuid4().hex}", self.folder_of(partition)
+        store, pending = file_system(self.spark, f"{self.path}/{pending_name}")
+        # Renaming onto a folder that exists either fails or moves the source inside it, where Spark does not look.
+        _, inside = file_system(self.spark, f"{folder}/{pending_name}")
+        try:
+            rows.write.parquet(f"{self.path}/{pending_name}")
+            return store.rename(pending, inside.getParent()) and not store.exists(inside)
+        finally:
+            for own in (pending, inside):
+                store.delete(own, True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the store."""
@@ -87,12 +134,8 @@ class PartitionedStore:
             for partition in partitions:
                 self._fill(partition, rows.where(F.col(column) == partition))
             return
-        old_files = {partition: folder_entries(self.spark, self.folder_of(partition)) for partition in partitions}
-        self.overwrite(rows.where(F.col(column).isin(list(partitions))), rebalance=len(partitions) > _FILES_PER_TASK)
-        for partition, files in old_files.items():
-            # A partition that gets no rows is passed over, and so still has its old files.
-            if files and path_exists(self.spark, f"{self.folder_of(partition)}/{min(files)}"):
-                self._fill(partition, self._nothing())
+        with self._replacing(partitions):
+            self.overwrite(rows.where(self._among(partitions)), rebalance=len(partitions) > _FILES_PER_TASK)
 
     def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
         """As :meth:`replace`, for rows derived from those very partitions, which may be their only copy.
@@ -109,7 +152,7 @@ class PartitionedStore:
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` whose rows were all staged, and leave nothing staged."""
-        if not folder_entries(self.spark, f"{self.path}/_staged"):
+        if not folder_entries(self.spark, self._staging):
             return
         if partitions := [name for (name,) in self._staged_names.read().collect()]:
             self.replace(self._staged_rows.read(), partitions)
@@ -117,14 +160,34 @@ class PartitionedStore:
         if folder_entries(self.spark, self._staged_rows.path):
             _write_whole(self._nothing(), self._staged_rows.path, self.partition_by[:1])
 
+    @contextmanager
+    def _replacing(self, partitions: Collection) -> Iterator[None]:
+        """Empty those of the partitions that an overwrite in the block passes over for having no rows."""
+        old_files = {partition: folder_entries(self.spark, self.folder_of(partition)) for partition in partitions}
+        yield
+        for partition, files in old_files.items():
+            if files and path_exists(self.spark, f"{self.folder_of(partition)}/{min(files)}"):
+                self._fill(partition, self._nothing())
+
+    def _among(self, partitions: Collection) -> Column:
+        return F.col(self.partition_by[0]).isin(list(partitions))
+
+    def _folder_name(self, partition: object) -> str:
+        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return naming.getPartitionPathString(self.partition_by[0], str(partition))
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staged"
+
     @property
     def _staged_rows(self) -> PartitionedStore:
-        return PartitionedStore(self.spark, f"{self.path}/_staged/rows", self.schema, self.partition_by[:1])
+        return PartitionedStore(self.spark, f"{self._staging}/rows", self.schema, self.partition_by[:1])
 
     @property
     def _staged_names(self) -> PartitionedStore:
         schema = T.StructType([self.schema[self.partition_by[0]]])
-        return PartitionedStore(self.spark, f"{self.path}/_staged/partitions", schema, [])
+        return PartitionedStore(self.spark, f"{self._staging}/partitions", schema, [])
 
     def _fill(self, partition: object, rows: DataFrame) -> None:
         column, *inner = self.partition_by
@@ -136,7 +199,11 @@ class PartitionedStore:
 
 @dataclass(frozen=True)
 class NamedStore(PartitionedStore):
-    """A store that readers know as the catalog table ``name``."""
+    """A store that readers know as the catalog table ``name``, in which no partition is ever half replaced.
+
+    Each partition has a folder on two *sides*. New rows go to the side that is not in use, and the catalog then moves
+    the partition there in one step. A running reader keeps its files until the replacement after that.
+    """
 
     name: str
 
@@ -150,13 +217,73 @@ class NamedStore(PartitionedStore):
             raise ValueError(f"{name} has other columns or partitions than this job keeps")
         return cls(spark, table_location(spark, name), schema, [column], name)
 
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows that the catalog now points to."""
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name).selectExpr(*self.schema.names)
+        return rows if partitions is None else rows.where(self._among(partitions))
+
+    def copies(self) -> list[PartitionedStore]:
+        """This store, its two sides, and the table's own folder, where a plain INSERT puts a new partition."""
+        return [self, *self._sides, PartitionedStore(self.spark, self.path, self.schema, self.partition_by)]
+
+    def properties(self) -> dict[str, object]:
+        """The settings that are kept as properties of the table."""
+        listed = self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").where(F.col("key").startswith(_PROPERTY_PREFIX))
+        return {key.removeprefix(_PROPERTY_PREFIX): json.loads(value) for key, value in listed.collect()}
+
+    def set_properties(self, values: Mapping[str, object]) -> None:
+        """Keep these settings too, each as JSON."""
+        pairs = (f"{text_sql(_PROPERTY_PREFIX + key)} = {text_sql(json.dumps(value))}" for key, value in values.items())
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({', '.join(pairs)})")
+
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
-        """Replace the partitions and make them known to the catalog."""
-        super().replace(rows, partitions)
-        if added := " ".join(f"PARTITION ({self.partition_by[0]} = {text_sql(str(value))})" for value in partitions):
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}", args={"name": self.name})
+        """Write all the partitions to their idle sides, and only then switch them, one by one."""
+        known = {name for (name,) in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
+        existing = {partition for partition in partitions if self._folder_name(partition) in known}
+        on_first = {partition for partition in existing if self._is_on_first_side(partition)}
+        first, second = self._sides
+        both = PartitionedStore(
+            self.spark, f"{self.path}/_sides", extended(self.schema, side=INT), ["side", *self.partition_by]
+        )
+        sided = rows.where(self._among(partitions)).withColumn("side", self._among(on_first).cast("int"))
+        with first._replacing(set(partitions) - on_first), second._replacing(on_first):
+            both.overwrite(sided, rebalance=len(partitions) > _FILES_PER_TASK)
+
+        def location(partition: object) -> str:
+            return f"LOCATION {text_sql((second if partition in on_first else first).folder_of(partition))}"
+
+        for partition in sorted(existing):
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) {self._spec(partition)} SET {location(partition)}")
+        if added := " ".join(f"{self._spec(own)} {location(own)}" for own in set(partitions) - existing):
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD {added}")
         self.spark.catalog.refreshTable(self.name)
 
+    def recover(self) -> None:
+        """Finish any rewrite of this store or of one of its copies."""
+        for copy in self.copies()[1:]:
+            copy.recover()
+        super().recover()
+
+    @property
+    def _sides(self) -> list[PartitionedStore]:
+        paths = (f"{self.path}/_sides/side={side}" for side in (0, 1))
+        return [PartitionedStore(self.spark, path, self.schema, self.partition_by) for path in paths]
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_sides/_staged"
+
+    def _is_on_first_side(self, partition: object) -> bool:
+        details = self._sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER(:name) {self._spec(partition)}").collect()
+        return next(row.data_type for row in details if row.col_name == "Location").split("/")[-2] == "side=0"
+
+    def _spec(self, partition: object) -> str:
+        return f"PARTITION ({self.partition_by[0]} = {text_sql(str(partition))})"
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, args={"name": self.name})
+
 
 def _write_whole(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crewledger.config import DEFAULT_RULES, Rules
+from crewledger.jobs.settings import settled_rules
 from crewledger.plans.ledger.movements import LEDGER_SCHEMA, movement_ledger
 from crewledger.plans.ledger.periods import UNKNOWN_PERIODS, filed_under, load_months, period_names, periods_present
 from crewledger.plans.ledger.snapshots import Screening, in_periods
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, TEXT, extended
 from crewledger.sources.stores import PartitionedStore
 from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.workspace import job_scratch
 from crewledger.streaming.batches import COMPACT_EVERY, BatchStore
 
 
@@ -51,4 +53,6 @@ class LiveLedger:
         # Rows that came before the calendar had their month are filed with the unknown ones.
         landed = in_periods(self.landed.read({*needed, UNKNOWN_PERIODS}), needed)
         rows = Screening(landed.drop("filed_under", "batch_id"), months)
-        self.ledger.replace(movement_ledger(rows, self._tables["position_statuses"], rules=self._rules), restated)
+        rules = settled_rules(self.ledger, self._rules)
+        with job_scratch(self.ledger.spark):
+            self.ledger.replace(movement_ledger(rows, self._tables["position_statuses"], rules=rules), restated)

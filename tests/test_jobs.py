@@ -68,6 +68,25 @@ def test_failed_publication_leaves_the_earlier_one_readable(spark, tmp_path, mon
     assert (spark.table("edition").count(), spark.catalog.getTable("edition").description) == (3, "A table")
 
 
+def test_only_the_last_few_editions_stay_and_nothing_else_is_touched(spark, tmp_path):
+    def publish(rows, name="kept"):
+        publish_table(rows, name, str(tmp_path), "A table", {"id": "An id"}, keep=3)
+
+    def editions():
+        return sorted(spark.read.schema("id long").parquet(str(own)).count() for own in tmp_path.glob("kept-*"))
+
+    (tmp_path / "notes.txt").write_text("not an edition")
+    publish(spark.range(99), "neighbour")
+    for size in range(1, 6):
+        publish(spark.range(size))
+    assert (editions(), spark.table("kept").count()) == ([3, 4, 5], 5)
+    for _ in range(3):
+        with pytest.raises(Exception, match="task failed"):
+            publish(spark.range(1).selectExpr("bigint(raise_error('task failed')) AS id"))
+    assert (editions(), spark.table("kept").count()) == ([0, 4, 5], 5)
+    assert (tmp_path / "notes.txt").exists() and spark.table("neighbour").count() == 99
+
+
 def test_publishing_checks_the_namespace_before_it_writes(spark, tmp_path):
     with pytest.raises(ValueError, match="no namespace nowhere"):
         publish_table(spark.range(1), "nowhere.report", str(tmp_path), "A table", {"id": "An id"})

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from crewledger import Warehouse
-from crewledger.jobs.refresh import LedgerRefresh, RefreshLog
+from crewledger.jobs.refresh import LedgerRefresh
+from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.sources.stores import PartitionedStore
 from tests.building import months_from, period, snapshot, status, write_sources
 from tests.comparing import rows_of
