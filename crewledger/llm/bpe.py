@@ -27,6 +27,10 @@ SAFE_CUT = r"(?<=\P{White_Space})(?=[ \t\r\n])|(?<=[0-9A-Za-zぁ-ゔ一-龥])(?=
 
 CHUNK_CHARS = 32_768
 
+# The classes that split patterns tell apart, each with a character that is in it in every version of Unicode.
+_STAND_INS = {r"\p{L}": "語", r"\p{N}": "²", r"\s": "\u3000", r"[^\s\p{L}\p{N}]": "\uffff"}
+_BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
+
 # A rank file is broadcast, so its size is checked. The largest public ones have a few megabytes.
 MAX_RANK_FILE_BYTES = 64 * 1024 * 1024
 
@@ -54,8 +58,9 @@ class Vocabulary:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Add the ``token_ids`` of each ``text``, exactly as tiktoken encodes the whole of it without special tokens.
 
-    Long texts are cut at safe places about ``chunk_chars`` apart, which bounds the encoder's memory and changes no
-    id. A null or empty text has no tokens. Each row is encoded by itself, repeated or not, and keeps its other columns.
+    Long texts are cut at safe places about ``chunk_chars`` apart, which bounds the encoder's memory and changes no id.
+    A null or empty text has no tokens. Each row is encoded by itself, repeated or not, and keeps its other columns. An
+    empty table stays empty.
     """
     shared = _broadcast(docs, vocabulary)
     encode = prepared(docs.sparkSession, "array<int>", lambda: _Codec(shared.value, chunk_chars).encode)
@@ -90,7 +95,7 @@ class _Codec:
     def __init__(self, vocabulary: tuple[dict[bytes, int], str, str], chunk_chars: int = CHUNK_CHARS):
         self._ranks, self._pattern, safe_cut = vocabulary
         self._safe_cut, self._chunk_chars = regex.compile(safe_cut), max(chunk_chars, 1)
-        self._encoding = self._with_pattern(self._pattern)
+        self._encoding = _encoding(self._pattern, self._ranks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         encoded = [np.concatenate([*map(self._encode_chunk, self._chunks(text))]) for text in texts.to_pylist()]
@@ -114,9 +119,17 @@ class _Codec:
         if len(chunk) <= 2 * self._chunk_chars:
             return np.array(self._encoding.encode_ordinary(chunk), np.int32)
         # There was no safe place to cut. tiktoken's own matcher runs out of stack on a huge run of one kind.
-        pieces = (match[0] for match in regex.finditer(self._pattern, chunk))
+        pieces = (chunk[slice(*match.span())] for match in regex.finditer(self._pattern, self._as_classed(chunk)))
         return np.fromiter((token for piece in pieces for token in self._unsplit.encode_ordinary(piece)), np.int32)
 
+    def _as_classed(self, chunk: str) -> str:
+        """The text with a stand-in for each character that tiktoken's Unicode tables class otherwise than Python's."""
+        distinct, stand_ins = "".join(set(chunk)), {}
+        for members, sieve in self._sieves.items():
+            disputed = regex.sub(members, "", sieve.decode(sieve.encode_ordinary(distinct)))
+            stand_ins |= dict.fromkeys(map(ord, disputed), _STAND_INS[members])
+        return chunk.translate(stand_ins)
+
     def _decode_ids(self, ids: pa.Array) -> bytes | None:
         if ids.null_count:
             return None
@@ -125,9 +138,15 @@ class _Codec:
         except (KeyError, OverflowError):
             return None
 
+    @cached_property
+    def _sieves(self) -> dict[str, tiktoken.Encoding]:
+        """For each class, an encoding that drops all other characters."""
+        return {members: _encoding(members, _BYTE_RANKS) for members in _STAND_INS}
+
     @cached_property
     def _unsplit(self) -> tiktoken.Encoding:
-        return self._with_pattern(r"(?s).+")
+        return _encoding(r"(?s).+", self._ranks)
+
 
-    def _with_pattern(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

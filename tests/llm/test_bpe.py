@@ -47,12 +47,20 @@ def test_cutting_changes_no_id(spark, vocabulary, plain_encode, chunk_chars):
     assert [row.token_ids for row in encoded] == [plain_encode(text) for text in texts]
 
 
+def test_text_without_a_safe_cut_has_the_ids_of_tiktoken_whatever_its_characters(spark, vocabulary, plain_encode):
+    # U+0558 is a letter only in recent versions of Unicode. The planes left out hold no letters or numbers.
+    characters = [chr(point) for point in [*range(0x80, 0xD800), *range(0xE000, 0x34000)] if chr(point) not in "、。，"]
+    texts = ["\u0558's" * 30_000, "'s".join(characters), "1".join(characters)]
+    encoded = encode_texts(documents(spark, texts), vocabulary).orderBy("doc_id").collect()
+    assert [row.token_ids for row in encoded] == [plain_encode(text) for text in texts]
+
+
 def test_null_empty_repeated_and_huge_texts_round_trip(spark, vocabulary):
     texts = [None, "", "a", "a", prose(1, 200_000), " " * 1_200_000 + "x", "q" * 200_000]
     result = decode_tokens(encode_texts(with_clashes(documents(spark, texts)), vocabulary), vocabulary)
     decoded = dict(rows_of(result.select("doc_id", "decoded")))
     assert decoded == {at: (text or "").encode() for at, text in enumerate(texts)}
-    assert_clashes_survive(result)
+    assert_clashes_survive(result, but=("decoded",))
     assert encode_texts(documents(spark, []), vocabulary).collect() == []
 
 
