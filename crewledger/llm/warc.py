@@ -1,20 +1,20 @@
 """Reading and writing folders of Zstandard WARC archives."""
 
-import io
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timezone
-from typing import BinaryIO, TypeVar
+from functools import reduce
+from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from crewledger.llm import byte_streams
 from crewledger.llm.expressions import or_empty
 from crewledger.llm.warc_format import DICTIONARY_MAGIC, base32_digest, read_records, record_bytes, skippable_frame
 from crewledger.llm.workers import BATCH_BYTES, bound_batches
@@ -23,7 +23,12 @@ from crewledger.sources.stores import file_system
 from crewledger.sources.workspace import scratch_table
 
 MEGABYTE = 1024 * 1024
+LARGEST_VALUE_BYTES = 2**31 - 16
+
+# The usual name of an archive, and the endings of that and of what Spark's text writer calls its files.
 SUFFIX = ".warc.zst"
+ENDINGS = (".zst", ".txt")
+
 PAGE_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -43,31 +48,29 @@ _RECORDS = pa.schema(
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, load_bytes: int = 64 * MEGABYTE, max_record_bytes: int = 1024 * MEGABYTE
+    spark: SparkSession, path: str, *, endings: Sequence[str] = ENDINGS, max_record_bytes: int = LARGEST_VALUE_BYTES
 ) -> DataFrame:
-    """One row per record of the archives in a folder, or of those that a path or glob names.
+    """One row per record of the files with one of the ``endings`` in a folder, or among those a path or glob names.
 
     Returns its ``archive`` and ``offset``, ``record_type``, ``record_id``, ``target_uri``, all ``headers`` by
     lower-case name, the ``payload`` without HTTP headers, and ``error``. A broken frame, a missing or malformed field,
-    a wrong length or digest, or a record over ``max_record_bytes`` gives a row with an ``error`` and no payload, and
-    the records after it are still read. An empty file has no rows.
+    a wrong length or digest, or a record over ``max_record_bytes``, by default more than a row can hold, gives a row
+    with an ``error`` and no payload, and the records after it are still read. An empty file has no rows.
 
-    Spark loads archives of up to ``load_bytes`` from any store. Larger ones stream through PyArrow's file systems.
+    An archive of any size streams through one task, from any store that Spark reads.
     """
     bound_batches(spark)
-    files = spark.read.format("binaryFile").load(path)
-    loaded = files.where(F.col("length") <= load_bytes).select("path", "content")
-    streamed = files.where(F.col("length") > load_bytes).select("path")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in _rows(batches):
-            with _open(**archive) as file:
-                records = read_records(file, max_record_bytes)
-                for some in _up_to(BATCH_BYTES, records, lambda record: 1024 + len(record.payload or b"")):
-                    rows = [{"archive": archive["path"], **record._asdict()} for record in some]
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-
-    records = loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(read, from_arrow_schema(_RECORDS))
+        for archive, file in byte_streams.files_of(batches):
+            records = read_records(file, max_record_bytes)
+            for some in _up_to(BATCH_BYTES, records, lambda record: 1024 + len(record.payload or b"")):
+                file.forget_before(some[-1].offset)
+                rows = [{"archive": archive, **record._asdict()} for record in some]
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+
+    pieces = reduce(DataFrame.union, (byte_streams.read_pieces(spark, path, ending) for ending in endings))
+    records = pieces.mapInArrow(read, from_arrow_schema(_RECORDS))
     fields = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri"}
     return records.withColumns({column: F.col("headers")[field] for column, field in fields.items()})
 
@@ -87,7 +90,8 @@ def write_archives(
     ``page_id`` is the smallest. A repeated row is written again. Other columns are ignored.
 
     Each archive has a dictionary trained on its first records, unless they are too few. Spark commits the files, so a
-    retried task leaves nothing twice.
+    retried task leaves nothing twice. They keep Spark's names, as renaming copies them on an object store; see
+    :func:`name_archives`. A very long page is written whole, and an empty table gives no archive.
     """
     bound_batches(pages.sparkSession)
     payload = or_empty("html").cast("binary")
@@ -109,7 +113,17 @@ def write_archives(
 
     archives = rows.join(broadcast_if_small(originals), "digest", "left").mapInArrow(pack, "archive binary")
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none", "\n")
-    _name_archives(pages.sparkSession, folder)
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of :func:`write_archives` the usual ending, for other tools. This takes a call for each file."""
+    store, path = file_system(spark, folder)
+    files = store.listStatusIterator(path)
+    while files.hasNext():
+        if (name := files.next().getPath().getName()).startswith("part-") and name.endswith(".txt"):
+            old, new = (file_system(spark, f"{folder}/{own}")[1] for own in (name, name.removesuffix(".txt") + SUFFIX))
+            if not store.rename(old, new):
+                raise OSError(f"Could not rename {name}")
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -154,13 +168,6 @@ def _up_to(limit: int, items: Iterable[_Item], size: Callable[[_Item], int]) ->
         yield group
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    store, within = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return io.BufferedReader(store.open_input_file(within), 8 * MEGABYTE)
-
-
 def _record(
     date: str, digest: str, page_id: int | None, url: str | None, payload: bytes, original_id: int | None
 ) -> bytes:
@@ -194,12 +201,3 @@ def _archive(records: list[bytes]) -> bytes:
         lead = skippable_frame(packed, DICTIONARY_MAGIC)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     return b"".join([lead, *map(compressor.compress, records)])
-
-
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files just written the usual ending instead of the text writer's."""
-    store, path = file_system(spark, folder)
-    for status in store.listStatus(path):
-        if (name := status.getPath().toString()).endswith(".txt"):
-            if not store.rename(status.getPath(), file_system(spark, name.removesuffix(".txt") + SUFFIX)[1]):
-                raise OSError(f"Could not rename {name}")
