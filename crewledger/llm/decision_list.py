@@ -75,25 +75,19 @@ class DecisionList:
 
 
 def learn_decision_list(
-    examples: DataFrame,
-    features: Sequence[str],
-    positive: Column,
-    *,
-    min_precision: float = 0.8,
-    max_rules: int = 32,
-    max_conditions: int = 4,
+    examples: DataFrame, features: Sequence[str], positive: Column, *, min_precision: float = 0.8
 ) -> DecisionList:
     """Learn rules on numeric ``features`` for the rows where ``positive`` is true; null there means unlabelled.
 
-    Learning also ends with a rule that is right less often than ``min_precision``. ``max_rules`` and ``max_conditions``
-    keep the list readable. Only histograms leave the executors. Ties go to the earlier feature and the lower threshold,
-    and without both classes the list is empty.
+    Learning also ends with a rule that is right less often than ``min_precision``. Nothing else limits the number of
+    rules or of their conditions. Only histograms leave the executors. Ties go to the earlier feature and the lower
+    threshold, and without both classes the list is empty.
     """
     values = [F.col(name).cast("double").alias(name) for name in features]
     growing = F.pmod(F.xxhash64(*features), F.lit(3)) > 0
     labelled = examples.where(positive.isNotNull()).select(*values, positive.alias("_positive"), growing.alias("_grow"))
     uncovered, rules = scratch_table(labelled.hint("rebalance")), []
-    while len(rules) < max_rules and (grown := _grow(uncovered.where("_grow"), features, max_conditions)):
+    while grown := _grow(uncovered.where("_grow"), features):
         rule, bits_saved = _prune(uncovered, grown)
         bits_spent = len(rule.conditions) * (math.log2(len(features)) + THRESHOLD_BITS)
         if bits_saved < bits_spent or rule.right < min_precision * (rule.right + rule.wrong):
@@ -103,10 +97,10 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
-def _grow(rows: DataFrame, features: Sequence[str], max_conditions: int) -> tuple[Condition, ...]:
+def _grow(rows: DataFrame, features: Sequence[str]) -> tuple[Condition, ...]:
     """Add the condition with the highest gain until no negative row is covered or none gains anything."""
     conditions, negatives = (), 1
-    while negatives and len(conditions) < max_conditions:
+    while negatives:
         histograms = _histograms(rows.where(Rule(conditions).column()), features)
         splits = (split for feature, bins in histograms for split in _splits(feature, bins))
         gain, negatives, condition = max(splits, key=operator.itemgetter(0), default=(0, 0, None))

@@ -1,12 +1,14 @@
 """Quality statistics against plain Python, and learned rules on held-out labels. The junk texts are made up."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
-from crewledger.llm.decision_list import learn_decision_list
+from crewledger.llm.decision_list import Condition, learn_decision_list
 from crewledger.llm.quality import keep_good_documents, text_statistics
 from crewledger.llm.queries import corpus_table, judge_by_labels, quality_verdicts
 from tests.comparing import assert_same_rows, rows_of
@@ -66,6 +68,28 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     assert rows.where("id >= 4000").where(learned.first_match().isNotNull() != truth).count() < 40
 
 
+def test_rule_of_five_thresholds_is_the_one_that_trying_every_split_grows(spark):
+    def meets(row, condition):
+        return (row[condition.feature] > condition.threshold) == condition.above
+
+    def gain(condition):
+        covered = [row.bad for row in growing if meets(row, condition)]
+        prior = sum(row.bad for row in growing) / len(growing)
+        return sum(covered) * math.log2(sum(covered) / len(covered) / prior) if any(covered) else 0
+
+    draw, features = random.Random(3), list("abcdef")
+    points = [tuple(float(draw.randint(1, 6)) for _ in features) for _ in range(8000)]
+    rows = table(spark, ", ".join(f"{name} double" for name in features), points)
+    rows = rows.withColumn("bad", F.expr("a > 3 AND b < 4 AND c > 3 AND d > 2 AND e < 3"))
+    growing, plain = rows.where(F.pmod(F.xxhash64(*features), 3) > 0).collect(), []
+    splits = [Condition(name, above, at + 0.5) for name, at, above in product(features, range(1, 6), (False, True))]
+    while not all(row.bad for row in growing):
+        plain.append(max(splits, key=gain))
+        growing = [row for row in growing if meets(row, plain[-1])]
+    (rule,) = learn_decision_list(rows, features, F.col("bad")).rules
+    assert (rule.conditions, len(plain), rule.right, rule.wrong) == (tuple(plain), 5, rows.where("bad").count(), 0)
+
+
 def test_labels_that_are_only_noise_give_no_rules(spark):
     draw = random.Random(2)
     points = [(draw.random(), draw.random(), draw.random(), draw.random() < 0.15) for _ in range(150)]
