@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 HASH_BITS = 18
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
-LEXICON_WORDS = 1000
+
+# A model is broadcast, so its size is checked before it is made.
+MAX_MODEL_BYTES = 512 * 1024 * 1024
 
 # Training sequences are spliced from runs of words in one language each, of this length on average.
 MEAN_RUN_WORDS = 20
@@ -50,10 +52,15 @@ def split_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights`` by language and feature, and ``transitions`` from one language to the next."""
+    """``weights`` by language and feature, and ``transitions`` from one language to the next.
+
+    The ``lexicon`` holds every word that training saw twice. Only features seen there have weights: ``columns`` gives
+    the place of each feature's, and all others share a last column of zeros.
+    """
 
     languages: tuple[str, ...]
-    lexicon: tuple[str, ...]
+    lexicon: pa.Array
+    columns: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -65,10 +72,14 @@ class ChainModel:
         """
         languages = tuple(sorted(texts))
         words = split_words(pa.array(["\n".join(texts[language]) for language in languages], pa.string()))
-        streams = np.split(words.indices, np.cumsum(words.lengths)[:-1])
-        lexicon = words.distinct.take(np.unique(np.concatenate([_most_frequent(stream) for stream in streams])))
-        weights = np.zeros((len(languages), 2**HASH_BITS + len(lexicon) + 1), np.float32)
-        model = cls(languages, tuple(lexicon.to_pylist()), weights, np.zeros((len(languages),) * 2, np.float32))
+        lexicon = words.distinct.take(np.flatnonzero(np.bincount(words.indices) > 1))
+        seen = np.flatnonzero(np.bincount(_features(words.distinct, lexicon)[0]))
+        if 4 * len(languages) * (len(seen) + len(languages)) > MAX_MODEL_BYTES:
+            raise ValueError(f"{len(languages)} languages with {len(seen)} features take over {MAX_MODEL_BYTES} bytes")
+        columns = np.full(2**HASH_BITS + len(lexicon) + 1, len(seen))
+        columns[seen] = np.arange(len(seen))
+        weights = np.zeros((len(languages), len(seen) + 1), np.float32)
+        model = cls(languages, lexicon, columns, weights, np.zeros((len(languages),) * 2, np.float32))
         if len(words.indices):
             random = np.random.default_rng(seed)
             squares = np.full_like(weights, 1e-2), np.full_like(model.transitions, 1e-2)
@@ -82,25 +93,9 @@ class ChainModel:
         return Lattice(scores, words, self.transitions).posteriors()
 
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all features of some words, and which word has each."""
-        lengths = pc.utf8_length(words).to_numpy()
-        letters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
-        numbers, ends = np.arange(len(words)), np.cumsum(lengths)
-        owner = np.repeat(numbers, lengths)
-        room = ends[owner] - np.arange(len(letters))
-        entry = pc.index_in(words, pa.array(self.lexicon, words.type)).fill_null(len(self.lexicon)).to_numpy()
-
-        found, grams = [(2**HASH_BITS + entry, numbers)], np.zeros(len(letters), np.uint32)
-        for size in range(1, max(LONGEST_NGRAM, LONGEST_AFFIX) + 1):
-            grams = (grams ^ (grams >> 15) ^ np.roll(letters, 1 - size)) * _MULTIPLIER
-            if size <= LONGEST_NGRAM:
-                found.append((_bucket(grams[room >= size], 0), owner[room >= size]))
-            if size <= LONGEST_AFFIX:
-                long = np.flatnonzero(lengths >= size)
-                found.append((_bucket(grams[ends[long] - lengths[long]], 1), long))
-                found.append((_bucket(grams[ends[long] - size], 2), long))
-        features, owners = zip(*found)
-        return np.concatenate(features, dtype=np.intp), np.concatenate(owners)
+        """The columns of all features of some words, and which word has each."""
+        features, owners = _features(words, self.lexicon)
+        return self.columns[features], owners
 
     def _scores(self, features: np.ndarray, owners: np.ndarray, words: int) -> np.ndarray:
         return np.stack([np.bincount(owners, weights[features], words) for weights in self.weights], axis=1)
@@ -166,6 +161,28 @@ class Lattice:
         return self._moves * ((before / totals).T @ after)
 
 
+def _features(words: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all features of some words, and which word has each."""
+    lengths = pc.utf8_length(words).to_numpy()
+    letters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
+    numbers, ends = np.arange(len(words)), np.cumsum(lengths)
+    owner = np.repeat(numbers, lengths)
+    room = ends[owner] - np.arange(len(letters))
+    entry = pc.index_in(words, lexicon.cast(words.type)).fill_null(len(lexicon)).to_numpy()
+
+    found, grams = [(2**HASH_BITS + entry, numbers)], np.zeros(len(letters), np.uint32)
+    for size in range(1, max(LONGEST_NGRAM, LONGEST_AFFIX) + 1):
+        grams = (grams ^ (grams >> 15) ^ np.roll(letters, 1 - size)) * _MULTIPLIER
+        if size <= LONGEST_NGRAM:
+            found.append((_bucket(grams[room >= size], 0), owner[room >= size]))
+        if size <= LONGEST_AFFIX:
+            long = np.flatnonzero(lengths >= size)
+            found.append((_bucket(grams[ends[long] - lengths[long]], 1), long))
+            found.append((_bucket(grams[ends[long] - size], 2), long))
+    features, owners = zip(*found)
+    return np.concatenate(features, dtype=np.intp), np.concatenate(owners)
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.einsum("ij->i", rows)[:, None]
 
@@ -174,12 +191,6 @@ def _bucket(hashes: np.ndarray, family: int) -> np.ndarray:
     return ((hashes ^ (hashes >> 15)) + np.uint32(family)) * _MULTIPLIER >> (32 - HASH_BITS)
 
 
-def _most_frequent(stream: np.ndarray) -> np.ndarray:
-    words, counts = np.unique(stream, return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:LEXICON_WORDS]
-    return words[top[counts[top] > 1]]
-
-
 def _spliced(streams: Words, random: np.random.Generator) -> tuple[Words, np.ndarray]:
     """Sequences of runs from random places in each language's stream of words, and the label of each word."""
     total = SEQUENCE_WORDS * SEQUENCES_PER_STEP

@@ -1,49 +1,49 @@
 """Language identification word by word, for texts that may switch between languages."""
 
 from collections import defaultdict
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.llm.crf import ChainModel, split_words
+from crewledger.llm.crf import MAX_MODEL_BYTES, ChainModel, split_words
 from crewledger.llm.expressions import valid_text
 from crewledger.llm.frames import with_fields
 from crewledger.llm.workers import batchwise
 
 UNDETERMINED = "und"
 
-# The model is broadcast and takes about two megabytes per language at most, so more than this many are refused.
-MAX_LANGUAGES = 256
-
 # Texts are labelled in parts of at most this many bytes times languages, which bounds the lattice.
 _LATTICE_BYTES = 20_000_000
 
 
 def train_language_model(labelled: DataFrame, *, sample_chars: int = 4_000_000, seed: int = 0) -> ChainModel:
-    """Fit the model to a sample of whole texts from rows of ``text`` and ``lang``; no other column is read.
+    """Fit the model to a sample of the rows of ``text`` and ``lang``; no other column is read.
 
     ``sample_chars`` bounds the sample: each language gives distinct texts, chosen by their hashes, until it has its
-    equal share of that many characters. Rows with a null ``lang`` or a text without letters are ignored. With no rows
-    left the model knows no language.
+    equal share of that many characters, and its last text gives only what still fits. Rows with a null ``lang`` or a
+    text without letters are ignored. With no rows left the model knows no language. Any number of languages will do
+    whose model stays within ``MAX_MODEL_BYTES``; a smaller sample makes a smaller model.
     """
     usable = labelled.select("lang", valid_text("text").alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2.0**53
     totals = usable.groupBy("lang").agg(F.approx_count_distinct("text"), F.avg(F.octet_length("text")))
-    languages = totals.limit(MAX_LANGUAGES + 1).collect()
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"There are over {MAX_LANGUAGES} values of lang")
+    languages = totals.limit(isqrt(MAX_MODEL_BYTES // 4) + 1).collect()
+    if 4 * len(languages) ** 2 > MAX_MODEL_BYTES:
+        raise ValueError(f"The transitions between all values of lang take over {MAX_MODEL_BYTES} bytes")
 
     texts = defaultdict(list)
     if languages:
-        quota = sample_chars / len(languages)
+        quota = sample_chars // len(languages)
         rates = (item for lang, rows, size in languages for item in (lang, (3 * quota / size + 50) / rows))
         drawn = usable.where(draw < F.create_map(*map(F.lit, rates))[F.col("lang")]).distinct()
         order = Window.partitionBy("lang").orderBy(F.length("text") > quota, draw, "text")
         placed = drawn.withColumn("before", F.sum(F.length("text")).over(order) - F.length("text"))
-        for row in sorted(placed.where(F.col("before") < quota).collect()):
+        room = quota - F.col("before")
+        for row in sorted(placed.where(room > 0).withColumn("text", F.left("text", room.cast("int"))).collect()):
             texts[row.lang].append(row.text)
     return ChainModel.fit(texts, seed)
 
@@ -54,7 +54,7 @@ def identify_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
     ``runs`` lists stretches of ``n_words`` in one ``lang``, in order. ``lang_pred`` is the language with the largest
     expected share of the words, the first by code point in a tie, and ``score`` is that share. A text that is null or
     has no letter is ``und`` with score 0, as is any text for a model without languages. Each row is labelled by itself
-    and keeps its other columns.
+    and keeps its other columns. A very long text is labelled whole, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     result_type = "lang_pred string, score double, runs array<struct<lang: string, n_words: long>>"

@@ -1,14 +1,16 @@
 """Language identification: the lattice against all paths, and accuracy on held-out and code-switched texts."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from crewledger.llm.crf import Lattice, Words
+from crewledger.llm.crf import ChainModel, Lattice, Words
 from crewledger.llm.language import identify_languages, train_language_model
 from crewledger.llm.queries import corpus_table, language_predictions
-from tests.llm.corpus import assert_clashes_survive, documents, sample_rows, table, with_clashes
+from tests.llm.corpus import assert_clashes_survive, documents, prose, sample_rows, table, with_clashes
 from tests.sessions import dirtiest_sample
 
 
@@ -42,6 +44,43 @@ def test_lattice_agrees_with_a_sum_over_all_paths():
     assert lattice.expected_transitions() == pytest.approx(moves, abs=1e-5)
 
 
+def test_predictions_equal_a_sum_over_all_labellings(spark, model):
+    def plain(words):
+        scores = [model.weights[:, model._features(pa.array([word.lower()]))[0]].sum(axis=1) for word in words]
+        shares = np.zeros(len(model.languages))
+        for path in product(range(len(shares)), repeat=len(words)):
+            moves = sum(model.transitions[step] for step in pairwise(path))
+            np.add.at(shares, list(path), np.exp(float(moves + sum(own[at] for own, at in zip(scores, path)))))
+        return model.languages[shares.argmax()], pytest.approx(shares.max() / shares.sum(), abs=1e-3)
+
+    words = [word for lang in model.languages for word in unseen_words(lang)[:50]]
+    texts = [list(np.random.default_rng(seed).choice(words, 1 + seed % 5)) for seed in range(30)]
+    found = labelled(spark, map(" ".join, texts), model)
+    assert [(row.lang_pred, row.score) for row in found] == [plain(text) for text in texts]
+
+
+def test_tie_goes_to_the_first_language(spark, model):
+    indifferent = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    (row,) = labelled(spark, ["any three words"], indifferent)
+    assert (row.lang_pred, row.score) == ("de", 0.25)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    letters = {f"x{nr}": "".join(chr(0x4E00 + 4 * nr + at) for at in range(4)) for nr in range(300)}
+    rows = table(spark, "lang string, text string", [(lang, prose(1, 40, own)) for lang, own in letters.items()])
+    found = labelled(spark, [prose(2, 10, own) for own in letters.values()], train_language_model(rows))
+    assert [row.lang_pred for row in found] == list(letters)
+
+
+def test_sample_never_exceeds_its_bound_and_the_lexicon_has_all_its_repeated_words(spark, monkeypatch):
+    fitted, fit = {}, ChainModel.fit
+    monkeypatch.setattr(ChainModel, "fit", lambda texts, seed: fitted.update(texts) or fit(texts, seed))
+    rows = table(spark, "lang string, text string", [("aa", f"{prose(1, 3000)} " * 100), ("bb", "short")])
+    model = train_language_model(rows, sample_chars=100_000)
+    assert {lang: sum(map(len, texts)) for lang, texts in fitted.items()} == {"aa": 50_000, "bb": 5}
+    assert set(model.lexicon.to_pylist()) == set(prose(1, 3000).split())
+
+
 def test_held_out_documents_get_their_language(spark):
     docs = corpus_table(spark, dirtiest_sample(), "documents")
     rows = language_predictions(spark, dirtiest_sample()).join(docs, "doc_id").collect()
