@@ -118,7 +118,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     takes. One that takes a single block can thus be put together without another shuffle.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; a repeated row is another turn. A null role or
-    text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored. A very long text
+    stays one segment, and an empty table gives none.
     """
     role, previous, text = F.col("role"), F.col("previous"), template.escaped(F.col("text"))
     roles = template.roles

@@ -43,7 +43,8 @@ def mix_sources(
 
     Adds ``size``, ``source_size``, ``target`` and ``copies``. The draws are hashes of ``seed`` and ``doc_id``, so
     reruns agree. Null is a source of its own, and a source without a positive weight gets nothing. A document with a
-    null or no size gets no copies. Rows alike in id, size and quality draw one key and are taken together.
+    null or no size gets no copies. Rows alike in id, size and quality draw one key and are taken together. A very long
+    document is taken whole or not at all, and an empty table stays empty.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("The budget must not be negative, and max_epochs must be positive")

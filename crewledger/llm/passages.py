@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule(), *, lo
     is salted, so a passage shared by any number of documents brings together just one row per lot.
 
     Every row stays, even if nothing is left of its text. A null text stays null, and a null ``doc_id`` comes last.
-    Different texts under one ``doc_id`` are ordered by their hashes, and a repeated row gets the same result.
+    Different texts under one ``doc_id`` are ordered by their hashes, and a repeated row gets the same result. A very
+    long text is searched whole, and an empty table stays empty.
     """
     spark = docs.sparkSession
     bound_batches(spark)

@@ -31,8 +31,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row, its ``doc_id``, a hash of its ``text`` as ``version``, and the counts and ``FEATURES`` of that text.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in any window
-    of three that occurs more than once. All counts of a null or empty text are zero, and so are its features. The
-    texts are read once and never shuffled; the result is stored, as learning and judging both read it.
+    of three that occurs more than once. All counts of a null or empty text are zero, and so are its features. The texts
+    are read once and never shuffled; the result is stored, as learning and judging both read it. A very long text is
+    counted whole, and an empty table gives no rows.
     """
     counted = keyed(docs, _identity(), F.inline(F.array(let(or_empty("text"), _counts))))
     features = {name: share(F.col(part), F.col(whole)) for name, (part, whole) in FEATURES.items()}

@@ -36,8 +36,9 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits; ``component_id`` is the smallest ``doc_id`` that
     links lead to. ``pivots`` and ``cell_size`` affect only the speed. A text that is null or has no words has
-    fingerprint zero and links like any other. A null ``doc_id`` joins groups but names none, and a repeated row
-    gives a repeated result. Other columns are ignored.
+    fingerprint zero and links like any other. A null ``doc_id`` joins groups but names none, and a repeated row gives a
+    repeated result. Other columns are ignored. A very long text is fingerprinted whole, and an empty table gives no
+    rows.
     """
     prints = docs.select("doc_id", fingerprint(docs.sparkSession, F.col("text"), shingle_words).alias("fingerprint"))
     grouped = _with_groups(scratch_table(prints), max_distance, pivots, cell_size)

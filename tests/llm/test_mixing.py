@@ -1,5 +1,6 @@
 """Source mixing: targets against repeated resharing, and the sample's size, bias and stability."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -44,6 +45,21 @@ def test_sample_comes_as_near_its_targets_as_whole_documents_allow(spark):
         assert {row.copies for row in rows if row.size} <= {epochs, min(epochs + 1, 2)}
 
 
+def test_chosen_documents_are_the_prefix_of_a_plain_sort(spark):
+    rows = [(at, "aabc"[at % 4], 1 + at * at % 97, 0.1 + at % 7) for at in range(3000)]
+    docs, weights = table(spark, SCHEMA, rows), {"a": 2, "b": 5, "c": 0.5}
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", F.struct("words", "score"))).collect())
+    sizes, expected = {name: sum(row[2] for row in rows if row[1] == name) for name in weights}, {}
+    for name, target in reshared(sizes, weights).items():
+        epochs, room = divmod(target, sizes[name])
+        own = (row for row in rows if row[1] == name)
+        for doc_id, _, words, _ in sorted(own, key=lambda row: -math.log(draws[row[0]] % 2**64 / 2**64) / row[3]):
+            expected[doc_id] = epochs + (words / 2 <= room)
+            room -= words
+    assert dict(mixed(docs, weights, 1.5).select("doc_id", "copies").collect()) == expected
+    assert set(expected.values()) == {0, 1, 2}
+
+
 def test_quality_raises_the_odds_and_reruns_agree(spark):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "'hot' AS source", "10 AS words", "1 + 3 * (id % 2) AS score")
     first, second = (mixed(rows, {"hot": 1}, 1.02).where("copies = 2") for rows in (docs, docs.repartition(3)))
