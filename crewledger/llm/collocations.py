@@ -3,7 +3,7 @@
 Nearly all n-grams of a corpus are rare, so they are sifted before any is spelled out. The first pass deals their
 fingerprints to hash partitions, and each merges what it gets into one Misra-Gries summary whose capacity exceeds its
 mass divided by the threshold. That guarantees that every frequent n-gram survives; equal fingerprints only add
-survivors. The second pass counts the survivors exactly, by their words.
+survivors. In the second pass each lot counts its survivors exactly, by their words, and hash partitions add those up.
 """
 
 from collections.abc import Callable
@@ -34,7 +34,12 @@ CAPACITY_FACTOR = 3
 # The best phrases are picked in heats, so that no task sorts a whole language.
 _HEATS = (4096, 16, 1)
 
-_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("count", pa.int64())])
+# A spelled phrase takes about as much memory as this many fingerprints.
+_PHRASE_MASS = 4
+
+_TALLIES = pa.schema(
+    [("kind", pa.string()), ("part", pa.int32()), ("keys", pa.list_(pa.string())), ("counts", pa.list_(pa.int32()))]
+)
 
 
 @dataclass(frozen=True)
@@ -83,9 +88,10 @@ def frequent_phrases(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFr
     n_parts = (stored.agg(F.sum("n_words")).first()[0] or 0) * rule.max_words // rule.part_mass + 1
     deal = partial(_deal, max_words=rule.max_words, n_parts=n_parts)
     survivors = lots.exchange(stored, deal, "int", _sifter(rule.min_count), "lot long, part int, keys array<int>")
-    spell = partial(_count_survivors, max_words=rule.max_words, n_parts=n_parts)
-    counted = lots.with_answers(stored, survivors, spell, _PHRASES).groupBy("lang", "phrase")
-    frequent = counted.agg(F.sum("count").alias("count")).where(F.col("count") >= rule.min_count)
+    n_tallies = (survivors.agg(F.sum(F.size("keys"))).first()[0] or 0) * _PHRASE_MASS // rule.part_mass + 1
+    spell = partial(_count_survivors, max_words=rule.max_words, n_parts=n_parts, n_tallies=n_tallies)
+    tallies = lots.with_answers(stored, survivors, spell, _TALLIES).groupBy("part")
+    frequent = tallies.applyInArrow(_adder(rule.min_count), "lang string, phrase string, count long")
     sizes = stored.groupBy(F.col("kind").alias("lang")).agg(F.sum("n_words").alias("n"))
     return scratch_table(skew_join(frequent, sizes, ["lang"]))
 
@@ -130,8 +136,11 @@ def _sifter(threshold: int) -> Callable[[pa.Table], pa.Table]:
     return sift
 
 
-def _count_survivors(lot: Lot, answers: pa.Table, max_words: int, n_parts: int) -> pa.Table:
-    """Count a lot's surviving phrases by their words. A frequent phrase starts with one, so only those are extended."""
+def _count_survivors(lot: Lot, answers: pa.Table, max_words: int, n_parts: int, n_tallies: int) -> pa.Table:
+    """Count a lot's surviving phrases by their words, in parcels for ``n_tallies`` hash partitions.
+
+    A frequent phrase starts with a frequent one, so only survivors are extended.
+    """
     parts = np.repeat(answers["part"].to_numpy().astype(np.int64), np.diff(lots.offsets_of(answers["keys"])))
     surviving = pa.array(parts << 32 | lots.flattened(answers["keys"]).view(np.uint32))
     words = pa.array(lot.words, pa.binary())
@@ -144,11 +153,25 @@ def _count_survivors(lot: Lot, answers: pa.Table, max_words: int, n_parts: int)
         _, first, phrase_nr, counts = np.unique(spelling, return_index=True, return_inverse=True, return_counts=True)
         columns = (words.take(lot.tokens[starts[first] + place]) for place in range(length))
         phrases = pc.binary_join_element_wise(*columns, b" ")
-        found.append(pa.table({"lang": pa.repeat(lot.kind, len(counts)), "phrase": phrases, "count": counts}))
+        found.append(pa.table({"part": lots.part_of(keys[first], n_tallies), "phrase": phrases, "count": counts}))
         goes_on = ~lot.is_end[starts + length]
         starts, phrase_nr = starts[goes_on], phrase_nr[goes_on]
         keys = lots.extended(keys[goes_on], lot.hashes[starts + length])
-    return pa.concat_tables(found)
+    dealt = pa.concat_tables(found).sort_by("part")
+    parcels = lot.parcels(dealt["part"].to_numpy(), dealt["phrase"].combine_chunks(), dealt["count"].to_numpy())
+    return pa.table(parcels).select(_TALLIES.names)
+
+
+def _adder(threshold: int) -> Callable[[pa.Table], pa.Table]:
+    def add_up(parcels: pa.Table) -> pa.Table:
+        """The phrases of a hash partition whose counts in all lots together reach the threshold."""
+        parcel_nr = np.repeat(np.arange(len(parcels)), np.diff(lots.offsets_of(parcels["keys"])))
+        columns = [parcels["kind"].take(parcel_nr), *(pc.list_flatten(parcels[name]) for name in ("keys", "counts"))]
+        phrases = pa.table(columns, ["lang", "phrase", "count"]).group_by(["lang", "phrase"], use_threads=False)
+        totals = phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        return totals.filter(pc.greater_equal(totals["count"], threshold))
+
+    return add_up
 
 
 def _not_nested(candidates: DataFrame, rule: PhraseRule) -> DataFrame:
