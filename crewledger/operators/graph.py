@@ -138,16 +138,29 @@ def _follow(steps: DataFrame) -> DataFrame:
 def _hand_back(arrivals: DataFrame, walks: DataFrame) -> DataFrame:
     """The shortest of all paths that take any number of ``walks`` and then one of the ``arrivals``."""
     found_state, walk_state = LoopState(), LoopState()
-    found, walks = found_state.advance(_shortest(arrivals)), walk_state.advance(_shortest(walks))
-    budget, doubling, progress = WALKS_PER_LINK * walks.count(), True, None
+    single = _shortest(walks).selectExpr("*", "0 AS fewer")
+    standing = walks.selectExpr("src", "src AS dst", "0 AS hops", "1 AS fewer").distinct()
+    found, strides = found_state.advance(_shortest(arrivals)), walk_state.advance(single.union(standing))
+    budget, doubling, progress = WALKS_PER_LINK * strides.where("fewer = 0").count(), True, None
     while budget and progress != (progress := found.selectExpr("count(*)", "sum(hops)").first()):
-        found = found_state.advance(_shortest(found.unionByName(_continued(walks, found))))
-        if doubling := doubling and 0 < _continuations(walks) <= budget:
-            walks = walk_state.advance(_shortest(_continued(walks, walks)))
+        found = found_state.advance(_shortest(found.unionByName(_continued(strides.where("fewer = 0"), found))))
+        if doubling := doubling and 0 < _continuations(strides) <= budget:
+            strides = walk_state.advance(_doubled(strides))
     walk_state.release()
     return found
 
 
+def _doubled(strides: DataFrame) -> DataFrame:
+    """Strides of twice as many walks, or of one ``fewer``, without those that a stride of fewer walks does as well.
+
+    No shortest path needs those. Along a chain with shortcuts only the farthest few stay, so doubling can go on.
+    """
+    halves = strides.selectExpr("src AS origin", "dst AS src", "hops AS hops_before", "fewer AS fewer_before")
+    best = F.expr("min(struct(hops_before + hops AS hops, -fewer_before - fewer AS more)) AS best")
+    joined = skew_join(halves, strides, ["src"]).groupBy("origin", "dst").agg(best)
+    return joined.selectExpr("origin AS src", "dst", "best.hops", "-best.more AS fewer").where("fewer <= 1")
+
+
 def _continuations(walks: DataFrame) -> float:
     """How many rows joining the walks end to start would give."""
     ends = walks.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, entering, leaving)")

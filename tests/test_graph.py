@@ -1,5 +1,6 @@
 """The graph operators against breadth-first search, on one graph made of awkward shapes."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -90,11 +91,20 @@ def test_fork_at_the_end_of_a_long_chain_keeps_the_state_linear(spark):
     assert max(sizes) <= len(chain)
 
 
-def test_chain_that_forks_at_every_node_keeps_the_state_linear_and_releases_it(spark):
-    braid = [(node, node + step) for node in range(600) for step in (1, 2) if node + step <= 600]
+@pytest.mark.parametrize("width", [2, 3])
+def test_chain_that_forks_at_every_node_takes_linear_state_and_few_passes_and_releases_them(spark, width):
+    braid = [(node, node + step) for node in range(600) for step in range(1, width + 1) if node + step <= 600]
     tables_before = len(folder_entries(spark, shared_folder(spark)))
     with intermediate_sizes() as sizes:
         found = rows_of(reachable_ends(frame(spark, "src long, dst long", braid)))
-    assert sorted(found) == [(node, 600, (601 - node) // 2) for node in range(600)]
-    assert max(sizes) <= 3 * (len(braid) + len(found))
+    assert sorted(found) == [(node, 600, math.ceil((600 - node) / width)) for node in range(600)]
+    assert max(sizes) <= 3 * (len(braid) + len(found)) and len(sizes) <= 2 * math.log2(600) + 6
     assert len(folder_entries(spark, shared_folder(spark))) - tables_before <= 3 < len(sizes)
+
+
+def test_links_downstream_of_nothing_but_forks_take_a_row_per_reachable_pair_and_few_passes(spark):
+    braid = [(node, node + step) for node in range(300) for step in (1, 2)]
+    with intermediate_sizes() as sizes:
+        found = downstream_links(frame(spark, "src long, dst long", braid).selectExpr("*", "0 AS value"), "value")
+    assert all(row.links_reached == 1 + 2 * max(300 - row.dst, 0) for row in found.collect())
+    assert max(sizes) == math.comb(300, 2) and len(sizes) <= 2 * math.log2(300) + 6
