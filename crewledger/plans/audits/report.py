@@ -1,13 +1,15 @@
 """People, grants, loans, rates and prices that make the compensation report multiply or lose amounts."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.conditions import first_failure
+from crewledger.functions.rows import fingerprint, packed
 from crewledger.operators.joins import skew_join
-from crewledger.operators.temporal import first_per_key, join_valid_on
+from crewledger.operators.temporal import join_valid_on
 from crewledger.plans.compensation.currency import RATE_KEY
 from crewledger.plans.compensation.equity import grant_tests, vesting_tranches
 from crewledger.plans.compensation.loans import BORROWER_KEY, BORROWER_TARGET
@@ -64,8 +66,9 @@ def rate_problems(run: Compensation) -> DataFrame:
 def _logins_in_need(run: Compensation, need: Sequence[str]) -> DataFrame:
     """The number of distinct logins that need each rate.
 
-    A login is counted by number under its busiest borrower, so that a borrower's many logins and many
-    days never multiply. Only its other needs are listed by name, less those that this borrower has too.
+    Logins with the same borrowers form a *circle* and are counted by number, so that many logins and many days never
+    multiply: first under their busiest borrower, and then once per circle for what only its other borrowers need.
+    Only the needs of vesting are listed by name, less those that the login's loans have too.
     """
     foreign = "currency_id <> main_currency"
     borrowers = run.borrower_logins
@@ -74,14 +77,25 @@ def _logins_in_need(run: Compensation, need: Sequence[str]) -> DataFrame:
     lent = checkpoint(lent.select(*BORROWER_KEY, *need).distinct())
     logins = skew_join(borrowers, lent.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
     login_target = ("login", "main_currency", "rate_type")
-    busiest = checkpoint(first_per_key(logins, login_target, [F.desc("count"), *BORROWER_KEY]).drop("count"))
-    by_number = skew_join(lent, busiest.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
+    circle = F.expr(f"bit_xor({fingerprint(BORROWER_TARGET)}) AS circle")
+    busiest = F.expr(f"max({packed(['count', *BORROWER_KEY])}) AS busiest")
+    members = logins.groupBy(*login_target).agg(circle, busiest).select(*login_target, "circle", "busiest.*")
+    members = checkpoint(members.drop("count"))
+    by_busiest = skew_join(lent, members.groupBy(*BORROWER_TARGET).count(), BORROWER_TARGET)
+
+    def beyond_busiest(needs: DataFrame) -> DataFrame:
+        return skew_join(skew_join(needs.distinct(), members, login_target, "left"), lent, lent.columns, "left_anti")
+
+    one_for_all = F.expr("min(login) AS login"), F.expr("count(*) AS count")
+    circles = members.groupBy("circle", "main_currency", "rate_type").agg(*one_for_all)
+    others = skew_join(logins.drop("count"), members, ["login", *BORROWER_TARGET], "left_anti")
+    shared = skew_join(others, circles, login_target).join(lent, list(BORROWER_TARGET))
+    by_circle = checkpoint(beyond_busiest(shared.select("login", "count", *need)))
 
-    others = skew_join(logins, busiest, ["login", *BORROWER_TARGET], "left_anti").join(lent, list(BORROWER_TARGET))
     vesting = run.targeted_tranches.withColumnsRenamed({"grant_currency": "currency_id", "schedule_date": "rate_day"})
-    named = vesting.where(foreign).select("login", *need).union(others.select("login", *need)).distinct()
-    by_name = skew_join(skew_join(named, busiest, login_target, "left"), lent, [*BORROWER_KEY, *need], "left_anti")
-    counts = by_number.select(*need, "count").union(by_name.select(*need, F.lit(1)))
+    named = beyond_busiest(vesting.where(foreign).selectExpr("login", "1L AS count", *need))
+    by_name = skew_join(named, by_circle, ["circle", *need], "left_anti")
+    counts = reduce(DataFrame.union, (part.select(*need, "count") for part in (by_busiest, by_circle, by_name)))
     return counts.groupBy(*need).agg(F.expr("sum(count) AS login_count"))
 
 

@@ -1,5 +1,6 @@
 """Results stay whole when one key holds a third of the rows. The skew is made up for the test."""
 
+import random
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -92,3 +93,34 @@ def test_logins_are_never_multiplied_by_loan_days_or_terminations(spark, one_bus
         result = NAMED_QUERIES[name](spark, one_busy_person)
         assert max(most_rows_in_a_step(result), *sizes) <= 20 * LOGINS
         assert result.where(test).count() == count
+
+
+def shared_borrowers(folder, holdings, borrowings):
+    """Logins on the borrowing assignments that they hold, and a loan of a dollar for each borrower and day number."""
+    lists = ("BUSINESS_GROUP", "LEGAL_ENTITY", "DEPARTMENT", "LOAN_TYPE")
+    place = {"business_group_id": 0, "legal_entity_id": 1, "department_id": 2}
+    dated = ((borrower, 3, date(2021, 7, 1) + timedelta(day), 1) for borrower, day in borrowings)
+    return write_sources(
+        folder,
+        lookups=[lookup(number, name, meaning="Sign up") for number, name in enumerate(lists)],
+        assignments=[assignment(borrower, f"user{number}", **place) for borrower, number in holdings],
+        salary_details=[salary(borrower, None, "2025-06") for borrower in dict(holdings)],
+        loans=[loan(*terms, loan_id=number, currency_id="USD") for number, terms in enumerate(dated)],
+    )
+
+
+def test_logins_that_share_several_borrowers_are_not_multiplied_by_their_loan_days(spark, tmp_path):
+    holdings = [(borrower, number) for borrower in (1, 2, 3) for number in range(LOGINS)]
+    folder = shared_borrowers(tmp_path, holdings, [(1 + day % 3, day) for day in range(LOAN_DAYS)])
+    with configured(spark, WITHOUT_BROADCASTS), intermediate_sizes() as sizes:
+        result = NAMED_QUERIES["fx_coverage_audit"](spark, folder)
+        assert max(most_rows_in_a_step(result), *sizes) <= 20 * LOGINS
+        assert result.where(f"login_count = {LOGINS}").count() == LOAN_DAYS
+
+
+def test_logins_with_overlapping_borrowers_are_counted_once_per_day(spark, tmp_path):
+    draw = random.Random(2)
+    holdings, borrowings = ([(draw.randint(1, 5), draw.randrange(40)) for _ in range(90)] for _ in range(2))
+    folder = shared_borrowers(tmp_path, holdings, borrowings)
+    result = NAMED_QUERIES["fx_coverage_audit"](spark, folder)
+    assert assert_matches_sql(result, STATEMENTS["fx_coverage_audit"], folder) > 30
