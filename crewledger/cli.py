@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.catalog import NAMED_QUERIES
 from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.jobs.backfill import backfill_income, income_store
+from crewledger.jobs.editions import edition_changes, roll_back
 from crewledger.jobs.export import StatementExport
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.nightly import NightlyRun, named_ledger
@@ -130,6 +131,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_report(_report_run(spark, args), args.table, args.store)
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show whose rows the current edition of a published report changed, and in which columns."""
+    _deliver(edition_changes(spark, args.table, args.by), args)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw the current edition of a published report, and show its readers the one before."""
+    roll_back(spark, args.table)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one JSON statement of jobs and pay per employee, in place of any earlier export."""
     StatementExport(spark, args.store).write(_report_run(spark, args))
@@ -213,7 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     impact = command("impact", _impact, sources)
     impact.add_argument("proposed", nargs="+", help="rules files to compare with --rules or the defaults")
     history = command("history", _history, sources)
-    for options in (query, impact, history, command("bridge", _bridge, sources)):
+    changes = command("changes", _changes, rules=False)
+    changes.add_argument("--by", nargs="+", default=["login"], help="columns to compare by (default login)")
+    for options in (query, impact, history, changes, command("bridge", _bridge, sources)):
         options.add_argument("--output", help="new folder to write the result to as Parquet")
 
     refresh = command("refresh", _refresh, sources, ledger)
@@ -234,7 +247,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--snapshots", help="any table or view to read the headcount snapshots from")
 
     publish = command("publish", _publish, sources, store)
-    publish.add_argument("--table", required=True, help="name in the catalog")
+    for options in (publish, changes, command("rollback", _rollback, rules=False)):
+        options.add_argument("--table", required=True, help="name in the catalog")
     for options in (publish, command("export", _export, sources, store)):
         options.add_argument("--flat", action="store_true", help="also read assignment_details and loan_repayments")
 

@@ -10,9 +10,12 @@ from pyspark.sql import types as T
 from crewledger.functions.text import text_sql
 from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
 from crewledger.plans.compensation.report import Compensation
-from crewledger.sources.stores import last_written, table_location
+from crewledger.sources.stores import last_written, set_table_properties, table_location, table_properties
 from crewledger.sources.workspace import job_scratch
 
+# A table remembers the folders of this many editions, as a catalog limits the length of a property.
+EDITIONS_REMEMBERED = 12
+
 
 def require_namespace(spark: SparkSession, namespace: str) -> None:
     """Raise ``ValueError`` unless the catalog has the namespace."""
@@ -50,10 +53,20 @@ def publish_table(
     check_target(spark, name)
     schema = described(rows.schema, column_descriptions)
     edition = _oldest_edition(spark, name, folder, keep) if keep else f"{folder}/{uuid.uuid4().hex}"
+    if spark.catalog.tableExists(name):
+        shown = [table_location(spark, name), *earlier_editions(spark, name)]
+        intact = [own for own in shown if own.rpartition("/")[2] != edition.rpartition("/")[2]]
+        set_table_properties(spark, name, {"editions": intact[:EDITIONS_REMEMBERED]})
     rows.to(schema).write.parquet(edition, "overwrite" if keep else "error")
     point_table(spark, name, edition, schema, description)
 
 
+def earlier_editions(spark: SparkSession, name: str) -> list[str]:
+    """The intact folders that a table showed before its current one, latest first, since its columns last changed."""
+    shown, current = table_properties(spark, name).get("editions", []), table_location(spark, name)
+    return [own for own in shown[shown.index(current) + 1 if current in shown else 0 :] if last_written(spark, own)]
+
+
 def described(schema: T.StructType, descriptions: Mapping[str, str]) -> T.StructType:
     """The schema with a comment on every column."""
     return T.StructType([T.StructField(f.name, f.dataType, metadata={"comment": descriptions[f.name]}) for f in schema])

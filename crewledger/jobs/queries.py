@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.config import DEFAULT_RUN_DATE
 from crewledger.jobs.backfill import backfill_income, income_store
+from crewledger.jobs.editions import edition_changes
 from crewledger.jobs.export import StatementExport
 from crewledger.jobs.loading import SnapshotStore
-from crewledger.jobs.publishing import publish_table, table_catalog
+from crewledger.jobs.publishing import publish_report, publish_table, table_catalog
 from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.ledger.periods import load_months
@@ -34,6 +35,16 @@ def compensation_report_publish(
     return table_catalog(spark, table)
 
 
+def report_edition_changes(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, table: str = "compensation_report_editions"
+) -> DataFrame:
+    """Publish the report as run on the first of the month and then on the run date, and give whose rows changed how."""
+    folder = new_folder(spark, "report")
+    for day in (run_date.replace(day=1), run_date):
+        publish_report(Compensation.from_folder(spark, data_dir, day), table, folder)
+    return edition_changes(spark, table, ["login"])
+
+
 def employee_statement_export(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Export a JSON statement per employee, and give every job and pay line that the files hold."""
     export = StatementExport(spark, new_folder(spark, "portal"))

@@ -54,6 +54,19 @@ def table_location(spark: SparkSession, name: str) -> str:
     return next(row.data_type for row in reversed(details) if row.col_name == "Location")
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, object]:
+    """What :func:`set_table_properties` has kept with a catalog table."""
+    listed = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect()
+    own = (row for row in listed if row.key.startswith(_PROPERTY_PREFIX))
+    return {key.removeprefix(_PROPERTY_PREFIX): json.loads(value) for key, value in own}
+
+
+def set_table_properties(spark: SparkSession, name: str, values: Mapping[str, object]) -> None:
+    """Keep values with a catalog table, each as JSON."""
+    pairs = (f"{text_sql(_PROPERTY_PREFIX + key)} = {text_sql(json.dumps(value))}" for key, value in values.items())
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({', '.join(pairs)})", args={"name": name})
+
+
 @dataclass(frozen=True)
 class PartitionedStore:
     """A folder of Parquet files with a fixed ``schema``, partitioned by columns that are never null.
@@ -229,13 +242,11 @@ class NamedStore(PartitionedStore):
 
     def properties(self) -> dict[str, object]:
         """The settings that are kept as properties of the table."""
-        listed = self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").where(F.col("key").startswith(_PROPERTY_PREFIX))
-        return {key.removeprefix(_PROPERTY_PREFIX): json.loads(value) for key, value in listed.collect()}
+        return table_properties(self.spark, self.name)
 
     def set_properties(self, values: Mapping[str, object]) -> None:
         """Keep these settings too, each as JSON."""
-        pairs = (f"{text_sql(_PROPERTY_PREFIX + key)} = {text_sql(json.dumps(value))}" for key, value in values.items())
-        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({', '.join(pairs)})")
+        set_table_properties(self.spark, self.name, values)
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Write all the partitions to their idle sides, and only then switch them, one by one."""
