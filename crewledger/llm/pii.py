@@ -4,6 +4,10 @@ The protected entities are the identifiers found in the corpus. Masking one is n
 that points to it, such as a surname that only ever appears beside one address. Following C-sanitisation (Sánchez and
 Batet, 2016), a term discloses an entity by their pointwise mutual information, log p(entity | term) / p(entity), and
 reveals it once that nears the entity's whole information content, -log p(entity).
+
+A directory holds thousands of entities and terms, so pairs are counted only as a last resort. Terms that are too seldom
+beside any entity are ruled out, entities of the same texts count as one, and a term found beside just the mentions of
+one entity is judged from that alone. The pairs that remain are counted in tiles. None of this changes a verdict.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,14 +19,18 @@ from pyspark.sql import functions as F
 from crewledger.llm.expressions import in_sorted, let, running, valid_text, with_excerpts
 from crewledger.llm.frames import keyed, look_up, spare_name, with_fields
 from crewledger.llm.identifiers import BASE_KINDS, Kind, find_spans
+from crewledger.llm.tiling import tiled_join
 from crewledger.operators.joins import broadcast_if_small, skew_join
-from crewledger.sources.workspace import scratch_table
+from crewledger.sources.workspace import LoopState, job_scratch, scratch_table
 
 TERM_KIND = "term"
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]++"
 REMOVED = "[REMOVED]"
 
+# Bounds are loosened by this factor, so that rounding cannot rule out a term right at the threshold.
+_SLACK = 1 - 1e-9
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -32,7 +40,8 @@ class Policy:
     document that holds both, however far apart, and must do so in ``min_support`` different texts, as any rare word
     fits a single one perfectly. ``taxonomy`` maps lower-case terms to broader ones; a number of four or more digits is
     broadened to its first two. A revealing term points to its entity in any text, so it is changed ``everywhere``;
-    turning that off leaves it in the texts that do not mention the entity.
+    turning that off leaves it in the texts that do not mention the entity. ``block_rows``, the entities and the terms
+    that one tile pairs, bounds the work of a task and changes no result.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
@@ -40,6 +49,7 @@ class Policy:
     min_support: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = True
+    block_rows: int = 256
 
     def __post_init__(self) -> None:
         if not self.kinds or self.strictness < 1:
@@ -59,21 +69,16 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     every text of the corpus: to its broader term if that reveals nothing there, or else to ``[REMOVED]``. Spans have
     ``kind``, ``start`` and ``end`` in code points, and come by kind, terms last, then start.
 
-    A null text stays null and has no spans. Equal texts get equal results, and all other columns are kept.
+    A null text stays null, and like an empty one has no spans. A very long text is searched whole, equal texts get
+    equal results, all other columns are kept, and an empty table stays empty.
     """
-    corpus_rows = docs.count()
-    # A term and an entity share at most the rows of the rarer one. Pairs that even then reveal nothing are not counted.
-    at_best = _evidence(F.least("entity_rows", "term_rows"), corpus_rows, policy)
-    pairs = _pairs(docs, _representatives(_mentions(docs, policy)), policy).where(at_best["reveals"])
-    revealing = _disclosures(pairs, corpus_rows, policy).where("reveals")
-    if policy.everywhere:
-        terms = broadcast_if_small(revealing.select("term").distinct())
-        exposed = _all_terms(docs, policy).join(terms, "term", "left_semi")
-    else:
-        exposed = skew_join(pairs, revealing, ["entity", "term"])
-    by_text = exposed.groupBy("version").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    verdicts = LoopState()
+    with job_scratch(docs.sparkSession):
+        exposed = _exposed_terms(_read(docs, policy), policy).groupBy("version")
+        by_text = verdicts.advance(exposed.agg(F.sort_array(F.collect_set("term")).alias("terms")))
     found = spare_name(docs)
     with_terms = look_up(docs, broadcast_if_small(by_text), _version(), found)
+    verdicts.release()
     return with_fields(with_terms, _rewritten(F.col("text"), F.col(found)["terms"], policy)).drop(found)
 
 
@@ -82,7 +87,11 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     ``disclosed`` and the entity's ``information`` are in bits, from shares of all rows; ``reveals`` is the verdict.
     """
-    return _disclosures(_pairs(docs, _mentions(docs, policy), policy), docs.count(), policy)
+    corpus = _read(docs, policy)
+    mentions = _mentions(corpus, policy)
+    beside = _terms_beside(corpus, mentions)
+    terms = scratch_table(skew_join(beside, _term_counts(corpus, beside, policy), ["term"]))
+    return _disclosures(_pairs(terms, mentions, policy), corpus.count(), policy)
 
 
 def _version() -> dict[str, Column]:
@@ -104,15 +113,45 @@ def _terms(text: Column, policy: Policy) -> Column:
     return let(F.transform(tokens, F.lower), with_broader)
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each supported ``entity`` of each distinct text, with the text's ``copies`` and the ``entity_rows``."""
+def _read(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Store the distinct ``entities`` and ``terms`` of each row under the ``version`` of its text, in one scan."""
 
     def entity(span: Column) -> Column:
         return F.xxhash64(span["kind"], F.lower(F.translate(span["value"], " ()-", "")))
 
     found = _of_identifiers(F.col("text"), policy, lambda _, spans: F.array_distinct(F.transform(spans, entity)))
-    rows = keyed(docs, _version(), "text").select("version", F.explode_outer(found).alias("entity"))
-    distinct = rows.where("entity IS NOT NULL").groupBy("version", "entity").agg(F.count("*").alias("copies"))
+    terms = _terms(valid_text("text"), policy)
+    return scratch_table(keyed(docs, _version(), found.alias("entities"), terms.alias("terms")))
+
+
+def _exposed_terms(corpus: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``version`` of a text with each ``term`` to be changed in it, at least once."""
+    corpus_rows = corpus.count()
+    mentions = _representatives(_mentions(corpus, policy))
+    beside = _terms_beside(corpus, mentions)
+    # A term does best with an entity that occurs nowhere without it, and even then they must share this many rows.
+    least_joint = F.col("term_rows") * (F.col("term_rows") / corpus_rows) ** (policy.strictness - 1)
+    suspects = _term_counts(corpus, beside, policy).where(F.col("beside_rows") >= least_joint * _SLACK)
+
+    twins = mentions.selectExpr("texts", "entity_rows AS beside_rows", "entity_rows").distinct()
+    by_twin = _evidence(F.col("beside_rows"), corpus_rows, policy)["reveals"].eqNullSafe(True).alias("proven")
+    judged = skew_join(suspects, twins, ["texts", "beside_rows"], "left")
+    terms = scratch_table(skew_join(beside, judged.select("term", "term_rows", "beside_rows", by_twin), ["term"]))
+
+    at_best = _evidence(F.least("entity_rows", "beside_rows"), corpus_rows, policy)
+    pairs = _pairs(terms.where("NOT proven"), mentions, policy).where(at_best["reveals"])
+    revealing = _disclosures(pairs, corpus_rows, policy).where("reveals")
+    proven = terms.where("proven").select("version", "term")
+    if not policy.everywhere:
+        return proven.union(skew_join(pairs, revealing, ["entity", "term"]).select("version", "term"))
+    changed = broadcast_if_small(proven.select("term").union(revealing.select("term")).distinct())
+    return _all_terms(corpus).join(changed, "term", "left_semi")
+
+
+def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
+    """Each supported ``entity`` of each distinct text, with the text's ``copies`` and the ``entity_rows``."""
+    rows = corpus.select("version", F.explode("entities").alias("entity"))
+    distinct = rows.groupBy("version", "entity").agg(F.count("*").alias("copies"))
     listed = scratch_table(distinct)
     return scratch_table(skew_join(listed, _supported(listed, ["entity"], "entity_rows", policy), ["entity"]))
 
@@ -122,31 +161,43 @@ def _representatives(mentions: DataFrame) -> DataFrame:
 
     A list of addresses that recurs is thus paired with the terms of its texts once, and not once per address.
     """
-    digests = mentions.groupBy("entity", "entity_rows").agg(F.bit_xor(F.xxhash64("version")).alias("texts"))
+    digests = mentions.groupBy("entity", "entity_rows").agg(_digest_of_texts())
     chosen = digests.groupBy("texts", "entity_rows").agg(F.min("entity").alias("entity"))
-    return scratch_table(skew_join(mentions, chosen.select("entity"), ["entity"]))
+    return scratch_table(skew_join(mentions, chosen.select("entity", "texts"), ["entity"]))
+
+
+def _digest_of_texts() -> Column:
+    return F.bit_xor(F.xxhash64("version")).alias("texts")
+
+
+def _terms_beside(corpus: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each ``term`` of each distinct text that has a mention, with the text's ``copies``."""
+    mentioning = mentions.select("version", "copies").distinct()
+    texts = skew_join(corpus.where("size(entities) > 0"), mentioning, ["version"])
+    return scratch_table(_all_terms(texts, "copies").distinct())
+
+
+def _term_counts(corpus: DataFrame, beside: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``term`` in enough texts with a mention: a digest of those ``texts``, their rows, and all ``term_rows``."""
+    supported = _supported(beside, ["term"], "beside_rows", policy, _digest_of_texts())
+    return supported.join(_all_terms(corpus).groupBy("term").agg(F.count("*").alias("term_rows")), "term")
 
 
-def _pairs(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention with each ``term`` of its whole text that has enough ``term_rows`` in the corpus to be supported."""
-    versions = broadcast_if_small(mentions.select("version").distinct())
-    mentioning = look_up(docs, versions, _version(), spare_name(docs), "left_semi")
-    frequencies = _all_terms(docs, policy).groupBy("term").agg(F.count("*").alias("term_rows"))
-    frequent = frequencies.where(F.col("term_rows") >= policy.min_support)
-    terms = skew_join(_all_terms(mentioning, policy).distinct(), frequent, ["term"])
-    return skew_join(scratch_table(terms), mentions, ["version"])
+def _pairs(terms: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each term with each mention of the same text."""
+    counts = terms.select("version", "term", "term_rows", "beside_rows")
+    return tiled_join(counts, mentions.drop("texts"), "version", policy.block_rows)
 
 
-def _supported(texts: DataFrame, keys: Sequence[str], name: str, policy: Policy) -> DataFrame:
-    """The number of rows of the corpus for each key that enough distinct texts have."""
-    counted = texts.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("support"))
+def _supported(texts: DataFrame, keys: Sequence[str], name: str, policy: Policy, *more: Column) -> DataFrame:
+    """The number of rows of the corpus for each key that enough distinct texts have, and any ``more`` aggregates."""
+    counted = texts.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("support"), *more)
     return counted.where(F.col("support") >= policy.min_support).drop("support")
 
 
-def _all_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+def _all_terms(corpus: DataFrame, *kept: str) -> DataFrame:
     """A row for each row of the corpus and each distinct ``term`` of it."""
-    terms = F.explode_outer(_terms(valid_text("text"), policy))
-    return keyed(docs, _version(), "text").select("version", terms.alias("term"))
+    return corpus.select("version", *kept, F.explode("terms").alias("term"))
 
 
 def _disclosures(pairs: DataFrame, corpus_rows: int, policy: Policy) -> DataFrame:

@@ -4,14 +4,19 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import mask_personal_data
+from crewledger.llm import pii
 from crewledger.llm.identifiers import listed_names
 from crewledger.llm.pii import Policy, sanitise, term_disclosures
 from crewledger.llm.queries import personal_data_spans
+from crewledger.llm.tiling import TILES_PER_TASK, tiled_join
 from tests.explaining import intermediate_plans, plan_of
 from tests.llm.corpus import assert_clashes_survive, documents, prose, sample_rows, with_clashes
 from tests.sessions import dirtiest_sample
@@ -39,6 +44,43 @@ def plain_spans(text):
     return [(kind, *found.span()) for kind, (form, ok) in kinds for found in re.finditer(form, text) if ok(found[0])]
 
 
+def plain_term_spans(texts, policy):
+    """The places of the revealing terms in each text, from counting every entity with every term."""
+    entities = {text: {text[start:end] for _, start, end in plain_spans(text)} for text in texts}
+    terms = {text: set(re.findall("[a-z]+", text)) for text in texts}
+    entity_rows, term_rows = (Counter(item for text in texts for item in own[text]) for own in (entities, terms))
+    joint, support = (
+        Counter(pair for text in rows for pair in product(entities[text], terms[text])) for rows in (texts, set(texts))
+    )
+    revealed = {}
+    for (entity, term), rows in joint.items():
+        information = math.log2(len(texts) / entity_rows[entity])
+        disclosed = information + math.log2(rows / term_rows[term])
+        if support[entity, term] >= policy.min_support and 0 < information <= disclosed * policy.strictness:
+            revealed.setdefault(term, set()).add(entity)
+    for text in texts:
+        found = (word for word in re.finditer("[a-z]+", text) if word[0] in revealed)
+        yield [word.span() for word in found if policy.everywhere or revealed[word[0]] & entities[text]]
+
+
+def term_spans(rows):
+    return [[(span.start, span.end) for span in row.spans if span.kind == "term"] for row in rows]
+
+
+@pytest.fixture
+def pairs_by_task(monkeypatch):
+    """Gathers how many pairs of an entity and a term each task makes."""
+    counts = []
+
+    def counted(*arguments):
+        pairs = tiled_join(*arguments)
+        counts.extend(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(pii, "tiled_join", counted)
+    return counts
+
+
 def sanitised(spark, texts, policy=Policy()):
     return sanitise(documents(spark, texts), policy).orderBy("doc_id").collect()
 
@@ -126,6 +168,40 @@ def test_a_long_address_list_in_several_texts(spark):
     assert rows[0].text == f"[REMOVED]{' the' * 100}{' [EMAIL]' * 5_000}"
 
 
+@pytest.mark.parametrize("policy", [Policy(), Policy(strictness=1.7, min_support=2, everywhere=False)])
+def test_term_spans_equal_counting_all_pairs(spark, policy):
+    draw, names, common = random.Random(5), prose(1, 40).split(), prose(2, 60).split()
+
+    def text():
+        people = draw.sample(names, draw.choice([0, 0, 1, 1, 2, 6]))
+        forms = draw.choices(["{0}son {0}@x.example", "{0}son", "{0}@x.example"], [5, 1, 1], k=len(people))
+        return " ".join([*map(str.format, forms, people), *draw.choices(common, k=4)])
+
+    texts = [own for _ in range(250) for own in [text()] * draw.choice([1, 1, 1, 3])]
+    expected = list(plain_term_spans(texts, policy))
+    found = sanitised(spark, texts, policy)
+    inside = [[span[1:] for span in plain_spans(own)] for own in texts]
+    outside = [[(a, b) for a, b in own if not any(c <= a < d for c, d in held)] for own, held in zip(expected, inside)]
+    assert term_spans(found) == outside and sum(map(len, outside)) > 100
+
+
+def test_overlapping_staff_lists_need_no_product(spark, pairs_by_task):
+    draw, names = random.Random(6), sorted(set(prose(3, 1500).split()))
+    lists = [" ".join(f"{name}son {name}@x.example" for name in draw.sample(names, 1200)) for _ in range(20)]
+    rows = sanitised(spark, lists + ["the"] * 100)
+    assert [row.text for row in rows] == [" ".join(["[REMOVED] [EMAIL]"] * 1200)] * 20 + ["the"] * 100
+    assert sum(pairs_by_task) <= 3 * 20 * 1200
+
+
+def test_a_product_that_cannot_be_avoided_is_spread_over_tasks(spark, pairs_by_task):
+    draw, words, policy = random.Random(7), sorted(set(prose(4, 300).split())), Policy(strictness=1.02, block_rows=32)
+    addresses = [f"10.0.{at // 200}.{at % 200}" for at in range(300)]
+    texts = [" ".join(draw.sample(words, 150) + draw.sample(addresses, 150)) for _ in range(20)] + ["the"] * 100
+    found = term_spans(sanitised(spark, texts, policy))
+    assert found == list(plain_term_spans(texts, policy)) and 0 < len(found[0]) < 150
+    assert sum(pairs_by_task) > 400_000 and max(pairs_by_task) < 2.5 * TILES_PER_TASK * 32**2
+
+
 def test_huge_runs_and_very_many_identifiers(spark):
     runs = ["a" * 500_000 + "@", "1" * 500_000 + ".", "+" + "1 " * 200_000]
     many = " ".join(f"u{at}@x.example" for at in range(5_000))
