@@ -1,30 +1,40 @@
 """From raw documents to training tokens: filter, deduplicate, sanitise, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables. All but
-the last return the columns they were given. The operators' docstrings say how nulls, repeats and ties are treated.
+the last return the columns they were given. In every stage a very long text is taken whole, further columns pass
+through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.llm import mixing, pii, quality, queries, simhash
+from crewledger.llm import bpe, mixing, pii, quality, queries, simhash
 from crewledger.llm.frames import keeping_columns
-from crewledger.sources.workspace import scratch_table
+from crewledger.sources.workspace import LoopState, job_scratch, scratch_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those that rules learned from the ``labels`` table reject."""
+    """Drop null, short and repetitive texts, and those that rules learned from the ``labels`` table reject.
+
+    Repeated rows share a verdict, and a row with a null id is judged like any other.
+    """
     verdicts = queries.judge_by_labels(docs, queries.corpus_table(spark, sf_dir, "labels"))
     return quality.keep_good_documents(docs, verdicts)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose SimHashes of word triples link within two bits."""
+    """Keep the document with the smallest id of each group whose SimHashes of word triples link within two bits.
+
+    Null and empty texts are one group, a null id comes last, and one copy of a repeated row stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite texts without identifiers and the terms that reveal them. Every row stays, and ``n_chars`` follows."""
+    """Rewrite texts without identifiers and the terms that reveal them; ``n_chars`` follows.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -33,17 +43,22 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: not at all, once or twice, under its own id."""
+    """Give each document as often as the mix takes it: not at all, once or twice, under its own id.
+
+    A text without words is never taken, null is a source of its own, and repeated rows are taken equally often.
+    """
 
     def mixed(own: DataFrame) -> DataFrame:
-        return mixing.repeat_copies(queries.mix(own, queries.word_count(), queries.prose_share()))
+        measured = scratch_table(own.withColumns({"size": queries.word_count(), "quality": queries.prose_share()}))
+        return mixing.repeat_copies(queries.mix(measured, F.col("size"), F.col("quality")))
 
     return keeping_columns(docs, ["doc_id", "source", "text"], mixed)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with their number and digests of the ids and of the bytes they decode to."""
-    return queries.with_tokens(docs).drop("text")
+    """Replace the text of every row, repeated or not, by its ``token_ids`` and ``n_tokens``. A null text has none."""
+    encoded = bpe.encode_texts(docs, queries.vocabulary())
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
@@ -56,8 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet in the shared folder for the next."""
-    docs = queries.corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, storing each one's result as Parquet in the shared folder for the next.
+
+    Once a result is stored, its stage's input and working tables are removed, so no unsanitised copy is left. If a
+    stage fails, nothing is.
+    """
+    docs, latest = queries.corpus_table(spark, sf_dir, "documents"), LoopState()
+    try:
+        for _, stage in STAGES:
+            with job_scratch(spark):
+                docs = latest.advance(stage(spark, docs, sf_dir))
+    except BaseException:
+        latest.release()
+        raise
     return docs

@@ -42,7 +42,12 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of BPE tokens and digests of their ids and of the bytes they decode to."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_tokens(docs, tokenizer_dir).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return bpe.encode_and_decode(docs, vocabulary(tokenizer_dir)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,18 +131,9 @@ def judge_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.judge_quality(statistics, quality.learn_quality_rules(statistics, labels))
 
 
-def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add ``token_ids``, their number and digest, and the digest of what they decode to.
-
-    The rank file is looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
-    """
-    vocabulary = bpe.Vocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return bpe.encode_and_decode(docs, vocabulary).withColumns(digests).drop("decoded")
+def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The production ranks, from ``tokenizer_dir`` or else from the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.Vocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 def mix(docs: DataFrame, size: Column, weight: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tests.sessions import dirtiest_sample
 
 # Names that the operators use for their own columns, and two that need quoting.
-CLASHING_NAMES = ("_work", "_WORK_", "place", "version", "spans", "size", "copies", "term", "group", "a.b", "c d")
+CLASHING_NAMES = (*"_work _WORK_ place version spans size quality copies term group decoded".split(), "a.b", "c d")
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

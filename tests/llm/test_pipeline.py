@@ -1,17 +1,19 @@
 """The stages of the corpus pipeline, each on what the one before kept. The odd rows are made up for the tests."""
 
-import hashlib
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from crewledger.llm.queries import corpus_table
+from crewledger.llm.bpe import decode_tokens
+from crewledger.llm.queries import corpus_table, vocabulary
 from crewledger.llm.simhash import near_duplicate_groups
-from crewledger.sources.workspace import scratch_table
+from crewledger.sources.workspace import scratch_table, shared_folder
 from tests.llm.corpus import assert_clashes_survive, prose, table, with_clashes
-from tests.sessions import WITHOUT_BROADCASTS, configured, dirtiest_sample
+from tests.sessions import WITHOUT_BROADCASTS, configured, dirtiest_sample, leaving_no_scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -33,14 +35,36 @@ def test_each_stage_takes_effect_whether_or_not_tables_are_broadcast(spark):
     words = [sum(len(row.text.split()) for row in rows) for rows in (masked, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.02)
 
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
     with configured(spark, WITHOUT_BROADCASTS):
-        encoded = corpus_pipeline.run(spark, dirtiest_sample()).select("doc_id", "decoded_sha256").collect()
-    assert Counter(encoded) == Counter((row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed)
+        encoded = corpus_pipeline.run(spark, dirtiest_sample())
+    assert set(shared.iterdir()) - before == {Path(urlparse(file).path).parent for file in encoded.inputFiles()}
+    decoded = decode_tokens(encoded, vocabulary()).selectExpr("doc_id", "string(decoded)").collect()
+    assert Counter(decoded) == Counter((row.doc_id, row.text) for row in mixed)
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_stage_takes_odd_rows_extra_columns_and_no_rows(spark, stage):
-    rows = [(None,) * 5, (-1, "", "en", "a", 0), *[(-2, prose(1, 60) + " a@b.example", None, None, None)] * 2]
-    docs = with_clashes(table(spark, SCHEMA, [*rows, (None, prose(2, 50_000), "en", "a", 1)]))
-    assert_clashes_survive(scratch_table(stage(spark, docs, dirtiest_sample())))
+def test_a_failed_run_leaves_no_copy_of_the_texts(spark, monkeypatch):
+    stages = [("kept", lambda _, docs, __: scratch_table(docs)), ("broken", lambda *_: 1 / 0)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with leaving_no_scratch(spark), pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, dirtiest_sample())
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stage_takes_odd_rows_extra_columns_and_no_rows(spark, name, stage):
+    letter, long = prose(1, 60) + " a@b.example", prose(2, 50_000)
+    rows = [(None,) * 5, (-1, "", "en", "a", 0), *[(-2, letter, None, None, None)] * 2, (None, long, "en", "a", 1)]
+    result = scratch_table(stage(spark, with_clashes(table(spark, SCHEMA, rows)), dirtiest_sample()))
+    assert_clashes_survive(result)
+    if name == "byte_bpe":
+        result = decode_tokens(result, vocabulary()).selectExpr("string(decoded) AS text")
+    expected = {
+        "quality_rules": {letter: 2, long: 1},
+        "simhash_near_dedup": {"": 1, letter: 1, long: 1},
+        "pii": {None: 1, "": 1, prose(1, 60) + " [EMAIL]": 2, long: 1},
+        "source_mixing": {letter: 4, long: 1},
+        "byte_bpe": {"": 2, letter: 2, long: 1},
+    }
+    assert Counter(row.text for row in result.select("text").collect()) == expected[name]
     assert stage(spark, table(spark, SCHEMA, []), dirtiest_sample()).collect() == []
