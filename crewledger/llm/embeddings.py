@@ -1,35 +1,36 @@
 """Near-duplicate vectors by cosine, with binary codes deciding which pairs are worth an exact look.
 
 1. Equal vectors become one node with a number of copies, and each node is given its binary code.
-2. Random hyperplanes deal each label's nodes into cells, in enough independent tables that a close pair all but surely
-   shares one. A crowded cell is cut into blocks; each pair of blocks is a tile of bounded size.
+2. Each label's nodes are dealt into cells by a layout that suits their spread (:mod:`crewledger.llm.vector_cells`), so
+   that a close pair all but surely shares one. A crowded cell is cut into blocks; each pair of blocks is a tile.
 3. Only codes travel to the tiles. Their confidence bounds leave the few nodes that may have a partner there.
 4. Those nodes' vectors follow and the surviving pairs are recomputed exactly. A tile reports link counts and a
    spanning forest, never the pairs, so its output is no larger than its input.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crewledger.llm.binary_codes import Quantiser, code_type, may_reach
 from crewledger.llm.forests import merge_links
-from crewledger.llm.frames import with_fields
-from crewledger.llm.workers import prepared
+from crewledger.llm.lots import as_lists
+from crewledger.llm.vector_cells import Layout, fit_layout
 from crewledger.operators.graph import connected_components
 from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.sources.workspace import scratch_table
 
 _GROUP = ["label", "dimensions"]
-_CELL = [*_GROUP, "hash_table", "cell"]
+_CELL = [*_GROUP, "region", "hash_table", "cell"]
 _TILE = [*_CELL, "left_block", "right_block"]
-_ENTRY = pa.struct([("code", pa.binary()), ("cells", pa.list_(pa.int64()))])
+_LAYOUT = "centroids array<array<double>>, tables long, cuts long, width double"
+_ENTRY = "code binary, regions array<int>, cells array<int>"
 
 
 @dataclass(frozen=True)
@@ -37,22 +38,24 @@ class CosineSearch:
     """Vectors link at a cosine of ``threshold`` or more.
 
     The cells and the bounds each overlook a pair right at the threshold with probability ``miss`` at most, whatever
-    the size of the table, and closer pairs far more rarely. ``block_rows`` bounds the memory of a task.
+    the size of the table, and closer pairs far more rarely. ``block_rows`` bounds the memory of a task. The layout of
+    a label is fitted to ``sample_rows`` of its vectors at most, which affects only the amount of work.
     """
 
     threshold: float = 0.98
     miss: float = 1e-6
     block_rows: int = 2048
     seed: int = 0
+    sample_rows: int = 1024
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss < 1 and self.block_rows > 0):
             raise ValueError("threshold and miss must lie between 0 and 1, and block_rows must be positive")
 
-    def tables(self, planes: int) -> int:
-        """How many tables of so many hyperplanes each it takes to stay within ``miss``."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log(self.miss) / math.log1p(-together)) if planes else 1
+    @property
+    def reach(self) -> float:
+        """The distance between two unit vectors at the threshold."""
+        return math.sqrt(2 - 2 * self.threshold)
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -61,7 +64,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
     Rows link if they have the same label and length and their cosine, in double precision, reaches the threshold.
     ``component_id`` is the smallest ``vec_id`` that links lead to, and the row that has it is kept. A row with a null
     label, or a vector that is null, empty, zero or has a null or non-finite component, links with nothing. A repeated
-    row is another vector, and a null ``vec_id`` names no component. Other columns are ignored.
+    row is another vector, and a null ``vec_id`` names no component. Other columns are ignored, and an empty table gives
+    no rows.
     """
     embedding = F.col("embedding")
     usable = (
@@ -70,16 +74,17 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
         & F.exists(embedding, lambda component: component != 0)
     )
     key = F.struct(F.xxhash64("label", embedding).alias("high"), F.hash("label", embedding).alias("low")).alias("key")
-    index = _build_index(vectors.where(usable).groupBy("label", "embedding").agg(F.count("*").alias("copies")), search)
+    distinct = number_vectors(vectors.where(usable))
+    index = build_index(distinct, search)
 
-    tiles = _tiles(index, search.block_rows)
+    tiles = deal_tiles(index, search.block_rows)
     hopeful = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _screen(tile, search), tiles.drop("code").schema)
-    with_vectors = hopeful.join(index.drop(*_GROUP), "node").groupBy(*_TILE)
+    with_vectors = hopeful.join(index.drop(*_GROUP, "regions"), "node").groupBy(*_TILE)
     verified = with_vectors.applyInArrow(lambda tile: _verify(tile, search), "node long, root long, links long")
     found = scratch_table(verified)
 
     nodes = (
-        index.select(key, "node", "copies")
+        distinct.select(key, "node", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found.selectExpr("node AS src", "root AS dst")), "node", "left")
         .selectExpr("key", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, node) AS component")
@@ -96,41 +101,33 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
     )
 
 
-def _build_index(distinct: DataFrame, search: CosineSearch) -> DataFrame:
-    """Store each distinct vector with a ``node`` number, its ``code`` and its ``cells``, one for each table."""
-    nodes = scratch_table(distinct.withColumn("dimensions", F.size("embedding")))
-    planes = F.greatest(F.ceil(F.log2(F.count("*") / search.block_rows)), F.lit(0))
-    sized = nodes.join(broadcast_if_small(nodes.groupBy(*_GROUP).agg(planes.alias("planes"))), _GROUP)
-    encode = prepared(distinct.sparkSession, "code binary, cells array<long>", lambda: _encoder(search))
-    entries = with_fields(sized, encode(F.struct("embedding", "dimensions", "planes")))
-    return scratch_table(entries.drop("planes").withColumn("node", F.monotonically_increasing_id()))
-
-
-def _encoder(search: CosineSearch) -> Callable[[pa.StructArray], pa.Array]:
-    @lru_cache(maxsize=8)
-    def projections(dimensions: int, planes: int) -> tuple[Quantiser, np.ndarray]:
-        random = np.random.default_rng([search.seed, dimensions, planes + 1])
-        return Quantiser(dimensions, search.seed), random.standard_normal((search.tables(planes), dimensions, planes))
-
-    def encode(rows: pa.StructArray) -> pa.Array:
-        shapes = np.stack([rows.field(name).to_numpy() for name in ("dimensions", "planes")], axis=1)
-        entries = [None] * len(rows)
-        for shape in np.unique(shapes, axis=0):
-            places = np.flatnonzero((shapes == shape).all(axis=1))
-            quantiser, normals = projections(*shape.tolist())
-            matrix = _matrix(rows.field("embedding").take(places))
-            codes = quantiser.encode(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
-            cells = (matrix @ normals > 0) @ (1 << np.arange(normals.shape[2]))
-            for place, code, own_cells in zip(places, codes, cells.T.tolist()):
-                entries[place] = code.tobytes(), own_cells
-        return pa.array(entries, _ENTRY)
-
-    return encode
-
-
-def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
-    """Each node's code once for every tile that its ``block`` is a side of."""
-    members = index.select(*_GROUP, F.posexplode("cells").alias("hash_table", "cell"), "node", "code")
+def number_vectors(vectors: DataFrame) -> DataFrame:
+    """Store each distinct ``label, embedding`` with its ``copies``, its ``dimensions`` and a ``node`` number."""
+    distinct = vectors.groupBy("label", "embedding").agg(F.count("*").alias("copies"))
+    added = {"dimensions": F.size("embedding"), "node": F.monotonically_increasing_id()}
+    return scratch_table(distinct.withColumns(added))
+
+
+def build_index(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """Store each node that is not alone in its label with its ``code``, its ``regions`` and its ``cells``.
+
+    A label's layout is fitted in one task, from the sample, and then meets all of its nodes a block at a time.
+    """
+    sizes = nodes.groupBy(*_GROUP).agg(F.count("*").alias("size")).where("size > 1")
+    sized = nodes.join(broadcast_if_small(sizes), _GROUP).withColumn("draw", F.pmod(F.xxhash64("embedding"), "size"))
+    sample = sized.where((F.col("size") > search.block_rows) & (F.col("draw") < search.sample_rows))
+    layouts = sample.groupBy(*_GROUP).applyInArrow(lambda rows: _fit(rows, search), _extended(sizes, _LAYOUT))
+    copied = layouts.withColumn("block", F.expr(f"explode(sequence(0, (size - 1) div {search.block_rows:d}))"))
+    blocks = sized.selectExpr(*nodes.columns, f"draw div {search.block_rows:d} AS block")
+    met = blocks.groupBy(*_GROUP, "block").cogroup(copied.drop("size").groupBy(*_GROUP, "block"))
+    return scratch_table(met.applyInArrow(lambda rows, fit: _encode(rows, fit, search), _extended(nodes, _ENTRY)))
+
+
+def deal_tiles(index: DataFrame, block_rows: int) -> DataFrame:
+    """Each node's code once for every tile that its ``block`` is a side of, and whether it is ``resident`` there."""
+    visits = index.withColumn("region", F.explode("regions")).selectExpr("*", "region = array_max(regions) AS resident")
+    cells = F.posexplode("cells").alias("hash_table", "cell")
+    members = visits.select(*_GROUP, "region", cells, "resident", "node", "code")
     sizes = members.groupBy(*_CELL).agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_rows)
     return (
@@ -138,16 +135,50 @@ def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "node", "code")
+        .select(*_TILE, "block", "resident", "node", "code")
     )
 
 
+def _extended(rows: DataFrame, fields: str) -> T.StructType:
+    return T.StructType([*rows.schema, *T.DataType.fromDDL(fields)]).toNullable()
+
+
+def _fit(sample: pa.Table, search: CosineSearch) -> pa.Table:
+    blocks = sample["size"][0].as_py() / search.block_rows
+    layout = fit_layout(_units(sample.sort_by("draw")[: search.sample_rows]), blocks, search.reach, search.miss)
+    fields = {**asdict(layout), "centroids": layout.centroids.tolist()}
+    group = {name: sample[name][:1] for name in (*_GROUP, "size")}
+    return pa.table(group | {name: [value] for name, value in fields.items()})
+
+
+@lru_cache(maxsize=8)
+def _quantiser(dimensions: int, seed: int) -> Quantiser:
+    return Quantiser(dimensions, seed)
+
+
+def _encode(nodes: pa.Table, fitted: pa.Table, search: CosineSearch) -> pa.Table:
+    """A label without a fitted layout is a single cell."""
+    codes, regions, cells = pa.array([], pa.binary()), *[pa.array([], pa.list_(pa.int32()))] * 2
+    if len(nodes):
+        units = _units(nodes)
+        (fields,) = fitted.drop_columns([*_GROUP, "block"]).to_pylist() or [{"centroids": units[:1]}]
+        layout = Layout(**fields | {"centroids": np.array(fields["centroids"])})
+        codes = pa.array([code.tobytes() for code in _quantiser(units.shape[1], search.seed).encode(units)])
+        belongs = layout.regions(units, search.reach)
+        regions = as_lists(np.append(0, belongs.sum(axis=1).cumsum()), np.nonzero(belongs)[1].astype(np.int32))
+        cells = as_lists(np.arange(len(units) + 1) * layout.tables, layout.cells(units, search.seed).ravel())
+    kept = {name: nodes[name] for name in nodes.column_names if name != "block"}
+    return pa.table(kept | {"code": codes, "regions": regions, "cells": cells})
+
+
 def _candidates(tile: pa.Table, search: CosineSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on each side of a tile, and which of their pairs the bounds cannot rule out."""
+    """The rows on each side of a tile, and which pairs the bounds cannot rule out. Two visitors meet elsewhere."""
     codes = np.frombuffer(b"".join(tile["code"].to_pylist()), code_type(tile["dimensions"][0].as_py()))
     sides = [tile[side][0].as_py() for side in ("left_block", "right_block")]
     left, right = (np.flatnonzero(tile["block"].to_numpy() == side) for side in sides)
     possible = may_reach(codes[left], codes[right], search.threshold, search.miss)
+    resident = tile["resident"].to_numpy()
+    possible &= resident[left, None] | resident[right]
     if sides[0] == sides[1]:
         nodes = tile["node"].to_numpy()
         possible &= nodes[left, None] < nodes[right]
@@ -182,6 +213,11 @@ def _verify(tile: pa.Table, search: CosineSearch) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _units(rows: pa.Table) -> np.ndarray:
+    matrix = _matrix(rows["embedding"].combine_chunks())
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, each scaled exactly so that its squares cannot overflow or vanish."""
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

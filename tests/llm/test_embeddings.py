@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from crewledger.llm.binary_codes import Quantiser, estimate_cosines, may_reach
-from crewledger.llm.embeddings import CosineSearch, near_duplicate_vectors
+from crewledger.llm.embeddings import CosineSearch, build_index, deal_tiles, near_duplicate_vectors, number_vectors
 from crewledger.llm.queries import vector_groups
+from crewledger.llm.vector_cells import Layout, fit_layout
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import sample_rows, smallest_reachable, table, with_clashes
 from tests.sessions import dirtiest_sample
@@ -38,7 +39,7 @@ def test_sample_matches_brute_force(spark):
     assert_same_rows(rows_of(vector_groups(spark, dirtiest_sample())), brute_force(rows))
 
 
-@pytest.mark.parametrize("block_rows", [2048, 128])
+@pytest.mark.parametrize("block_rows", [2048, 128, 24])
 def test_links_around_the_threshold_and_a_crowd_are_all_found_once(spark, block_rows):
     random = np.random.default_rng(1)
     centres = unit(random.normal(size=(200, 40)))
@@ -50,6 +51,45 @@ def test_links_around_the_threshold_and_a_crowd_are_all_found_once(spark, block_
     assert_same_rows(rows_of(found), brute_force(rows))
 
 
+def clustered(random, rows, clusters, cosine):
+    """Vectors around a few directions, where two of the same cluster have about the given cosine."""
+    return at_cosine(random, unit(random.normal(size=(clusters, 64)))[np.arange(rows) % clusters], np.sqrt(cosine))
+
+
+@pytest.mark.parametrize(("clusters", "share"), [(1, 1.0), (20, 0.1)])
+def test_vectors_that_share_directions_are_not_compared_again_and_again(spark, clusters, share):
+    vectors, search = clustered(np.random.default_rng(3), 40_000, clusters, 0.75), CosineSearch()
+    nodes = number_vectors(table(spark, SCHEMA, [(at, vector, 1) for at, vector in enumerate(vectors)]))
+    members = deal_tiles(build_index(nodes, search), search.block_rows).where("left_block = right_block")
+    sizes = [row["count"] for row in members.groupBy("region", "hash_table", "cell").count().collect()]
+    assert sum(sizes) >= 40_000 and sum(size * (size - 1) for size in sizes) <= share * 40_000 * 39_999
+
+
+@pytest.mark.parametrize("sample_rows", [1, 1024])
+def test_vectors_without_clusters_are_not_copied_to_regions_that_only_suit_the_sample(sample_rows):
+    units = clustered(np.random.default_rng(6), 5000, 1, 0.0)
+    assert fit_layout(units[:sample_rows], 5000 / 2048, 0.2, 1e-6).regions(units, 0.2).sum() == 5000
+
+
+def test_links_across_the_borders_of_regions_are_found_once(spark):
+    vectors = unit(np.random.default_rng(4).normal(size=(1500, 3)))
+    rows = [(at, vector.tolist(), 1) for at, vector in enumerate(vectors)]
+    assert len(fit_layout(vectors[:1024], 1500 / 64, 0.2, 1e-6).centroids) > 4
+    found = near_duplicate_vectors(table(spark, SCHEMA, rows), CosineSearch(block_rows=64))
+    assert_same_rows(rows_of(found), brute_force(rows))
+
+
+@pytest.mark.parametrize("cosine", [0.0, 0.75])
+def test_slabs_for_millions_of_vectors_keep_close_pairs_and_part_the_rest(cosine):
+    random = np.random.default_rng(5)
+    units = clustered(random, 20_000, 1, cosine)
+    layout = fit_layout(units[:1024], 4_000_000 / 2048, 0.2, 1e-6)
+    cells = layout.cells(units, 0)
+    assert (cells == layout.cells(at_cosine(random, units, 0.98), 0)).any(axis=1).all()
+    assert (cells == np.roll(cells, 1, axis=0)).sum(axis=1).mean() < 0.05
+    assert not Layout(units[:1]).cells(units, 0).any()
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)]
