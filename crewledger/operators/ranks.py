@@ -18,20 +18,18 @@ BAND_DENSITY = 256
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct non-null value of a group with its ``first_rank`` and ``last_rank``, from 1 to ``group_rows``."""
-    banded = _with_band(rows, keys, value)
+    banded = with_band(rows, keys, value)
     return _rank_within(banded, _band_offsets(banded, keys), keys, value)
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], copies: str = "1"
-) -> DataFrame:
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
     """Per group, its ``group_rows`` and the values at some ranks.
 
     ``ranks`` maps each output column to its rank as SQL in terms of ``group_rows``, for example
     ``{"median": "(group_rows + 1) div 2"}``. The rows are read twice, and only those in a band that
-    holds a wanted rank are shuffled. Each row stands for as many as the SQL ``copies`` says.
+    holds a wanted rank are shuffled.
     """
-    banded = _with_band(rows, keys, value, copies)
+    banded = with_band(rows, keys, value)
     holds_a_rank = " OR ".join(f"({rank}) - rows_before BETWEEN 1 AND band_rows" for rank in ranks.values())
     wanted = broadcast_if_small(_band_offsets(banded, keys).where(holds_a_rank))
     picks = (
@@ -41,16 +39,17 @@ def values_at_ranks(
     return _rank_within(banded, wanted, keys, value).groupBy(*keys, "group_rows").agg(*picks)
 
 
-def _with_band(rows: DataFrame, keys: Sequence[str], value: str, copies: str = "1") -> DataFrame:
+def with_band(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The keys and non-null value of each row, with its ``band``, which never falls as the value rises."""
     band = f"int(signum(double({value})) * log1p(abs(double({value}))) * {BAND_DENSITY})"
-    return rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value, f"{band} AS band", f"{copies} AS copies")
+    return rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value, f"{band} AS band")
 
 
 def _band_offsets(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(keys)}"
     return (
         banded.groupBy(*keys, "band")
-        .agg(F.expr("sum(copies) AS band_rows"))
+        .agg(F.expr("count(*) AS band_rows"))
         .selectExpr(
             "*",
             f"sum(band_rows) OVER ({group} ORDER BY band) - band_rows AS rows_before",
@@ -64,7 +63,7 @@ def _rank_within(banded: DataFrame, bands: DataFrame, keys: Sequence[str], value
     return (
         skew_join(banded, bands, [*keys, "band"], null_safe=True)
         .groupBy(*keys, "band", "rows_before", "group_rows", value)
-        .agg(F.expr("sum(copies) AS ties"))
+        .agg(F.expr("count(*) AS ties"))
         .selectExpr("*", f"rows_before + {up_to_value} AS last_rank")
         .selectExpr(*keys, value, "last_rank - ties + 1 AS first_rank", "last_rank", "group_rows")
     )

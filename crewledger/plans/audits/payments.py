@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from crewledger.functions.conditions import first_failure
 from crewledger.functions.dates import month_id, month_start
 from crewledger.functions.money import cents, times_rate
-from crewledger.operators.joins import broadcast_if_small, skew_join
-from crewledger.operators.ranks import values_at_ranks
+from crewledger.operators.outliers import robust_outliers
 from crewledger.operators.temporal import highest_per_day, valid_at
 from crewledger.plans.compensation.currency import RATE_KEY, with_rate_on_own_date
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.variable_pay import eligibility_tests, with_element_name
-from crewledger.sources.workspace import scratch_table
 
 BASE_PAY_GROUP = "Base Pay"
-MEDIAN_RANK = "(group_rows + 1) div 2"
 
 
 def payment_outcomes(run: Compensation) -> DataFrame:
@@ -80,24 +77,13 @@ def unmapped_elements(run: Compensation) -> DataFrame:
 def payment_outliers(payments: DataFrame, deviations: int = 20, min_group_rows: int = 30) -> DataFrame:
     """Payments more than ``deviations`` median absolute deviations from the median of their element and currency.
 
-    Both medians are exact, though one element may hold most of the payroll. One scan counts the distinct
-    amounts, from which both are taken, and a second picks the payments out.
+    Both medians are exact, though one element may hold most of the payroll.
     """
     group = ("element_name", "currency_id")
-    complete = payments.dropna(subset=["amount", "currency_id", "element_name_ru"])
-    counted = complete.groupBy("element_name_ru", "currency_id", "amount").agg(F.expr("count(*) AS payments"))
-    amounts = scratch_table(with_element_name(counted).drop("element_name_ru"))
-    medians = values_at_ranks(amounts, group, "amount", {"median_amount": MEDIAN_RANK}, "payments")
-    large_groups = broadcast_if_small(medians.where(f"group_rows >= {min_group_rows}").drop("group_rows"))
-    deviation = "abs(amount - median_amount)"
-    measured = skew_join(amounts, large_groups, group).selectExpr("*", f"{deviation} AS deviation")
-    ranks = {"median_deviation": MEDIAN_RANK}
-    spreads = values_at_ranks(measured, [*group, "median_amount"], "deviation", ranks, "payments")
-    return (
-        skew_join(with_element_name(complete), broadcast_if_small(spreads.where("median_deviation > 0")), group)
-        .where(f"{deviation} > {deviations} * median_deviation")
-        .select(*group, "assignment_id", "payment_day_dt", "amount", "median_amount", "median_deviation")
-    )
+    complete = payments.where("amount IS NOT NULL AND currency_id IS NOT NULL AND element_name_ru IS NOT NULL")
+    named = with_element_name(complete).select(*group, "assignment_id", "payment_day_dt", "amount")
+    outliers = robust_outliers(named, group, "amount", deviations, min_group_rows)
+    return outliers.withColumnRenamed("median", "median_amount")
 
 
 def base_pay_problems(run: Compensation, first_month: date, group: str = BASE_PAY_GROUP) -> DataFrame:
