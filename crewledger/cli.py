@@ -18,7 +18,6 @@ from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.nightly import NightlyRun, named_ledger
 from crewledger.jobs.publishing import publish_report
 from crewledger.jobs.refresh import LedgerRefresh
-from crewledger.jobs.settings import reword_causes
 from crewledger.plans.compensation.flat_sources import FlatSourceCompensation
 from crewledger.plans.compensation.report import Compensation
 from crewledger.plans.compensation.windows import ReportClock
@@ -112,13 +111,27 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recompute(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Derive the movements of stored periods anew without reloading them."""
-    _ledger_job(spark, args).recompute(args.periods)
+    """Derive the movements of stored periods anew without reloading them: the named ones, or all that have drifted."""
+    job = _ledger_job(spark, args)
+    if args.drifted:
+        job.recompute_drifted()
+    else:
+        job.recompute(args.periods)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the stored periods whose movements no longer follow from their rows, and then the sound ones."""
+    _deliver(_ledger_job(spark, args).drift().orderBy(["drifted", "period_name"], ascending=[False, True]), args)
+
+
+def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the runs that have written to the stored ledger, latest first."""
+    _deliver(_ledger_job(spark, args).runs.history().orderBy("run", ascending=False), args)
 
 
 def _reword(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn all causes of the stored ledger into labels or into codes, for later runs too."""
-    reword_causes(_ledger_job(spark, args).ledger, labels=args.to == "labels")
+    _ledger_job(spark, args).reword(labels=args.to == "labels")
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -226,7 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", _history, sources)
     changes = command("changes", _changes, rules=False)
     changes.add_argument("--by", nargs="+", default=["login"], help="columns to compare by (default login)")
-    for options in (query, impact, history, changes, command("bridge", _bridge, sources)):
+    verify, runs = command("verify", _verify, sources, ledger), command("runs", _runs, sources, ledger)
+    for options in (query, impact, history, changes, verify, runs, command("bridge", _bridge, sources)):
         options.add_argument("--output", help="new folder to write the result to as Parquet")
 
     refresh = command("refresh", _refresh, sources, ledger)
@@ -234,7 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--periods", nargs="+", help="reload these periods, stale or not")
     scope.add_argument("--all", action="store_true", help="reload every period that has rows")
     recompute = command("recompute", _recompute, sources, ledger)
-    recompute.add_argument("--periods", nargs="+", required=True)
+    scope = recompute.add_mutually_exclusive_group(required=True)
+    scope.add_argument("--periods", nargs="+", help="recompute these periods")
+    scope.add_argument("--drifted", action="store_true", help="recompute the periods that verify finds wrong")
     nightly = command("nightly", _nightly, ["namespace"], ["target"])
     backfill = command("backfill", _backfill, sources, store)
     backfill.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)

@@ -4,7 +4,8 @@ However many periods are due, they are computed in one plan and then logged in o
 that fails anywhere leaves the log as it was, so the next run makes the same plan and redoes it,
 successors included. A run lists and reads only the folders of its periods and their predecessors.
 
-The source may be any table or view. A run's scratch tables hold no names, and go when it ends.
+The source may be any table or view. A run's scratch tables hold no names, and go when it ends. Runs that write
+take turns: one that finds another at work raises :class:`~crewledger.jobs.runs.LedgerBusy` and changes nothing.
 """
 
 import logging
@@ -20,8 +21,10 @@ from crewledger.functions.dates import local_time
 from crewledger.jobs.erasure import ErasedPeople, long_gone
 from crewledger.jobs.loading import QUARANTINE_SCHEMA
 from crewledger.jobs.refresh_log import RefreshLog
-from crewledger.jobs.settings import settled_rules
-from crewledger.plans.ledger.movements import LEDGER_SCHEMA, Movements, reset_movements
+from crewledger.jobs.runs import Run, RunJournal
+from crewledger.jobs.settings import reword_causes, settled_rules, stored_rules
+from crewledger.plans.ledger.drift import MOVEMENT_COLUMNS, movement_drift
+from crewledger.plans.ledger.movements import IDENTIFIERS, LEDGER_SCHEMA, PROFILE_COLUMNS, Movements, reset_movements
 from crewledger.plans.ledger.periods import load_months, period_names, periods_present, refresh_plan, require_periods
 from crewledger.plans.ledger.snapshots import IS_REVERSAL, Screening, in_periods
 from crewledger.sources.stores import PartitionedStore
@@ -36,7 +39,7 @@ class SourceChanged(RuntimeError):
 
 
 class LedgerRefresh:
-    """The refresh job of the ledger stored under ``root``, with its ``quarantine``, ``log`` and ``erased`` people.
+    """The refresh job of the ledger under ``root``, with its ``quarantine``, ``log``, ``runs`` and ``erased`` people.
 
     A ``ledger`` or ``log`` that is given is used instead of the one under ``root``. The first run creates them, and
     stores with the ledger those of the ``rules`` that all its periods must share; see :func:`settled_rules`.
@@ -58,13 +61,19 @@ class LedgerRefresh:
         self.ledger = ledger or PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"])
         self.quarantine = PartitionedStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, ["period_name"])
         self.log = log or RefreshLog(spark, f"{root}/refresh_log")
+        self.runs = RunJournal(spark, f"{root}/runs")
         self.erased = ErasedPeople(spark, f"{root}/erased_people", [self.ledger, self.quarantine])
 
     def refresh_stale(self, run_time: datetime) -> set[str]:
-        """Refresh the periods that their statuses and the log show to be due, and return their names."""
-        version, log = self.log.version(), held_locally(self.log.read())
-        due = period_names(refresh_plan(self.months, log, run_time, self.rules))
-        self._reload(due, version, period_names(log), run_time)
+        """Refresh the periods that their statuses and the log show to be due, and return their names.
+
+        A period whose reload was cut short is due too, even if it is closed, as its rows may not be those logged.
+        """
+        with self._run("refresh stale") as (run, rules):
+            version, log = self.log.version(), held_locally(self.log.read())
+            due = period_names(refresh_plan(self.months, log, run_time, self.rules))
+            due |= run.unfinished_loads() & period_names(self.months)
+            self._reload(run, rules, due, version, period_names(log), run_time)
         return due
 
     def refresh_all(self, run_time: datetime) -> None:
@@ -74,7 +83,8 @@ class LedgerRefresh:
     def refresh(self, periods: Collection[str], run_time: datetime) -> None:
         """Reload the named periods from the source, whatever their status, and log them as loaded at ``run_time``."""
         require_periods(periods, period_names(self.months), "an accounting month")
-        self._reload(periods, self.log.version(), period_names(self.log.read()), run_time)
+        with self._run("refresh") as (run, rules):
+            self._reload(run, rules, periods, self.log.version(), period_names(self.log.read()), run_time)
 
     def recompute(self, periods: Collection[str]) -> None:
         """Derive the movements of loaded periods anew from their stored rows, without reloading or logging.
@@ -82,18 +92,41 @@ class LedgerRefresh:
         A period without a loaded predecessor has none to derive, and keeps what its source supplied. If this is
         interrupted while it replaces the others, the next run of any kind completes it first.
         """
-        logged = period_names(self.log.read()) & period_names(self.months)
-        require_periods(periods, logged, "a loaded period")
-        with self._run() as rules:
-            if periods := period_names(in_periods(self.months, logged), "next_period_name").intersection(periods):
-                logger.info("Recomputing %s", ", ".join(sorted(periods)))
-                movements = self._compare(Screening(self._stored_snapshots(periods), self.months), periods, logged)
-                self.ledger.rewrite(self._entries(movements, rules), periods)
+        require_periods(periods, self._logged(), "a loaded period")
+        with self._run("recompute") as (run, rules):
+            self._recompute(run, rules, periods)
+
+    def drift(self) -> DataFrame:
+        """What :meth:`recompute` would change in each stored period, as :func:`movement_drift`. Nothing is changed.
+
+        Only the few columns that decide movements are read.
+        """
+        logged = self._logged()
+        periods = self._with_predecessor(logged, logged)
+        narrow = self._stored_snapshots(periods).select(*IDENTIFIERS, *PROFILE_COLUMNS)
+        movements = self._compare(Screening(narrow, self.months), periods, logged)
+        rules = stored_rules(self.ledger, self.rules)
+        derived = movements.entries(self.tables["position_statuses"], MOVEMENT_COLUMNS, rules)
+        return movement_drift(self.ledger.read(periods), derived)
+
+    def recompute_drifted(self) -> set[str]:
+        """Recompute just the periods in which :meth:`drift` finds anything, and return their names."""
+        with self._run("recompute drifted") as (run, rules):
+            drifted = period_names(self.drift().where("drifted"))
+            self._recompute(run, rules, drifted)
+        return drifted
+
+    def reword(self, *, labels: bool) -> None:
+        """Turn all stored causes into labels or into codes, for later runs too."""
+        with self.runs.turn("reword"):
+            reword_causes(self.ledger, labels=labels)
 
     def erase_leavers(self, cut_off: date) -> None:
         """Erase the names and logins of everyone gone since before ``cut_off``, now and from all later reloads."""
-        with self._run() as rules:
-            self.erased.add(long_gone(self.ledger.read(), self.tables["assignments"], cut_off, rules))
+        with self._run("erase") as (run, rules):
+            gone = long_gone(self.ledger.read(), self.tables["assignments"], cut_off, rules)
+            run.require_turn()
+            self.erased.add(gone)
 
     def rows(self) -> DataFrame:
         """The stored ledger with each period's ``loaded_at``."""
@@ -114,32 +147,51 @@ class LedgerRefresh:
         )
 
     @contextmanager
-    def _run(self) -> Iterator[Rules]:
-        """Finish what an earlier run left staged, give the rules to write under, and own the block's scratch tables."""
-        self.ledger.recover()
-        self.quarantine.recover()
-        with job_scratch(self.ledger.spark):
-            yield settled_rules(self.ledger, self.rules)
-
-    def _reload(self, periods: Collection[str], log_version: int, logged: set[str], run_time: datetime) -> None:
-        with self._run() as rules:
-            if not periods:
-                return
-            logger.info("Refreshing %s", ", ".join(sorted(periods)))
-            fresh = Screening(in_periods(self.tables["headcount_snapshots"], periods), self.months)
-            movements = self._compare(fresh, periods, logged)
-            self.log.require_version(log_version)
-            entries, _ = side_by_side(
-                self.ledger.spark,
-                lambda: self._entries(movements, rules),
-                lambda: self.quarantine.replace(self.erased.masked(fresh.rejected(movements.conflicts)), periods),
-            )
-            self.ledger.replace(entries, periods)
-            if not movements.explain_all_of(self.ledger.read(periods)):
-                raise SourceChanged("The snapshots changed during the refresh, so it is not logged; run it again")
+    def _run(self, action: str) -> Iterator[tuple[Run, Rules]]:
+        """Take the turn, finish what an earlier run left staged, settle the rules, and own the scratch tables."""
+        with self.runs.turn(action) as run, job_scratch(self.ledger.spark):
+            self.ledger.recover()
+            self.quarantine.recover()
+            yield run, settled_rules(self.ledger, self.rules)
+
+    def _reload(
+        self, run: Run, rules: Rules, periods: Collection[str], log_version: int, logged: set[str], run_time: datetime
+    ) -> None:
+        if not periods:
+            return
+        logger.info("Refreshing %s", ", ".join(sorted(periods)))
+        fresh = Screening(in_periods(self.tables["headcount_snapshots"], periods), self.months)
+        movements = self._compare(fresh, periods, logged)
+        self.log.require_version(log_version)
+        run.announce(periods, reloading=True)
+        entries, _ = side_by_side(
+            self.ledger.spark,
+            lambda: self._entries(movements, rules),
+            lambda: self.quarantine.replace(self.erased.masked(fresh.rejected(movements.conflicts)), periods),
+        )
+        run.require_turn()
+        self.ledger.replace(entries, periods)
+        if not movements.explain_all_of(self.ledger.read(periods)):
+            raise SourceChanged("The snapshots changed during the refresh, so it is not logged; run it again")
+        run.require_turn()
         loads = in_periods(self.months, periods).select("period_name", local_time(run_time).alias("loaded_at"))
         self.log.upsert(loads, log_version)
 
+    def _recompute(self, run: Run, rules: Rules, periods: Collection[str]) -> None:
+        logged = self._logged()
+        if periods := self._with_predecessor(periods, logged):
+            logger.info("Recomputing %s", ", ".join(sorted(periods)))
+            movements = self._compare(Screening(self._stored_snapshots(periods), self.months), periods, logged)
+            entries = self._entries(movements, rules)
+            run.announce(periods, reloading=False)
+            self.ledger.rewrite(entries, periods)
+
+    def _logged(self) -> set[str]:
+        return period_names(self.log.read()) & period_names(self.months)
+
+    def _with_predecessor(self, periods: Collection[str], logged: set[str]) -> set[str]:
+        return period_names(in_periods(self.months, logged), "next_period_name").intersection(periods)
+
     def _compare(self, screening: Screening, periods: Collection[str], logged: set[str]) -> Movements:
         """A predecessor that is not rebuilt too is read from the ledger, since its source may have changed unseen."""
         stored = (period_names(in_periods(self.months, periods), "prev_period_name") & logged) - set(periods)

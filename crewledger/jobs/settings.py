@@ -42,6 +42,12 @@ def settled_rules(ledger: PartitionedStore, rules: Rules) -> Rules:
     return replace(rules, **settled)
 
 
+def stored_rules(ledger: PartitionedStore, rules: Rules) -> Rules:
+    """The rules with the settings that a ledger was written under, for a reader that must change nothing."""
+    known = ledger.properties() or _shown_by_causes(ledger)
+    return replace(rules, **{name: known[name] for name in STORED_SETTINGS if name in known})
+
+
 def reword_causes(ledger: PartitionedStore, *, labels: bool) -> None:
     """Turn all causes of a ledger into labels or into codes, for later runs too. After a crash, the next finishes."""
     ledger.recover()

@@ -41,11 +41,46 @@ def folder_entries(spark: SparkSession, folder: str) -> set[str]:
     return {name for name in names if not name.startswith(("_", "."))}
 
 
-def last_written(spark: SparkSession, folder: str) -> int:
-    """When the latest Parquet file directly in a folder was written, in milliseconds; 0 if there is none."""
+def last_written(spark: SparkSession, folder: str, suffix: str = ".parquet") -> int:
+    """When the latest file of a kind directly in a folder was written, in milliseconds; 0 if there is none."""
     store, path = file_system(spark, folder)
     files = store.listStatus(path) if store.exists(path) else ()
-    return max((own.getModificationTime() for own in files if own.getPath().getName().endswith(".parquet")), default=0)
+    return max((own.getModificationTime() for own in files if own.getPath().getName().endswith(suffix)), default=0)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small JSON file; an empty one if the file is missing or has no content yet."""
+    store, hadoop_path = file_system(spark, path)
+    if not store.exists(hadoop_path):
+        return {}
+    with closing(store.open(hadoop_path)) as file:
+        return json.loads(file.readAllBytes() or "{}")
+
+
+def write_json(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:
+    """Write a small JSON file."""
+    content = json.dumps(values).encode()
+    store, hadoop_path = file_system(spark, path)
+    with closing(store.create(hadoop_path, True)) as file:
+        file.write(content)
+
+
+def create_folder(spark: SparkSession, folder: str, fill: Callable[[str], None]) -> bool:
+    """Add a folder in one step, with what ``fill`` writes to the path it is given, unless the folder exists.
+
+    Of two writers that try at once, only one is told it did. That takes a file system that renames a folder atomically.
+    """
+    pending_name = f"_pending-{uuid.uuid4().hex}"
+    pending_folder = f"{folder.rpartition('/')[0]}/{pending_name}"
+    store, pending = file_system(spark, pending_folder)
+    # Renaming onto a folder that exists either fails or moves the source inside it, where Spark does not look.
+    _, inside = file_system(spark, f"{folder}/{pending_name}")
+    try:
+        fill(pending_folder)
+        return store.rename(pending, inside.getParent()) and not store.exists(inside)
+    finally:
+        for own in (pending, inside):
+            store.delete(own, True)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -97,34 +132,15 @@ class PartitionedStore:
 
     def properties(self) -> dict[str, object]:
         """The settings that are kept with the rows."""
-        store, path = file_system(self.spark, f"{self.path}/_properties.json")
-        if not store.exists(path):
-            return {}
-        with closing(store.open(path)) as file:
-            return json.loads(file.readAllBytes() or "{}")
+        return read_json(self.spark, f"{self.path}/_properties.json")
 
     def set_properties(self, values: Mapping[str, object]) -> None:
         """Keep these settings too, as JSON."""
-        content = json.dumps({**self.properties(), **values}).encode()
-        store, path = file_system(self.spark, f"{self.path}/_properties.json")
-        with closing(store.create(path, True)) as file:
-            file.write(content)
+        write_json(self.spark, f"{self.path}/_properties.json", {**self.properties(), **values})
 
     def create(self, partition: object, rows: DataFrame) -> bool:
-        """Add a partition in one step, unless it exists. Of two writers that try at once, only one is told it did.
-
-        That takes a file system that renames a folder atomically.
-        """
-        pending_name, folder = f"_pending-{uuid.uuid4().hex}", self.folder_of(partition)
-        store, pending = file_system(self.spark, f"{self.path}/{pending_name}")
-        # Renaming onto a folder that exists either fails or moves the source inside it, where Spark does not look.
-        _, inside = file_system(self.spark, f"{folder}/{pending_name}")
-        try:
-            rows.write.parquet(f"{self.path}/{pending_name}")
-            return store.rename(pending, inside.getParent()) and not store.exists(inside)
-        finally:
-            for own in (pending, inside):
-                store.delete(own, True)
+        """Add a partition in one step, unless it exists, and tell whether this did; see :func:`create_folder`."""
+        return create_folder(self.spark, self.folder_of(partition), rows.write.parquet)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the store."""
