@@ -2,7 +2,8 @@
 
 A conversation of up to ``block_rows`` rows is gathered into one row and repaired there. A longer one is cut into such
 blocks, spread over tasks. Each reports the cheapest ways through itself, those few numbers are chained, and each block
-then unrolls its own part of the best repair. The results are the same either way, and no text goes to the editor.
+then unrolls its own part of the best repair. Over ``section_blocks`` blocks are chained section by section, and those
+likewise, so no task plans for more. The results are the same either way, and no text goes to the editor.
 """
 
 import hashlib
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.llm import role_edits
-from crewledger.llm.expressions import WORD, let
+from crewledger.llm.expressions import LARGEST_ID, WORD, let
 from crewledger.llm.frames import look_up, with_fields, without
 from crewledger.llm.role_edits import BLANK, DUPLICATE, FAULTS, TRUNCATED, Costs, Crossing, Editor
 from crewledger.llm.workers import prepared
@@ -24,16 +25,20 @@ from crewledger.operators.joins import broadcast_if_small, skew_join
 from crewledger.sources.workspace import scratch_table
 
 BLOCK_ROWS = 256
+SECTION_BLOCKS = 4096
 LEGAL_NEIGHBOURS = ("su", "ua", "au")
 
 _FINISHED = r"[.!?][\x20\x09-\x0D]*+\z"
 _EDITS = "array<struct<letter: string, row: int, role: string, cost: long>>"
 _CROSSINGS = "array<struct<entry: int, exit: int, cost: long, turns: long>>"
 _BOUNDS = "block long, entry int, exit int, first_turn long"
+_END_TO_END = ("0 AS entry", "int(NULL) AS exit", "0L AS first_turn")
 _FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 
 
-def plan_repairs(turns: DataFrame, costs: Costs = Costs(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def plan_repairs(
+    turns: DataFrame, costs: Costs = Costs(), block_rows: int = BLOCK_ROWS, section_blocks: int = SECTION_BLOCKS
+) -> DataFrame:
     """The cheapest repair of each conversation in ``conv_id, turn, role, text``, for the two functions below.
 
     Rows are taken by turn, nulls first, and ties by role and then text. Each has its first fault of: *blank*, only
@@ -44,13 +49,16 @@ def plan_repairs(turns: DataFrame, costs: Costs = Costs(), block_rows: int = BLO
     A null role or text is one space, and rows with a null ``conv_id`` are one conversation. A repeated row is a
     duplicate, a very long text is kept whole, other columns are ignored, and an empty table has no repairs.
     """
+    if block_rows < 1 or section_blocks < 2:
+        raise ValueError("A block needs one row or more, and a section two blocks or more")
     spaced = (F.coalesce(F.make_valid_utf8(name), F.lit(" ")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long"), *spaced)
     sizes = rows.groupBy("conv_id").count()
     long_ones, key = broadcast_if_small(sizes.where(F.col("count") > block_rows)), {"conv_id": F.col("conv_id")}
     blocks = _whole(without(rows, long_ones, key))
     if not long_ones.isEmpty():
-        blocks = blocks.unionByName(_split(look_up(rows, long_ones, key, "long", "left_semi"), costs, block_rows))
+        long_rows = look_up(rows, long_ones, key, "long", "left_semi")
+        blocks = blocks.unionByName(_split(long_rows, costs, block_rows, section_blocks))
     edit = _editing(rows, costs, _EDITS, lambda editor, symbols, own: editor.edits(symbols, own["entry"], own["exit"]))
     return blocks.withColumn("edits", edit("entry", "exit")).drop("entry", "exit")
 
@@ -147,10 +155,10 @@ def _whole(rows: DataFrame) -> DataFrame:
 
     gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"))
     faulted = with_fields(gathered, F.struct(let(F.transform("rows", said), judged).alias("rows")))
-    return faulted.selectExpr("*", "bigint(NULL) AS block", "0 AS entry", "int(NULL) AS exit", "0L AS first_turn")
+    return faulted.selectExpr("*", "bigint(NULL) AS block", *_END_TO_END)
 
 
-def _split(rows: DataFrame, costs: Costs, block_rows: int) -> DataFrame:
+def _split(rows: DataFrame, costs: Costs, block_rows: int, section_blocks: int) -> DataFrame:
     """Conversations as numbered blocks, each with the states in which the best repair enters and leaves it."""
     ordered = rows.repartitionByRange("conv_id", "turn", "role", F.substring("text", 1, 64))
     in_order = ordered.sortWithinPartitions(*rows.columns).withColumn("place", F.monotonically_increasing_id())
@@ -164,23 +172,49 @@ def _split(rows: DataFrame, costs: Costs, block_rows: int) -> DataFrame:
         .agg(F.min("place").alias("block"), F.collect_list(F.struct("place", row.alias("row"))).alias("rows"))
         .select("conv_id", "block", F.sort_array("rows")["row"].alias("rows"))
     )
+    crossings = _editing(rows, costs, _CROSSINGS, lambda editor, symbols, _: editor.crossings(symbols))
+    summaries = blocks.select("conv_id", "block", crossings().alias("crossings"))
+    return blocks.join(_bounds(summaries, costs, block_rows, section_blocks), "block")
+
+
+def _bounds(summaries: DataFrame, costs: Costs, block_span: int, section_blocks: int) -> DataFrame:
+    """Where the best repair enters and leaves each block, whose rows lie within ``block_span`` places.
 
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("block")
-        ways = [[Crossing(**way) for way in block] for block in summaries["crossings"].to_pylist()]
-        *chosen, _ = role_edits.chain_blocks([*ways, role_edits.closings(Editor(costs))])
+    A section is summed up like a block and named after its first, which so learns where the section's chain begins.
+    """
+
+    def in_order(own: pa.Table) -> tuple[pa.Table, list[list[Crossing]]]:
+        own = own.sort_by("block")
+        return own, [[Crossing(**way) for way in block] for block in own["crossings"].to_pylist()]
+
+    def sum_up(section: pa.Table) -> pa.Table:
+        section, ways = in_order(section)
+        crossings = pa.array([role_edits.section_crossings(ways)], section["crossings"].type)
+        return section.select(["conv_id", "block"]).slice(0, 1).append_column("crossings", crossings)
+
+    def chain(section: pa.Table) -> pa.Table:
+        section, ways = in_order(section)
+        entry, exit_state, first_turn = (section[name][0].as_py() for name in ("entry", "exit", "first_turn"))
+        if exit_state is None:
+            *chosen, _ = role_edits.chain_blocks([*ways, role_edits.closings(Editor(costs))], entry)
+        else:
+            chosen = role_edits.chain_blocks(ways, entry, exit_state)
         return pa.table(
             {
-                "block": summaries["block"],
+                "block": section["block"],
                 "entry": pa.array([own.entry for own in chosen], pa.int32()),
-                "exit": pa.array([*(own.exit for own in chosen[:-1]), None], pa.int32()),
-                "first_turn": list(accumulate((own.turns for own in chosen[:-1]), initial=0)),
+                "exit": pa.array([*(own.exit for own in chosen[:-1]), exit_state], pa.int32()),
+                "first_turn": list(accumulate((own.turns for own in chosen[:-1]), initial=first_turn)),
             }
         )
 
-    crossings = _editing(rows, costs, _CROSSINGS, lambda editor, symbols, _: editor.crossings(symbols))
-    summaries = blocks.select("conv_id", "block", crossings().alias("crossings"))
-    return blocks.join(summaries.groupBy("conv_id").applyInArrow(chain, _BOUNDS), "block")
+    if summaries.groupBy("conv_id").count().where(F.col("count") > section_blocks).isEmpty():
+        return summaries.selectExpr("*", *_END_TO_END).groupBy("conv_id").applyInArrow(chain, _BOUNDS)
+    span = min(block_span * section_blocks, LARGEST_ID)
+    placed = scratch_table(summaries.selectExpr("*", f"block div {span:d} AS section"))
+    sections = scratch_table(placed.groupBy("conv_id", "section").applyInArrow(sum_up, placed.drop("section").schema))
+    begun = placed.join(_bounds(sections, costs, span, section_blocks), "block", "left")
+    return begun.groupBy("conv_id", "section").applyInArrow(chain, _BOUNDS)
 
 
 def _joined(blocks: DataFrame, like: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ cached binary powers of that matrix. The choices are then unrolled from the fron
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import groupby
+from itertools import groupby, product
 from math import inf
 from operator import add
 from typing import NamedTuple
@@ -19,6 +19,9 @@ TRANSITIONS = ({"s": 1, "u": 2}, {"u": 2}, {"a": 3}, {"u": 2})
 ACCEPTING = (0, 3)
 STATES = range(len(TRANSITIONS))
 
+# Where the crossings that close a conversation all lead.
+CLOSED = ACCEPTING[-1]
+
 # The one role that each state lets an edit write.
 DUE_ROLES = ("user", "user", "assistant", "user")
 
@@ -150,27 +153,38 @@ class Editor:
         return to_go
 
 
-def chain_blocks(blocks: Sequence[Sequence[Crossing]]) -> list[Crossing]:
-    """Of the :meth:`Editor.crossings` of each block of a conversation, the one on its best repair.
+def chain_blocks(blocks: Sequence[Sequence[Crossing]], entry: int = 0, exit_state: int = CLOSED) -> list[Crossing]:
+    """Of the :meth:`Editor.crossings` of consecutive blocks, the one of each on the best way between two states.
 
-    ``blocks`` ends with the crossings that close the conversation. Those of one block take the same rows, so the
-    letters of none begin another's, and the first cheapest in each block give the first letters overall.
+    The crossings of one block take the same rows, so the letters of none begin another's, and the first cheapest in
+    each block give the first letters overall. For a whole conversation, ``blocks`` ends with :func:`closings`.
     """
-    to_go = [_only(*ACCEPTING)]
+    to_go = [_only(exit_state)]
     for block in reversed(blocks):
         ways = ([own.cost + to_go[-1][own.exit] for own in block if own.entry == state] for state in STATES)
         to_go.append(tuple(min(costs, default=inf) for costs in ways))
-    chosen, state = [], 0
+    chosen, state = [], entry
     for block, after in zip(blocks, reversed(to_go[:-1])):
         chosen.append(min((own for own in block if own.entry == state), key=lambda own: own.cost + after[own.exit]))
         state = chosen[-1].exit
     return chosen
 
 
+def section_crossings(blocks: Sequence[Sequence[Crossing]]) -> list[Crossing]:
+    """The crossings of consecutive blocks taken as one. Those from the same state are in the order of their letters."""
+    found = []
+    for entry, exit_state in product(STATES, STATES):
+        chosen = chain_blocks(blocks, entry, exit_state)
+        if chosen[-1].exit == exit_state:
+            whole = Crossing(entry, exit_state, sum(own.cost for own in chosen), sum(own.turns for own in chosen))
+            found.append(([block.index(own) for block, own in zip(blocks, chosen)], whole))
+    return [crossing for _, crossing in sorted(found)]
+
+
 def closings(editor: Editor) -> list[Crossing]:
     """The crossings of no rows that end a conversation from each state."""
     endings = ((state, editor.edits([], state)) for state in STATES)
-    return [Crossing(state, ACCEPTING[-1], sum(edit.cost for edit in edits), len(edits)) for state, edits in endings]
+    return [Crossing(state, CLOSED, sum(edit.cost for edit in edits), len(edits)) for state, edits in endings]
 
 
 def _canonical(symbol: Symbol) -> Symbol:
