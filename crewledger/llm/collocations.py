@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crewledger.llm import lots
 from crewledger.llm.heavy_hitters import Summary
 from crewledger.llm.lots import Lot
+from crewledger.llm.packing import pack_keys, pack_lines, unpack_counts, unpack_keys, unpack_lines
 from crewledger.operators.joins import skew_join
 from crewledger.sources.workspace import scratch_table
 
@@ -37,9 +38,7 @@ _HEATS = (4096, 16, 1)
 # A spelled phrase takes about as much memory as this many fingerprints.
 _PHRASE_MASS = 4
 
-_TALLIES = pa.schema(
-    [("kind", pa.string()), ("part", pa.int32()), ("keys", pa.list_(pa.string())), ("counts", pa.list_(pa.int32()))]
-)
+_TALLIES = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -87,11 +86,12 @@ def frequent_phrases(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFr
     stored = lots.store_lots(docs, F.lit(None), language, BREAKS, rule.lot_bytes)
     n_parts = (stored.agg(F.sum("n_words")).first()[0] or 0) * rule.max_words // rule.part_mass + 1
     deal = partial(_deal, max_words=rule.max_words, n_parts=n_parts)
-    survivors = lots.exchange(stored, deal, "int", _sifter(rule.min_count), "lot long, part int, keys array<int>")
-    n_tallies = (survivors.agg(F.sum(F.size("keys"))).first()[0] or 0) * _PHRASE_MASS // rule.part_mass + 1
+    survivors = lots.exchange(stored, deal, n_parts, _sifter(rule.min_count), "lot long, part int, keys binary")
+    n_survivors = (survivors.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // np.dtype(np.uint32).itemsize
+    n_tallies = n_survivors * _PHRASE_MASS // rule.part_mass + 1
     spell = partial(_count_survivors, max_words=rule.max_words, n_parts=n_parts, n_tallies=n_tallies)
-    tallies = lots.with_answers(stored, survivors, spell, _TALLIES).groupBy("part")
-    frequent = tallies.applyInArrow(_adder(rule.min_count), "lang string, phrase string, count long")
+    tallies = lots.spread(lots.with_answers(stored, survivors, n_parts, spell, _TALLIES), "part", n_tallies)
+    frequent = tallies.groupBy("part").applyInArrow(_adder(rule.min_count), "lang string, phrase string, count long")
     sizes = stored.groupBy(F.col("kind").alias("lang")).agg(F.sum("n_words").alias("n"))
     return scratch_table(skew_join(frequent, sizes, ["lang"]))
 
@@ -116,21 +116,21 @@ def _deal(lot: Lot, max_words: int, n_parts: int) -> pa.RecordBatch:
         keys = lots.extended(keys[goes_on], lot.hashes[starts + before])
         cells.append(_cells(keys, n_parts))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return lot.parcels(cells >> 32, cells.astype(np.int32), counts)
+    return lot.parcels(cells >> 32, cells.astype(np.uint32), counts)
 
 
 def _sifter(threshold: int) -> Callable[[pa.Table], pa.Table]:
     def sift(parcels: pa.Table) -> pa.Table:
         """Merge a hash partition's parcels into its summary, and tell each lot which of its keys survive."""
-        keys, counts = lots.flattened(parcels["keys"]), lots.flattened(parcels["counts"])
+        (offsets, keys), counts = unpack_keys(parcels["keys"], np.uint32), unpack_counts(parcels["counts"])
         capacity = CAPACITY_FACTOR * int(counts.sum()) // threshold + 1
         summary = Summary(keys[:0], counts[:0])
         for start in range(0, len(keys), capacity):
             some = slice(start, start + capacity)
             summary = summary.merged(Summary(keys[some], counts[some]), capacity)
         survives = pc.is_in(keys, pa.array(summary.reaching(threshold))).to_numpy(zero_copy_only=False)
-        offsets = np.append(0, np.cumsum(survives))[lots.offsets_of(parcels["keys"])]
-        answers = parcels.select(["lot", "part"]).append_column("keys", lots.as_lists(offsets, keys[survives]))
+        offsets = np.append(0, np.cumsum(survives))[offsets]
+        answers = parcels.select(["lot", "part"]).append_column("keys", pack_keys(offsets, keys[survives]))
         return answers.filter(np.diff(offsets) > 0)
 
     return sift
@@ -141,8 +141,8 @@ def _count_survivors(lot: Lot, answers: pa.Table, max_words: int, n_parts: int,
 
     A frequent phrase starts with a frequent one, so only survivors are extended.
     """
-    parts = np.repeat(answers["part"].to_numpy().astype(np.int64), np.diff(lots.offsets_of(answers["keys"])))
-    surviving = pa.array(parts << 32 | lots.flattened(answers["keys"]).view(np.uint32))
+    offsets, fingerprints = unpack_keys(answers["keys"], np.uint32)
+    surviving = pa.array(np.repeat(answers["part"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | fingerprints)
     words = pa.array(lot.words, pa.binary())
     starts, keys = _first_words(lot)
     phrase_nr, found = np.zeros(len(starts), np.int64), []
@@ -158,15 +158,16 @@ def _count_survivors(lot: Lot, answers: pa.Table, max_words: int, n_parts: int,
         starts, phrase_nr = starts[goes_on], phrase_nr[goes_on]
         keys = lots.extended(keys[goes_on], lot.hashes[starts + length])
     dealt = pa.concat_tables(found).sort_by("part")
-    parcels = lot.parcels(dealt["part"].to_numpy(), dealt["phrase"].combine_chunks(), dealt["count"].to_numpy())
-    return pa.table(parcels).select(_TALLIES.names)
+    parts, phrases, counts = (column.combine_chunks() for column in dealt.columns)
+    return pa.table(lot.parcels(parts.to_numpy(), phrases, counts.to_numpy(), pack_lines)).select(_TALLIES.names)
 
 
 def _adder(threshold: int) -> Callable[[pa.Table], pa.Table]:
     def add_up(parcels: pa.Table) -> pa.Table:
         """The phrases of a hash partition whose counts in all lots together reach the threshold."""
-        parcel_nr = np.repeat(np.arange(len(parcels)), np.diff(lots.offsets_of(parcels["keys"])))
-        columns = [parcels["kind"].take(parcel_nr), *(pc.list_flatten(parcels[name]) for name in ("keys", "counts"))]
+        offsets, spelled = unpack_lines(parcels["keys"])
+        parcel_nr = np.repeat(np.arange(len(parcels)), np.diff(offsets))
+        columns = [parcels["kind"].take(parcel_nr), spelled.cast(pa.string()), unpack_counts(parcels["counts"])]
         phrases = pa.table(columns, ["lang", "phrase", "count"]).group_by(["lang", "phrase"], use_threads=False)
         totals = phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
         return totals.filter(pc.greater_equal(totals["count"], threshold))

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.expressions import valid_text
+from crewledger.llm.packing import pack_counts, pack_keys
 from crewledger.llm.workers import bound_batches
 from crewledger.sources.workspace import releasing_shuffles, scratch_table
 
 LOT_BYTES = 8 * 1024 * 1024
 
+# A hash partition takes 5 to 10 MB of parcels, and a task about this many of them, one at a time.
+PARTS_PER_TASK = 16
+
 # The token that ends a text or a piece of it. No valid UTF-8 holds this byte.
 END = b"\xff"
 
@@ -36,7 +40,7 @@ _LOTS = pa.schema(
         ("tokens", pa.binary()),
     ]
 )
-_PARCELS = "lot long, kind string, part int, keys array<{}>, counts array<int>"
+_PARCELS = "lot long, kind string, part int, keys binary, counts binary"
 
 # What a row costs a lot apart from its text, so that a run of empty texts fills one too.
 _ROW_BYTES = 64
@@ -64,7 +68,9 @@ class Lot:
         """A 64-bit hash of each token."""
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))[self.tokens]
 
-    def parcels(self, parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def parcels(
+        self, parts: np.ndarray, keys: np.ndarray | pa.Array, counts: np.ndarray, pack: Callable = pack_keys
+    ) -> pa.RecordBatch:
         """A parcel for each hash partition among ``parts``, which ascend and give the partition of each key."""
         starts = np.flatnonzero(np.diff(parts, prepend=-1))
         offsets = np.append(starts, len(parts))
@@ -73,8 +79,8 @@ class Lot:
                 "lot": np.full(len(starts), self.id),
                 "kind": pa.repeat(self.kind, len(starts)),
                 "part": parts[starts].astype(np.int32),
-                "keys": as_lists(offsets, keys),
-                "counts": as_lists(offsets, counts.astype(np.int32)),
+                "keys": pack(offsets, keys),
+                "counts": pack_counts(offsets, counts),
             }
         )
 
@@ -111,7 +117,7 @@ def store_lots(docs: DataFrame, doc_id: Column, kind: Column, breaks: bytes, lot
 def exchange(
     lots: DataFrame,
     deal: Callable[[Lot], pa.RecordBatch],
-    key_type: str,
+    n_parts: int,
     answer: Callable[[pa.Table], pa.Table],
     answer_schema: str,
 ) -> DataFrame:
@@ -120,13 +126,14 @@ def exchange(
     def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (deal(Lot(row)) for batch in batches for row in batch.to_pylist())
 
-    answers = lots.mapInArrow(deal_all, _PARCELS.format(key_type)).groupBy("part").applyInArrow(answer, answer_schema)
+    parcels = spread(lots.mapInArrow(deal_all, _PARCELS), "part", n_parts)
+    answers = parcels.groupBy("part").applyInArrow(answer, answer_schema)
     with releasing_shuffles(lots.sparkSession):
         return scratch_table(answers, _LARGE_ROWS)
 
 
 def with_answers(
-    lots: DataFrame, answers: DataFrame, finish: Callable[[Lot, pa.Table], pa.Table], schema: pa.Schema
+    lots: DataFrame, answers: DataFrame, n_parts: int, finish: Callable[[Lot, pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
     """The rows that ``finish`` makes of each lot and its answers, in partition order. Unanswered lots give none."""
 
@@ -135,7 +142,18 @@ def with_answers(
             return schema.empty_table()
         return finish(Lot(*lot.to_pylist()), own.sort_by("part")).cast(schema)
 
-    return lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(meet, from_arrow_schema(schema))
+    by_lot, answers_by_lot = (spread(rows, "lot", n_parts).groupBy("lot") for rows in (lots, answers))
+    return by_lot.cogroup(answers_by_lot).applyInArrow(meet, from_arrow_schema(schema))
+
+
+def spread(rows: DataFrame, key: str, n_parts: int) -> DataFrame:
+    """Rows about as heavy as ``n_parts`` hash partitions, ready to be grouped by ``key`` in tasks of bounded size.
+
+    Adaptive execution merges small tasks but never adds any to a grouping, so a large corpus must ask for them.
+    """
+    tasks = n_parts // PARTS_PER_TASK
+    has_enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows if has_enough else rows.repartition(tasks, key)
 
 
 def extended(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -148,16 +166,6 @@ def part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
 
 
-def flattened(lists: pa.ChunkedArray) -> np.ndarray:
-    """The items of all lists, one after another."""
-    return pc.list_flatten(lists).to_numpy()
-
-
-def offsets_of(lists: pa.ChunkedArray) -> np.ndarray:
-    """Where each list starts among the :func:`flattened` items, and where the last ends."""
-    return np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
-
-
 def as_lists(offsets: np.ndarray, items: np.ndarray) -> pa.ListArray:
     """The items between each offset and the next."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), items)

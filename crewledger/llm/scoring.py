@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm import lots
 from crewledger.llm.lots import Lot
+from crewledger.llm.packing import pack_counts, unpack_counts, unpack_keys
 
 # The kinds of lot: training texts that stay in the counts or are deleted for fitting, and texts that are only scored.
 RETAINED, DELETED, UNSEEN = "retained", "deleted", "unseen"
@@ -38,7 +39,7 @@ _CELL_BITS = 9
 _NEVER = 2**_CELL_BITS - 1
 _START = np.uint64(0x243F6A8885A308D3)
 
-_COUNTS = "lot long, kind string, part int, seen array<long>, deleted array<long>, types long, retained_types long"
+_COUNTS = "lot long, kind string, part int, seen binary, deleted binary, types long, retained_types long"
 _CELLS = pa.schema([("bucket", pa.int64()), ("cell", pa.int64()), ("tokens", pa.int64())])
 _SCORES = pa.schema(
     [
@@ -94,11 +95,11 @@ class CorpusModel:
         self._order = settings.order
         self._lots = lots.store_lots(docs, F.col("doc_id"), kind, b"", settings.lot_bytes)
         by_kind = self._lots.groupBy("kind").agg(F.expr("sum(n_words + n_ends)"), F.sum("n_ends")).collect()
-        n_parts = sum(tokens for _, tokens, _ in by_kind) // settings.part_tokens + 1
+        self._n_parts = sum(tokens for _, tokens, _ in by_kind) // settings.part_tokens + 1
 
         def counted(order: int) -> DataFrame:
-            deal = partial(_deal, order=order, n_parts=n_parts)
-            return lots.exchange(self._lots, deal, "long", _add_up, _COUNTS).withColumn("order", F.lit(order))
+            deal = partial(_deal, order=order, n_parts=self._n_parts)
+            return lots.exchange(self._lots, deal, self._n_parts, _add_up, _COUNTS).withColumn("order", F.lit(order))
 
         def totals(types: int | None, *kinds: str) -> Totals:
             own = [row for row in by_kind if row.kind in kinds]
@@ -119,7 +120,8 @@ class CorpusModel:
         """
         deleted, order = F.col("kind") == DELETED, self._order
         count_cells = partial(_held_out_cells, order=order, totals=self._retained)
-        cells = lots.with_answers(self._lots.where(deleted), self._counts.where(deleted), count_cells, _CELLS)
+        held_out, answers = self._lots.where(deleted), self._counts.where(deleted)
+        cells = lots.with_answers(held_out, answers, self._n_parts, count_cells, _CELLS)
         buckets = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens")).groupBy("bucket")
         fitted = dict(buckets.applyInArrow(_fitter(order), "bucket long, weights array<double>").collect())
         weights = np.zeros((order + 1, _LEVELS, order + 1))
@@ -137,7 +139,7 @@ class CorpusModel:
         type, so without any training text both scores are 0.
         """
         score = partial(_scored, order=self._order, totals=self.totals, weights=self.weights)
-        scored = lots.with_answers(self._lots, self._counts, score, _SCORES)
+        scored = lots.with_answers(self._lots, self._counts, self._n_parts, score, _SCORES)
         return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
@@ -166,21 +168,21 @@ def _keys(lot: Lot, order: int) -> np.ndarray:
 
 def _deal(lot: Lot, order: int, n_parts: int) -> pa.RecordBatch:
     keys, counts = np.unique(_keys(lot, order), return_counts=True)
-    return lot.parcels(lots.part_of(keys, n_parts), keys.view(np.int64), counts * (lot.kind != UNSEEN))
+    return lot.parcels(lots.part_of(keys, n_parts), keys, counts * (lot.kind != UNSEEN))
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
     """Tell each parcel how often training has ``seen`` its keys, and a deleted one how much of that was ``deleted``."""
-    offsets, counts = lots.offsets_of(parcels["keys"]), lots.flattened(parcels["counts"])
-    _, key_nr = np.unique(lots.flattened(parcels["keys"]), return_inverse=True)
+    (offsets, keys), counts = unpack_keys(parcels["keys"], np.uint64), unpack_counts(parcels["counts"])
+    _, key_nr = np.unique(keys, return_inverse=True)
     in_deleted = np.repeat(pc.equal(parcels["kind"], DELETED).to_numpy(), np.diff(offsets))
     seen, deleted = (np.bincount(key_nr, own).astype(np.int64) for own in (counts, counts * in_deleted))
     once = np.arange(parcels.num_rows) == 0
     return pa.table(
         {
             **{name: parcels[name] for name in ("lot", "kind", "part")},
-            "seen": lots.as_lists(offsets, seen[key_nr]),
-            "deleted": lots.as_lists(np.append(0, np.cumsum(in_deleted))[offsets], deleted[key_nr[in_deleted]]),
+            "seen": pack_counts(offsets, seen[key_nr]),
+            "deleted": pack_counts(np.append(0, np.cumsum(in_deleted))[offsets], deleted[key_nr[in_deleted]]),
             "types": once * np.count_nonzero(seen),
             "retained_types": once * np.count_nonzero(seen - deleted),
         }
@@ -192,7 +194,7 @@ def _token_counts(lot: Lot, answers: pa.Table, order: int, *, retained: bool = F
     counts = []
     for length in range(1, order + 1):
         own = answers.filter(pc.equal(answers["order"], length))
-        seen = lots.flattened(own["seen"]) - (lots.flattened(own["deleted"]) if retained else 0)
+        seen = unpack_counts(own["seen"]) - (unpack_counts(own["deleted"]) if retained else 0)
         counts.append(seen[np.unique(_keys(lot, length), return_inverse=True)[1]])
     return counts
 
