@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -12,12 +13,23 @@ from pyspark.sql import functions as F
 # Each of the solver's many passes is a job, so tasks are given enough rows to be worth starting.
 CELLS_PER_TASK = 500_000
 
+# The driver holds the model and sends it to every task. A value of a trait takes its text and this much beside it.
+MODEL_BYTES = 64 * 1024 * 1024
+BYTES_PER_COEFFICIENT = 32
+
 _EVERY_VALUE = 2**31 - 1
 _SOLVER = {"weightCol": "weight", "maxIter": 300, "tol": 1e-9}
 
 
 def fit_and_predict(
-    examples: DataFrame, subjects: DataFrame, traits: Sequence[str], *, family: str, shrinkage: float, default: float
+    examples: DataFrame,
+    subjects: DataFrame,
+    traits: Sequence[str],
+    *,
+    family: str,
+    shrinkage: float,
+    default: float,
+    model_bytes: int = MODEL_BYTES,
 ) -> DataFrame:
     """Learn ``label`` from the traits of ``examples``, and add a ``prediction`` to every subject.
 
@@ -26,17 +38,24 @@ def fit_and_predict(
     seen in training adds nothing. Features are sparse and fitted by L-BFGS, so memory grows with the
     number of values and not its square. Examples with equal traits are merged first, which leaves the
     fit unchanged. Without any example the prediction is ``default``.
+
+    The values are measured before they are gathered. If they would exceed ``model_bytes``, they are
+    hashed to as many coefficients as fit instead, and so some, seen or not, share one.
     """
     tokens = F.array(*(F.expr(f"concat_ws('=', '{name}', string({name}))") for name in traits)).alias("tokens")
     exact_mean = F.expr("double(avg(CAST(label AS DECIMAL(24,12)))) AS label")
     cells = examples.groupBy(tokens).agg(exact_mean, F.expr("double(count(*)) AS weight"))
-    lowest, highest, count = cells.selectExpr("min(label)", "max(label)", "count(*)").first()
+    values_size = " + ".join(
+        f"approx_count_distinct(tokens[{place}]) * (max(octet_length(tokens[{place}])) + {BYTES_PER_COEFFICIENT})"
+        for place in range(len(traits))
+    )
+    lowest, highest, count, size = cells.selectExpr("min(label)", "max(label)", "count(*)", values_size).first()
     if lowest == highest:
         return subjects.withColumn("prediction", F.lit(default if lowest is None else lowest))
 
     cells = cells.repartition(1 + count // CELLS_PER_TASK, "tokens").sortWithinPartitions("tokens").persist()
     try:
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
+        encoder = _encoder(cells, size, model_bytes)
         predict = {"gaussian": _linear, "binomial": _logistic}[family]
         scored = predict(encoder.transform(cells), encoder.transform(subjects.select("*", tokens)), shrinkage)
     finally:
@@ -44,6 +63,12 @@ def fit_and_predict(
     return scored.select(*subjects.columns, "prediction")
 
 
+def _encoder(cells: DataFrame, values_size: int, model_bytes: int) -> Transformer:
+    if values_size > model_bytes:
+        return HashingTF(inputCol="tokens", outputCol="features", numFeatures=model_bytes // BYTES_PER_COEFFICIENT)
+    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
+
+
 def _linear(cells: DataFrame, subjects: DataFrame, shrinkage: float) -> DataFrame:
     return LinearRegression(solver="l-bfgs", regParam=shrinkage, **_SOLVER).fit(cells).transform(subjects)
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from crewledger.plans.compensation.report import INCOME_PARTS
-from crewledger.plans.models import queries, segments
+from crewledger.plans.models import queries, regression, segments
 from crewledger.plans.pay.queries import approx_payment_quantiles
 from crewledger.plans.workforce.queries import approx_people_by_unit
 from tests.building import assignment, frame, months_from, payment, salary, snapshot, write_sources
@@ -136,3 +136,11 @@ def test_quantile_estimates_are_amounts_of_nearly_the_right_rank(spark, tmp_path
         amounts = sorted(groups[row.element_group_name_ru])
         for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
             assert estimate in amounts[int((share - 0.002) * len(amounts)) : math.ceil((share + 0.002) * len(amounts))]
+
+
+def test_values_too_large_to_gather_are_hashed_and_still_learned(spark, monkeypatch):
+    monkeypatch.delattr(regression, "CountVectorizer")
+    jobs = spark.range(200).selectExpr("repeat('x', 5000) || id % 10 AS job", "double(id % 10) AS label")
+    settings = {"family": "gaussian", "shrinkage": 1e-6, "default": 0.0, "model_bytes": 32_768}
+    scored = regression.fit_and_predict(jobs, jobs, ["job"], **settings)
+    assert scored.where("abs(prediction - label) < 0.01").count() == 200
