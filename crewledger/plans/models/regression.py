@@ -1,10 +1,9 @@
-"""Linear and logistic models over categorical traits with any number of values."""
+"""Linear and logistic models over categorical traits, with a coefficient for every value."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 # Each of the solver's many passes is a job, so tasks are given enough rows to be worth starting.
 CELLS_PER_TASK = 500_000
 
-# The driver holds the model and sends it to every task. A value of a trait takes its text and this much beside it.
+# The driver holds the model and sends it to every task. A value of a trait is there as a 64-bit digest.
 MODEL_BYTES = 64 * 1024 * 1024
-BYTES_PER_COEFFICIENT = 32
+BYTES_PER_VALUE = 32
 
 _EVERY_VALUE = 2**31 - 1
 _SOLVER = {"weightCol": "weight", "maxIter": 300, "tol": 1e-9}
@@ -39,23 +38,22 @@ def fit_and_predict(
     number of values and not its square. Examples with equal traits are merged first, which leaves the
     fit unchanged. Without any example the prediction is ``default``.
 
-    The values are measured before they are gathered. If they would exceed ``model_bytes``, they are
-    hashed to as many coefficients as fit instead, and so some, seen or not, share one.
+    Values are told apart by a digest, so no text reaches the driver, and are counted before they are
+    gathered. A model that would exceed ``model_bytes`` raises ``ValueError``; no value is ever merged or dropped.
     """
-    tokens = F.array(*(F.expr(f"concat_ws('=', '{name}', string({name}))") for name in traits)).alias("tokens")
+    tokens = F.array(*(F.expr(f"hex(xxhash64('{name}', string({name})))") for name in traits)).alias("tokens")
     exact_mean = F.expr("double(avg(CAST(label AS DECIMAL(24,12)))) AS label")
     cells = examples.groupBy(tokens).agg(exact_mean, F.expr("double(count(*)) AS weight"))
-    values_size = " + ".join(
-        f"approx_count_distinct(tokens[{place}]) * (max(octet_length(tokens[{place}])) + {BYTES_PER_COEFFICIENT})"
-        for place in range(len(traits))
-    )
-    lowest, highest, count, size = cells.selectExpr("min(label)", "max(label)", "count(*)", values_size).first()
+    distinct = " + ".join(f"approx_count_distinct(tokens[{place}])" for place in range(len(traits)))
+    lowest, highest, count, values = cells.selectExpr("min(label)", "max(label)", "count(*)", distinct).first()
     if lowest == highest:
         return subjects.withColumn("prediction", F.lit(default if lowest is None else lowest))
+    if values * BYTES_PER_VALUE > model_bytes:
+        raise ValueError(f"The traits have about {values} values, too many for a model of {model_bytes} bytes")
 
     cells = cells.repartition(1 + count // CELLS_PER_TASK, "tokens").sortWithinPartitions("tokens").persist()
     try:
-        encoder = _encoder(cells, size, model_bytes)
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
         predict = {"gaussian": _linear, "binomial": _logistic}[family]
         scored = predict(encoder.transform(cells), encoder.transform(subjects.select("*", tokens)), shrinkage)
     finally:
@@ -63,12 +61,6 @@ def fit_and_predict(
     return scored.select(*subjects.columns, "prediction")
 
 
-def _encoder(cells: DataFrame, values_size: int, model_bytes: int) -> Transformer:
-    if values_size > model_bytes:
-        return HashingTF(inputCol="tokens", outputCol="features", numFeatures=model_bytes // BYTES_PER_COEFFICIENT)
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
-
-
 def _linear(cells: DataFrame, subjects: DataFrame, shrinkage: float) -> DataFrame:
     return LinearRegression(solver="l-bfgs", regParam=shrinkage, **_SOLVER).fit(cells).transform(subjects)
 

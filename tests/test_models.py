@@ -6,6 +6,8 @@ import statistics
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+
 from crewledger.plans.compensation.report import INCOME_PARTS
 from crewledger.plans.models import queries, regression, segments
 from crewledger.plans.pay.queries import approx_payment_quantiles
@@ -138,9 +140,19 @@ def test_quantile_estimates_are_amounts_of_nearly_the_right_rank(spark, tmp_path
             assert estimate in amounts[int((share - 0.002) * len(amounts)) : math.ceil((share + 0.002) * len(amounts))]
 
 
-def test_values_too_large_to_gather_are_hashed_and_still_learned(spark, monkeypatch):
-    monkeypatch.delattr(regression, "CountVectorizer")
+def test_values_too_large_to_gather_are_learned_by_their_digests(spark, monkeypatch):
+    models, fit = [], regression.CountVectorizer.fit
+    monkeypatch.setattr(regression.CountVectorizer, "fit", lambda *given: models.append(fit(*given)) or models[-1])
     jobs = spark.range(200).selectExpr("repeat('x', 5000) || id % 10 AS job", "double(id % 10) AS label")
     settings = {"family": "gaussian", "shrinkage": 1e-6, "default": 0.0, "model_bytes": 32_768}
     scored = regression.fit_and_predict(jobs, jobs, ["job"], **settings)
     assert scored.where("abs(prediction - label) < 0.01").count() == 200
+    assert len(models[0].vocabulary) == 10 and max(map(len, models[0].vocabulary)) <= 16
+
+
+def test_model_beyond_its_bound_is_refused_before_any_value_is_gathered(spark, monkeypatch):
+    monkeypatch.delattr(regression, "CountVectorizer")
+    jobs = spark.range(2000).selectExpr("id AS job", "double(id) AS label")
+    settings = {"family": "gaussian", "shrinkage": 1e-6, "default": 0.0, "model_bytes": 32_768}
+    with pytest.raises(ValueError, match="too many"):
+        regression.fit_and_predict(jobs, jobs, ["job"], **settings)
