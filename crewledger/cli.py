@@ -6,8 +6,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.catalog import NAMED_QUERIES
 from crewledger.config import DEFAULT_RULES, Rules
@@ -135,8 +137,20 @@ def _reword(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Erase from the stored ledger the names of people gone since before a day."""
-    _ledger_job(spark, args).erase_leavers(args.cut_off)
+    """Erase from the stored ledger, and from any snapshot stores, the names of people gone since before a day."""
+    job = _ledger_job(spark, args)
+    job.erase_leavers(args.cut_off)
+    for folder in args.snapshot_stores:
+        SnapshotStore(spark, folder).erase(job.erased.ids.read())
+
+
+def _erased(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the stored periods in which any file still names an erased person, and then the clean ones."""
+    lists = {args.store or args.target: _ledger_job(spark, args).erased}
+    lists |= {folder: SnapshotStore(spark, folder).erased for folder in args.snapshot_stores}
+    everyone = reduce(DataFrame.union, (own.ids.read() for own in lists.values()))
+    audits = (own.audit(everyone).select(F.lit(place).alias("place"), "*") for place, own in lists.items())
+    _deliver(reduce(DataFrame.union, audits).orderBy(F.desc("named_rows"), "place", "store", "period"), args)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -240,7 +254,8 @@ def _parser() -> argparse.ArgumentParser:
     changes = command("changes", _changes, rules=False)
     changes.add_argument("--by", nargs="+", default=["login"], help="columns to compare by (default login)")
     verify, runs = command("verify", _verify, sources, ledger), command("runs", _runs, sources, ledger)
-    for options in (query, impact, history, changes, verify, runs, command("bridge", _bridge, sources)):
+    erased = command("erased", _erased, sources, ledger)
+    for options in (query, impact, history, changes, verify, runs, erased, command("bridge", _bridge, sources)):
         options.add_argument("--output", help="new folder to write the result to as Parquet")
 
     refresh = command("refresh", _refresh, sources, ledger)
@@ -255,7 +270,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, sources, store)
     backfill.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
 
-    command("erase", _erase, sources, ledger).add_argument("--cut-off", type=date.fromisoformat, required=True)
+    erase = command("erase", _erase, sources, ledger)
+    erase.add_argument("--cut-off", type=date.fromisoformat, required=True)
+    for options in (erase, erased):
+        options.add_argument("--snapshot-stores", nargs="+", default=[], help="folders that load has written to")
     command("reword", _reword, sources, ledger).add_argument("--to", choices=("labels", "codes"), required=True)
     load = command("load", _load, sources, store)
     load.add_argument("--periods", nargs="+", help="periods to replace (default all)")

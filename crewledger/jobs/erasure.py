@@ -1,8 +1,9 @@
-"""Erasing the names of people who left long ago from the stored ledger, for good and without changing a figure."""
+"""Erasing the names of people who left long ago from stored rows, for good and without changing a figure."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from crewledger.config import DEFAULT_RULES, Rules
 from crewledger.functions.dates import date_sql
 from crewledger.operators.joins import broadcast_if_small
 from crewledger.plans.compensation.people import not_ended
-from crewledger.plans.ledger.periods import period_names
 from crewledger.plans.ledger.snapshots import IS_REVERSAL
 from crewledger.sources.schemas import LONG, record
 from crewledger.sources.stores import PartitionedStore, path_exists
@@ -35,9 +35,9 @@ def long_gone(ledger: DataFrame, assignments: DataFrame, cut_off: date, rules: R
 
 
 class ErasedPeople:
-    """The ids, kept at ``path``, of the people whose :data:`PERSONAL_COLUMNS` the given stores must not hold."""
+    """The ids, kept at ``path``, of the people whose :data:`PERSONAL_COLUMNS` the named ``stores`` must not hold."""
 
-    def __init__(self, spark: SparkSession, path: str, stores: Sequence[PartitionedStore]):
+    def __init__(self, spark: SparkSession, path: str, stores: Mapping[str, PartitionedStore]):
         self.ids = PartitionedStore(spark, path, record(party_id=LONG), [])
         self._stores = stores
 
@@ -48,13 +48,37 @@ class ErasedPeople:
         """
         self.ids.append(people.select("party_id").dropna().subtract(self.ids.read()))
         listed = broadcast_if_small(self.ids.read())
-        for store in (copy for own in self._stores for copy in own.copies()):
+        for store in (copy for own in self._stores.values() for copy in own.copies()):
             store.recover()
             named = store.read().dropna(how="all", subset=PERSONAL_COLUMNS).join(listed, "party_id", "left_semi")
-            if periods := period_names(named.select("period_name").distinct()):
+            if periods := {name for (name,) in named.select(store.partition_by[0]).distinct().collect()}:
                 logger.info("Erasing names from %s of %s", ", ".join(sorted(periods)), store.path)
                 store.rewrite(_masked(store.read(periods), listed), periods)
 
+    def audit(self, people: DataFrame | None = None) -> DataFrame:
+        """Per ``store`` and ``period``: its ``stored_rows``, the ``erased_rows`` of listed people, and ``named_rows``.
+
+        The last are those of listed people that still hold a name or login, as after a crash or a restored backup.
+        Replaced and staged files count too, so the erasure is complete only if there are none. Any ``people``
+        that are given stand in for the list. Nothing is changed.
+        """
+        listed = (self.ids.read() if people is None else people).select("party_id").distinct()
+        is_named = F.coalesce(*PERSONAL_COLUMNS).isNotNull()
+        parts = (
+            store.on_disk().select(F.lit(name), store.partition_by[0], "party_id", is_named)
+            for name, store in self._stores.items()
+        )
+        rows = reduce(DataFrame.union, parts).toDF("store", "period", "party_id", "named")
+        return (
+            _marked(rows, broadcast_if_small(listed))
+            .groupBy("store", "period")
+            .agg(
+                F.expr("count(*) AS stored_rows"),
+                F.expr("count(erased) AS erased_rows"),
+                F.expr("count_if(erased AND named) AS named_rows"),
+            )
+        )
+
     def masked(self, rows: DataFrame) -> DataFrame:
         """The rows with null for the names of listed people."""
         if not path_exists(self.ids.spark, self.ids.path):
@@ -62,6 +86,10 @@ class ErasedPeople:
         return _masked(rows, broadcast_if_small(self.ids.read()))
 
 
+def _marked(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    return rows.join(listed.selectExpr("party_id", "true AS erased"), "party_id", "left")
+
+
 def _masked(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    marked = rows.join(listed.selectExpr("party_id", "true AS erased"), "party_id", "left")
-    return marked.withColumns({name: F.expr(f"IF(erased, NULL, {name})") for name in PERSONAL_COLUMNS}).drop("erased")
+    blanked = {name: F.expr(f"IF(erased, NULL, {name})") for name in PERSONAL_COLUMNS}
+    return _marked(rows, listed).withColumns(blanked).drop("erased")

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.jobs.erasure import ErasedPeople
 from crewledger.plans.ledger.periods import UNKNOWN_PERIODS, filed_under, period_names, periods_present, require_periods
 from crewledger.plans.ledger.snapshots import REJECT_REASONS, Screening, in_periods
 from crewledger.sources.schemas import HEADCOUNT_SNAPSHOTS, LONG, TEXT, extended
@@ -18,12 +19,15 @@ class SnapshotStore:
     """The ``accepted`` rows of each period, and in ``quarantine`` the rejected ones with their reason.
 
     Rows of anything but an accounting month share one partition of the quarantine, however many names they use.
+    Neither table names the ``erased`` people, whatever the source says of them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.accepted = PartitionedStore(spark, f"{root}/snapshots", HEADCOUNT_SNAPSHOTS, ["period_name"])
         filed = extended(QUARANTINE_SCHEMA, filed_under=TEXT)
         self.quarantine = PartitionedStore(spark, f"{root}/quarantine", filed, ["filed_under"])
+        with_names = {"snapshots": self.accepted, "quarantine": self.quarantine}
+        self.erased = ErasedPeople(spark, f"{root}/erased_people", with_names)
 
     def load(self, snapshots: DataFrame, months: DataFrame, periods: Collection[str] | None = None) -> None:
         """Replace the named accounting months, by default all that occurs, wholly. One without rows ends up empty.
@@ -37,8 +41,19 @@ class SnapshotStore:
             require_periods(periods, period_names(months), "an accounting month")
             screening, quarantined = Screening(in_periods(snapshots, periods), months), periods
         with job_scratch(snapshots.sparkSession):
-            self.quarantine.replace(screening.rejected().select("*", filed_under(months)), quarantined)
-        self.accepted.replace(screening.accepted(), periods)
+            self.accepted.recover()
+            self.quarantine.recover()
+            rejected = self.erased.masked(screening.rejected())
+            self.quarantine.replace(rejected.select("*", filed_under(months)), quarantined)
+            self.accepted.replace(self.erased.masked(screening.accepted()), periods)
+
+    def erase(self, people: DataFrame) -> None:
+        """Erase the name and login of each ``party_id``, now and from all later loads. No other value changes.
+
+        Rows are screened before they are masked, so two that differ only in an erased name still conflict.
+        """
+        with job_scratch(people.sparkSession):
+            self.erased.add(people)
 
     def contents(self) -> DataFrame:
         """Per stored period, its ``stored_rows``, ``headcount`` and ``latest_insert``."""

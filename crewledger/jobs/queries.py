@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.config import DEFAULT_RUN_DATE
 from crewledger.jobs.backfill import backfill_income, income_store
 from crewledger.jobs.editions import edition_changes
+from crewledger.jobs.erasure import long_gone
 from crewledger.jobs.export import StatementExport
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.publishing import publish_report, publish_table, table_catalog
 from crewledger.plans.compensation.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTION
 from crewledger.plans.compensation.report import Compensation
-from crewledger.plans.ledger.periods import load_months
+from crewledger.plans.ledger.periods import load_months, period_names
 from crewledger.plans.ledger.snapshots import Screening
 from crewledger.plans.ledger.versions import version_history
 from crewledger.sources.warehouse import Warehouse
@@ -60,6 +61,19 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reconcile(tables["headcount_snapshots"])
 
 
+def snapshot_erasure_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Load the snapshots, erase everyone gone for over a year, reload the oldest period, and audit all the files."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    snapshots, months = tables["headcount_snapshots"], load_months(tables["gl_periods"])
+    store = SnapshotStore(spark, new_folder(spark, "snapshots"))
+    store.load(snapshots, months)
+    stored = store.accepted.read()
+    oldest = period_names(stored.select("period_name", "mth_id").orderBy("mth_id", "period_name").limit(1))
+    store.erase(long_gone(stored, tables["assignments"], date(run_date.year - 1, run_date.month, 1)))
+    store.load(snapshots, months, oldest)
+    return store.erased.audit()
+
+
 def snapshot_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each unchanged stretch of a snapshot row once, and give its dates, what changed and its main columns."""
     versions = scratch_table(version_history(Screening.of_warehouse(Warehouse.from_folder(spark, data_dir))))

@@ -62,7 +62,8 @@ class LedgerRefresh:
         self.quarantine = PartitionedStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, ["period_name"])
         self.log = log or RefreshLog(spark, f"{root}/refresh_log")
         self.runs = RunJournal(spark, f"{root}/runs")
-        self.erased = ErasedPeople(spark, f"{root}/erased_people", [self.ledger, self.quarantine])
+        with_names = {"ledger": self.ledger, "quarantine": self.quarantine}
+        self.erased = ErasedPeople(spark, f"{root}/erased_people", with_names)
 
     def refresh_stale(self, run_time: datetime) -> set[str]:
         """Refresh the periods that their statuses and the log show to be due, and return their names.

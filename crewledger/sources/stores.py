@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,10 @@ class PartitionedStore:
         """This store, and then any that hold what it has replaced."""
         return [self]
 
+    def on_disk(self) -> DataFrame:
+        """Every row in the store's files: those that readers see, and any that are replaced or still staged."""
+        return self.read().union(self._staged_rows.read())
+
     def properties(self) -> dict[str, object]:
         """The settings that are kept with the rows."""
         return read_json(self.spark, f"{self.path}/_properties.json")
@@ -256,6 +261,10 @@ class NamedStore(PartitionedStore):
         """This store, its two sides, and the table's own folder, where a plain INSERT puts a new partition."""
         return [self, *self._sides, PartitionedStore(self.spark, self.path, self.schema, self.partition_by)]
 
+    def on_disk(self) -> DataFrame:
+        """Every row on either side, in the table's own folder or staged."""
+        return reduce(DataFrame.union, (copy.on_disk() for copy in self.copies()[1:]), self._staged_rows.read())
+
     def properties(self) -> dict[str, object]:
         """The settings that are kept as properties of the table."""
         return table_properties(self.spark, self.name)
