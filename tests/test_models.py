@@ -12,6 +12,7 @@ from crewledger.plans.compensation.report import INCOME_PARTS
 from crewledger.plans.models import queries, regression, segments
 from crewledger.plans.pay.queries import approx_payment_quantiles
 from crewledger.plans.workforce.queries import approx_people_by_unit
+from crewledger.sources.workspace import measured_checkpoint
 from tests.building import assignment, frame, months_from, payment, salary, snapshot, write_sources
 
 MONTHLY_LEAVING_RATES = {"support": 0.05, "sales": 0.015, "engineering": 0.003, None: 0.01}
@@ -50,6 +51,12 @@ def test_attrition_risk_without_any_history(spark, tmp_path):
     assert queries.attrition_risk(spark, folder).collect() == [(1, True, 0.0)]
 
 
+def test_probabilities_are_scored_in_a_session_that_has_observed_metrics(spark):
+    jobs, _ = measured_checkpoint(spark.range(20).selectExpr("id % 2 AS job", "double(id % 2) AS label"), n="count(*)")
+    scored = regression.fit_and_predict(jobs, jobs, ["job"], family="binomial", shrinkage=0.01, default=0.0)
+    assert [round(row.prediction) - row.label for row in scored.collect()] == [0] * 20
+
+
 def salaried_staff(folder, held_out_factor):
     rng = random.Random(6)
     assignments, salaries = [], []
