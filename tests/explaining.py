@@ -35,6 +35,40 @@ def most_rows_in_a_step(rows: DataFrame) -> int:
     return max(counts(rows._jdf.queryExecution().executedPlan()))
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[str, int, int]]:
+    """Compute the rows, and give the schema, the number of rows and the number of partitions of each shuffle."""
+
+    def shuffles(step) -> Iterator[tuple[str, int, int]]:
+        if step.nodeName() == "Exchange":
+            yield step.schema().json(), step.metrics().apply("shuffleRecordsWritten").value(), step.numPartitions()
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            yield from shuffles(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from shuffles(step.plan())
+        for place in range(step.children().size()):
+            yield from shuffles(step.children().apply(place))
+
+    rows.collect()
+    return list(shuffles(rows._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def shuffling_fewer_than(most: int, column: str) -> Iterator[None]:
+    """Require that the block writes a column, and that it shuffles few rows with that column to do so."""
+    counts: list[int] = []
+    write = DataFrame.write.fget
+
+    def counted(rows: DataFrame) -> DataFrameWriter:
+        if column in rows.columns:
+            counts.append(sum(count for schema, count, _ in shuffles_of(rows) if column in schema))
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(counted))
+        yield
+    assert counts and sum(counts) < most, f"rows shuffled for each write: {counts}"
+
+
 @contextmanager
 def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     """Give a list that ends up with the ids of all Spark jobs that the block starts, on any of its threads."""
