@@ -1,6 +1,7 @@
 """Full snapshot rows stay out of shuffles once there are many of them, and every result stays the same."""
 
 import shutil
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from crewledger import Warehouse
 from crewledger.jobs.refresh import LedgerRefresh
+from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
@@ -42,6 +44,10 @@ def outage(*_):
     raise OSError("made-up outage")
 
 
+def contents(store):
+    return Counter(rows_of(store.read()))
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     periods = [period(month, statuses=[status("O" if month == APR else "C", "2024-06-05")]) for month in MONTHS]
@@ -101,3 +107,13 @@ def test_settings_for_wide_rows_yield_to_the_session_and_do_not_stay(spark):
         with stores.handling_wide_rows(spark):
             assert spark.conf.get(codec) == "gzip" and int(spark.conf.get(writers)) > 0
         assert (spark.conf.get(codec), spark.conf.get(writers)) == ("gzip", "0")
+
+
+def test_restarted_refresh_shuffles_few_full_rows(spark, tables, plain, tmp_path, monkeypatch):
+    job = LedgerRefresh(spark, tables, str(tmp_path))
+    with shuffling_few_full_rows():
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+            patch.setattr(RefreshLog, "upsert", outage)
+            job.refresh_stale(RUN_TIME)
+        job.refresh_stale(RUN_TIME)
+    assert contents(job.ledger) == contents(plain.ledger)
