@@ -2,7 +2,7 @@
 
 import shutil
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -117,3 +117,11 @@ def test_restarted_refresh_shuffles_few_full_rows(spark, tables, plain, tmp_path
             job.refresh_stale(RUN_TIME)
         job.refresh_stale(RUN_TIME)
     assert contents(job.ledger) == contents(plain.ledger)
+
+
+def test_erasure_shuffles_no_full_row_and_leaves_no_name_when_it_moves_files(job, plain, monkeypatch):
+    monkeypatch.setattr(stores, "MOVED_FROM_BYTES", 1)
+    with shuffling_fewer_than(1, "department_concat_hier"):
+        job.erase_leavers(date(2024, 5, 1))
+    nameless = plain.ledger.read().replace("Name 1", None)
+    assert Counter(rows_of(job.ledger.on_disk())) == contents(job.ledger) == Counter(rows_of(nameless))
