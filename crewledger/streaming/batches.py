@@ -21,7 +21,7 @@ class BatchStore:
 
     A batch writes folders of its own and touches no other, so it costs only its own size and a replay
     overwrites just what it wrote before. Every ``compact_every`` batches the earlier folders of each
-    partition are merged into one, through ``merge`` if that is given.
+    partition are merged into one, through ``merge`` if that is given. ``wide`` is as for :class:`PartitionedStore`.
     """
 
     def __init__(
@@ -32,8 +32,10 @@ class BatchStore:
         column: str,
         compact_every: int = COMPACT_EVERY,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        wide: bool = False,
     ):
-        self._store = PartitionedStore(spark, path, extended(schema, batch_id=LONG), [column, "batch_id"])
+        self._store = PartitionedStore(spark, path, extended(schema, batch_id=LONG), [column, "batch_id"], wide=wide)
         self._parse_partition = str if schema[column].dataType == TEXT else int
         self._compact_every = compact_every
         self._merge = merge

@@ -34,8 +34,8 @@ class LiveLedger:
         self._root = root
         self._rules = rules
         filed = extended(HEADCOUNT_SNAPSHOTS, filed_under=TEXT)
-        self.landed = BatchStore(spark, f"{root}/landed", filed, "filed_under", compact_every)
-        self.ledger = PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"])
+        self.landed = BatchStore(spark, f"{root}/landed", filed, "filed_under", compact_every, wide=True)
+        self.ledger = PartitionedStore(spark, f"{root}/ledger", LEDGER_SCHEMA, ["period_name"], wide=True)
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
         """Follow a stream of snapshot rows."""

@@ -13,6 +13,7 @@ from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
+from crewledger.streaming.ledger import LiveLedger
 from tests.building import months_from, period, snapshot, status, write_sources
 from tests.comparing import rows_of
 from tests.explaining import shuffling_fewer_than
@@ -125,3 +126,10 @@ def test_erasure_shuffles_no_full_row_and_leaves_no_name_when_it_moves_files(job
         job.erase_leavers(date(2024, 5, 1))
     nameless = plain.ledger.read().replace("Name 1", None)
     assert Counter(rows_of(job.ledger.on_disk())) == contents(job.ledger) == Counter(rows_of(nameless))
+
+
+def test_live_ledger_shuffles_few_full_rows(spark, tables, plain, tmp_path):
+    live = LiveLedger(spark, tables, str(tmp_path))
+    with shuffling_few_full_rows():
+        live.absorb(tables["headcount_snapshots"], 0)
+    assert contents(live.ledger) == contents(plain.ledger)
