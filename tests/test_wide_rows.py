@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from crewledger import Warehouse
+from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
@@ -133,3 +134,11 @@ def test_live_ledger_shuffles_few_full_rows(spark, tables, plain, tmp_path):
     with shuffling_few_full_rows():
         live.absorb(tables["headcount_snapshots"], 0)
     assert contents(live.ledger) == contents(plain.ledger)
+
+
+def test_loading_and_erasing_snapshots_shuffles_few_full_rows(spark, tables, plain, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    with shuffling_few_full_rows():
+        store.load(tables["headcount_snapshots"], plain.months)
+        store.erase(spark.range(1, 2).toDF("party_id"))
+    assert rows_of(store.erased.audit().selectExpr("sum(erased_rows)", "sum(named_rows)")) == [(3, 0)]
