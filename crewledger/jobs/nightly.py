@@ -21,7 +21,7 @@ def named_ledger(spark: SparkSession, tables: Warehouse, target: str, rules: Rul
     """The refresh job of the tables ``ledger`` and ``refresh_log`` in the namespace ``target``."""
     check_target(spark, f"{target}.refresh_log")
     folder = _own_folder(spark, target)
-    ledger = NamedStore.open(spark, f"{target}.ledger", LEDGER_SCHEMA, "period_name")
+    ledger = NamedStore.open(spark, f"{target}.ledger", LEDGER_SCHEMA, "period_name", wide=True)
     log = NamedLog(spark, f"{target}.refresh_log", f"{folder}/refresh_log")
     return LedgerRefresh(spark, tables, folder, rules, ledger=ledger, log=log)
 

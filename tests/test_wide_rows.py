@@ -9,6 +9,7 @@ import pytest
 
 from crewledger import Warehouse
 from crewledger.jobs.loading import SnapshotStore
+from crewledger.jobs.nightly import named_ledger
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
@@ -142,3 +143,11 @@ def test_loading_and_erasing_snapshots_shuffles_few_full_rows(spark, tables, pla
         store.load(tables["headcount_snapshots"], plain.months)
         store.erase(spark.range(1, 2).toDF("party_id"))
     assert rows_of(store.erased.audit().selectExpr("sum(erased_rows)", "sum(named_rows)")) == [(3, 0)]
+
+
+def test_named_ledger_shuffles_few_full_rows(spark, tables, plain, tmp_path):
+    spark.sql(f"CREATE NAMESPACE wide_rows LOCATION '{tmp_path}'")
+    named = named_ledger(spark, tables, "wide_rows")
+    with shuffling_few_full_rows():
+        named.refresh_stale(RUN_TIME)
+    assert contents(named.ledger) == contents(plain.ledger)
