@@ -151,3 +151,9 @@ def test_named_ledger_shuffles_few_full_rows(spark, tables, plain, tmp_path):
     with shuffling_few_full_rows():
         named.refresh_stale(RUN_TIME)
     assert contents(named.ledger) == contents(plain.ledger)
+
+
+def test_scheduled_refresh_shuffles_few_full_rows(job, plain):
+    with shuffling_few_full_rows():
+        assert job.refresh_stale(RUN_TIME) == {APR, MAY}
+    assert contents(job.ledger) == contents(plain.ledger)
