@@ -157,3 +157,11 @@ def test_scheduled_refresh_shuffles_few_full_rows(job, plain):
     with shuffling_few_full_rows():
         assert job.refresh_stale(RUN_TIME) == {APR, MAY}
     assert contents(job.ledger) == contents(plain.ledger)
+
+
+def test_mending_a_drifted_period_shuffles_few_full_rows(job, plain):
+    job.ledger.replace(plain.ledger.read().replace({"hire": "stale", "termination": "stale"}), MONTHS)
+    job.ledger.replace(plain.ledger.read().replace("headcount_change", "stale"), [MAR])
+    with shuffling_few_full_rows():
+        assert job.recompute_drifted() == set(MONTHS[1:])
+    assert contents(job.ledger) == contents(plain.ledger)
