@@ -18,7 +18,7 @@ from crewledger.sources.schemas import LONG, TEXT, record
 from crewledger.streaming.ledger import LiveLedger
 from tests.building import months_from, period, snapshot, status, write_sources
 from tests.comparing import rows_of
-from tests.explaining import shuffling_fewer_than
+from tests.explaining import shuffles_of, shuffling_fewer_than
 from tests.sessions import configured
 
 JAN, FEB, MAR, APR, MAY = MONTHS = months_from("2024-01", 5)
@@ -165,3 +165,10 @@ def test_mending_a_drifted_period_shuffles_few_full_rows(job, plain):
     with shuffling_few_full_rows():
         assert job.recompute_drifted() == set(MONTHS[1:])
     assert contents(job.ledger) == contents(plain.ledger)
+
+
+def test_drift_audit_shuffles_no_unchanged_row_to_meet_the_findings(spark, plain):
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "256"}):
+        drift = plain.drift()
+    assert sum(count for schema, count, _ in shuffles_of(drift) if '"row"' in schema) < STAFF // 2
+    assert sorted(rows_of(drift.select("period_name", "drifted"))) == [(month, False) for month in MONTHS[1:]]
