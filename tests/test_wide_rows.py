@@ -172,3 +172,10 @@ def test_drift_audit_shuffles_no_unchanged_row_to_meet_the_findings(spark, plain
         drift = plain.drift()
     assert sum(count for schema, count, _ in shuffles_of(drift) if '"row"' in schema) < STAFF // 2
     assert sorted(rows_of(drift.select("period_name", "drifted"))) == [(month, False) for month in MONTHS[1:]]
+
+
+def test_recomputing_shuffles_few_full_rows(job, plain, monkeypatch):
+    monkeypatch.setattr(stores, "MOVED_FROM_BYTES", 1)
+    with shuffling_few_full_rows():
+        job.recompute(MONTHS[1:])
+    assert contents(job.ledger) == contents(plain.ledger)
