@@ -179,3 +179,9 @@ def test_recomputing_shuffles_few_full_rows(job, plain, monkeypatch):
     with shuffling_few_full_rows():
         job.recompute(MONTHS[1:])
     assert contents(job.ledger) == contents(plain.ledger)
+
+
+def test_refreshing_one_period_shuffles_few_full_rows(job, plain):
+    with shuffling_few_full_rows():
+        job.refresh([MAR], RUN_TIME)
+    assert contents(job.ledger) == contents(plain.ledger)
