@@ -185,3 +185,14 @@ def test_refreshing_one_period_shuffles_few_full_rows(job, plain):
     with shuffling_few_full_rows():
         job.refresh([MAR], RUN_TIME)
     assert contents(job.ledger) == contents(plain.ledger)
+
+
+def test_first_load_with_supplied_values_shuffles_few_full_rows(spark, tables, plain, tmp_path):
+    supplied = ("'opening' AS cause", "actual_headcount AS gl_actual_headcount_delta")
+    view = tables.replacing(headcount_snapshots=tables["headcount_snapshots"].selectExpr("*", *supplied))
+    first = LedgerRefresh(spark, view, str(tmp_path))
+    # The rows of the opening period all look for their person's flag.
+    with shuffling_fewer_than(STAFF * 3 // 2, "department_concat_hier"):
+        first.refresh_stale(RUN_TIME)
+    opening = plain.ledger.read([JAN]).drop("cause", "gl_actual_headcount_delta").selectExpr("*", *supplied)
+    assert contents(first.ledger) == Counter(rows_of(plain.ledger.read(MONTHS[1:]).unionByName(opening)))
