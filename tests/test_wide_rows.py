@@ -196,3 +196,12 @@ def test_first_load_with_supplied_values_shuffles_few_full_rows(spark, tables, p
         first.refresh_stale(RUN_TIME)
     opening = plain.ledger.read([JAN]).drop("cause", "gl_actual_headcount_delta").selectExpr("*", *supplied)
     assert contents(first.ledger) == Counter(rows_of(plain.ledger.read(MONTHS[1:]).unionByName(opening)))
+
+
+def test_replacing_periods_shuffles_few_full_rows(spark, tables, plain, tmp_path):
+    store, snapshots = SnapshotStore(spark, str(tmp_path)), tables["headcount_snapshots"]
+    store.load(snapshots, plain.months, [MAR, APR, MAY])
+    with shuffling_few_full_rows():
+        store.load(snapshots.where("profession IS NULL AND mth_id < 202405"), plain.months, [APR, MAY])
+    stored = store.contents().select("period_name", "stored_rows")
+    assert sorted(rows_of(stored)) == [(MAR, STAFF + 4), (APR, STAFF + 3)]
