@@ -10,14 +10,16 @@ import pytest
 from crewledger import Warehouse
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.nightly import named_ledger
+from crewledger.jobs.queries import snapshot_load
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
+from crewledger.statements import Statements
 from crewledger.streaming.ledger import LiveLedger
 from tests.building import months_from, period, snapshot, status, write_sources
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.explaining import shuffles_of, shuffling_fewer_than
 from tests.sessions import configured
 
@@ -205,3 +207,9 @@ def test_replacing_periods_shuffles_few_full_rows(spark, tables, plain, tmp_path
         store.load(snapshots.where("profession IS NULL AND mth_id < 202405"), plain.months, [APR, MAY])
     stored = store.contents().select("period_name", "stored_rows")
     assert sorted(rows_of(stored)) == [(MAR, STAFF + 4), (APR, STAFF + 3)]
+
+
+def test_snapshot_load_shuffles_few_full_rows_and_accounts_for_all(spark, folder):
+    with shuffling_few_full_rows():
+        loaded = snapshot_load(spark, folder)
+    assert_matches_sql(loaded, Statements()["snapshot_load"], folder)
