@@ -14,6 +14,7 @@ from crewledger.jobs.queries import snapshot_load
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
+from crewledger.plans.ledger.queries import movement_ledger
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
 from crewledger.statements import Statements
@@ -213,3 +214,11 @@ def test_snapshot_load_shuffles_few_full_rows_and_accounts_for_all(spark, folder
     with shuffling_few_full_rows():
         loaded = snapshot_load(spark, folder)
     assert_matches_sql(loaded, Statements()["snapshot_load"], folder)
+
+
+@pytest.mark.parametrize("limit", ["256", "8000"])
+def test_ledger_of_all_periods_shuffles_few_full_rows(spark, folder, limit):
+    with configured(spark, {BROADCAST_LIMIT_SETTING: limit}), shuffling_few_full_rows():
+        ledger = movement_ledger(spark, folder)
+        ledger.write.format("noop").mode("overwrite").save()
+    assert_matches_sql(ledger, Statements()["movement_ledger"], folder)
