@@ -10,7 +10,7 @@ import pytest
 from crewledger import Warehouse
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.nightly import named_ledger
-from crewledger.jobs.queries import snapshot_load
+from crewledger.jobs.queries import snapshot_load, snapshot_version_history
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
@@ -222,3 +222,13 @@ def test_ledger_of_all_periods_shuffles_few_full_rows(spark, folder, limit):
         ledger = movement_ledger(spark, folder)
         ledger.write.format("noop").mode("overwrite").save()
     assert_matches_sql(ledger, Statements()["movement_ledger"], folder)
+
+
+def test_version_history_shuffles_only_the_full_rows_that_begin_a_version(spark, folder, tables, tmp_path):
+    # A file for each month, so that the rows of a version are not all in one task.
+    by_month = write_sources(tmp_path, gl_periods=map(period, MONTHS))
+    writer = tables["headcount_snapshots"].write.option("maxRecordsPerFile", STAFF)
+    writer.parquet(f"{by_month}/headcount_snapshots.parquet", "overwrite")
+    with shuffling_fewer_than(3 * STAFF, "department_concat_hier"):
+        versions = snapshot_version_history(spark, by_month)
+    assert_matches_sql(versions, Statements()["snapshot_version_history"], folder)
