@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewledger import Warehouse
@@ -14,7 +15,9 @@ from crewledger.jobs.queries import snapshot_load, snapshot_version_history
 from crewledger.jobs.refresh import LedgerRefresh
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
+from crewledger.plans.ledger.movements import reset_movements
 from crewledger.plans.ledger.queries import movement_ledger
+from crewledger.plans.ledger.snapshots import Screening
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
 from crewledger.statements import Statements
@@ -232,3 +235,29 @@ def test_version_history_shuffles_only_the_full_rows_that_begin_a_version(spark,
     with shuffling_fewer_than(3 * STAFF, "department_concat_hier"):
         versions = snapshot_version_history(spark, by_month)
     assert_matches_sql(versions, Statements()["snapshot_version_history"], folder)
+
+
+def test_screening_compares_only_rows_whose_key_may_repeat(spark, tables, plain):
+    screening, columns = Screening(tables["headcount_snapshots"], plain.months), ["period_name", "party_id + 1 AS next"]
+    accepted = screening.accepted(columns)
+    assert 0 < sum(count for schema, count, _ in shuffles_of(accepted) if "segment_key" in schema) < STAFF // 10
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        assert Counter(rows_of(accepted)) == Counter(rows_of(screening.accepted(columns)))
+
+
+def test_keys_that_share_a_digest_are_told_apart(tables, plain, monkeypatch):
+    monkeypatch.setattr("crewledger.plans.ledger.snapshots._KEY_DIGEST", "coalesce(assignment_id, 0) % 7")
+    accepted = Screening(tables["headcount_snapshots"], plain.months).accepted(["period_name", "party_id"])
+    stored = reset_movements(plain.ledger.read()).select("period_name", "party_id")
+    assert Counter(rows_of(accepted)) == Counter(rows_of(stored))
+
+
+def test_wide_files_keep_bounds_of_numbers_only_and_can_be_filtered_on_text(job, monkeypatch):
+    monkeypatch.setattr(stores, "MOVED_FROM_BYTES", 1)
+    job.erase_leavers(date(2024, 5, 1))
+    footers = map(pq.read_metadata, Path(job.ledger.path).glob("period*/*.parquet"))
+    groups = (footer.row_group(0) for footer in footers if footer.num_rows)
+    chunks = (group.column(place) for group in groups for place in range(group.num_columns))
+    bounded = {chunk.path_in_schema for chunk in chunks if chunk.is_stats_set and chunk.statistics.has_min_max}
+    assert {"party_id", "mth_end_dt"} <= bounded and not bounded & {"concat_key", "bp_list"}
+    assert [job.ledger.read().where(test).count() for test in ("bp_list = 'B3'", "data_type IS NULL")] == [5, 5]
