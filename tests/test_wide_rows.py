@@ -12,12 +12,12 @@ from crewledger import Warehouse
 from crewledger.jobs.loading import SnapshotStore
 from crewledger.jobs.nightly import named_ledger
 from crewledger.jobs.queries import snapshot_load, snapshot_version_history
-from crewledger.jobs.refresh import LedgerRefresh
+from crewledger.jobs.refresh import LedgerRefresh, SourceChanged
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.plans.ledger.movements import reset_movements
 from crewledger.plans.ledger.queries import movement_ledger
-from crewledger.plans.ledger.snapshots import Screening
+from crewledger.plans.ledger.snapshots import Screening, in_periods
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
 from crewledger.statements import Statements
@@ -261,3 +261,17 @@ def test_wide_files_keep_bounds_of_numbers_only_and_can_be_filtered_on_text(job,
     bounded = {chunk.path_in_schema for chunk in chunks if chunk.is_stats_set and chunk.statistics.has_min_max}
     assert {"party_id", "mth_end_dt"} <= bounded and not bounded & {"concat_key", "bp_list"}
     assert [job.ledger.read().where(test).count() for test in ("bp_list = 'B3'", "data_type IS NULL")] == [5, 5]
+
+
+def test_scheduled_refresh_screens_without_shuffling_rows_whose_key_occurs_once(job, plain):
+    with shuffling_fewer_than(STAFF // 2, "bp_list"):
+        assert job.refresh_stale(RUN_TIME) == {APR, MAY}
+    assert contents(job.ledger) == contents(plain.ledger)
+
+
+def test_copies_that_arrive_after_the_keys_were_counted_stop_the_refresh(job, tables, monkeypatch):
+    earlier = Screening(in_periods(tables["headcount_snapshots"], [MAR]).distinct(), job.months).census()
+    monkeypatch.setattr(Screening, "census", lambda _: earlier)
+    with pytest.raises(SourceChanged):
+        job.refresh([MAR], datetime(2024, 7, 1))
+    assert sorted(rows_of(job.log.read())) == [(month, RUN_TIME) for month in MONTHS]
