@@ -275,3 +275,12 @@ def test_copies_that_arrive_after_the_keys_were_counted_stop_the_refresh(job, ta
     with pytest.raises(SourceChanged):
         job.refresh([MAR], datetime(2024, 7, 1))
     assert sorted(rows_of(job.log.read())) == [(month, RUN_TIME) for month in MONTHS]
+
+
+def test_only_a_period_that_differs_is_compared_row_by_row(job, plain):
+    job.ledger.replace(plain.ledger.read().replace("headcount_change", "stale"), [MAR])
+    drift = job.drift()
+    assert STAFF < sum(count for schema, count, _ in shuffles_of(drift) if "segment_key" in schema) < 3 * STAFF
+    sizes = rows_of(plain.ledger.read(MONTHS[1:]).groupBy("period_name").count())
+    expected = [(month, size, 0, 0, 0, int(month == MAR), 0, month == MAR) for month, size in sizes]
+    assert sorted(rows_of(drift)) == sorted(expected)
