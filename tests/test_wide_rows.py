@@ -2,8 +2,10 @@
 
 import shutil
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +22,7 @@ from crewledger.plans.ledger.queries import movement_ledger
 from crewledger.plans.ledger.snapshots import Screening, in_periods
 from crewledger.sources import stores
 from crewledger.sources.schemas import LONG, TEXT, record
+from crewledger.sources.workspace import shared_folder
 from crewledger.statements import Statements
 from crewledger.streaming.ledger import LiveLedger
 from tests.building import months_from, period, snapshot, status, write_sources
@@ -49,6 +52,14 @@ def shuffling_few_full_rows():
     return shuffling_fewer_than(STAFF // 2, "department_concat_hier")
 
 
+@contextmanager
+def keeping_only_parquet_tables(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    yield
+    assert {file.suffix for kept in set(shared.iterdir()) - before for file in kept.glob("part-*")} == {".parquet"}
+
+
 def outage(*_):
     raise OSError("made-up outage")
 
@@ -284,3 +295,9 @@ def test_only_a_period_that_differs_is_compared_row_by_row(job, plain):
     sizes = rows_of(plain.ledger.read(MONTHS[1:]).groupBy("period_name").count())
     expected = [(month, size, 0, 0, 0, int(month == MAR), 0, month == MAR) for month, size in sizes]
     assert sorted(rows_of(drift)) == sorted(expected)
+
+
+def test_drift_audit_keeps_its_interim_rows_compact(spark, plain):
+    with keeping_only_parquet_tables(spark):
+        drift = plain.drift()
+    assert sorted(rows_of(drift.select("period_name", "drifted"))) == [(month, False) for month in MONTHS[1:]]
