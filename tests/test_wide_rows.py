@@ -17,7 +17,7 @@ from crewledger.jobs.queries import snapshot_load, snapshot_version_history
 from crewledger.jobs.refresh import LedgerRefresh, SourceChanged
 from crewledger.jobs.refresh_log import RefreshLog
 from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
-from crewledger.plans.ledger.movements import reset_movements
+from crewledger.plans.ledger.movements import Movements, reset_movements
 from crewledger.plans.ledger.queries import movement_ledger
 from crewledger.plans.ledger.snapshots import Screening, in_periods
 from crewledger.sources import stores
@@ -301,3 +301,12 @@ def test_drift_audit_keeps_its_interim_rows_compact(spark, plain):
     with keeping_only_parquet_tables(spark):
         drift = plain.drift()
     assert sorted(rows_of(drift.select("period_name", "drifted"))) == [(month, False) for month in MONTHS[1:]]
+
+
+def test_stored_rows_are_compared_without_shuffling_their_calendar(plain):
+    stored = Screening(reset_movements(plain.ledger.read([MAR, APR])), plain.months)
+    deltas = Movements(stored, (), [APR], [MAR, APR]).deltas.select("period_name", "party_id", "delta")
+    (of_all_rows,) = (schema for schema, count, _ in shuffles_of(deltas) if count > STAFF)
+    assert "period_name" not in of_all_rows and "compared" not in of_all_rows
+    expected = plain.ledger.read([APR]).select("period_name", "party_id", "gl_actual_headcount_delta")
+    assert Counter(rows_of(deltas)) == Counter(rows_of(expected))
