@@ -20,7 +20,7 @@ from crewledger.operators.joins import BROADCAST_LIMIT_SETTING
 from crewledger.plans.ledger.movements import Movements, reset_movements
 from crewledger.plans.ledger.queries import movement_ledger
 from crewledger.plans.ledger.snapshots import Screening, in_periods
-from crewledger.sources import stores
+from crewledger.sources import stores, workspace
 from crewledger.sources.schemas import LONG, TEXT, record
 from crewledger.sources.workspace import shared_folder
 from crewledger.statements import Statements
@@ -310,3 +310,15 @@ def test_stored_rows_are_compared_without_shuffling_their_calendar(plain):
     assert "period_name" not in of_all_rows and "compared" not in of_all_rows
     expected = plain.ledger.read([APR]).select("period_name", "party_id", "gl_actual_headcount_delta")
     assert Counter(rows_of(deltas)) == Counter(rows_of(expected))
+
+
+def test_refreshing_one_period_writes_all_its_scratch_tables_compactly(job, plain, monkeypatch):
+    codecs, remove = set(), workspace._remove_own
+
+    def noting(spark, path):
+        codecs.update(file.suffixes[-2] for file in Path(urlparse(path).path).rglob("*.parquet"))
+        remove(spark, path)
+
+    monkeypatch.setattr(workspace, "_remove_own", noting)
+    job.refresh([MAR], RUN_TIME)
+    assert codecs == {".zstd"} and contents(job.ledger) == contents(plain.ledger)
