@@ -322,3 +322,15 @@ def test_refreshing_one_period_writes_all_its_scratch_tables_compactly(job, plai
     monkeypatch.setattr(workspace, "_remove_own", noting)
     job.refresh([MAR], RUN_TIME)
     assert codecs == {".zstd"} and contents(job.ledger) == contents(plain.ledger)
+
+
+def test_first_load_shuffles_only_those_opening_rows_that_get_a_flag(spark, tables, tmp_path):
+    held = dict(assignment_id=20, position_id=20, bp_status_code="New", date_from="2024-01-01", date_to="2024-12-31")
+    sources = write_sources(tmp_path / "sources", gl_periods=map(period, MONTHS), position_statuses=[held])
+    supplied = tables["headcount_snapshots"].selectExpr("*", "'opening' AS cause")
+    view = Warehouse.from_folder(spark, sources).replacing(headcount_snapshots=supplied)
+    first = LedgerRefresh(spark, view, str(tmp_path / "store"))
+    with shuffling_few_full_rows():
+        first.refresh([JAN], RUN_TIME)
+    causes = first.ledger.read().selectExpr("party_id <=> 20", "cause")
+    assert Counter(rows_of(causes)) == {(True, "opening new"): 1, (False, "opening"): STAFF + 2}
