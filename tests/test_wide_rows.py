@@ -334,3 +334,11 @@ def test_first_load_shuffles_only_those_opening_rows_that_get_a_flag(spark, tabl
         first.refresh([JAN], RUN_TIME)
     causes = first.ledger.read().selectExpr("party_id <=> 20", "cause")
     assert Counter(rows_of(causes)) == {(True, "opening new"): 1, (False, "opening"): STAFF + 2}
+
+
+def test_replacing_periods_shuffles_only_the_keys_that_may_repeat(spark, tables, plain, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    with shuffling_fewer_than(STAFF // 10, "segment_key"):
+        store.load(tables["headcount_snapshots"], plain.months, [MAR, APR])
+    assert contents(store.accepted) == Counter(rows_of(reset_movements(plain.ledger.read([MAR, APR]))))
+    assert rows_of(store.quarantine.read().select("party_id", "reject_reason")) == [(11, "repeated_key")] * 2
