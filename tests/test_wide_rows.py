@@ -27,7 +27,7 @@ from crewledger.statements import Statements
 from crewledger.streaming.ledger import LiveLedger
 from tests.building import months_from, period, snapshot, status, write_sources
 from tests.comparing import assert_matches_sql, rows_of
-from tests.explaining import shuffles_of, shuffling_fewer_than
+from tests.explaining import intermediate_plans, shuffles_of, shuffling_fewer_than
 from tests.sessions import configured
 
 JAN, FEB, MAR, APR, MAY = MONTHS = months_from("2024-01", 5)
@@ -342,3 +342,10 @@ def test_replacing_periods_shuffles_only_the_keys_that_may_repeat(spark, tables,
         store.load(tables["headcount_snapshots"], plain.months, [MAR, APR])
     assert contents(store.accepted) == Counter(rows_of(reset_movements(plain.ledger.read([MAR, APR]))))
     assert rows_of(store.quarantine.read().select("party_id", "reject_reason")) == [(11, "repeated_key")] * 2
+
+
+def test_snapshot_load_compares_full_rows_in_one_step_only(spark, folder):
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "500"}), intermediate_plans() as plans:
+        loaded = snapshot_load(spark, folder)
+    assert sum("isnull(department_concat_hier" in plan for plan in plans) == 1
+    assert_matches_sql(loaded, Statements()["snapshot_load"], folder)
