@@ -349,3 +349,9 @@ def test_snapshot_load_compares_full_rows_in_one_step_only(spark, folder):
         loaded = snapshot_load(spark, folder)
     assert sum("isnull(department_concat_hier" in plan for plan in plans) == 1
     assert_matches_sql(loaded, Statements()["snapshot_load"], folder)
+
+
+def test_ledger_of_all_periods_keeps_its_interim_rows_compact(spark, folder):
+    with keeping_only_parquet_tables(spark):
+        ledger = movement_ledger(spark, folder)
+    assert_matches_sql(ledger, Statements()["movement_ledger"], folder)
